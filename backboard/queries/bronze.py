@@ -1,9 +1,7 @@
 """Queries on the topic's messages and on bronze files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from backboard.functions import paths
 from backboard.operators import bronze, messages
 from backboard.queries import inputs
 from backboard.queries.inputs import AS_OF
@@ -25,13 +23,7 @@ def land_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic in bronze. Returns every line read back, with the game, run and date of its folder."""
     lake = inputs.empty_lake(spark)
     land_bronze(inputs.topic(spark, data_dir), lake.bronze, lake.landing_state, AS_OF.date())
-    path = F.col("object_path")
-    return lake.bronze.lines().select(
-        paths.folder_game_id(path).alias("game_id"),
-        paths.folder_run_id(path).alias("run_id"),
-        paths.folder_date(path).alias("date"),
-        "line_text",
-    )
+    return lake.bronze.landed()
 
 
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:

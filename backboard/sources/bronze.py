@@ -10,13 +10,16 @@ from backboard import files, schemas
 from backboard.functions import paths
 from backboard.operators.bronze import folder_runs
 from backboard.operators.joins import lookup, matching
-from backboard.schemas import RUN_KEY
+from backboard.schemas import DATE, LONG, RUN_KEY, STRING, schema
+from backboard.session import no_rows
 from backboard.sources.changes import ChangeLog
 from backboard.sources.tables import BATCH, replacing_folders
 
 # Up to this many runs are picked by a filter on the path, which leaves all other files unopened.
 MAX_RUNS_IN_FILTER = 10_000
 
+_LANDED = schema(schemas.RUNS, date=DATE, line_text=STRING)
+
 
 class Bronze(ABC):
     """Files of JSON lines, however they are kept."""
@@ -74,6 +77,13 @@ class BronzeFolder(Bronze):
         )
         replacing_folders(lines, *RUN_KEY, "date", BATCH).text(self.path)
 
+    def landed(self) -> DataFrame:
+        """What :meth:`write` stored: each ``line_text`` with the ``game_id``, ``run_id`` and ``date`` of its folder."""
+        if not files.exists(self.spark, self.path):
+            return no_rows(self.spark, _LANDED)
+        reader = self.spark.read.schema(schema(_LANDED, **{BATCH: LONG}))
+        return reader.text(self.path, lineSep="\n").select(*_LANDED.names)
+
     def _below_root(self, column: str):
         """The part of a file's path below the root, whose own name must not be taken for a run or a date."""
         depth = len([part for part in files.qualified(self.spark, self.path).split("/") if part])
