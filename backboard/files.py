@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -26,6 +26,12 @@ def names_in(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     return [status.getPath().getName() for status in filesystem.globStatus(location) or ()]
 
 
+def any_in(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether :func:`names_in` would find anything."""
+    filesystem, location = _resolve(spark, f"{path}/{pattern}")
+    return bool(filesystem.globStatus(location))
+
+
 def numbers_in(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """The numbers of a folder's entries that are named ``<prefix><number>``, ascending."""
     tails = (name.removeprefix(prefix) for name in names_in(spark, path, f"{prefix}*"))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from backboard.schemas import RUN_KEY
+
 RUN_FOLDER = "game_id=([0-9]+)/run_id=([0-9]+)/"
 DATE_FOLDER = "(?:^|/)date=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
@@ -12,14 +14,9 @@ def in_run_folder(path: Column) -> Column:
     return path.rlike(RUN_FOLDER)
 
 
-def folder_game_id(path: Column) -> Column:
-    """The game that the path names, or null."""
-    return F.regexp_extract(path, RUN_FOLDER, 1).try_cast("long")
-
-
-def folder_run_id(path: Column) -> Column:
-    """The run that the path names, or null."""
-    return F.regexp_extract(path, RUN_FOLDER, 2).try_cast("long")
+def folder_ids(path: Column) -> list[Column]:
+    """The ``game_id`` and the ``run_id`` that the path names, or nulls."""
+    return [F.regexp_extract(path, RUN_FOLDER, group).try_cast("long").alias(name) for group, name in enumerate(RUN_KEY, 1)]
 
 
 def folder_date(path: Column) -> Column:

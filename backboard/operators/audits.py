@@ -39,10 +39,9 @@ def source_silver_reconciliation(shots: DataFrame, current: DataFrame) -> DataFr
 
 def run_delivery_audit(ledger: DataFrame, decoded: DataFrame, lines: DataFrame, events: DataFrame) -> DataFrame:
     """Trace each run from the ledger over the topic into bronze files and typed bronze events."""
-    path = F.col("object_path")
     sightings = [
         run_messages(decoded).select(*RUN_KEY, F.col("route").alias("place")),
-        lines.select(paths.folder_game_id(path), paths.folder_run_id(path), F.lit("file")),
+        lines.select(*paths.folder_ids(F.col("object_path")), F.lit("file")),
         events.select(*RUN_KEY, F.lit("typed")),
     ]
     places = {"topic_shots": ROUTE_SHOT, "topic_markers": ROUTE_MARKER, "file_lines": "file", "typed_events": "typed"}

@@ -15,8 +15,7 @@ from backboard.session import materialize
 
 
 def _folder_ids() -> list[Column]:
-    path = F.col("object_path")
-    return [paths.folder_game_id(path).alias("game_id"), paths.folder_run_id(path).alias("run_id")]
+    return paths.folder_ids(F.col("object_path"))
 
 
 def bronze_scan(lines: DataFrame, added_fields: StructType | Sequence = ()) -> DataFrame:

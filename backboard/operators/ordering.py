@@ -1,15 +1,17 @@
 """Row numbers, running totals and top-k for groups of any size.
 
 A plain window sends each group through one task, which fails when one game or player holds a
-large share of the rows, or when the whole table is one group. Here the ordered table is cut into
-slices of about equal size. Windows run within a slice, and a group that spans several slices
-receives what it carries in from the earlier ones.
+large share of the rows, or when the whole table is one group. Here a sample finds such groups and
+cuts them into ordered slices of about equal size. Windows run within a slice, and each slice
+receives what the earlier ones carry in. Where no group is large, one plain window is all that runs.
 """
 
+import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -17,6 +19,7 @@ from backboard.operators.joins import lookup
 from backboard.session import shuffle_partitions
 
 MAX_SLICES = 16_384
+MIN_SLICE_ROWS = 10_000
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 16
 
@@ -74,27 +77,36 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """Add one column per keyword, computed over the earlier rows of each group of ``keys``.
 
     ``order`` sorts ascending with nulls first and must be unique within a group. Without keys the
-    whole table is one group. The rows are shuffled once but read four times (to count, sample,
-    summarise and compute), so materialize them first if they are expensive.
+    whole table is one group. The rows are shuffled once, but they are counted and sampled
+    beforehand, so materialize them first if they are expensive.
     """
-    sort_columns = [F.col(column) if isinstance(column, str) else column for column in (*keys, *order)]
-    position = F.struct(*(column.alias(f"c{index}") for index, column in enumerate(sort_columns)))
-    cuts, cut_count = _cut_points(rows.select(position.alias("position")))
-    sliced = rows.withColumn("_slice", _count_at_most(cuts, cut_count, position))
-
-    in_slice = _earlier_rows(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    own = sliced.withColumns({name: total.over_window(total.value).over(in_slice) for name, total in totals.items()})
-
-    # Only a group with a cut in it spans slices, so there are at most two summaries per cut.
-    spanning = sliced.where(_in_group(F.get(cuts, "_slice"), keys) | _in_group(F.get(cuts, F.col("_slice") - 1), keys))
-    summaries = spanning.groupBy(*keys, "_slice").agg(
-        *(total.over_slice(total.value, position).alias(name) for name, total in totals.items())
+    group = F.xxhash64(F.lit(0), *keys)
+    sort_columns = [F.col(column) if isinstance(column, str) else column for column in order]
+    position = F.struct(group.alias("group"), *(column.alias(f"c{index}") for index, column in enumerate(sort_columns)))
+
+    def within(frame: DataFrame, *partition: str) -> DataFrame:
+        earlier = _earlier_rows(partition, order)
+        return frame.withColumns({name: total.over_window(total.value).over(earlier) for name, total in totals.items()})
+
+    cuts = _cut_points(rows.select(position.alias("position")))
+    if not cuts:
+        whole = within(rows, *keys)
+        return whole.withColumns({name: total.merge(F.lit(None), F.col(name)) for name, total in totals.items()})
+
+    is_cut = F.expr(f"_position.group IN ({', '.join(sorted({str(cut['group']) + 'L' for cut in cuts}))})")
+    placed = rows.withColumn("_position", position)
+    own = within(_with_slice(placed, cuts, is_cut).drop("_position"), *keys, "_slice")
+    # A group has one slice more than it has cuts, so these are fewer than 2 * MAX_SLICES rows.
+    summaries = (
+        _with_slice(placed.where(is_cut), cuts, F.lit(True))
+        .groupBy(*keys, "_slice")
+        .agg(*(total.over_slice(total.value, F.col("_position")).alias(name) for name, total in totals.items()))
     )
-    in_group = _earlier_rows(Window.partitionBy(*keys).orderBy("_slice"))
+    before = _earlier_rows(keys, ["_slice"])
     carried = summaries.select(
         *keys,
         "_slice",
-        *(total.over_window(F.col(name)).over(in_group).alias(f"_carried_{name}") for name, total in totals.items()),
+        *(total.over_window(F.col(name)).over(before).alias(f"_carried_{name}") for name, total in totals.items()),
     )
     return lookup(own, F.broadcast(carried), [*keys, "_slice"], "left").select(
         *rows.columns,
@@ -131,35 +143,36 @@ def first_rows(
     return ranked.withColumnRenamed("_rank", rank) if rank else ranked.drop("_rank")
 
 
-def _earlier_rows(window):
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _earlier_rows(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _in_group(position: Column, keys: Sequence[str]) -> Column:
-    same = F.lit(True)
-    for index, key in enumerate(keys):
-        same &= position[f"c{index}"].eqNullSafe(F.col(key))
-    return same
+def _cut_points(positions: DataFrame) -> list[dict]:
+    """At most ``MAX_SLICES`` sorted positions that cut the groups larger than a slice into even parts.
 
-
-def _cut_points(positions: DataFrame) -> tuple[Column, int]:
-    """A sorted literal array of at most ``MAX_SLICES`` positions that cut the rows evenly, and its length.
-
-    As a literal it stays the same when a task is run again, which sampled range partitioning does not.
+    They enter the plan as a literal, so a task that is run again sees the same slices.
     """
-    slices = min(SLICES_PER_TASK * shuffle_partitions(positions.sparkSession), MAX_SLICES)
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(positions.count(), 1))
-    sample = F.sort_array(F.collect_list("position"))
-    cuts = F.slice(F.filter(sample, lambda _, index: index % SAMPLES_PER_SLICE == 0), 1, MAX_SLICES)
-    [(text, count)] = positions.sample(fraction, seed=0).agg(F.to_json(cuts), F.size(cuts)).collect()
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema["position"].dataType))), count
-
-
-def _count_at_most(cuts: Column, cut_count: int, position: Column) -> Column:
-    """Binary search for the number of cuts that are at most ``position``."""
-    steps = [1 << bit for bit in reversed(range(max(cut_count, 1).bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda found, step: F.when(F.get(cuts, found + step - 1) <= position, found + step).otherwise(found),
-    )
+    count = positions.count()
+    slices = min(SLICES_PER_TASK * shuffle_partitions(positions.sparkSession), MAX_SLICES, count // MIN_SLICE_ROWS)
+    if slices < 2:
+        return []
+    sample = positions.sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
+    evenly = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: index % SAMPLES_PER_SLICE == 0)
+    [(text,)] = sample.agg(F.to_json(F.slice(evenly, 1, MAX_SLICES))).collect()
+    cuts = json.loads(text)
+    cuts_per_group = Counter(cut["group"] for cut in cuts)
+    return [cut for cut in cuts if cuts_per_group[cut["group"]] > 1]
+
+
+def _with_slice(rows: DataFrame, cuts: list[dict], is_cut: Column) -> DataFrame:
+    """Add ``_slice``: the number of cuts up to a row's ``_position``, or 0 if its group is not cut.
+
+    The binary search is written out step by step. As a higher-order function it would not be compiled.
+    """
+    bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.schema["_position"].dataType))
+    found, position = F.col("_slice"), F.col("_position")
+    rows = rows.withColumns({"_slice": F.lit(0), "_position": F.when(is_cut, position)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = found + (1 << bit)
+        rows = rows.withColumn("_slice", F.when(position >= F.get(bounds, further - 1), further).otherwise(found))
+    return rows

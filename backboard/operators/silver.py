@@ -109,8 +109,8 @@ def _losing_copies(events: DataFrame) -> DataFrame:
 
 def current_runs(shots: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each game's highest run that has rows in ``shots`` and that the ledger marks successful."""
-    successful = ledger.where(F.col("status") == SUCCESS)
-    stored = shots.select(*RUN_KEY).distinct().join(successful, RUN_KEY, "left_semi")
+    # With the ledger on the left, the planner knows that the result is no larger than the ledger.
+    stored = ledger.where(F.col("status") == SUCCESS).join(shots.select(*RUN_KEY).distinct(), RUN_KEY, "left_semi")
     return stored.groupBy("game_id").agg(F.max("run_id").alias("run_id"))
 
 

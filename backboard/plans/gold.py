@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from backboard.operators.gold import GOLD_TABLES
 from backboard.session import run_together
 from backboard.sources.lake import Gold, Silver
+from backboard.sources.tables import Scope
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +26,8 @@ def silver_to_gold(
         raise FileNotFoundError(f"There is no silver table at {silver.table.path}.")
     latest = silver.changes.latest()
     positions = {name: 0 if rebuild else gold.progress(name).position() for name in tables}
-    due = {position: _changed(silver, position, latest) for position in set(positions.values()) if position < max(latest, 1)}
+    behind = {position for position in positions.values() if position == 0 or position < latest}
+    due = {position: _changed(silver, position, latest) for position in behind}
 
     def update(name: str) -> int:
         if positions[name] not in due:
@@ -44,9 +46,9 @@ def silver_to_gold(
     return counts
 
 
-def _changed(silver: Silver, position: int, latest: int) -> tuple[DataFrame | None, DataFrame]:
+def _changed(silver: Silver, position: int, latest: int) -> tuple[Scope | None, DataFrame]:
     """The runs changed since ``position`` and their shots; None stands for all runs."""
     if position == 0:
         return None, silver.read()
-    runs = silver.changes.runs_between(position, latest)
-    return runs, silver.read_runs(runs)
+    runs = silver.table.layout.locate(silver.changes.runs_between(position, latest))
+    return runs, silver.table.read_matching(runs)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from backboard.operators import ledger as entries
 from backboard.operators.messages import event_decode, event_encode, in_sending_order, run_events
-from backboard.session import materialize
+from backboard.session import materialize, stage
 from backboard.sources.database import Source, source_scan
 from backboard.sources.ledger import Ledger
 from backboard.sources.topic import Topic
@@ -46,7 +46,7 @@ def publish_pending_games(
         raise ValueError("max_games must be at least 1.")
     cursor, last_run_id = ledger.cursor(), ledger.last_run_id()
     queue = entries.pending_games(source.games, cursor, max_games)
-    runs = materialize(queue.select("game_id", (F.col("queue_position") + last_run_id).alias("run_id")))
+    runs = stage(queue.select("game_id", (F.col("queue_position") + last_run_id).alias("run_id")))
     if runs.isEmpty():
         _log_skipped(ledger, last_run_id + 1)
         log.info("No game above the cursor %d.", cursor)
@@ -77,11 +77,11 @@ def _send(source: Source, runs: DataFrame, topic: Topic, now: datetime, strict:
     # One read of the source, so that each marker's count fits its shots even if the source is being edited.
     shots = materialize(source_scan(source, runs))
     if strict:
-        outcomes = materialize(runs.join(entries.validation_errors(shots), "game_id", "left"))
+        outcomes = stage(runs.join(entries.validation_errors(shots), "game_id", "left"))
     else:
         outcomes = runs.withColumn("error_message", F.lit(None).cast("string"))
     events = run_events(outcomes.where(F.col("error_message").isNull()), shots)
-    topic.publish(event_encode(materialize(in_sending_order(materialize(events))), now))
+    topic.publish(event_encode(materialize(in_sending_order(events)), now))
     return outcomes
 
 

@@ -15,7 +15,7 @@ from backboard.operators.bronze import bronze_runs, bronze_scan, in_own_folder
 from backboard.operators.joins import lookup, matching
 from backboard.operators.silver import current_runs, rejected_events, silver_shots
 from backboard.schemas import RUN_KEY, STRING, schema
-from backboard.session import materialize
+from backboard.session import materialize, stage
 from backboard.sources.bronze import Bronze, BronzeFolder
 from backboard.sources.lake import Silver
 from backboard.sources.tables import Table, by_run
@@ -97,7 +97,7 @@ def replace_runs(bronze: Bronze, silver: Silver, as_of: datetime, added_fields:
     A run gets its shots from whichever file holds them; stray shots of other runs are left out.
     ``added_fields`` are read from the JSON too and become new columns of silver.
     """
-    runs = materialize(bronze.runs())
+    runs = stage(bronze.runs())
     events = matching(bronze_scan(bronze.lines(), added_fields).drop("object_path"), runs)
     silver.replace_runs(runs, silver_shots(events, as_of))
 
@@ -105,8 +105,9 @@ def replace_runs(bronze: Bronze, silver: Silver, as_of: datetime, added_fields:
 def backfill_missing_runs(bronze: Bronze, silver: Silver, as_of: datetime) -> DataFrame:
     """Load every bronze run that silver lacks. Returns each run's ``action`` and its verified row count."""
     silver.table.recover()
-    runs = materialize(bronze.runs())
-    before = materialize(quality.run_row_counts(runs, silver.read_runs(runs), "rows_before"))
+    runs = stage(bronze.runs())
+    scope = silver.table.layout.locate(runs)
+    before = materialize(quality.run_row_counts(runs, silver.table.read_matching(scope), "rows_before"))
     missing = before.where(F.col("rows_before") == 0)
     events = in_own_folder(bronze_scan(bronze.lines_of(missing))).drop("object_path")
     rows = materialize(silver_shots(events, as_of))
@@ -116,7 +117,7 @@ def backfill_missing_runs(bronze: Bronze, silver: Silver, as_of: datetime) -> Da
     expected = quality.run_row_counts(before, rows, "rows_new").select(
         *RUN_KEY, action.alias("action"), F.expr("rows_before + rows_new AS expected_rows")
     )
-    return materialize(quality.verify_write(expected, silver.read_runs(runs)))
+    return materialize(quality.verify_write(expected, silver.table.read_matching(scope)))
 
 
 def purge_superseded_runs(silver: Silver, ledger: DataFrame) -> DataFrame:
@@ -136,5 +137,5 @@ def purge_superseded_runs(silver: Silver, ledger: DataFrame) -> DataFrame:
 def quarantine_rejected_events(events: DataFrame, path: str) -> Table:
     """Store the events that cleaning drops, with the reason, in the place of earlier ones of their runs."""
     table = Table(events.sparkSession, path, schema(schemas.LANDED_EVENTS, reason=STRING), by_run("event_id"))
-    table.replace(materialize(events.select(*RUN_KEY).distinct()), rejected_events(events))
+    table.replace(events.select(*RUN_KEY).distinct(), rejected_events(events))
     return table

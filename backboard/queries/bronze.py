@@ -28,8 +28,7 @@ def land_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events in all bronze files, read with the fixed schema; a damaged line gives nulls."""
-    events = bronze.bronze_scan(inputs.bronze_files(spark, data_dir).lines())
-    return inputs.archive(spark, data_dir).with_archived_paths(events)
+    return bronze.bronze_scan(inputs.bronze_files(spark, data_dir).lines())
 
 
 def bronze_run_listing(spark: SparkSession, data_dir: str) -> DataFrame:

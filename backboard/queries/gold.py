@@ -9,7 +9,7 @@ from backboard.plans.careers import CareerTotals
 from backboard.plans.silver import replace_runs
 from backboard.queries import inputs
 from backboard.queries.inputs import AS_OF
-from backboard.session import materialize, run_together, scratch_folder
+from backboard.session import materialize, scratch_folder
 from backboard.sources import catalog
 from backboard.sources.database import Source
 
@@ -72,10 +72,8 @@ def source_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_run_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the newest bronze run into stored silver and gold. Returns the game statistics with that run marked."""
-    lake, bronze = run_together(
-        spark, [lambda: inputs.lake_with_gold(spark, data_dir), lambda: inputs.bronze_files(spark, data_dir)]
-    )
-    game_id, run_id = flow.latest_run_refresh(bronze, lake.silver, lake.gold, AS_OF)
+    lake = inputs.lake_with_gold(spark, data_dir)
+    game_id, run_id = flow.latest_run_refresh(inputs.archive(spark, data_dir), lake.silver, lake.gold, AS_OF)
     refreshed = F.col("game_id").eqNullSafe(game_id) & F.col("run_id").eqNullSafe(run_id)
     return lake.gold.read("game_stats").withColumn("refreshed", refreshed)
 

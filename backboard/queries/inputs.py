@@ -9,7 +9,7 @@ from backboard.operators.silver import current_silver, silver_shots
 from backboard.plans.gold import silver_to_gold
 from backboard.plans.silver import store_events
 from backboard.session import run_together, scratch_folder
-from backboard.sources.bronze import BronzeArchive, BronzeFolder
+from backboard.sources.bronze import BronzeArchive
 from backboard.sources.database import export_path, read_export
 from backboard.sources.lake import Lake
 from backboard.sources.topic import FolderTopic
@@ -40,10 +40,10 @@ def topic(spark: SparkSession, data_dir: str) -> FolderTopic:
 
 def archive(spark: SparkSession, data_dir: str) -> BronzeArchive:
     """The exported bronze lines."""
-    return BronzeArchive(spark, export_path(data_dir, "bronze_lines"))
+    return BronzeArchive(read_export(spark, data_dir, "bronze_lines"))
 
 
-def bronze_files(spark: SparkSession, data_dir: str) -> BronzeFolder:
+def bronze_files(spark: SparkSession, data_dir: str) -> BronzeArchive:
     """The exported bronze lines, unpacked into their files."""
     return archive(spark, data_dir).unpack(scratch_folder(spark, "bronze"))
 

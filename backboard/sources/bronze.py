@@ -3,21 +3,22 @@
 from abc import ABC, abstractmethod
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from backboard import files, schemas
 from backboard.functions import paths
 from backboard.operators.bronze import folder_runs
-from backboard.operators.joins import lookup, matching
-from backboard.schemas import DATE, LONG, RUN_KEY, STRING, schema
-from backboard.session import no_rows
+from backboard.operators.joins import matching
+from backboard.schemas import DATE, RUN_KEY, STRING, schema
+from backboard.session import no_rows, shuffle_partitions
 from backboard.sources.changes import ChangeLog
-from backboard.sources.tables import BATCH, replacing_folders
 
-# Up to this many runs are picked by a filter on the path, which leaves all other files unopened.
-MAX_RUNS_IN_FILTER = 10_000
+# Up to this many runs are picked by name, which leaves all other files unopened. More are picked by a join.
+MAX_NAMED_RUNS = 10_000
 
+_LINES = schema(object_path=STRING, line_text=STRING)
 _LANDED = schema(schemas.RUNS, date=DATE, line_text=STRING)
 
 
@@ -40,18 +41,25 @@ class Bronze(ABC):
 
     def lines_of(self, runs: DataFrame) -> DataFrame:
         """The lines in the folders of ``runs``."""
-        path = F.col("object_path")
-        placed = self.lines().withColumns({"game_id": paths.folder_game_id(path), "run_id": paths.folder_run_id(path)})
         wanted = runs.select(*RUN_KEY).dropna()
-        few = wanted.take(MAX_RUNS_IN_FILTER + 1)
-        if len(few) > MAX_RUNS_IN_FILTER:
-            return matching(placed, wanted).drop(*RUN_KEY)
-        names = ", ".join(f"'{game_id}/{run_id}'" for game_id, run_id in few)
-        return placed.where(f"concat(game_id, '/', run_id) IN ({names or 'NULL'})").drop(*RUN_KEY)
+        few = wanted.take(MAX_NAMED_RUNS + 1)
+        if len(few) > MAX_NAMED_RUNS:
+            return matching(self._placed_lines(), wanted).drop(*RUN_KEY)
+        return self._lines_of_few(few) if few else no_rows(self.spark, _LINES)
+
+    def _lines_of_few(self, runs: list[Row]) -> DataFrame:
+        names = ", ".join(f"'{game_id}/{run_id}'" for game_id, run_id in runs)
+        return self._placed_lines().where(f"concat(game_id, '/', run_id) IN ({names})").drop(*RUN_KEY)
+
+    def _placed_lines(self) -> DataFrame:
+        return self.lines().select("*", *paths.folder_ids(F.col("object_path")))
 
 
 class BronzeFolder(Bronze):
-    """Bronze as text files below one folder. ``changes`` lists the runs to which each landing added lines."""
+    """Bronze as text files below one folder, which is only ever added to.
+
+    ``changes`` lists the runs to which each landing added lines.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         if not path:
@@ -60,64 +68,75 @@ class BronzeFolder(Bronze):
         self.changes = ChangeLog(spark, f"{self.path}/_changes")
 
     def lines(self) -> DataFrame:
-        text = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
-        return text.select(self._below_root("_metadata.file_path"), F.col("value").alias("line_text"))
+        return self._read([self.path])
 
     def paths(self) -> DataFrame:
         listing = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
         return listing.select(self._below_root("path"))
 
-    def write(self, shots: DataFrame, landing_date: date, batch_id: int) -> None:
-        """Store the ``msg_value`` of decoded shots unchanged. Writing a batch again replaces its files."""
-        lines = (
-            shots.hint("rebalance", *RUN_KEY)
-            .withColumns({"date": F.lit(landing_date), BATCH: F.lit(batch_id)})
-            .sortWithinPartitions(*RUN_KEY, "date", BATCH, "msg_offset")
-            .select(*RUN_KEY, "date", BATCH, "msg_value")
-        )
-        replacing_folders(lines, *RUN_KEY, "date", BATCH).text(self.path)
-
-    def landed(self) -> DataFrame:
-        """What :meth:`write` stored: each ``line_text`` with the ``game_id``, ``run_id`` and ``date`` of its folder."""
+    def landed(self, batch_id: int | None = None) -> DataFrame:
+        """What :meth:`write` stored, in all or for one batch: each line with the game, run and date of its folder."""
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, _LANDED)
-        reader = self.spark.read.schema(schema(_LANDED, **{BATCH: LONG}))
-        return reader.text(self.path, lineSep="\n").select(*_LANDED.names)
+        names = None if batch_id is None else f"{_file_stem(batch_id)}-*"
+        text = self.spark.read.schema(_LANDED).text(self.path, lineSep="\n", pathGlobFilter=names)
+        return text.select(*_LANDED.names)
+
+    def write(self, shots: DataFrame, landing_date: date, batch_id: int, again: bool = False) -> None:
+        """Add the ``msg_value`` of decoded shots unchanged, in files named after the batch.
+
+        With ``again``, an earlier attempt may have stored some of the batch, and only the rest is added.
+        """
+        lines = shots.select(*RUN_KEY, F.lit(landing_date).alias("date"), F.col("msg_value").alias("line_text"))
+        if again:
+            lines = lines.exceptAll(self.landed(batch_id))
+        # A run's messages lie together on the topic, so most runs get one file and a huge one gets many.
+        spread = lines.repartition(shuffle_partitions(self.spark), *RUN_KEY, F.spark_partition_id())
+        writer = spread.write.mode("append").option("mapreduce.output.basename", _file_stem(batch_id))
+        writer.partitionBy(*RUN_KEY, "date").text(self.path)
+
+    def _lines_of_few(self, runs: list[Row]) -> DataFrame:
+        """Go straight to the run folders. Only if one is not in its usual place is all of bronze listed."""
+        try:
+            return self._read([f"{self.path}/game_id={game_id}/run_id={run_id}" for game_id, run_id in runs])
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return super()._lines_of_few(runs)
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        text = self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
+        return text.select(self._below_root("_metadata.file_path"), F.col("value").alias("line_text"))
 
-    def _below_root(self, column: str):
+    def _below_root(self, column: str) -> Column:
         """The part of a file's path below the root, whose own name must not be taken for a run or a date."""
         depth = len([part for part in files.qualified(self.spark, self.path).split("/") if part])
         return F.regexp_replace(column, f"^(?:[^/]+/+){{{depth}}}", "").alias("object_path")
 
 
 class BronzeArchive(Bronze):
-    """Bronze packed into a Parquet table with one row per line, which spares the cost of many small files."""
+    """Bronze as a table that holds each line with the path of its file.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._table = spark.read.schema(schemas.BRONZE_LINES).parquet(str(path))
+    Packed into Parquet, it spares the cost of very many small files.
+    """
+
+    def __init__(self, lines: DataFrame):
+        self.spark, self._lines = lines.sparkSession, lines.select(*_LINES.names)
 
     def lines(self) -> DataFrame:
-        return self._table.select("object_path", "line_text")
+        return self._lines
 
     def paths(self) -> DataFrame:
-        return self._table.select("object_path").distinct()
-
-    def unpack(self, path: str) -> BronzeFolder:
-        """Write the archive out as text files into a new folder. Each file keeps its game, run and date."""
-        source = F.col("object_path")
-        folders = {
-            "game_id": F.regexp_extract(source, paths.RUN_FOLDER, 1),
-            "run_id": F.regexp_extract(source, paths.RUN_FOLDER, 2),
-            "date": F.regexp_extract(source, paths.DATE_FOLDER, 1),
-            "file": F.sha1(source),
-        }
-        lines = self._table.hint("rebalance", "object_path").withColumns(folders).sortWithinPartitions(*folders, "line_no")
-        lines.select(*folders, "line_text").write.partitionBy(*folders).text(path)
-        return BronzeFolder(self.spark, path)
-
-    def with_archived_paths(self, rows: DataFrame) -> DataFrame:
-        """Give rows read from unpacked files the ``object_path`` that their file has in the archive."""
-        names = self.paths().withColumn("file", F.sha1("object_path"))
-        unpacked = rows.withColumn("file", F.regexp_extract("object_path", "/file=([0-9a-f]+)/", 1)).drop("object_path")
-        return lookup(unpacked, names, ["file"]).select(*rows.columns)
+        return self._lines.select("object_path").distinct()
+
+    def unpack(self, path: str) -> "BronzeArchive":
+        """Write the lines out as JSON-lines files, in a folder per original path, and read them from there."""
+        spread = self._lines.repartition(shuffle_partitions(self.spark), "object_path", F.spark_partition_id())
+        spread.write.partitionBy("object_path").text(path)
+        if not files.any_in(self.spark, path, "object_path=*"):
+            return self
+        return BronzeArchive(self.spark.read.schema(_LINES).text(path, lineSep="\n"))
+
+
+def _file_stem(batch_id: int) -> str:
+    return f"shots-{batch_id}"

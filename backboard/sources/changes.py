@@ -18,7 +18,7 @@ class ChangeLog:
         return max(files.numbers_in(self.spark, self.path, "change-"), default=0)
 
     def record(self, runs: DataFrame) -> DataFrame:
-        """Log ``runs`` as the next change, and return the stored copy of them."""
+        """Log distinct ``runs`` as the next change, and return the stored copy of them."""
         path = f"{self.path}/change-{self.latest() + 1}"
         runs.select(*RUN_KEY).to(schemas.RUNS).write.parquet(path)
         return self.spark.read.schema(schemas.RUNS).parquet(path)
@@ -26,7 +26,8 @@ class ChangeLog:
     def runs_between(self, after: int, up_to: int) -> DataFrame:
         """The distinct runs of the changes above ``after`` and up to ``up_to``."""
         paths = [f"{self.path}/change-{number}" for number in range(after + 1, up_to + 1)]
-        return materialize(self.spark.read.schema(schemas.RUNS).parquet(*paths).distinct())
+        runs = self.spark.read.schema(schemas.RUNS).parquet(*paths)
+        return runs if len(paths) == 1 else materialize(runs.distinct())
 
 
 class Bookmark:

@@ -27,6 +27,9 @@ BATCH = "batch_id"
 # Ranges wrap around at this number, which bounds every list of folders.
 MAX_FOLDERS = 65_536
 
+# Keys are a few integers each. More of them than this are joined by a shuffle.
+MAX_BROADCAST_KEYS = 500_000
+
 
 class SchemaConflictError(TypeError):
     """A write would change the type of a stored column."""
@@ -36,6 +39,15 @@ class InterruptedWriteError(RuntimeError):
     """A writer stopped while it was putting new folders in place."""
 
 
+@dataclass(frozen=True)
+class Scope:
+    """Some keys and where their rows are: the folders, and a range condition that skips pages within them."""
+
+    keys: DataFrame
+    folders: list[int]
+    in_range: Column
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table is arranged. It must stay the same for the life of the table.
@@ -52,6 +64,17 @@ class Layout:
         """The number of a row's folder."""
         return F.expr(f"CAST(pmod(coalesce({self.key}, 0) div {self.span}, {MAX_FOLDERS}) AS INT)")
 
+    def locate(self, keys: DataFrame | Scope) -> Scope:
+        """Find the folders of ``keys``. The result serves any table whose layout has this key and span."""
+        if isinstance(keys, Scope):
+            return keys
+        key = F.expr(self.key)
+        [(folders, count, low, high)] = keys.agg(
+            F.collect_set(self.folder()), F.count("*"), F.min(key), F.max(key)
+        ).collect()
+        joinable = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+        return Scope(joinable, folders, key.isNull() | key.between(low, high))
+
 
 def by_run(*within_run: str) -> Layout:
     """The layout of a table that is read and replaced by game and run."""
@@ -87,11 +110,10 @@ class _Folders:
         """The rows of some folders, without listing the others."""
         return self._scan([f"{self.path}/{FOLDER}={folder}" for folder in folders])
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
+    def read_matching(self, keys: DataFrame | Scope) -> DataFrame:
         """The rows that equal a row of ``keys`` in all its columns. Only their folders are opened."""
-        key = F.expr(self.layout.key)
-        [(folders, low, high)] = keys.agg(F.collect_set(self.layout.folder()), F.min(key), F.max(key)).collect()
-        return matching(self.read_folders(folders).where(key.isNull() | key.between(low, high)), keys)
+        scope = self.layout.locate(keys)
+        return matching(self.read_folders(scope.folders).where(scope.in_range), scope.keys)
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         columns = self.schema()
@@ -121,21 +143,24 @@ class Table(_Folders):
         self._admit(rows.schema)
         self._arrange(rows, self.layout.folder()).write.mode("append").partitionBy(FOLDER).parquet(self.path)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+    def replace(self, keys: DataFrame | Scope, rows: DataFrame) -> None:
         """Put ``rows`` in the place of all stored rows that match ``keys``, also where a key has no new row.
 
         ``keys`` is read twice and must give the same rows each time.
         """
         self.recover()
+        if not files.any_in(self.spark, self.path, f"{FOLDER}=*"):
+            self.overwrite(rows)
+            return
         self._admit(rows.schema)
-        folder = self.layout.folder()
-        [(folders,)] = keys.agg(F.collect_set(folder)).collect()
-        stored = self.read_folders(folders)
+        scope = self.layout.locate(keys)
+        stored = self.read_folders(scope.folders)
         # A row in any other folder would replace that whole folder, so it stops the write.
-        expected = F.expr(f"_folder IN ({', '.join(map(str, folders)) or 'NULL'})")
+        expected = F.expr(f"_folder IN ({', '.join(map(str, scope.folders)) or 'NULL'})")
         checked = F.when(expected, F.col("_folder")).otherwise(F.raise_error("A row lies outside the keys to replace."))
-        merged = not_matching(stored, keys).unionByName(rows, allowMissingColumns=True).withColumn("_folder", folder)
-        self._rewrite(stored, self._arrange(merged, checked).drop("_folder"))
+        merged = not_matching(stored, scope.keys).unionByName(rows, allowMissingColumns=True)
+        arranged = self._arrange(merged.withColumn("_folder", self.layout.folder()), checked)
+        self._rewrite(stored, arranged.drop("_folder"))
 
     def upsert(self, rows: DataFrame, key_columns: Sequence[str]) -> None:
         """Store ``rows`` in the place of the rows with the same ``key_columns``."""
@@ -216,7 +241,7 @@ class BatchLog(_Folders):
         arranged = self._arrange(rows, self.layout.folder()).withColumn(BATCH, F.lit(batch_id))
         replacing_folders(arranged, FOLDER, BATCH).parquet(self.path)
 
-    def read_before(self, batch_id: int, keys: DataFrame) -> DataFrame:
+    def read_before(self, batch_id: int, keys: DataFrame | Scope) -> DataFrame:
         """What earlier batches stored for ``keys``."""
         if not self.exists():
             return no_rows(self.spark, self.declared)

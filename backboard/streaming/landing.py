@@ -10,7 +10,7 @@ from backboard import files, schemas
 from backboard.operators import messages
 from backboard.operators.joins import matching, not_matching
 from backboard.schemas import LONG, RUN_KEY, STRING, schema
-from backboard.session import materialize, run_together
+from backboard.session import materialize, run_together, stage
 from backboard.sources.bronze import BronzeFolder
 from backboard.sources.tables import BATCH, BatchLog, Layout, by_run
 from backboard.sources.topic import Topic
@@ -48,9 +48,9 @@ class Landing:
         decoded = messages.event_decode(batch, keep=["msg_key", "msg_value", "received_at"])
         routed = materialize(decoded.select(*schemas.MESSAGES.names, "route", *RUN_KEY, "shots_sent"))
         tallies = materialize(messages.run_tallies(routed))
-        earlier = materialize(self._tallies.read_before(batch_id, tallies.select(*RUN_KEY)))
+        earlier = self._tallies.read_before(batch_id, tallies.select(*RUN_KEY))
 
-        manifest = materialize(messages.run_manifest(messages.merge_tallies(earlier.unionByName(tallies))))
+        manifest = stage(messages.run_manifest(messages.merge_tallies(earlier.unionByName(tallies))))
         closed = manifest.where(F.col("markers") > 0).select(*RUN_KEY)
         just_closed = not_matching(closed, earlier.where(F.col("markers") > 0).select(*RUN_KEY))
         shots = routed.where(F.col("route") == messages.ROUTE_SHOT).select(*_HELD.names)
@@ -60,21 +60,28 @@ class Landing:
         run_together(
             self._bronze.spark,
             [
-                lambda: self._bronze.write(released, self._date_of(batch_id), batch_id),
+                lambda: self._release(released, batch_id),
                 lambda: self._held.put(batch_id, not_matching(shots, closed)),
                 lambda: self._tallies.put(batch_id, tallies),
                 lambda: self._quarantine.put(batch_id, bad),
-                lambda: log.info("Batch %d, runs by status: %s", batch_id, dict(manifest.groupBy("status").count().collect())),
+                lambda: _log_counts(manifest, batch_id),
             ],
         )
-        self._bronze.changes.record(closed)
-
-    def _date_of(self, batch_id: int) -> date:
-        """The batch's landing date. It is noted on first use, so a repeat after midnight finds its own files."""
-        spark, notes = self._bronze.spark, f"{self._path}/dates/{batch_id}"
-        if not files.names_in(spark, notes):
-            files.touch(spark, f"{notes}/{self._landing_date or datetime.now(timezone.utc).date()}")
-        return date.fromisoformat(files.names_in(spark, notes)[0])
+        self._bronze.changes.record(manifest.where("markers > 0 AND shots_written > 0"))
+
+    def _release(self, shots: DataFrame, batch_id: int) -> None:
+        """Write to bronze. The attempt is noted first, so that a repeat looks for what is there already."""
+        spark, note = self._bronze.spark, f"{self._path}/attempts/{batch_id}"
+        again = files.exists(spark, note)
+        files.touch(spark, note)
+        self._bronze.write(shots, self._landing_date or datetime.now(timezone.utc).date(), batch_id, again)
+
+
+def _log_counts(manifest: DataFrame, batch_id: int) -> None:
+    for status, runs, expected, written in (
+        manifest.groupBy("status").agg(F.count("*"), F.sum("shots_sent"), F.sum("shots_written")).collect()
+    ):
+        log.info("Batch %d: %d runs %s, with %s shots expected and %d seen.", batch_id, runs, status, expected, written)
 
 
 def land_bronze(

@@ -10,7 +10,7 @@ from backboard.operators.gold import game_stats
 from backboard.operators.messages import closed_runs, event_decode, run_messages
 from backboard.operators.silver import silver_shots, usable_events
 from backboard.schemas import RUN_KEY
-from backboard.session import materialize
+from backboard.session import materialize, shuffle_partitions
 from backboard.sources.lake import Silver
 from backboard.sources.tables import Table, by_run
 from backboard.sources.topic import Topic, stream_parquet
@@ -19,12 +19,12 @@ from backboard.streaming.runner import keep_current, run_stream
 _DERIVED = [name for name in schemas.SILVER.names if name not in schemas.LANDED_EVENTS.names]
 
 
-def replay(rows: DataFrame, path: str, batches: int) -> DataFrame:
-    """Copy stored rows to the new folder ``path`` and stream them from there in about that many batches."""
-    spark = rows.sparkSession
-    files_per_batch = max(rows.rdd.getNumPartitions() // batches, 1)
-    rows.repartition(files_per_batch * batches).write.parquet(path)
-    return stream_parquet(spark, path, rows.schema, {"maxFilesPerTrigger": files_per_batch})
+def replay(events: DataFrame, path: str, batches: int) -> DataFrame:
+    """Copy stored events to the new folder ``path`` and stream them from there in that many even batches."""
+    spark = events.sparkSession
+    files_per_batch = shuffle_partitions(spark)
+    events.repartition(files_per_batch * batches).write.parquet(path)
+    return stream_parquet(spark, path, events.schema, {"maxFilesPerTrigger": files_per_batch})
 
 
 def stream_silver_shots(events: DataFrame, silver: Silver, checkpoint: str, as_of: datetime, every: str | None = None) -> None:
@@ -36,10 +36,9 @@ def stream_silver_shots(events: DataFrame, silver: Silver, checkpoint: str, as_o
 
     def handle_batch(batch: DataFrame, _: int) -> None:
         silver.table.recover()
-        arrived = materialize(batch)
-        runs = materialize(arrived.select(*RUN_KEY).distinct())
+        runs = materialize(batch.select(*RUN_KEY).distinct())
         stored = silver.read_runs(runs).drop(*_DERIVED)
-        silver.replace_runs(runs, silver_shots(stored.unionByName(arrived, allowMissingColumns=True), as_of))
+        silver.replace_runs(runs, silver_shots(stored.unionByName(batch, allowMissingColumns=True), as_of))
 
     run_stream(usable_events(events), handle_batch, checkpoint, every)
 
