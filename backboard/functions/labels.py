@@ -29,7 +29,7 @@ def outcome_label(made: Column) -> Column:
 
 def reads_as_made(outcome: Column) -> Column:
     """Whether an outcome word, in any case, means a made shot. Never null."""
-    return F.lower(outcome).isin(*MADE_WORDS).eqNullSafe(True)
+    return outcome.rlike(rf"(?i)\A({'|'.join(MADE_WORDS)})\z").eqNullSafe(True)
 
 
 def shot_description(shot_type: Column, distance: Column) -> Column:

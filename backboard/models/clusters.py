@@ -12,10 +12,23 @@ from backboard.session import materialize
 
 Centre = tuple[float, ...]
 
+# Zones are learned from a grid with this many cells per standard deviation of the positions,
+# unless that leaves so few cells that the exact positions matter.
+CELLS_PER_DEVIATION = 16
+MIN_CELLS = 1000
 
-def learn_centres(rows: DataFrame, axes: Sequence[str], count: int, seed: int = 0) -> list[Centre]:
-    """Up to ``count`` k-means centres, sorted. Equal points are merged into one weighted point first."""
-    points = materialize(rows.groupBy(*axes).agg(F.count("*").alias("weight")))
+
+def weighted_points(rows: DataFrame, axes: Sequence[str], cell_width: float | None = None) -> DataFrame:
+    """Merge equal positions, or all those in a grid cell, into one point with their number as ``weight``."""
+    weight = F.count("*").alias("weight")
+    if not cell_width:
+        return materialize(rows.groupBy(*axes).agg(weight))
+    cells = rows.groupBy(*(F.floor(F.col(axis) / cell_width) for axis in axes))
+    return materialize(cells.agg(*(F.avg(axis).alias(axis) for axis in axes), weight).select(*axes, "weight"))
+
+
+def learn_centres(points: DataFrame, axes: Sequence[str], count: int, seed: int = 0) -> list[Centre]:
+    """Up to ``count`` k-means centres, sorted, of distinct ``points`` that have a ``weight``."""
     [(distinct, *spreads)] = points.agg(F.count("*"), *(F.stddev_pop(axis) for axis in axes)).collect()
     if distinct <= count:
         return sorted(tuple(point) for point in points.select(*axes).collect())
@@ -37,9 +50,14 @@ def nearest_centre(axes: Sequence[str], centres: Sequence[Centre]) -> Column:
 
 
 def learned_shot_zones(shots: DataFrame, centres_path: str, zones: int = 12) -> DataFrame:
-    """Put every usable shot in one of ``zones`` learned zones, whose centres are stored in a new folder."""
+    """Put every usable shot in one of ``zones`` learned zones, whose centres are stored in a new folder.
+
+    All shots are summed into a fine grid in one pass, and the iterations run on the grid alone.
+    """
     usable = usable_shots(shots)
-    centres = learn_centres(usable, "xy", zones)
+    [(width,)] = usable.agg(F.greatest(F.stddev_pop("x"), F.stddev_pop("y")) / CELLS_PER_DEVIATION).collect()
+    grid = weighted_points(usable, "xy", width)
+    centres = learn_centres(grid if grid.count() >= MIN_CELLS else weighted_points(usable, "xy"), "xy", zones)
     coordinates = {
         f"centre_{axis}": F.get(F.lit([centre[index] for centre in centres]).cast("array<double>"), "zone_id")
         for index, axis in enumerate("xy")
@@ -52,7 +70,7 @@ def learned_shot_zones(shots: DataFrame, centres_path: str, zones: int = 12) ->
 def player_archetypes(profiles: DataFrame, styles: int = 5) -> DataFrame:
     """Add ``archetype`` to shot profiles: groups of similar shooters, numbered from 0 by their lowest player."""
     players = materialize(profiles)
-    centres = learn_centres(players, PROFILE_SHARES, styles)
+    centres = learn_centres(weighted_points(players, PROFILE_SHARES), PROFILE_SHARES, styles)
     group = nearest_centre(PROFILE_SHARES, centres)
     founders = players.groupBy(group.alias("group")).agg(F.min("player_id").alias("founder")).collect()
     in_order = [row.group for row in sorted(founders, key=lambda row: row.founder)]

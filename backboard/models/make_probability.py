@@ -6,10 +6,11 @@ in log odds for shooting better or worse than their situations explain, shrunk t
 """
 
 import logging
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,9 @@ LEVELS = {"band": 21, "kind": len(KNOWN_TYPES) + 1, "phase": 5}
 SITUATION_PRECISION = 4.0
 PLAYER_PRECISION = 16.0
 
+# With fewer makes or misses than this, all situations get the overall rate.
+MIN_OF_EACH_RESULT = 10
+
 _SITUATIONS = schema(band=INT, kind=INT, phase=INT, log_odds=DOUBLE)
 _PLAYERS = schema(player_id=LONG, skill=DOUBLE)
 
@@ -95,21 +99,24 @@ def _fit_situations(counts: DataFrame) -> DataFrame:
     grid = counts.sparkSession.range(1, numPartitions=1).drop("id")
     for name, levels in LEVELS.items():
         grid = grid.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
-    outcomes = materialize(
-        counts.selectExpr(*LEVELS, "stack(2, 1.0D, made, 0.0D, shots - made) AS (label, weight)")
-        .groupBy(*LEVELS, "label")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    [(made, total)] = outcomes.agg(F.expr("sum(label * weight)"), F.sum("weight")).collect()
-    if not made or made == total:
-        return grid.withColumn("log_odds", F.log(F.lit(((made or 0) + 1) / ((total or 0) - (made or 0) + 1))))
+    seen = materialize(counts.groupBy(*LEVELS).agg(F.sum("shots").alias("shots"), F.sum("made").alias("made")))
+    [(made, total)] = seen.agg(F.zeroifnull(F.sum("made")), F.zeroifnull(F.sum("shots"))).collect()
+    if min(made, total - made) < MIN_OF_EACH_RESULT:
+        return grid.withColumn("log_odds", F.lit(math.log((made + 1) / (total - made + 1))))
 
     # A band switches on its own feature and those of all nearer bands, so the penalty pulls neighbours together.
-    switches = [f"{name} {'>=' if name == 'band' else '='} {level}" for name, levels in LEVELS.items() for level in range(1, levels)]
-    features = array_to_vector(F.expr(f"CAST(array({', '.join(switches)}) AS ARRAY<DOUBLE>)"))
-    regression = LogisticRegression(weightCol="weight", regParam=SITUATION_PRECISION / total, standardization=False, tol=1e-5)
-    fitted = regression.fit(outcomes.withColumn("features", features)).transform(grid.withColumn("features", features))
-    return fitted.select(*LEVELS, vector_to_array("rawPrediction")[1].alias("log_odds"))
+    switches = [
+        f"double({name} {'>=' if name == 'band' else '='} {level})"
+        for name, levels in LEVELS.items()
+        for level in range(1, levels)
+    ]
+    features = array_to_vector(F.expr(f"array({', '.join(switches)})"))
+    examples = seen.select(features.alias("features"), F.expr("made / shots AS label"), "shots")
+    # Spark weighs the penalty against the information in all shots together.
+    penalty = SITUATION_PRECISION * total / (made * (total - made))
+    model = GeneralizedLinearRegression(family="binomial", weightCol="shots", regParam=penalty, tol=1e-4).fit(examples)
+    terms = (f"{switch} * {float(weight)!r}D" for switch, weight in zip(switches, model.coefficients))
+    return grid.withColumn("log_odds", F.expr(" + ".join(terms)) + model.intercept)
 
 
 def log_loss(scored: DataFrame) -> float | None:

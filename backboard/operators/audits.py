@@ -16,6 +16,10 @@ from backboard.session import materialize
 # What must be equal for two versions of a shot to count as the same.
 COMPARED_FIELDS = ("player_id", "result", "x", "y", "shot_type", "period")
 
+IN_STEP = "in_step"
+
+_FULL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?[+-]\d\d:\d\d\z"
+
 
 def source_silver_reconciliation(shots: DataFrame, current: DataFrame) -> DataFrame:
     """Compare the source's complete shots with current silver, to find the games to send again."""
@@ -25,9 +29,8 @@ def source_silver_reconciliation(shots: DataFrame, current: DataFrame) -> DataFr
         current.select("game_id", "event_id", facts.alias("silver")), ["event_id", "game_id"], "full"
     )
     source, silver = F.col("source"), F.col("silver")
-    verdict = (
-        F.when(F.count(silver) == 0, "not_loaded").when(F.every(source.eqNullSafe(silver)), "in_step").otherwise("differs")
-    )
+    all_equal = F.every(source.eqNullSafe(silver))
+    verdict = F.when(F.count(silver) == 0, "not_loaded").when(all_equal, IN_STEP).otherwise("differs")
     return pairs.groupBy("game_id").agg(
         F.count_if(source == silver).alias("matching"),
         F.count_if(source != silver).alias("changed"),
@@ -114,3 +117,42 @@ def shot_label_disagreement(silver: DataFrame) -> DataFrame:
             "arc_agrees": scored_as_three == F.col("beyond_arc"),
         }
     )
+
+
+def double_entered_shots(shots: DataFrame) -> DataFrame:
+    """The source's shots that repeat one with a lower id in every other column, with that ``original_id``.
+
+    Cleaning tells shots apart by id, so these count twice in every figure. A shot without a
+    position or a clock says too little to be called a repeat.
+    """
+    content = [name for name in shots.columns if name != "id"]
+    telling = shots.where("game_id IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND time IS NOT NULL")
+    repeated = (
+        telling.groupBy(*content)
+        .agg(F.min("id").alias("original_id"), F.count("*").alias("entries"))
+        .where(F.col("entries") > 1)
+    )
+    repeats = lookup(telling, repeated, content).where("id != original_id")
+    return repeats.select("id", "original_id", "entries", "game_id", "player_id", "period", "time")
+
+
+def delivery_lag(decoded: DataFrame, slow_seconds: int = 60) -> DataFrame:
+    """Per run, how long its messages took from ``emitted_at`` to ``received_at``, and how many were slow.
+
+    A sending time counts only in its full form with a UTC offset; the other messages are ``untimed``.
+    """
+    text = F.col("emitted_at")
+    emitted = F.when(text.rlike(_FULL_TIME), text.try_cast("timestamp"))
+    lag = F.col("lag")
+    return (
+        run_messages(decoded)
+        .withColumn("lag", (F.unix_micros("received_at") - F.unix_micros(emitted)) / 1e6)
+        .groupBy(*RUN_KEY)
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(lag.isNull()).alias("untimed"),
+            F.count_if(lag > slow_seconds).alias("slow"),
+            F.avg(lag).alias("mean_lag_seconds"),
+            F.max(lag).alias("max_lag_seconds"),
+        )
+    )

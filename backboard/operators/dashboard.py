@@ -54,25 +54,18 @@ def list_game_runs(gold: DataFrame) -> DataFrame:
 
 def list_players(gold: DataFrame) -> DataFrame:
     """The distinct players of each game run with their ``player_position``; the null player comes first."""
-    return _number_players(_run_players(gold))
+    players = materialize(_selectable(gold).select(*RUN_KEY, "player_id").distinct())
+    return with_position(players, RUN_KEY, ["player_id"], "player_position")
 
 
 def run_and_player_picker(gold: DataFrame) -> DataFrame:
     """Both pick lists of the shot chart page: every game run, and the players in each."""
-    players = _run_players(gold)
-    return lookup(_number_players(players), list_game_runs(players), RUN_KEY).select(
+    players = list_players(gold)
+    return lookup(players, list_game_runs(players), RUN_KEY).select(
         *RUN_KEY, "player_id", "label", "run_position", "player_position"
     )
 
 
-def _run_players(gold: DataFrame) -> DataFrame:
-    return materialize(_selectable(gold).select(*RUN_KEY, "player_id").distinct())
-
-
-def _number_players(players: DataFrame) -> DataFrame:
-    return with_position(players, RUN_KEY, ["player_id"], "player_position")
-
-
 def run_kpis(game_stats: DataFrame) -> DataFrame:
     """The headline figures of each run. ``fg_pct`` weighs all its games alike."""
     return (

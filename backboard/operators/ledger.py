@@ -31,10 +31,14 @@ def stored_cursor(load_state: DataFrame) -> int:
     return cursor or 0
 
 
+def in_queue(games: DataFrame) -> DataFrame:
+    """Add ``queue_position``, from 1: games are sent in the order of their ids."""
+    return with_position(games, [], ["game_id"], "queue_position")
+
+
 def pending_games(games: DataFrame, cursor: int, max_games: int | None = None) -> DataFrame:
     """The games above the cursor with their ``queue_position``: all, or the first ``max_games``."""
-    above = games.where(F.col("id") > cursor).select(F.col("id").alias("game_id"))
-    queue = with_position(above, [], ["game_id"], "queue_position")
+    queue = in_queue(games.where(F.col("id") > cursor).select(F.col("id").alias("game_id")))
     return queue if max_games is None else queue.where(F.col("queue_position") <= max_games)
 
 

@@ -54,13 +54,15 @@ class CareerTotals:
         if self._applied.position() < journaled:
             self._apply(journaled, self._journal.read().where(F.col(BATCH) == journaled))
         if journaled < latest:
-            games = silver.changes.runs_between(journaled, latest).select("game_id").distinct()
-            corrections = materialize(self._corrections(silver, games))
+            corrections = materialize(self._corrections(silver, journaled, latest))
             self._journal.put(latest, corrections)
             self._journaled.move_to(latest)
             self._apply(latest, corrections)
 
-    def _corrections(self, silver: Silver, games: DataFrame) -> DataFrame:
+    def _corrections(self, silver: Silver, journaled: int, latest: int) -> DataFrame:
+        if journaled == 0:
+            return _contributions(silver.read())
+        games = silver.changes.runs_between(journaled, latest).select("game_id")
         due = _contributions(silver.table.read_matching(games))
         # A merge that stopped before its journal entry was confirmed never reached the totals.
         counted = self._journal.read_matching(games).where(F.col(BATCH).isin(self._journaled.steps()))
@@ -70,7 +72,7 @@ class CareerTotals:
     def _apply(self, merge_id: int, corrections: DataFrame) -> None:
         """Add corrections to the totals. Rows that carry this ``merge_id`` have had them and get no second helping."""
         deltas = materialize(_net(corrections, ["player_id"]))
-        players = deltas.select("player_id")
+        players = self._totals.layout.locate(deltas.select("player_id"))
         stored = self._totals.read_matching(players)
         done = stored.where(F.col("merge_id") == merge_id)
         pending = deltas.join(stored.select("player_id", F.struct("*").alias("old")), "player_id", "left").where(
@@ -92,13 +94,13 @@ def _if_any(total: str, count: str) -> Column:
 
 def _contributions(shots: DataFrame) -> DataFrame:
     """What each game's highest run gives each player. The run is chosen before unidentified shooters are dropped."""
-    lines = materialize(
-        shots.where(F.col("run_id").isNotNull())
+    highest = shots.groupBy("game_id").agg(F.max("run_id").alias("run_id"))
+    lines = (
+        shots.where("run_id IS NOT NULL AND player_id IS NOT NULL")
         .groupBy(*RUN_KEY, "player_id")
         .agg(*(F.expr(f"{sql} AS {name}") for name, sql in _ADDENDS.items()))
     )
-    highest = lines.groupBy("game_id").agg(F.max("run_id").alias("run_id"))
-    return matching(lines.where(F.col("player_id").isNotNull()), highest).drop("run_id")
+    return matching(lines, highest).drop("run_id")
 
 
 def _net(corrections: DataFrame, keys: list[str]) -> DataFrame:

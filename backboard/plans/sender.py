@@ -44,27 +44,43 @@ def publish_pending_games(
     """
     if max_games is not None and max_games < 1:
         raise ValueError("max_games must be at least 1.")
-    cursor, last_run_id = ledger.cursor(), ledger.last_run_id()
-    queue = entries.pending_games(source.games, cursor, max_games)
+    cursor = ledger.cursor()
+    outcomes = _run_queue(entries.pending_games(source.games, cursor, max_games), source, ledger, topic, now, strict)
+    report = SendReport(0, 0, cursor) if outcomes is None else _report(outcomes, cursor)
+    if report.cursor != cursor:
+        ledger.move_cursor(report.cursor)
+    log.info("%s", report)
+    return report
+
+
+def resend_games(games: DataFrame, source: Source, ledger: Ledger, topic: Topic, now: datetime) -> int:
+    """Send the games in ``games.game_id`` again under new runs, as after a correction. Returns how many were sent.
+
+    Games that the source does not list are left out, and so are those still waiting above the cursor.
+    """
+    passed = source.games.where(F.col("id") <= ledger.cursor()).select(F.col("id").alias("game_id"))
+    queue = entries.in_queue(materialize(passed.join(games, "game_id", "left_semi")))
+    outcomes = _run_queue(queue, source, ledger, topic, now, strict=False)
+    return 0 if outcomes is None else outcomes.count()
+
+
+def _run_queue(
+    queue: DataFrame, source: Source, ledger: Ledger, topic: Topic, now: datetime, strict: bool
+) -> DataFrame | None:
+    """Open, send and settle one run per queued game. Returns their outcomes, or None if the queue is empty."""
+    last_run_id = ledger.last_run_id()
     runs = stage(queue.select("game_id", (F.col("queue_position") + last_run_id).alias("run_id")))
     if runs.isEmpty():
         _log_skipped(ledger, last_run_id + 1)
-        log.info("No game above the cursor %d.", cursor)
-        return SendReport(0, 0, cursor)
-
+        return None
     ledger.record(entries.ledger_rows(runs, entries.STARTED))
     try:
         outcomes = _send(source, runs, topic, now, strict)
     except Exception as error:
         ledger.record(entries.ledger_rows(runs, entries.ERROR, now, str(error)))
-        raise SendError(f"Sending the games above {cursor} failed: {error}") from error
+        raise SendError(f"Sending the runs above {last_run_id} failed: {error}") from error
     ledger.record(entries.settle(outcomes, now))
-
-    report = _report(outcomes, cursor)
-    if report.cursor != cursor:
-        ledger.move_cursor(report.cursor)
-    log.info("%s", report)
-    return report
+    return outcomes
 
 
 def _log_skipped(ledger: Ledger, run_id: int) -> None:

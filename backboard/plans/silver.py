@@ -15,7 +15,7 @@ from backboard.operators.bronze import bronze_runs, bronze_scan, in_own_folder
 from backboard.operators.joins import lookup, matching
 from backboard.operators.silver import current_runs, rejected_events, silver_shots
 from backboard.schemas import RUN_KEY, STRING, schema
-from backboard.session import materialize, stage
+from backboard.session import materialize, run_together, stage
 from backboard.sources.bronze import Bronze, BronzeFolder
 from backboard.sources.lake import Silver
 from backboard.sources.tables import Table, by_run
@@ -43,7 +43,7 @@ class SilverReport:
 
 def store_events(events: DataFrame, silver: Silver, as_of: datetime) -> None:
     """Clean events that are typed already, and replace their runs in silver."""
-    silver.replace_runs(bronze_runs(events).where(F.col("game_id").isNotNull()), silver_shots(events, as_of))
+    silver.replace_runs(_storable_runs(events), silver_shots(events, as_of))
 
 
 def bronze_to_silver(bronze: Bronze, silver: Silver, as_of: datetime, runs: DataFrame | None = None) -> SilverReport:
@@ -54,31 +54,45 @@ def bronze_to_silver(bronze: Bronze, silver: Silver, as_of: datetime, runs: Data
     """
     if runs is None:
         events = materialize(bronze_scan(bronze.lines()).drop("object_path"))
+        runs = _storable_runs(events).union(bronze.runs()).distinct()
     else:
-        events = materialize(in_own_folder(bronze_scan(bronze.lines_of(runs))).drop("object_path"))
-    cleaning = materialize(quality.cleaning_report(events))
-    if runs is None:
-        runs = cleaning.where("game_id IS NOT NULL AND bronze_count > 0")
-    silver.replace_runs(runs, silver_shots(events, as_of))
-    return _verify_and_report(cleaning, silver.read_runs(runs))
+        events = materialize(_own_events(bronze, runs))
+    runs = silver.replace_runs(runs, silver_shots(events, as_of))
+    stored = silver.read_runs(runs)
+    (totals, per_run), shot_types = run_together(
+        silver.spark, [lambda: _verify(quality.cleaning_report(events), stored), lambda: _count_shot_types(stored)]
+    )
+    return SilverReport(totals, per_run, shot_types)
+
+
+def _storable_runs(events: DataFrame) -> DataFrame:
+    return bronze_runs(events).where(F.col("game_id").isNotNull())
 
 
-def _verify_and_report(cleaning: DataFrame, stored: DataFrame) -> SilverReport:
+def _own_events(bronze: Bronze, runs: DataFrame) -> DataFrame:
+    return in_own_folder(bronze_scan(bronze.lines_of(runs))).drop("object_path")
+
+
+def _verify(cleaning: DataFrame, stored: DataFrame) -> tuple[dict[str, int], DataFrame]:
     read_back = quality.quality_report(stored).withColumnRenamed("silver_count", "stored_rows")
     runs = materialize(
         lookup(cleaning, read_back, RUN_KEY, "left")
         .fillna(0, [name for name in read_back.columns if name not in RUN_KEY])
         .withColumn("verified", F.expr("stored_rows = silver_count"))
     )
-    [totals] = runs.agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS), F.count_if(~F.col("verified")).alias("unverified_runs")
-    ).collect()
-    if totals.unverified_runs:
-        raise VerificationError(f"{totals.unverified_runs} runs do not read back with the number of rows written.")
+    sums = (F.zeroifnull(F.sum(name)) for name in _COUNTS)
+    [(unverified, *counts)] = runs.agg(F.count_if(~F.col("verified")), *sums).collect()
+    if unverified:
+        raise VerificationError(f"{unverified} runs do not read back with the number of rows written.")
+    totals = dict(zip(_COUNTS, counts))
+    log.info("Loaded and verified silver: %s", totals)
+    return totals, runs
+
+
+def _count_shot_types(stored: DataFrame) -> DataFrame:
     shot_types = materialize(quality.shot_type_counts(stored))
-    log.info("Loaded silver: %s", totals.asDict())
     log.info("Shots by type and outcome: %s", shot_types.orderBy(F.desc("shot_count")).take(LOGGED_SHOT_TYPES))
-    return SilverReport(totals.asDict(), runs, shot_types)
+    return shot_types
 
 
 def load_landed_runs(bronze: BronzeFolder, silver: Silver, as_of: datetime) -> SilverReport | None:
@@ -109,8 +123,7 @@ def backfill_missing_runs(bronze: Bronze, silver: Silver, as_of: datetime) -> Da
     scope = silver.table.layout.locate(runs)
     before = materialize(quality.run_row_counts(runs, silver.table.read_matching(scope), "rows_before"))
     missing = before.where(F.col("rows_before") == 0)
-    events = in_own_folder(bronze_scan(bronze.lines_of(missing))).drop("object_path")
-    rows = materialize(silver_shots(events, as_of))
+    rows = materialize(silver_shots(_own_events(bronze, missing), as_of))
     silver.replace_runs(missing, rows)
 
     action = F.when(F.col("rows_before") > 0, "skipped").when(F.col("rows_new") > 0, "loaded").otherwise("empty")

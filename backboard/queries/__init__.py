@@ -3,3 +3,22 @@
 A query that stores something does so in a new folder under ``spark.checkpoint.dir`` and returns
 what it reads back. Where plain SQL can state a result, it stands in ``sql/`` under the query's name.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_AREAS = ("sending", "bronze", "silver", "gold", "dashboard", "audits", "analysis", "live", "learning")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package, by name."""
+    modules = (import_module(f"{__name__}.{area}") for area in _AREAS)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -35,3 +35,13 @@ def score_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def shot_label_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often shot type, distance zone and three-point line disagree."""
     return audits.shot_label_disagreement(inputs.silver(spark, data_dir))
+
+
+def double_entered_shots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's shots that were entered again under another id."""
+    return audits.double_entered_shots(read_export(spark, data_dir, "shots"))
+
+
+def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, how long its messages took to reach the topic."""
+    return audits.delivery_lag(messages.event_decode(inputs.topic(spark, data_dir).read(), keep=["received_at"]))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from backboard.operators import bronze, messages
 from backboard.queries import inputs
 from backboard.queries.inputs import AS_OF
+from backboard.session import materialize
 from backboard.sources.database import read_export
 from backboard.streaming.landing import land_bronze
 
@@ -19,6 +20,11 @@ def run_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.run_guard(event_decode(spark, data_dir))
 
 
+def closed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed shots of the runs that have ended, read from the topic in one batch."""
+    return messages.closed_runs(materialize(event_decode(spark, data_dir))).drop("route", "shots_sent")
+
+
 def land_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic in bronze. Returns every line read back, with the game, run and date of its folder."""
     lake = inputs.empty_lake(spark)
@@ -31,6 +37,16 @@ def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.bronze_scan(inputs.bronze_files(spark, data_dir).lines())
 
 
+def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest run in bronze, by its folder name."""
+    return bronze.latest_run(inputs.archive(spark, data_dir).runs())
+
+
+def bronze_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct runs that the typed shot events name."""
+    return bronze.bronze_runs(read_export(spark, data_dir, "shot_events"))
+
+
 def bronze_run_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs that bronze holds, the latest marked, and how many of their lines name another run."""
     return bronze.bronze_run_listing(inputs.archive(spark, data_dir).lines())

@@ -24,6 +24,31 @@ def gold_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.gold_freshness(gold.game_stats(silver))
 
 
+def _shots_for_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A run is in gold exactly if it has a usable event, so listing runs needs no deduplication."""
+    return usable_events(read_export(spark, data_dir, "shot_events"))
+
+
+def list_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run ids to pick from, newest first."""
+    return dashboard.list_runs(_shots_for_lists(spark, data_dir))
+
+
+def list_game_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled game runs to pick from, newest game first."""
+    return dashboard.list_game_runs(_shots_for_lists(spark, data_dir))
+
+
+def run_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four headline figures of every run."""
+    return dashboard.run_kpis(gold.game_stats(inputs.silver(spark, data_dir)))
+
+
+def top_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred highest-scoring games of every run."""
+    return dashboard.top_games(gold.game_stats(inputs.silver(spark, data_dir)))
+
+
 def game_overview_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run: its place in the run list, its headline figures and its top games."""
     return dashboard.game_overview_page(gold.game_stats(inputs.silver(spark, data_dir)))

@@ -10,9 +10,9 @@ from pathlib import Path
 SQL_FOLDER = Path(__file__).with_name("sql")
 
 
-def defined_names() -> list[str]:
+def defined_names(folder: Path = SQL_FOLDER) -> list[str]:
     """The names of all statements, building blocks included."""
-    return sorted(path.stem for path in SQL_FOLDER.glob("*.sql"))
+    return sorted(path.stem for path in folder.glob("*.sql"))
 
 
 def definition(name: str, folder: Path = SQL_FOLDER) -> str:

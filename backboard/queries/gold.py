@@ -81,10 +81,10 @@ def latest_run_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store gold and register it in the schema ``analytics``. Returns each table's size, queried by name.
 
-    The names are pointed at the new folders first; registering them a second time changes nothing.
+    The second registration changes nothing. Being provisional, the names give way to a later run.
     """
     lake = inputs.lake_with_gold(spark, data_dir)
-    catalog.register_gold(lake.gold, namespace_location=f"{lake.root}/catalog", repoint=True)
+    catalog.register_gold(lake.gold, namespace_location=f"{lake.root}/catalog", provisional=True)
     names = catalog.register_gold(lake.gold)
     return quality.gold_row_counts({name: spark.table(full_name) for name, full_name in names.items()})
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backboard.operators import ledger, messages, plays
+from backboard.operators import audits, ledger, messages, plays
 from backboard.operators.joins import lookup
 from backboard.plans import sender
 from backboard.queries import inputs
 from backboard.queries.inputs import AS_OF
+from backboard.sources import database
 from backboard.sources.database import Source, read_export
 
 
@@ -27,6 +28,12 @@ def load_attempt_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.load_attempt_report(read_export(spark, data_dir, "load_runs"))
 
 
+def source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source's shots of all pending games: what the next send would carry."""
+    source = Source.from_exports(spark, data_dir)
+    return database.source_scan(source, ledger.pending_games(source.games, inputs.cursor(spark, data_dir)))
+
+
 def play_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game's shots, numbered as they were played and are sent."""
     return plays.play_order(read_export(spark, data_dir, "shots").select("id", "game_id", "period", "time"))
@@ -37,6 +44,11 @@ def _successful_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.where((F.col("status") == ledger.SUCCESS) & F.col("game_id").isNotNull())
 
 
+def run_end_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end marker of every successful run, with the number of shots that its game has now."""
+    return messages.run_end_markers(_successful_runs(spark, data_dir), read_export(spark, data_dir, "shots"))
+
+
 def event_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of every successful run, rebuilt from the source as it is now."""
     events = messages.run_events(_successful_runs(spark, data_dir), read_export(spark, data_dir, "shots"))
@@ -69,3 +81,11 @@ def recover_started_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     settled = sender.recover_started_runs(stored, inputs.topic(spark, data_dir), AS_OF)
     marks = settled.select("run_id", F.lit(True).alias("recovered"))
     return stored.read().join(marks, "run_id", "left").fillna(False, ["recovered"])
+
+
+def resend_stale_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send again every game whose current silver differs from the source. Returns the new runs' manifest."""
+    lake, source = inputs.lake_with_ledger(spark, data_dir), Source.from_exports(spark, data_dir)
+    verdicts = audits.source_silver_reconciliation(source.shots, inputs.current(spark, data_dir))
+    sender.resend_games(verdicts.where(F.col("verdict") != audits.IN_STEP), source, lake.ledger, lake.topic, AS_OF)
+    return messages.run_manifest(messages.run_tallies(messages.event_decode(lake.topic.read())))

@@ -1,4 +1,4 @@
-WITH latest AS (FROM ${folder_runs} ORDER BY run_id DESC, game_id LIMIT 1), silver AS (
+WITH latest AS ${latest_run}, silver AS (
     FROM ${silver_shots} ANTI JOIN latest USING (game_id, run_id)
     UNION ALL
     FROM ${own_folder_shots} SEMI JOIN latest USING (game_id, run_id)

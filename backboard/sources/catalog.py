@@ -12,39 +12,42 @@ from backboard.sources.tables import FOLDER, Table
 
 DEFAULT_NAMESPACE = "analytics"
 
+_PROVISIONAL = "backboard.provisional"
+
 
 class NameTakenError(RuntimeError):
     """A table of that name exists and shows other data."""
 
 
 def register_gold(
-    gold: Gold, namespace: str = DEFAULT_NAMESPACE, namespace_location: str | None = None, repoint: bool = False
+    gold: Gold, namespace: str = DEFAULT_NAMESPACE, namespace_location: str | None = None, provisional: bool = False
 ) -> dict[str, str]:
     """Register the gold folders as external tables, and return their full names. No data is copied or moved.
 
     Call it again after a load to make new folders and files visible. A name that leads to another
-    location is an error, unless it is an external table and ``repoint`` allows registering it anew.
+    location is an error, unless it was registered as ``provisional``, as is right for trial runs.
     """
     spark = gold.spark
     quoted = ".".join("`" + part.replace("`", "``") + "`" for part in namespace.split("."))
     location = f" LOCATION {_text(namespace_location)}" if namespace_location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted}{location}")
     names = {name: f"{quoted}.{name}" for name in gold.tables}
-    run_together(spark, [lambda name=name: _register(gold.tables[name], names[name], repoint) for name in names])
+    run_together(spark, [lambda name=name: _register(gold.tables[name], names[name], provisional) for name in names])
     return names
 
 
-def _register(table: Table, name: str, repoint: bool) -> None:
+def _register(table: Table, name: str, provisional: bool) -> None:
     spark, location = table.spark, files.qualified(table.spark, table.path)
     if spark.catalog.tableExists(name):
         details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
         if "Location" not in details or files.qualified(spark, details["Location"]) != location:
-            if not (repoint and details["Type"] == "EXTERNAL"):
+            if details.get("Type") != "EXTERNAL" or f"{_PROVISIONAL}=true" not in details.get("Table Properties", ""):
                 raise NameTakenError(f"{name} exists and does not show {location}.")
             spark.sql(f"DROP TABLE {name}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({table.schema().toDDL()}, {FOLDER} INT) "
-        f"USING parquet PARTITIONED BY ({FOLDER}) LOCATION {_text(location)}"
+        f"USING parquet PARTITIONED BY ({FOLDER}) LOCATION {_text(location)} "
+        f"TBLPROPERTIES ('{_PROVISIONAL}' = {str(provisional).lower()})"
     )
     spark.catalog.recoverPartitions(name)
 

@@ -10,6 +10,8 @@ from backboard.sources.ledger import Ledger
 from backboard.sources.tables import Table, by_run
 from backboard.sources.topic import FolderTopic
 
+_BY_PLAYER = by_run("player_id")
+
 
 class Silver:
     """The table of clean shots. ``changes`` lists the runs of every write, so that later layers can follow."""
@@ -28,9 +30,14 @@ class Silver:
         """The rows of some runs."""
         return self.table.read_matching(runs.select(*schemas.RUN_KEY))
 
-    def replace_runs(self, runs: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the only rows of ``runs``; a run without any vanishes. The runs are logged first."""
-        self.table.replace(self.changes.record(runs), rows)
+    def replace_runs(self, runs: DataFrame, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the only rows of ``runs``; a run without any vanishes. Returns the runs as logged.
+
+        They are logged before the write, so that a stop in between hides no change from later layers.
+        """
+        logged = self.changes.record(runs)
+        self.table.replace(logged, rows)
+        return logged
 
     def delete_runs(self, runs: DataFrame) -> None:
         """Take ``runs`` out of the table."""
@@ -45,7 +52,7 @@ class Gold:
             raise ValueError("Gold needs a location.")
         self.spark, self.path = spark, str(path).rstrip("/")
         self.tables = {
-            name: Table(spark, f"{self.path}/{name}", columns, by_run(*{"player_id"}.intersection(columns.names)))
+            name: Table(spark, f"{self.path}/{name}", columns, _BY_PLAYER if "player_id" in columns.names else by_run())
             for name, columns in schemas.GOLD.items()
         }
 

@@ -10,7 +10,7 @@ from backboard import files, schemas
 from backboard.operators import messages
 from backboard.operators.joins import matching, not_matching
 from backboard.schemas import LONG, RUN_KEY, STRING, schema
-from backboard.session import materialize, run_together, stage
+from backboard.session import materialize, run_together
 from backboard.sources.bronze import BronzeFolder
 from backboard.sources.tables import BATCH, BatchLog, Layout, by_run
 from backboard.sources.topic import Topic
@@ -50,9 +50,9 @@ class Landing:
         tallies = materialize(messages.run_tallies(routed))
         earlier = self._tallies.read_before(batch_id, tallies.select(*RUN_KEY))
 
-        manifest = stage(messages.run_manifest(messages.merge_tallies(earlier.unionByName(tallies))))
-        closed = manifest.where(F.col("markers") > 0).select(*RUN_KEY)
-        just_closed = not_matching(closed, earlier.where(F.col("markers") > 0).select(*RUN_KEY))
+        manifest = materialize(messages.run_manifest(messages.merge_tallies(earlier.unionByName(tallies))))
+        closed = by_run().locate(_with_marker(manifest)).keys
+        just_closed = not_matching(_with_marker(tallies), _with_marker(earlier))
         shots = routed.where(F.col("route") == messages.ROUTE_SHOT).select(*_HELD.names)
         released = matching(shots, closed).unionByName(self._held.read_before(batch_id, just_closed))
         bad = routed.where(F.col("route") == messages.ROUTE_BAD).select(*schemas.MESSAGES.names)
@@ -77,6 +77,10 @@ class Landing:
         self._bronze.write(shots, self._landing_date or datetime.now(timezone.utc).date(), batch_id, again)
 
 
+def _with_marker(tallies: DataFrame) -> DataFrame:
+    return tallies.where(F.col("markers") > 0).select(*RUN_KEY)
+
+
 def _log_counts(manifest: DataFrame, batch_id: int) -> None:
     for status, runs, expected, written in (
         manifest.groupBy("status").agg(F.count("*"), F.sum("shots_sent"), F.sum("shots_written")).collect()

@@ -5,6 +5,7 @@ import pytest
 
 from backboard.session import build_session
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.helpers import settings
 
 
 @pytest.fixture(scope="session")
@@ -43,4 +44,17 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request):
     """Each of the three sets of tables in turn: realistic, full of edge cases, and without rows."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small inputs take the paths meant for large ones, in a time zone that is not a whole hour off UTC."""
+    monkeypatch.setattr("backboard.operators.ordering.MIN_SLICE_ROWS", 4)
+    monkeypatch.setattr("backboard.operators.ordering.SAMPLES_PER_SLICE", 2)
+    monkeypatch.setattr("backboard.sources.tables.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("backboard.sources.bronze.MAX_NAMED_RUNS", 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        yield

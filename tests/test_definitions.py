@@ -3,16 +3,11 @@
 import pytest
 
 from backboard.plans.flow import NoRunError
-from backboard.queries import analysis, audits, bronze, dashboard, gold, live, sending, silver
+from backboard.queries import all_queries
 from backboard.queries.definitions import defined_names, definition
 from tests.helpers import assert_same_rows, duck
 
-QUERIES = {
-    name: getattr(module, name)
-    for module in (analysis, audits, bronze, dashboard, gold, live, sending, silver)
-    for name in defined_names()
-    if getattr(getattr(module, name, None), "__module__", None) == module.__name__
-}
+QUERIES = {name: query for name, query in all_queries().items() if name in defined_names()}
 
 
 @pytest.mark.parametrize("name", QUERIES)
