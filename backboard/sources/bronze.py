@@ -76,10 +76,11 @@ class BronzeFolder(Bronze):
 
     def landed(self, batch_id: int | None = None) -> DataFrame:
         """What :meth:`write` stored, in all or for one batch: each line with the game, run and date of its folder."""
-        if not files.exists(self.spark, self.path):
+        if not files.any_in(self.spark, self.path, "game_id=*"):
             return no_rows(self.spark, _LANDED)
-        names = None if batch_id is None else f"{_file_stem(batch_id)}-*"
-        text = self.spark.read.schema(_LANDED).text(self.path, lineSep="\n", pathGlobFilter=names)
+        text = self.spark.read.schema(_LANDED).text(self.path, lineSep="\n")
+        if batch_id is not None:
+            text = text.where(F.col("_metadata.file_name").startswith(f"{_file_stem(batch_id)}-"))
         return text.select(*_LANDED.names)
 
     def write(self, shots: DataFrame, landing_date: date, batch_id: int, again: bool = False) -> None:
@@ -87,13 +88,13 @@ class BronzeFolder(Bronze):
 
         With ``again``, an earlier attempt may have stored some of the batch, and only the rest is added.
         """
-        lines = shots.select(*RUN_KEY, F.lit(landing_date).alias("date"), F.col("msg_value").alias("line_text"))
+        lines = shots.select(*RUN_KEY, F.col("msg_value").alias("line_text"))
         if again:
-            lines = lines.exceptAll(self.landed(batch_id))
+            lines = lines.exceptAll(self.landed(batch_id).drop("date"))
         # A run's messages lie together on the topic, so most runs get one file and a huge one gets many.
         spread = lines.repartition(shuffle_partitions(self.spark), *RUN_KEY, F.spark_partition_id())
-        writer = spread.write.mode("append").option("mapreduce.output.basename", _file_stem(batch_id))
-        writer.partitionBy(*RUN_KEY, "date").text(self.path)
+        writer = spread.withColumn("date", F.lit(landing_date)).write.mode("append").partitionBy(*RUN_KEY, "date")
+        writer.option("mapreduce.output.basename", _file_stem(batch_id)).text(self.path)
 
     def _lines_of_few(self, runs: list[Row]) -> DataFrame:
         """Go straight to the run folders. Only if one is not in its usual place is all of bronze listed."""
