@@ -16,7 +16,8 @@ def in_run_folder(path: Column) -> Column:
 
 def folder_ids(path: Column) -> list[Column]:
     """The ``game_id`` and the ``run_id`` that the path names, or nulls."""
-    return [F.regexp_extract(path, RUN_FOLDER, group).try_cast("long").alias(name) for group, name in enumerate(RUN_KEY, 1)]
+    numbers = (F.regexp_extract(path, RUN_FOLDER, group).try_cast("long") for group in (1, 2))
+    return [number.alias(name) for number, name in zip(numbers, RUN_KEY)]
 
 
 def folder_date(path: Column) -> Column:

@@ -76,7 +76,9 @@ def unusual_games(shots: DataFrame) -> DataFrame:
     signals = materialize(game_signals(shots))
     quartiles = F.col("quartiles")
     # One row per signal.
-    normal = F.broadcast(signals.groupBy("signal").agg(F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("quartiles")))
+    normal = F.broadcast(
+        signals.groupBy("signal").agg(F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("quartiles"))
+    )
     chance = F.when(is_size, _LEAST_LOG_SPREAD).otherwise(0.5 / F.sqrt("shots"))
     spread = F.greatest((evened(quartiles[2]) - evened(quartiles[0])) / _NORMAL_IQR, chance)
     deviation = F.abs(evened(F.col("value")) - evened(quartiles[1])) / spread

@@ -74,4 +74,5 @@ def player_archetypes(profiles: DataFrame, styles: int = 5) -> DataFrame:
     group = nearest_centre(PROFILE_SHARES, centres)
     founders = players.groupBy(group.alias("group")).agg(F.min("player_id").alias("founder")).collect()
     in_order = [row.group for row in sorted(founders, key=lambda row: row.founder)]
-    return players.withColumn("archetype", (F.array_position(F.lit(in_order).cast("array<int>"), group) - 1).cast("int"))
+    place = F.array_position(F.lit(in_order).cast("array<int>"), group)
+    return players.withColumn("archetype", (place - 1).cast("int"))

@@ -44,11 +44,9 @@ def next_game_points_forecast(shots: DataFrame) -> tuple[DataFrame, ForecastErro
     )
     held_out = newest_games(games)
     history = materialize(_with_history(games.where(F.col("player_id").isNotNull())))
-    forecasts = history.where(held_out).select(
-        "player_id", "game_id", "earlier_games", "points", "baseline_points", _fit(history.where(~held_out)).alias("forecast_points")
-    )
-    [errors] = forecasts.agg(*(F.avg(F.abs(F.col(name) - F.col("points"))) for name in ("forecast_points", "baseline_points"))).collect()
-    report = ForecastErrors(*errors)
+    forecasts = history.where(held_out).withColumn("forecast_points", _fit(history.where(~held_out))).drop("inputs")
+    errors = forecasts.selectExpr("avg(abs(forecast_points - points))", "avg(abs(baseline_points - points))")
+    report = ForecastErrors(*errors.first())
     log.info("Held-out error of the points forecast: %s", report)
     return forecasts, report
 
@@ -81,5 +79,5 @@ def _fit(training: DataFrame) -> Column:
         return F.col("baseline_points")
     examples = training.select(array_to_vector(F.col("inputs")).alias("features"), F.sqrt("points").alias("label"))
     model = LinearRegression(solver="normal").fit(examples)
-    root = sum((F.col("inputs")[index] * float(weight) for index, weight in enumerate(model.coefficients)), F.lit(model.intercept))
-    return F.pow(F.greatest(root, F.lit(0.0)), 2)
+    root = sum(F.col("inputs")[index] * float(weight) for index, weight in enumerate(model.coefficients))
+    return F.pow(F.greatest(root + model.intercept, F.lit(0.0)), 2)

@@ -65,11 +65,14 @@ class MakeModel:
     def fit(cls, shots: DataFrame) -> "MakeModel":
         """Learn from usable shots."""
         counts = materialize(
-            _with_situation(shots).groupBy("player_id", *LEVELS).agg(F.count("*").alias("shots"), F.sum("result").alias("made"))
+            _with_situation(shots)
+            .groupBy("player_id", *LEVELS)
+            .agg(F.count("*").alias("shots"), F.sum("result").alias("made"))
         )
         situations = materialize(_fit_situations(counts))
         chance = _probability(F.col("log_odds"))
-        surplus, information = F.sum(F.col("made") - F.col("shots") * chance), F.sum(F.col("shots") * chance * (1 - chance))
+        surplus = F.sum(F.col("made") - F.col("shots") * chance)
+        information = F.sum(F.col("shots") * chance * (1 - chance))
         players = (
             counts.where(F.col("player_id").isNotNull())
             .join(F.broadcast(situations), list(LEVELS))
@@ -81,7 +84,10 @@ class MakeModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MakeModel":
         """Read a model that :meth:`save` stored."""
-        return cls(spark.read.schema(_SITUATIONS).parquet(f"{path}/situations"), spark.read.schema(_PLAYERS).parquet(f"{path}/players"))
+        return cls(
+            situations=spark.read.schema(_SITUATIONS).parquet(f"{path}/situations"),
+            players=spark.read.schema(_PLAYERS).parquet(f"{path}/players"),
+        )
 
     def save(self, path: str) -> None:
         """Store the model in a new folder."""
@@ -92,7 +98,8 @@ class MakeModel:
         """Add ``make_probability`` to usable shots. An unknown player counts as average."""
         placed = _with_situation(shots).join(F.broadcast(self.situations), list(LEVELS))
         chance = _probability(F.col("log_odds") + F.zeroifnull("skill"))
-        return lookup(placed, self.players, ["player_id"], "left").select(*shots.columns, chance.alias("make_probability"))
+        with_skill = lookup(placed, self.players, ["player_id"], "left")
+        return with_skill.select(*shots.columns, chance.alias("make_probability"))
 
 
 def _fit_situations(counts: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ class _System:
             .groupBy("player_id")
             .agg(F.expr("sum(shots * game_effect) AS absorbed"))
         )
-        return stage(state.join(absorbed, "player_id").withColumn("product", F.expr("residual - absorbed")).drop("absorbed"))
+        applied = state.join(absorbed, "player_id").withColumn("product", F.expr("residual - absorbed"))
+        return stage(applied.drop("absorbed"))
 
     def _with_game_effects(self, amounts: DataFrame) -> DataFrame:
         """The cells, each with the ``game_effect`` that best explains its game's sum of ``amount``."""

@@ -81,7 +81,9 @@ def replay_diff(silver: DataFrame) -> DataFrame:
     )
     newer_shots = lookup(shots.withColumnRenamed("shot", "newer"), replays, RUN_KEY)
     older_shots = lookup(
-        shots.withColumnsRenamed({"shot": "older", "run_id": "previous_run_id"}), replays, ["game_id", "previous_run_id"]
+        shots.withColumnsRenamed({"shot": "older", "run_id": "previous_run_id"}),
+        replays,
+        ["game_id", "previous_run_id"],
     )
     pairs = newer_shots.join(older_shots, ["event_id", *RUN_KEY, "previous_run_id"], "full")
 

@@ -125,7 +125,8 @@ def player_zone_vs_league(current: DataFrame, min_attempts: int = 10) -> DataFra
     rates = materialize(players.where(qualifies).groupBy("shot_zone", "fg_rate").agg(F.count("*").alias("level")))
     ranks = with_running(rates, ["shot_zone"], [-F.col("fg_rate")], better=sum_before(F.col("level")))
 
-    shares = players.withColumn("zone_share", F.col("attempts") / F.sum("attempts").over(Window.partitionBy("player_id")))
+    all_attempts = F.sum("attempts").over(Window.partitionBy("player_id"))
+    shares = players.withColumn("zone_share", F.col("attempts") / all_attempts)
     # There are three zones, so the league's side of the join is three rows.
     compared = lookup(shares, ranks, ["shot_zone", "fg_rate"], "left").join(F.broadcast(league), "shot_zone")
     return compared.select(

@@ -68,4 +68,5 @@ def _unite_parents(edges: DataFrame) -> DataFrame:
 def _is_settled(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other edge."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
-    return ends.groupBy("node").agg((F.bool_or("has_parent") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    nodes = ends.groupBy("node").agg(F.bool_or("has_parent").alias("has_parent"), F.count("*").alias("edges"))
+    return nodes.where("has_parent AND edges > 1").isEmpty()

@@ -79,7 +79,7 @@ def gold_run_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def measures(name: str) -> DataFrame:
         shots, points = (F.expr(measure).cast("long") for measure in _GOLD_MEASURES[name])
-        return tables[name].select(F.lit(name).alias("table_name"), *RUN_KEY, shots.alias("shots"), points.alias("points"))
+        return tables[name].select(F.lit(name), *RUN_KEY, shots, points).toDF("table_name", *RUN_KEY, "shots", "points")
 
     return (
         reduce(DataFrame.union, map(measures, tables))

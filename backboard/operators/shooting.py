@@ -146,7 +146,7 @@ def shot_hotspots(shots: DataFrame, min_shots: int = 3) -> DataFrame:
         usable_shots(shots)
         .where(F.col("player_id").isNotNull())
         .groupBy("player_id", square.alias("square"))
-        .agg(F.count("*").alias("attempts"), F.sum("result").alias("made"), F.sum("x").alias("x"), F.sum("y").alias("y"))
+        .agg(F.count("*").alias("attempts"), F.sum("result").alias("made"), *(F.sum(axis).alias(axis) for axis in "xy"))
         .where(F.col("attempts") >= min_shots)
         .select("player_id", F.struct("square.*", "attempts", "made", "x", "y").alias("cell"))
     )
@@ -177,7 +177,7 @@ def _add_to_patches(patches: Column, cell: Column) -> Column:
     def touches(patch: Column) -> Column:
         return F.exists(
             patch,
-            lambda other: (F.abs(other["cell_x"] - cell["cell_x"]) <= 1) & (F.abs(other["cell_y"] - cell["cell_y"]) <= 1),
+            lambda other: F.greatest(*(F.abs(other[axis] - cell[axis]) for axis in ("cell_x", "cell_y"))) <= 1,
         )
 
     fused = F.concat(F.flatten(F.filter(patches, touches)), F.array(cell))

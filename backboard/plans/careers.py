@@ -78,12 +78,14 @@ class CareerTotals:
         pending = deltas.join(stored.select("player_id", F.struct("*").alias("old")), "player_id", "left").where(
             ~F.col("old.merge_id").eqNullSafe(merge_id)
         )
-        summed = pending.withColumns({name: F.zeroifnull(f"old.{name}") + F.col(name) for name in _ADDENDS}).withColumns(
+        added = pending.withColumns({name: F.zeroifnull(f"old.{name}") + F.col(name) for name in _ADDENDS})
+        summed = added.withColumns(
             {"made": _if_any("made", "shots_with_result"), "points": _if_any("points", "shots_with_points")}
         )
         unchanged = F.struct(*FIGURES) == F.struct(*(f"old.{name}" for name in FIGURES))
         action = F.when(F.col("old").isNull(), "inserted").when(unchanged, "unchanged").otherwise("updated")
-        merged = summed.where(F.col("shots") > 0).withColumns({"merge_action": action, "merge_id": F.lit(merge_id).cast("long")})
+        stamps = {"merge_action": action, "merge_id": F.lit(merge_id).cast("long")}
+        merged = summed.where(F.col("shots") > 0).withColumns(stamps)
         self._totals.replace(players, merged.drop("old").unionByName(done))
         self._applied.move_to(merge_id)
 

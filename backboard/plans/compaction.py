@@ -35,11 +35,15 @@ def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compac
     small = F.col("length") < target_bytes / 2
     merged_small = F.ceil(F.sum(F.when(small, F.col("length")).otherwise(0)) / target_bytes)
     folders = materialize(
-        table.data_files().groupBy(FOLDER).agg(F.count("*").alias("files"), (F.count_if(~small) + merged_small).alias("wanted"))
+        table.data_files()
+        .groupBy(FOLDER)
+        .agg(F.count("*").alias("files"), (F.count_if(~small) + merged_small).alias("wanted"))
     )
     crowded = F.col("wanted") < F.col("files")
     [(files_before, numbers, tasks)] = folders.agg(
-        F.zeroifnull(F.sum("files")), F.collect_list(F.when(crowded, F.col(FOLDER))), F.sum(F.when(crowded, F.col("wanted")))
+        F.zeroifnull(F.sum("files")),
+        F.collect_list(F.when(crowded, F.col(FOLDER))),
+        F.sum(F.when(crowded, F.col("wanted"))),
     ).collect()
     if not numbers:
         return Compaction(files_before, files_before)

@@ -15,7 +15,8 @@ def adjusted_shooter_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def make_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable shot's chance to go in, by a stored model that has not seen the newest games."""
-    scored, _ = make_probability.train_and_score(read_export(spark, data_dir, "shots"), scratch_folder(spark, "make-model"))
+    shots = read_export(spark, data_dir, "shots")
+    scored, _ = make_probability.train_and_score(shots, scratch_folder(spark, "make-model"))
     return scored
 
 

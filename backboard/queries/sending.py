@@ -63,7 +63,14 @@ def publish_pending_games(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = sent.groupBy("msg_key").agg(F.min("msg_offset").alias("first_offset"))
     decoded = messages.event_decode(sent, keep=["msg_key", "msg_value"])
     return lookup(decoded, starts, ["msg_key"]).selectExpr(
-        "run_id", "msg_offset - first_offset + 1 AS seq", "msg_key", "type", "game_id", "event_id", "shots_sent", "msg_value"
+        "run_id",
+        "msg_offset - first_offset + 1 AS seq",
+        "msg_key",
+        "type",
+        "game_id",
+        "event_id",
+        "shots_sent",
+        "msg_value",
     )
 
 

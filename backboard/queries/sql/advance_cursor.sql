@@ -9,5 +9,6 @@ SELECT (SELECT coalesce(max(a.game_id), 0) FROM attempted a
        blocking.game_id AS blocking_game_id,
        (SELECT count(*) FROM attempted WHERE done) AS games_done,
        (SELECT count(*) FROM attempted WHERE NOT done) AS games_unfinished,
-       (SELECT count(*) FROM attempted a WHERE NOT done AND a.game_id <= (SELECT last_game FROM state)) AS games_passed_over
+       (SELECT count(*) FROM attempted a WHERE NOT done AND a.game_id <= (SELECT last_game FROM state))
+           AS games_passed_over
 FROM blocking

@@ -3,7 +3,8 @@ WITH silver AS (FROM ${silver_shots} WHERE run_id IS NOT NULL), replays AS (
     FROM (SELECT DISTINCT game_id, run_id FROM silver)
     QUALIFY previous_run_id IS NOT NULL
 ), newer AS (FROM replays JOIN silver USING (game_id, run_id)),
-   older AS (FROM replays JOIN (SELECT * RENAME (run_id AS previous_run_id) FROM silver) USING (game_id, previous_run_id)),
+   renamed AS (SELECT * RENAME (run_id AS previous_run_id) FROM silver),
+   older AS (FROM replays JOIN renamed USING (game_id, previous_run_id)),
    compared AS (
     SELECT game_id, run_id, event_id, previous_run_id,
            CASE WHEN o.type IS NULL THEN 'added' WHEN n.type IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
@@ -15,7 +16,8 @@ WITH silver AS (FROM ${silver_shots} WHERE run_id IS NOT NULL), replays AS (
                if(n.shot_type IS DISTINCT FROM o.shot_type, 'shot_type', NULL),
                if(n.period IS DISTINCT FROM o.period, 'period', NULL)
            ), NULL) AS changed_fields,
-           CAST(if(n.type IS NULL, 0, n.points_scored) AS BIGINT) - if(o.type IS NULL, 0, o.points_scored) AS points_change
+           CAST(if(n.type IS NULL, 0, n.points_scored) AS BIGINT) - if(o.type IS NULL, 0, o.points_scored)
+               AS points_change
     FROM newer n FULL JOIN older o USING (game_id, run_id, event_id, previous_run_id)
 )
 FROM compared WHERE changed_fields IS DISTINCT FROM ''

@@ -1,6 +1,7 @@
 WITH incoming AS ${folder_runs}, clocks AS (
     SELECT e, date,
-           min(if(json_type(line_text, 'shot_clock') LIKE '%BIGINT', try_cast(line_text ->> 'shot_clock' AS BIGINT), NULL))
+           min(if(json_type(line_text, 'shot_clock') LIKE '%BIGINT',
+                  try_cast(line_text ->> 'shot_clock' AS BIGINT), NULL))
                AS shot_clock
     FROM ${placed_lines}
     WHERE e.type = 'SHOT'

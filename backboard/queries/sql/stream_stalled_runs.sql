@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM ${routed_messages}
     WHERE route IN ('shot', 'marker')
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY game_id, run_id ORDER BY received_at, msg_offset) AS session_no,
+    SELECT *,
+           count(*) FILTER (opens) OVER (PARTITION BY game_id, run_id ORDER BY received_at, msg_offset) AS session_no,
            min(received_at) FILTER (route = 'marker') OVER (PARTITION BY game_id, run_id) AS first_marker_at
     FROM gaps
 )

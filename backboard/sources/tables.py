@@ -125,7 +125,8 @@ class _Folders:
 
     def _arrange(self, rows: DataFrame, folder: Column) -> DataFrame:
         """Gather each folder's rows. Rebalancing merges small folders into a task and splits a hot one."""
-        return rows.withColumn(FOLDER, folder).hint("rebalance", FOLDER).sortWithinPartitions(FOLDER, *self.layout.order)
+        gathered = rows.withColumn(FOLDER, folder).hint("rebalance", FOLDER)
+        return gathered.sortWithinPartitions(FOLDER, *self.layout.order)
 
 
 class Table(_Folders):
@@ -220,12 +221,14 @@ class Table(_Folders):
         replacing_folders(arranged, FOLDER).parquet(self.path)
         # An old file that is still there lies in a folder for which no row was left.
         if old_files:
-            self._write_empty(_folders_of(old_files.intersection(self.read_folders(_folders_of(old_files)).inputFiles())))
+            still_there = old_files.intersection(self.read_folders(_folders_of(old_files)).inputFiles())
+            self._write_empty(_folders_of(still_there))
 
     def _write_empty(self, folders: set[int]) -> None:
         """Leave folders without rows. An overwrite needs a row per folder, so it goes to a file that readers skip."""
         if folders:
-            notes = self.spark.sql(f"SELECT explode(array({', '.join(map(str, folders))})) AS {FOLDER}, true AS emptied")
+            numbers = ", ".join(map(str, folders))
+            notes = self.spark.sql(f"SELECT explode(array({numbers})) AS {FOLDER}, true AS emptied")
             replacing_folders(notes, FOLDER).option("mapreduce.output.basename", "_emptied").parquet(self.path)
 
 

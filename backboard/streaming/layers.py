@@ -27,7 +27,9 @@ def replay(events: DataFrame, path: str, batches: int) -> DataFrame:
     return stream_parquet(spark, path, events.schema, {"maxFilesPerTrigger": files_per_batch})
 
 
-def stream_silver_shots(events: DataFrame, silver: Silver, checkpoint: str, as_of: datetime, every: str | None = None) -> None:
+def stream_silver_shots(
+    events: DataFrame, silver: Silver, checkpoint: str, as_of: datetime, every: str | None = None
+) -> None:
     """Upsert a stream of landed events into silver.
 
     Silver itself is the memory of what was seen. A new copy of an event competes with the stored

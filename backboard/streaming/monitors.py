@@ -94,7 +94,8 @@ def stream_late_shots(topic: Topic, path: str, every: str | None = None) -> Tabl
             .agg(F.min("msg_offset").alias("marker_offset"), F.min_by("micros", "msg_offset").alias("marker_micros"))
         )
         late = lookup(received.where(~is_marker), closings, RUN_KEY).where("msg_offset > marker_offset")
-        return late.selectExpr("msg_offset", *RUN_KEY, "event_id", "marker_offset", "micros - marker_micros AS delay_micros")
+        delay = F.expr("micros - marker_micros AS delay_micros")
+        return late.select("msg_offset", *RUN_KEY, "event_id", "marker_offset", delay)
 
     return keep_current(topic.subscribe(), path, RUN_KEY, by_run("msg_offset"), summarize, conclude, every)
 

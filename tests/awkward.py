@@ -19,6 +19,8 @@ BIG = 2**63 - 1
 GAMES = [-3, 0, 1, 2, 3, 5, 20_000, 40_000, 2**40, BIG]
 PLAYERS = [-BIG - 1, 0, 7, 8, 9, 99, 99, 99, 2**40, BIG]
 STATUSES = ["SUCCESS", "SUCCESS", "SUCCESS", "ERROR", "STARTED", "SKIPPED", "success"]
+ODD_SCORES = ["3-2", " 1:0", "1:0\n", "1234567890:1", "٣:٢", "007:5"]
+DATE_FOLDERS = ["date=2024-01-05/", "date=2024-01-06/", "date=2024-02-31/", ""]
 DAMAGED = ["", "   ", "null", "42", "ping", "{}", "[]", '[{"type": "SHOT"}]', '{"type": "HEARTBEAT"}', '{"type": 5}']
 
 
@@ -59,6 +61,7 @@ class _Inventor(random.Random):
     def shot(self, shot_id: int) -> dict:
         before = self.randint(-4, 4)
         after = before + self.choice([0, 2, 3, 3, 3, -2])
+        clock = f"0:0{self.randint(3, 6)}:0{self.randint(0, 3)}"
         edges = [0.0, -0.0, 25.0, 50.0, 94.0, 100.0, -1.0, 12.25, 1e9, math.nan, math.inf]
         return {
             "id": shot_id,
@@ -69,8 +72,8 @@ class _Inventor(random.Random):
             "y": self.mostly(round(abs(self.gauss(5, 9)), 2), *edges),
             "shot_type": self.mostly(self.choice(["2pt", "3pt"]), "ft", "3PT", " 2pt", "", "３pt", "🏀", 'a"\\\n'),
             "period": self.mostly(self.randint(1, 5), 0, 11, -1),
-            "time": self.mostly(f"0:0{self.randint(3, 6)}:0{self.randint(0, 3)}", "0:9:7", "None", "", "0:06:00\n", "é"),
-            "score_after_shot": self.mostly(f"{20 + after}:20", "3-2", " 1:0", "1:0\n", "1234567890:1", "٣:٢", "007:5"),
+            "time": self.mostly(clock, "0:9:7", "None", "", "0:06:00\n", "é"),
+            "score_after_shot": self.mostly(f"{20 + after}:20", *ODD_SCORES),
             "score_differential_after_shot": self.mostly(after, BIG, -BIG, share=0.04),
             "score_differential_before_shot": self.mostly(before, -BIG - 1, share=0.04),
         }
@@ -115,7 +118,7 @@ class _Inventor(random.Random):
     def bronze_lines(self, runs: list[tuple[int, int]], shots: list[dict]) -> list[tuple]:
         files = {"bronze/uploads/stray.jsonl": [self.text(row) for row in self.run_events(runs[0], shots)]}
         for index, run in enumerate(runs):
-            for day in self.sample(["date=2024-01-05/", "date=2024-01-06/", "date=2024-02-31/", ""], self.randint(1, 2)):
+            for day in self.sample(DATE_FOLDERS, self.randint(1, 2)):
                 lines = DAMAGED if index % 5 == 1 else [self.text(row) for row in self.run_events(run, shots)]
                 files[f"bronze/a b+%/game_id={run[0]:02d}/run_id={run[1]}/{day}shots.jsonl"] = lines
         return [(path, number, line) for path, lines in files.items() for number, line in enumerate(lines, 1)]

@@ -28,7 +28,8 @@ def test_the_stages_one_by_one_give_what_the_flow_gives(spark, awkward_dir, tmp_
     assert tuples(manifest, "game_id", "status") == [(1, "EXACT"), (2, "EXACT")]
     assert_same_rows(output(f"monitor manifest --state {tmp_path}/monitor", "topic"), manifest)
     run("refresh", "bronze silver gold", timed=True)
-    assert tuples(output("backfill", "bronze silver", timed=True), "game_id", "action") == [(1, "loaded"), (2, "skipped")]
+    backfilled = output("backfill", "bronze silver", timed=True)
+    assert tuples(backfilled, "game_id", "action") == [(1, "loaded"), (2, "skipped")]
     assert tuples(output("silver", "bronze silver", timed=True), "verified") == [(True,), (True,)]
     assert output("purge", "silver ledger").where("purged").isEmpty()
     assert not output(f"careers --state {tmp_path}/careers", "silver").isEmpty()
@@ -37,7 +38,8 @@ def test_the_stages_one_by_one_give_what_the_flow_gives(spark, awkward_dir, tmp_
     run("register --schema from_cli", "gold")
 
     run(f"flow --source {awkward_dir} --max-games 2", "lake", timed=True)
-    in_one_go = output(f"sql 'SELECT * FROM player_stats WHERE game_id >= :low' --param low=1 --gold {tmp_path}/lake/gold")
+    question = "SELECT * FROM player_stats WHERE game_id >= :low"
+    in_one_go = output(f"sql '{question}' --param low=1 --gold {tmp_path}/lake/gold")
     assert not in_one_go.isEmpty()
     assert_same_rows(spark.table("from_cli.player_stats").select(*in_one_go.columns), in_one_go)
 

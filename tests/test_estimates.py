@@ -50,7 +50,8 @@ def test_the_sample_is_fair_weighted_and_independent_of_row_order(spark, data_di
     sample = tuples(sketches.career_chart_sample(shots), "id", "weight")
     assert sample == tuples(sketches.career_chart_sample(shots.repartition(5, "x")), "id", "weight")
     places = """
-        SELECT id, player_id, count(*) OVER (PARTITION BY player_id), row_number() OVER (PARTITION BY player_id ORDER BY id)
+        SELECT id, player_id, count(*) OVER (PARTITION BY player_id),
+               row_number() OVER (PARTITION BY player_id ORDER BY id)
         FROM shots WHERE player_id IS NOT NULL AND result IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
     """
     taken = {number: rest for number, *rest in duck(data_dir).sql(places).fetchall()}
@@ -86,7 +87,8 @@ def test_similar_shooters_are_the_true_nearest(spark, data_dir):
 
 @pytest.mark.parametrize("crowd, twins", [(300, 40), (0, 0)])
 def test_neighbours_among_a_tight_crowd_identical_twins_and_far_corners(spark, crowd, twins):
-    shares = [*np.random.default_rng(0).dirichlet([300] * 5, crowd).tolist(), *[[0.2] * 5] * twins, *np.eye(5)[:3].tolist()]
+    tight = np.random.default_rng(0).dirichlet([300] * 5, crowd).tolist()
+    shares = [*tight, *[[0.2] * 5] * twins, *np.eye(5)[:3].tolist()]
     profiles = [(player, *share) for player, share in enumerate(shares)]
     rows = frame(spark, ", ".join(["player_id long", *(f"{name} double" for name in PROFILE_SHARES)]), profiles)
     assert tuples(neighbours.similar_shooters(rows)) == nearest_by_brute_force(profiles)
@@ -101,18 +103,22 @@ def pools_by_brute_force(appearances):
         touching = [pool for pool in found if pool & roster]
         found = [pool for pool in found if not pool & roster] + [roster.union(*touching)]
     return sorted(
-        (player, min(pool), len(pool), sum(roster <= pool for roster in rosters.values())) for pool in found for player in pool
+        (player, min(pool), len(pool), sum(roster <= pool for roster in rosters.values()))
+        for pool in found
+        for player in pool
     )
 
 
 def test_pools_are_the_connected_players(spark, data_dir):
-    linked = duck(data_dir).sql("SELECT player_id, game_id FROM shots WHERE player_id IS NOT NULL AND game_id IS NOT NULL")
+    linked = duck(data_dir).sql("SELECT player_id, game_id FROM shots").filter("COLUMNS(*) IS NOT NULL")
     assert tuples(analysis.player_pools(spark, data_dir)) == pools_by_brute_force(linked.fetchall())
 
 
 def test_pools_follow_long_chains(spark):
     chains = [list(range(200)), random.Random(0).sample(range(1000, 1200), 200), [5000, 5000]]
-    appearances = [(player, chain[0] * 1000 + game) for chain in chains for game in range(199) for player in chain[game : game + 2]]
+    appearances = [
+        (player, chain[0] * 1000 + game) for chain in chains for game in range(199) for player in chain[game : game + 2]
+    ]
     rows = frame(spark, "player_id long, game_id long", [*appearances, (None, 1), (7000, None)])
     assert tuples(pools.player_pools(rows)) == pools_by_brute_force(appearances)
 
@@ -122,4 +128,5 @@ def test_a_hotspot_may_wind_across_the_whole_court(spark):
     cells = [(7, *cell) for cell in snake] + [(8, 0, 1), (8, 1, 0), (8, 3, 0)]
     shots = [shot(0, player_id=player, x=3.0 * x, y=3.0 * y) for player, x, y in cells * 3 + [(8, 2, 0)] * 2]
     hotspots = shooting.shot_hotspots(frame(spark, schemas.SHOTS, shots))
-    assert tuples(hotspots, "player_id", "cell_x", "cell_y", "cells") == [(7, 0, 0, len(snake)), (8, 0, 1, 2), (8, 3, 0, 1)]
+    found = tuples(hotspots, "player_id", "cell_x", "cell_y", "cells")
+    assert found == [(7, 0, 0, len(snake)), (8, 0, 1, 2), (8, 3, 0, 1)]

@@ -23,7 +23,7 @@ from tests.helpers import NOW, assert_same_rows, event, frame, shot, shot_json,
 
 # Made-up bronze files, one of them with a line that is cut off on purpose.
 FILES = {
-    "game_id=1/run_id=9/date=2024-01-01/shots.jsonl": [shot_json(1, 1, 9), "", '{"type": "SH', shot_json(2, 1, 9, x=None)],
+    "game_id=1/run_id=9/date=2024-01-01/shots.jsonl": [shot_json(1, 1, 9), "", '{"type', shot_json(2, 1, 9, x=None)],
     "game_id=1/run_id=9/date=2024-01-02/shots.jsonl": [shot_json(1, 1, 9)],
     "game_id=2/run_id=010/date=2024-01-03/shots.jsonl": [shot_json(3, 2, 10, shot_type="ft"), shot_json(4, 1, 9)],
     "game_id=3/run_id=10/shots.jsonl": [shot_json(5, 3, 10, y=101.0)],
@@ -163,9 +163,9 @@ def career_totals_by_hand(lake):
     careers = {}
     for row in rows:
         if row.run_id == newest[row.game_id] and row.player_id is not None:
-            careers.setdefault(row.player_id, []).append(row)
+            careers.setdefault(row.player_id, []).append((row.game_id, row.shot_made, row.points_scored))
     return sorted(
-        (player, len({s.game_id for s in own}), len(own), sum(s.shot_made for s in own), sum(s.points_scored for s in own))
+        (player, len({game for game, _, _ in own}), len(own), sum(s[1] for s in own), sum(s[2] for s in own))
         for player, own in careers.items()
     )
 

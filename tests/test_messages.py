@@ -74,10 +74,10 @@ def expected_messages(data_dir, runs_sql):
     expected = {}
     for game_id, run_id in database.sql(runs_sql).select("game_id", "run_id").fetchall():
         shots = games.get(game_id, [])
-        shared = {"run_id": run_id, "game_id": game_id, "emitted_at": "2024-02-01T00:00:00+00:00"}
+        shared = {"type": "SHOT", "run_id": run_id, "game_id": game_id, "emitted_at": "2024-02-01T00:00:00+00:00"}
         marker = {**shared, "type": "RUN_END", "shots_sent": len(shots)}
         expected[run_id] = [
-            *([(key, on_wire({**shot, **shared, "type": "SHOT"}[key])) for key in messages.SHOT_KEYS] for shot in shots),
+            *([(key, on_wire((shot | shared)[key])) for key in messages.SHOT_KEYS] for shot in shots),
             [(key, marker[key]) for key in messages.MARKER_KEYS],
         ]
     return expected

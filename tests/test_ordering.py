@@ -70,4 +70,5 @@ def test_a_group_with_most_of_the_rows_is_spread_over_tasks(spark):
 def test_first_rows_below_and_above_the_limit_that_spark_handles(spark, limit):
     rows = spark.range(9000, numPartitions=3).selectExpr("id", "nullif(id % 2, 0) AS key")
     top = ordering.first_rows(rows, ["key"], [F.desc("id")], limit, rank="place")
-    assert tuples(top, "id", "place") == [(number, (8999 - number) // 2 + 1) for number in range(9000 - 2 * limit, 9000)]
+    expected = [(number, (8999 - number) // 2 + 1) for number in range(9000 - 2 * limit, 9000)]
+    assert tuples(top, "id", "place") == expected

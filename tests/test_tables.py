@@ -72,7 +72,7 @@ def test_an_added_column_is_null_in_old_rows_and_survives_later_writes(spark, ta
 
 
 def test_a_commit_that_died_halfway_is_noticed_and_finished(spark, table):
-    # Made up for the test: what Spark leaves behind if it dies after removing a folder and before moving its successor in.
+    # Made up for the test: what Spark leaves behind if it dies before it has moved a finished folder in.
     staged = frame(spark, COLUMNS, [(20_000, 13, "staged")]).withColumn(FOLDER, table.layout.folder())
     staged.write.partitionBy(FOLDER).parquet(f"{table.path}/.spark-staging-1")
     with pytest.raises(InterruptedWriteError):
