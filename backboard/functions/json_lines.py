@@ -8,7 +8,7 @@ parse both types the fields and validates the line.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from backboard.schemas import BOOLEAN, STRING, schema
 
@@ -16,7 +16,7 @@ _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_trouble
 _END = "_end_of_line"
 
 
-def _parse_framed(line: Column, element) -> Column:
+def _parse_framed(line: Column, element: StructType | MapType) -> Column:
     framed = F.concat(F.lit('{"_values":['), line, F.lit(f',{{"{_END}":true}}]}}'))
     return F.from_json(framed, schema(_values=ArrayType(element), _trouble=STRING), _OPTIONS)
 
@@ -26,7 +26,7 @@ def _holds_one_object(frame: Column) -> Column:
     return (F.size(values) == 2) & F.get(values, 0).isNotNull() & F.get(values, 1)[_END].isNotNull()
 
 
-def with_json_object(rows: DataFrame, name: str, line: Column, element) -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, line: Column, element: StructType | MapType) -> DataFrame:
     """Add ``name``: the line's JSON object as the struct or map type ``element``, or null if it is none.
 
     In a struct, a number field that holds another kind of value is null and the other fields
@@ -35,6 +35,7 @@ def with_json_object(rows: DataFrame, name: str, line: Column, element) -> DataF
     frame = F.col("_frame")
     valid = _holds_one_object(frame)
     if isinstance(element, StructType):
+        element = schema(element, **{_END: BOOLEAN})
         # A field fails alike for the wrong kind and for a broken string. Parsing these few lines
         # again without any field tells the two apart.
         recheck = _parse_framed(line, schema(**{_END: BOOLEAN}))
@@ -42,19 +43,15 @@ def with_json_object(rows: DataFrame, name: str, line: Column, element) -> DataF
     parsed = F.when(valid, F.get(frame["_values"], 0))
     # Filters are not pushed through a generator, so they cannot multiply the parsing.
     return (
-        rows.withColumn("_frame", _parse_framed(line, _with_end(element)))
+        rows.withColumn("_frame", _parse_framed(line, element))
         .withColumn(name, F.explode(F.array(parsed)))
         .drop("_frame")
     )
 
 
-def _with_end(element):
-    return schema(element, **{_END: BOOLEAN}) if isinstance(element, StructType) else element
-
-
-def json_kind(value: Column) -> Column:
-    """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object`` for a variant value."""
-    sql_type = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+def json_kind(sql_type: Column) -> Column:
+    """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object`` for the SQL type of a variant."""
+    outermost = F.substring_index(F.coalesce(sql_type, F.lit("VOID")), "<", 1)
     kinds = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
     known = F.create_map(*(F.lit(text) for pair in kinds.items() for text in pair))
-    return F.coalesce(F.try_element_at(known, sql_type), F.lit("number"))
+    return F.coalesce(F.try_element_at(known, outermost), F.lit("number"))

@@ -1,6 +1,8 @@
 """Court zones and player styles, learned by k-means."""
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -8,10 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backboard.operators.shooting import PROFILE_SHARES, usable_shots
-from backboard.session import materialize
+from backboard.session import materialize, run_together
 
 Centre = tuple[float, ...]
 
+STARTS = 4
+START_POINTS = 10_000
+MAX_ITERATIONS = 100
+
 # Zones are learned from a grid with this many cells per standard deviation of the positions,
 # unless that leaves so few cells that the exact positions matter.
 CELLS_PER_DEVIATION = 16
@@ -28,15 +34,46 @@ def weighted_points(rows: DataFrame, axes: Sequence[str], cell_width: float | No
 
 
 def learn_centres(points: DataFrame, axes: Sequence[str], count: int, seed: int = 0) -> list[Centre]:
-    """Up to ``count`` k-means centres, sorted, of distinct ``points`` that have a ``weight``."""
-    [(distinct, *spreads)] = points.agg(F.count("*"), *(F.stddev_pop(axis) for axis in axes)).collect()
+    """Up to ``count`` centres, sorted, of distinct ``points`` that have a ``weight``.
+
+    Spark's k-means picks its first centres without regard to weights, and would spend them on
+    rare, far-off points. So the start is found on points drawn in proportion to their weight,
+    and is then refined on all of them.
+    """
+    [(distinct, total, *spreads)] = points.agg(F.count("*"), F.sum("weight"), *map(F.stddev_pop, axes)).collect()
     if distinct <= count:
         return sorted(tuple(point) for point in points.select(*axes).collect())
-    kmeans = KMeans(k=count, weightCol="weight", seed=seed, maxIter=100, tol=max(spreads) / 100)
-    model = kmeans.fit(points.select(array_to_vector(F.array(*axes)).alias("features"), "weight"))
+    tolerance = max(spreads) / 100
+    chance = F.xxhash64(F.lit(seed), *axes) / 2.0**64 + 0.5
+    copies = F.floor(F.col("weight") * min(1.0, START_POINTS / total) + chance).cast("int")
+    drawn = points.select(*axes, F.explode(F.array_repeat(F.lit(1), copies)).alias("weight"))
+    centres = _best_start(drawn, axes, count, tolerance, seed)
+    if len(centres) < count:
+        centres = _best_start(points, axes, count, tolerance, seed)
+    return _refine(points, axes, centres, tolerance)
+
+
+def _best_start(points: DataFrame, axes: Sequence[str], count: int, tolerance: float, seed: int) -> list[Centre]:
+    """K-means ends in a local optimum, so several seeds run side by side and the best is kept."""
+    examples = materialize(points.select(array_to_vector(F.array(*axes)).alias("features"), "weight"))
+    kmeans = KMeans(k=count, weightCol="weight", maxIter=MAX_ITERATIONS, tol=tolerance)
+    fits = [partial(kmeans.fit, examples, {kmeans.seed: seed + start}) for start in range(STARTS)]
+    model = min(run_together(points.sparkSession, fits), key=lambda fitted: fitted.summary.trainingCost)
     return sorted({tuple(map(float, centre)) for centre in model.clusterCenters()})
 
 
+def _refine(points: DataFrame, axes: Sequence[str], centres: list[Centre], tolerance: float) -> list[Centre]:
+    """Move each centre to the weighted mean of its points until none moves further than ``tolerance``."""
+    means = [F.sum(F.col(axis) * F.col("weight")) / F.sum("weight") for axis in axes]
+    for _ in range(MAX_ITERATIONS):
+        previous, centres = centres, list(centres)
+        for index, *mean in points.groupBy(nearest_centre(axes, previous).alias("index")).agg(*means).collect():
+            centres[index] = tuple(mean)
+        if max(map(math.dist, previous, centres)) <= tolerance:
+            break
+    return sorted(centres)
+
+
 def nearest_centre(axes: Sequence[str], centres: Sequence[Centre]) -> Column:
     """The index of the centre nearest to a row; a tie goes to the first."""
     if len(centres) < 2:

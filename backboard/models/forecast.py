@@ -34,7 +34,7 @@ def next_game_points_forecast(shots: DataFrame) -> tuple[DataFrame, ForecastErro
     """Learn from all but the newest fifth of the games and forecast those, beside the player's plain mean.
 
     The regression works on square roots of points, so that one freak game sways neither a
-    player's history nor the fit.
+    player's history nor the fit. That makes it aim low, so it is averaged with the player's mean.
     """
     games = materialize(
         usable_shots(shots)
@@ -80,4 +80,4 @@ def _fit(training: DataFrame) -> Column:
     examples = training.select(array_to_vector(F.col("inputs")).alias("features"), F.sqrt("points").alias("label"))
     model = LinearRegression(solver="normal").fit(examples)
     root = sum(F.col("inputs")[index] * float(weight) for index, weight in enumerate(model.coefficients))
-    return F.pow(F.greatest(root + model.intercept, F.lit(0.0)), 2)
+    return (F.pow(F.greatest(root + model.intercept, F.lit(0.0)), 2) + F.col("baseline_points")) / 2

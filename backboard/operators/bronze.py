@@ -83,15 +83,19 @@ def bronze_run_listing(lines: DataFrame) -> DataFrame:
 def bronze_field_profile(lines: DataFrame) -> DataFrame:
     """Which top-level keys occur with which kinds of value, including those that the schema does not read."""
     objects = with_json_object(lines, "fields", F.col("line_text"), MapType(STRING, VariantType()))
-    entries = objects.select(
-        "object_path",
-        F.reverse(F.map_keys("fields")).alias("keys_from_end"),
-        F.posexplode("fields").alias("index", "field_name", "value"),
+    keys = F.map_keys("fields")
+    repeats_a_key = F.size(F.array_distinct(keys)) < F.size(keys)
+    entries = objects.withColumn("from_end", F.when(repeats_a_key, F.reverse(keys))).select(
+        "object_path", "from_end", F.posexplode("fields").alias("index", "field_name", "value")
     )
-    last_of_its_key = F.expr("index + array_position(keys_from_end, field_name) = size(keys_from_end)")
-    return (
+    last_of_its_key = "from_end IS NULL OR index + array_position(from_end, field_name) = size(from_end)"
+    per_file = (
         entries.where(last_of_its_key)
-        .groupBy("field_name", json_kind(F.col("value")).alias("value_kind"))
-        .agg(F.count("*").alias("line_count"), F.count_distinct("object_path").alias("file_count"))
+        .groupBy("object_path", "field_name", F.schema_of_variant("value").alias("sql_type"))
+        .count()
+    )
+    return (
+        per_file.groupBy("field_name", json_kind(F.col("sql_type")).alias("value_kind"))
+        .agg(F.sum("count").alias("line_count"), F.count_distinct("object_path").alias("file_count"))
         .withColumn("in_schema", F.col("field_name").isin(schemas.EVENT.names))
     )

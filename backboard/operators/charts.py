@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from backboard.functions.labels import reads_as_made
 from backboard.functions.scoring import percent
-from backboard.operators.joins import matching
+from backboard.operators.joins import lookup, matching
 from backboard.operators.ordering import first_rows
 from backboard.operators.trajectories import PEAK_HEIGHT, shot_paths
 from backboard.schemas import RUN_KEY
@@ -36,7 +36,7 @@ def player_shots(chart: DataFrame, requests: DataFrame, limit: int = SHOTS_PER_C
 def outcome_filter(shots: DataFrame, requests: DataFrame) -> DataFrame:
     """Pair each request with the rows of its choice that pass its filter. ``made_only`` wins over ``missed_only``."""
     made = F.col("shot_made")
-    return shots.join(requests, CHOICE).where(
+    return lookup(requests.dropna(subset=CHOICE), shots, CHOICE).where(
         F.when(F.col("made_only"), made).when(F.col("missed_only"), ~made).otherwise(True)
     )
 

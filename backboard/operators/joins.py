@@ -1,4 +1,4 @@
-"""Joins of many rows with a table that has one row per key."""
+"""Joins of many rows with a table that has one row, or a bounded number, per key."""
 
 from collections.abc import Sequence
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from backboard.operators.joins import lookup
 from backboard.operators.ordering import first_rows
 from backboard.operators.shooting import PROFILE_SHARES
-from backboard.session import materialize, stage
+from backboard.session import materialize, shuffle_partitions, stage
 
 # The most distinct profiles that a cell of the first grid may hold.
 CELL_CAPACITY = 128
@@ -77,7 +77,8 @@ def _first_radius(points: DataFrame) -> float:
 def _within(points: DataFrame, candidates: DataFrame, radius: float, wanted: int) -> DataFrame:
     """Each point's nearest candidates within ``radius``, which spans two cells along each axis."""
     reach = ", ".join(_cell(radius, -radius, steps) for steps in product((0, 1), repeat=len(_GRID_AXES)))
-    probes = points.withColumn("cell", F.expr(f"explode(array({reach}))"))
+    probes = points.repartition(shuffle_partitions(points.sparkSession), *PROFILE_SHARES)
+    probes = probes.withColumn("cell", F.expr(f"explode(array({reach}))"))
     placed = candidates.select(
         F.expr(_cell(radius)).alias("cell"),
         F.col("player_id").alias("neighbour_id"),

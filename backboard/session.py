@@ -54,8 +54,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/backboard-{label}-{uuid.uuid4().hex}"
+    """An unused path in this application's part of the shared folder."""
+    return f"{shared_folder(spark)}/backboard-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

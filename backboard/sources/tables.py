@@ -115,6 +115,14 @@ class _Folders:
         scope = self.layout.locate(keys)
         return matching(self.read_folders(scope.folders).where(scope.in_range), scope.keys)
 
+    def read_key(self, **values: int) -> DataFrame:
+        """The rows with the given ids, such as one player's in one run. The layout's key must be among them."""
+        key = self.spark.range(1, numPartitions=1).withColumns({name: F.lit(value) for name, value in values.items()})
+        rows = self.read_folders(key.select(self.layout.folder()).first())
+        for name, value in values.items():
+            rows = rows.where(F.col(name).eqNullSafe(value))
+        return rows
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         columns = self.schema()
         present = [path for path in paths if files.exists(self.spark, path)]
@@ -136,7 +144,7 @@ class Table(_Folders):
         """The declared columns, followed by those that writes have added."""
         if not files.exists(self.spark, self._added_columns):
             return self.declared
-        added = self.spark.read.option("mergeSchema", True).parquet(f"{self._added_columns}/*.parquet").schema
+        added = self.spark.read.option("mergeSchema", True).parquet(self._added_columns).schema
         return StructType([*self.declared, *(field for field in added if field.name not in self.declared.names)])
 
     def append(self, rows: DataFrame) -> None:
@@ -194,7 +202,7 @@ class Table(_Folders):
 
     @property
     def _added_columns(self) -> str:
-        return f"{self.path}/_added_columns"
+        return f"{self.path}/_schema/added_columns"
 
     def _interrupted_commits(self) -> list[str]:
         areas = (f"{self.path}/{name}" for name in files.names_in(self.spark, self.path, ".spark-staging-*"))

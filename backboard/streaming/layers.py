@@ -1,5 +1,6 @@
 """Silver and gold kept current from streams."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,20 +11,22 @@ from backboard.operators.gold import game_stats
 from backboard.operators.messages import closed_runs, event_decode, run_messages
 from backboard.operators.silver import silver_shots, usable_events
 from backboard.schemas import RUN_KEY
-from backboard.session import materialize, shuffle_partitions
+from backboard.session import materialize
 from backboard.sources.lake import Silver
 from backboard.sources.tables import Table, by_run
 from backboard.sources.topic import Topic, stream_parquet
 from backboard.streaming.runner import keep_current, run_stream
 
+MIN_FILES_PER_BATCH = 4
+
 _DERIVED = [name for name in schemas.SILVER.names if name not in schemas.LANDED_EVENTS.names]
 
 
 def replay(events: DataFrame, path: str, batches: int) -> DataFrame:
-    """Copy stored events to the new folder ``path`` and stream them from there in that many even batches."""
+    """Copy stored events to the new folder ``path`` and stream them from there in about that many batches."""
     spark = events.sparkSession
-    files_per_batch = shuffle_partitions(spark)
-    events.repartition(files_per_batch * batches).write.parquet(path)
+    events.write.option("maxRecordsPerFile", math.ceil(events.count() / (batches * MIN_FILES_PER_BATCH))).parquet(path)
+    files_per_batch = math.ceil(spark.read.format("binaryFile").load(path).count() / batches)
     return stream_parquet(spark, path, events.schema, {"maxFilesPerTrigger": files_per_batch})
 
 

@@ -122,6 +122,13 @@ def test_zones_are_tight_settled_and_stored(request, spark, tmp_path, tables):
     assert sum(scatter(zone) for _, zone in points.groupby(zoned.zone_id)) >= 0.99 * cost
 
 
+def test_rare_shots_all_over_the_court_do_not_use_up_the_centres(spark):
+    spots = [(4.0 * step, 5.0, 10**7) for step in range(12)]
+    scattered = [(float(x), float(y), 1) for x in range(50) for y in range(50, 94)]
+    centres = clusters.learn_centres(frame(spark, "x double, y double, weight long", spots + scattered), "xy", 12)
+    assert squared_distances([spot[:2] for spot in spots], centres).min(axis=1).max() < 0.01
+
+
 @pytest.mark.parametrize("positions", [[], [1.0], [1.0, 1.000001, 40.0]])
 def test_few_positions_are_their_own_centres(spark, tmp_path, positions):
     shots = frame(spark, schemas.SHOTS, [shot(number, x=x) for number, x in enumerate(positions * 5)])

@@ -3,13 +3,12 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from backboard import schemas
 from backboard.plans.compaction import Compaction, compact_table
 from backboard.schemas import LONG, STRING, schema
 from backboard.sources.tables import FOLDER, BatchLog, InterruptedWriteError, SchemaConflictError, Table, by_run
-from tests.helpers import frame, settings, tuples
+from tests.helpers import executed_plan, frame, settings, tuples
 
 COLUMNS = schema(schemas.RUNS, note=STRING)
 FAR = 2**33 + 100_000
@@ -55,6 +54,12 @@ def test_other_folders_are_neither_read_nor_rewritten(spark, table):
     assert far_file in table.read().inputFiles()
 
 
+def test_one_key_is_read_from_one_folder_with_its_filters_in_the_scan(table):
+    run = table.read_key(game_id=FAR, run_id=12)
+    assert (tuples(run), len(run.inputFiles())) == (START[-1:], 1)
+    assert "EqualNullSafe(run_id,12)" in executed_plan(run)
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(table):
     with pytest.raises(Exception, match="outside the keys"):
         replace(table, [(1, 10)], [(1, 10, "fine"), (FAR, 13, "stray")])
