@@ -53,7 +53,7 @@ class CareerTotals:
         journaled, latest = self._journaled.position(), silver.changes.latest()
         if self._applied.position() < journaled:
             self._apply(journaled, self._journal.read().where(F.col(BATCH) == journaled))
-        if journaled < latest:
+        if journaled != latest:
             corrections = materialize(self._corrections(silver, journaled, latest))
             self._journal.put(latest, corrections)
             self._journaled.move_to(latest)

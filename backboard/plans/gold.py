@@ -26,7 +26,7 @@ def silver_to_gold(
         raise FileNotFoundError(f"There is no silver table at {silver.table.path}.")
     latest = silver.changes.latest()
     positions = {name: 0 if rebuild else gold.progress(name).position() for name in tables}
-    behind = {position for position in positions.values() if position == 0 or position < latest}
+    behind = {position for position in positions.values() if position == 0 or position != latest}
     due = {position: _changed(silver, position, latest) for position in behind}
 
     def update(name: str) -> int:

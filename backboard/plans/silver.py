@@ -98,7 +98,7 @@ def _count_shot_types(stored: DataFrame) -> DataFrame:
 def load_landed_runs(bronze: BronzeFolder, silver: Silver, as_of: datetime) -> SilverReport | None:
     """Load the runs that have landed or grown since the last call; None if there are none."""
     loaded, landed = silver.bronze_progress.position(), bronze.changes.latest()
-    if loaded >= landed:
+    if loaded == landed:
         return None
     report = bronze_to_silver(bronze, silver, as_of, bronze.changes.runs_between(loaded, landed))
     silver.bronze_progress.move_to(landed)

@@ -86,7 +86,7 @@ def register_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = inputs.lake_with_gold(spark, data_dir)
     catalog.register_gold(lake.gold, namespace_location=f"{lake.root}/catalog", provisional=True)
     names = catalog.register_gold(lake.gold)
-    return quality.gold_row_counts({name: spark.table(full_name) for name, full_name in names.items()})
+    return materialize(quality.gold_row_counts({name: spark.table(full_name) for name, full_name in names.items()}))
 
 
 def gold_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:

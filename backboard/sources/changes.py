@@ -1,5 +1,8 @@
 """How one layer tells the next which runs changed, and how the next remembers what it has handled."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from backboard import files, schemas
@@ -7,29 +10,6 @@ from backboard.schemas import RUN_KEY
 from backboard.session import materialize
 
 
-class ChangeLog:
-    """Numbered lists of the runs that a layer has rewritten, counting from 1."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-
-    def latest(self) -> int:
-        """The number of the newest change; 0 before the first."""
-        return max(files.numbers_in(self.spark, self.path, "change-"), default=0)
-
-    def record(self, runs: DataFrame) -> DataFrame:
-        """Log distinct ``runs`` as the next change, and return the stored copy of them."""
-        path = f"{self.path}/change-{self.latest() + 1}"
-        runs.select(*RUN_KEY).to(schemas.RUNS).write.parquet(path)
-        return self.spark.read.schema(schemas.RUNS).parquet(path)
-
-    def runs_between(self, after: int, up_to: int) -> DataFrame:
-        """The distinct runs of the changes above ``after`` and up to ``up_to``."""
-        paths = [f"{self.path}/change-{number}" for number in range(after + 1, up_to + 1)]
-        runs = self.spark.read.schema(schemas.RUNS).parquet(*paths)
-        return runs if len(paths) == 1 else materialize(runs.distinct())
-
-
 class Bookmark:
     """A number that only rises. Each step is an empty file, so it is never half written."""
 
@@ -47,3 +27,35 @@ class Bookmark:
     def move_to(self, position: int) -> None:
         """Note that everything up to ``position`` is done."""
         files.touch(self.spark, f"{self.path}/at-{position}")
+
+
+class ChangeLog:
+    """Numbered lists of the runs that a layer has written, counting from 1."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._completed = Bookmark(spark, f"{path}/completed")
+
+    def latest(self) -> int:
+        """The number of the newest completed change; 0 before the first."""
+        return self._completed.position()
+
+    @contextmanager
+    def writing(self, runs: DataFrame) -> Iterator[DataFrame]:
+        """Log the distinct ``runs`` that the block writes, and hand it the stored copy of them.
+
+        They are listed first and announced last. So no consumer acts before the data is there,
+        and the runs of a write that stopped halfway are announced along with the next change.
+        """
+        number = max(files.numbers_in(self.spark, self.path, "change-"), default=0) + 1
+        runs.select(*RUN_KEY).to(schemas.RUNS).write.parquet(f"{self.path}/change-{number}")
+        yield self.runs_between(number - 1, number)
+        self._completed.move_to(number)
+
+    def runs_between(self, after: int, up_to: int) -> DataFrame:
+        """The distinct runs of the changes above ``after`` and up to ``up_to``."""
+        if after > up_to:
+            raise ValueError(f"{self.path} has no change {after}. If its layer was made anew, so must be the next.")
+        paths = [f"{self.path}/change-{number}" for number in range(after + 1, up_to + 1)]
+        runs = self.spark.read.schema(schemas.RUNS).parquet(*paths)
+        return runs if len(paths) == 1 else materialize(runs.distinct())

@@ -31,12 +31,9 @@ class Silver:
         return self.table.read_matching(runs.select(*schemas.RUN_KEY))
 
     def replace_runs(self, runs: DataFrame, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the only rows of ``runs``; a run without any vanishes. Returns the runs as logged.
-
-        They are logged before the write, so that a stop in between hides no change from later layers.
-        """
-        logged = self.changes.record(runs)
-        self.table.replace(logged, rows)
+        """Make ``rows`` the only rows of ``runs``; a run without any vanishes. Returns the runs as logged."""
+        with self.changes.writing(runs) as logged:
+            self.table.replace(logged, rows)
         return logged
 
     def delete_runs(self, runs: DataFrame) -> None:

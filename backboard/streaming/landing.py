@@ -60,21 +60,21 @@ class Landing:
         run_together(
             self._bronze.spark,
             [
-                lambda: self._release(released, batch_id),
+                lambda: self._release(released, manifest.where("markers > 0 AND shots_written > 0"), batch_id),
                 lambda: self._held.put(batch_id, not_matching(shots, closed)),
                 lambda: self._tallies.put(batch_id, tallies),
                 lambda: self._quarantine.put(batch_id, bad),
                 lambda: _log_counts(manifest, batch_id),
             ],
         )
-        self._bronze.changes.record(manifest.where("markers > 0 AND shots_written > 0"))
 
-    def _release(self, shots: DataFrame, batch_id: int) -> None:
+    def _release(self, shots: DataFrame, runs: DataFrame, batch_id: int) -> None:
         """Write to bronze. The attempt is noted first, so that a repeat looks for what is there already."""
         spark, note = self._bronze.spark, f"{self._path}/attempts/{batch_id}"
         again = files.exists(spark, note)
         files.touch(spark, note)
-        self._bronze.write(shots, self._landing_date or datetime.now(timezone.utc).date(), batch_id, again)
+        with self._bronze.changes.writing(runs):
+            self._bronze.write(shots, self._landing_date or datetime.now(timezone.utc).date(), batch_id, again)
 
 
 def _with_marker(tallies: DataFrame) -> DataFrame:

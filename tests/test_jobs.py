@@ -119,6 +119,18 @@ def test_gold_reports_a_failed_write_and_then_does_only_what_is_unfinished(spark
     assert_gold_follows_silver(restarted)
 
 
+def test_a_change_whose_job_stopped_after_the_write_still_reaches_gold(spark, lake, monkeypatch):
+    store(lake, event(1, 1, 1), event(1, 1, 2))
+    silver_to_gold(lake.silver, lake.gold, ["game_stats"])
+    ledger = frame(spark, schemas.LOAD_RUNS, [(2, 1, "SUCCESS", None, None)])
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Bookmark, "move_to", stop)
+        jobs.purge_superseded_runs(lake.silver, ledger)
+    assert jobs.purge_superseded_runs(lake.silver, ledger).where("purged").isEmpty()
+    silver_to_gold(lake.silver, lake.gold, ["game_stats"])
+    assert tuples(lake.gold.read("game_stats"), "run_id") == [(2,)]
+
+
 @pytest.mark.parametrize("stage", ["land_bronze", "load_landed_runs", "silver_to_gold"])
 def test_the_flow_finishes_runs_that_were_sent_before_a_stop(spark, lake, monkeypatch, stage):
     shots = [shot(1, 1), shot(2, 1, player_id=None), shot(3, 3, x=None), shot(4, 4)]
@@ -194,5 +206,5 @@ def test_career_totals_survive_a_stop_followed_by_further_changes(spark, lake, m
     for _ in range(2):
         totals.merge(lake.silver)
         assert tuples(totals.read(), "player_id", *FIGURES) == career_totals_by_hand(lake)
-        lake.silver.changes.record(frame(spark, schemas.RUNS, [(2, 5)]))
+        lake.silver.replace_runs(frame(spark, schemas.RUNS, [(2, 5)]), lake.silver.read().where("run_id = 5"))
     assert set(tuples(totals.read(), "merge_action")) == {("unchanged",)}
