@@ -12,7 +12,7 @@ from backboard.sources.tables import FOLDER, Table, replacing_folders
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 256 << 20
+TARGET_FILE_BYTES = 128 << 20
 
 MOST_READ_TABLES = ("shot_chart_data", "player_stats", "game_stats")
 

@@ -149,6 +149,7 @@ def purge_superseded_runs(silver: Silver, ledger: DataFrame) -> DataFrame:
 
 def quarantine_rejected_events(events: DataFrame, path: str) -> Table:
     """Store the events that cleaning drops, with the reason, in the place of earlier ones of their runs."""
-    table = Table(events.sparkSession, path, schema(schemas.LANDED_EVENTS, reason=STRING), by_run("event_id"))
-    table.replace(events.select(*RUN_KEY).distinct(), rejected_events(events))
+    columns = schema(schemas.LANDED_EVENTS, reason=STRING)
+    table = Table(events.sparkSession, path, columns, by_run("event_id", per_shot=True))
+    table.replace(events.select(*RUN_KEY).distinct(), materialize(rejected_events(events)))
     return table

@@ -10,7 +10,14 @@ from backboard.sources.ledger import Ledger
 from backboard.sources.tables import Table, by_run
 from backboard.sources.topic import FolderTopic
 
-_BY_PLAYER = by_run("player_id")
+_GOLD_LAYOUTS = {
+    "player_stats": by_run("player_id"),
+    "game_stats": by_run(),
+    "shot_chart_data": by_run("player_id", "event_id", per_shot=True),
+    "temporal_trends": by_run("period"),
+    "shot_zone_analysis": by_run("player_id"),
+    "player_performance_summary": by_run("player_id"),
+}
 
 
 class Silver:
@@ -18,7 +25,7 @@ class Silver:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.table = Table(spark, path, schemas.SILVER, by_run("event_id"))
+        self.table = Table(spark, path, schemas.SILVER, by_run("event_id", per_shot=True))
         self.changes = ChangeLog(spark, f"{self.table.path}/_changes")
         self.bronze_progress = Bookmark(spark, f"{self.table.path}/_bronze_progress")
 
@@ -49,7 +56,7 @@ class Gold:
             raise ValueError("Gold needs a location.")
         self.spark, self.path = spark, str(path).rstrip("/")
         self.tables = {
-            name: Table(spark, f"{self.path}/{name}", columns, _BY_PLAYER if "player_id" in columns.names else by_run())
+            name: Table(spark, f"{self.path}/{name}", columns, _GOLD_LAYOUTS[name])
             for name, columns in schemas.GOLD.items()
         }
 

@@ -53,12 +53,14 @@ class Layout:
     """How a table is arranged. It must stay the same for the life of the table.
 
     ``key`` is an integer column or SQL expression, each folder holds ``span`` consecutive values
-    of it, and files are sorted by ``order``.
+    of it, and files are sorted by ``order``. ``per_shot`` says that rows are not aggregated, so
+    that a single run can be huge.
     """
 
     key: str
     order: tuple[str, ...]
     span: int = 16_384
+    per_shot: bool = False
 
     def folder(self) -> Column:
         """The number of a row's folder."""
@@ -75,10 +77,23 @@ class Layout:
         joinable = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
         return Scope(joinable, folders, key.isNull() | key.between(low, high))
 
+    def arrange(self, rows: DataFrame, folder: Column | None = None) -> DataFrame:
+        """Add the folder column, and shuffle and sort the rows for writing few files with even tasks.
 
-def by_run(*within_run: str) -> Layout:
+        Rebalancing merges small folders and splits large ones by size. Shots are cut into sampled
+        ranges instead: that costs a second pass, but a huge run ends up in files that do not overlap.
+        """
+        placed = rows.withColumn(FOLDER, self.folder() if folder is None else folder)
+        if self.per_shot:
+            gathered = placed.repartitionByRange(FOLDER, *self.order, F.spark_partition_id())
+        else:
+            gathered = placed.hint("rebalance", FOLDER)
+        return gathered.sortWithinPartitions(FOLDER, *self.order)
+
+
+def by_run(*within_run: str, per_shot: bool = False) -> Layout:
     """The layout of a table that is read and replaced by game and run."""
-    return Layout("game_id", ("game_id", "run_id", *within_run))
+    return Layout("game_id", ("game_id", "run_id", *within_run), per_shot=per_shot)
 
 
 def replacing_folders(rows: DataFrame, *partition_columns: str) -> DataFrameWriter:
@@ -87,7 +102,7 @@ def replacing_folders(rows: DataFrame, *partition_columns: str) -> DataFrameWrit
 
 
 class _Folders:
-    """What tables and batch logs share: reading with folder pruning, and arranging rows for a write."""
+    """What tables and batch logs share: reading with folder pruning."""
 
     def __init__(self, spark: SparkSession, path: str, declared: StructType, layout: Layout):
         if not path:
@@ -131,11 +146,6 @@ class _Folders:
         reader = self.spark.read.schema(schema(columns, **{FOLDER: INT})).option("basePath", self.path)
         return reader.parquet(*present).drop(FOLDER)
 
-    def _arrange(self, rows: DataFrame, folder: Column) -> DataFrame:
-        """Gather each folder's rows. Rebalancing merges small folders into a task and splits a hot one."""
-        gathered = rows.withColumn(FOLDER, folder).hint("rebalance", FOLDER)
-        return gathered.sortWithinPartitions(FOLDER, *self.layout.order)
-
 
 class Table(_Folders):
     """A table with a declared schema, to which later writes may add columns."""
@@ -150,7 +160,7 @@ class Table(_Folders):
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
         self._admit(rows.schema)
-        self._arrange(rows, self.layout.folder()).write.mode("append").partitionBy(FOLDER).parquet(self.path)
+        self.layout.arrange(rows).write.mode("append").partitionBy(FOLDER).parquet(self.path)
 
     def replace(self, keys: DataFrame | Scope, rows: DataFrame) -> None:
         """Put ``rows`` in the place of all stored rows that match ``keys``, also where a key has no new row.
@@ -168,7 +178,7 @@ class Table(_Folders):
         expected = F.expr(f"_folder IN ({', '.join(map(str, scope.folders)) or 'NULL'})")
         checked = F.when(expected, F.col("_folder")).otherwise(F.raise_error("A row lies outside the keys to replace."))
         merged = not_matching(stored, scope.keys).unionByName(rows, allowMissingColumns=True)
-        arranged = self._arrange(merged.withColumn("_folder", self.layout.folder()), checked)
+        arranged = self.layout.arrange(merged.withColumn("_folder", self.layout.folder()), checked)
         self._rewrite(stored, arranged.drop("_folder"))
 
     def upsert(self, rows: DataFrame, key_columns: Sequence[str]) -> None:
@@ -180,7 +190,7 @@ class Table(_Folders):
         """Make ``rows`` the whole content of the table."""
         self.recover()
         self._admit(rows.schema)
-        self._rewrite(self.read(), self._arrange(rows, self.layout.folder()))
+        self._rewrite(self.read(), self.layout.arrange(rows))
 
     def data_files(self) -> DataFrame:
         """One row per data file with its folder and ``length``. No file is opened."""
@@ -196,7 +206,7 @@ class Table(_Folders):
         for staging in self._interrupted_commits():
             folders = files.numbers_in(self.spark, staging, f"{FOLDER}=")
             staged = Table(self.spark, staging, self.schema(), self.layout).read_folders(folders)
-            replacing_folders(self._arrange(staged, self.layout.folder()), FOLDER).parquet(self.path)
+            replacing_folders(self.layout.arrange(staged), FOLDER).parquet(self.path)
             self._write_empty(set(folders) - _folders_of(staged.inputFiles()))
             files.touch(self.spark, f"{staging}/_RECOVERED")
 
@@ -248,9 +258,9 @@ class BatchLog(_Folders):
         return schema(self.declared, **{BATCH: LONG})
 
     def put(self, batch_id: int, rows: DataFrame) -> None:
-        """Store the rows of one batch, without rewriting any other."""
-        arranged = self._arrange(rows, self.layout.folder()).withColumn(BATCH, F.lit(batch_id))
-        replacing_folders(arranged, FOLDER, BATCH).parquet(self.path)
+        """Store the rows of one batch, without rewriting any other. They stay in the tasks that have them."""
+        placed = rows.withColumns({FOLDER: self.layout.folder(), BATCH: F.lit(batch_id)})
+        replacing_folders(placed.sortWithinPartitions(FOLDER, *self.layout.order), FOLDER, BATCH).parquet(self.path)
 
     def read_before(self, batch_id: int, keys: DataFrame | Scope) -> DataFrame:
         """What earlier batches stored for ``keys``."""

@@ -97,7 +97,8 @@ def stream_late_shots(topic: Topic, path: str, every: str | None = None) -> Tabl
         delay = F.expr("micros - marker_micros AS delay_micros")
         return late.select("msg_offset", *RUN_KEY, "event_id", "marker_offset", delay)
 
-    return keep_current(topic.subscribe(), path, RUN_KEY, by_run("msg_offset"), summarize, conclude, every)
+    layout = by_run("msg_offset", per_shot=True)
+    return keep_current(topic.subscribe(), path, RUN_KEY, layout, summarize, conclude, every)
 
 
 def stream_stalled_runs(topic: Topic, path: str, gap_seconds: int = 60, every: str | None = None) -> Table:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from backboard.session import materialize, no_rows
+from backboard.session import materialize, no_rows, run_together
 from backboard.sources.tables import BatchLog, Layout, Table
 
 
@@ -53,8 +53,8 @@ def keep_current(
         new = materialize(summarize(batch))
         touched = new.select(*keys).distinct()
         earlier = summaries.read_before(batch_id, touched)
-        summaries.put(batch_id, new)
-        table.replace(touched, conclude(earlier.unionByName(new)))
+        current = conclude(earlier.unionByName(new))
+        run_together(spark, [lambda: summaries.put(batch_id, new), lambda: table.replace(touched, current)])
 
     run_stream(stream, handle_batch, f"{path}/checkpoint", every)
     return table

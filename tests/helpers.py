@@ -1,11 +1,11 @@
 """Building small inputs, and comparing results."""
 
 import json
-import math
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -56,7 +56,8 @@ def message_rows(values, first_offset=1) -> list[tuple]:
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows, or some of their columns; nulls come first."""
-    return _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
+    table = _in_order((rows.select(*columns) if columns else rows).toArrow())
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -73,8 +74,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
+    for name, got, wanted in zip(actual.column_names, _in_order(actual).columns, _in_order(expected).columns):
+        if pa.types.is_floating(got.type):
+            assert got.is_null().equals(wanted.is_null()), name
+            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-11, atol=1e-11, err_msg=name)
+        else:
+            assert got.equals(wanted), (name, next((a, b) for a, b in zip(got, wanted) if a != b))
 
 
 def _plain(kind: pa.DataType) -> pa.DataType:
@@ -85,17 +90,10 @@ def _columns(table: pa.Table) -> list[tuple]:
     return [(field.name, _plain(field.type)) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def _in_order(table: pa.Table) -> pa.Table:
     table = table.cast(pa.schema(_columns(table)))
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    table = table.sort_by([(field.name, "ascending") for field in exact_first], null_placement="at_start")
-    return list(zip(*(column.to_pylist() for column in table.columns)))
-
-
-def _close(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-11) or (math.isnan(got) and math.isnan(wanted))
-    return got == wanted
+    return table.sort_by([(field.name, "ascending") for field in exact_first], null_placement="at_start")
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from backboard.plans.flow import NoRunError
@@ -10,11 +12,28 @@ from tests.helpers import assert_same_rows, duck
 QUERIES = {name: query for name, query in all_queries().items() if name in defined_names()}
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """Runs all selected queries on a set of tables side by side, since on small data each leaves most cores idle."""
+    selected = sorted({item.callspec.params["name"] for item in request.session.items if item.path == request.path})
+    started = {}
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    def result(name, data_dir):
+        if (name, data_dir) not in started:
+            with ThreadPoolExecutor(4) as pool:
+                started.update({(other, data_dir): pool.submit(run, other, data_dir) for other in selected})
+        return started.pop((name, data_dir)).result()
+
+    return result
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition(spark, data_dir, empty_dir, name):
+def test_query_matches_its_definition(result_of, data_dir, empty_dir, name):
     if (name, data_dir) == ("latest_run_refresh", empty_dir):
         with pytest.raises(NoRunError):
-            QUERIES[name](spark, data_dir)
-        return
-    expected = duck(data_dir).sql(definition(name)).to_arrow_table()
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+            result_of(name, data_dir)
+    else:
+        assert_same_rows(result_of(name, data_dir), duck(data_dir).sql(definition(name)).to_arrow_table())
