@@ -97,7 +97,9 @@ def event_decode(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     one_line = F.when(~value.contains("\n") & ~value.contains("\r"), value)
     parsed = with_json_object(messages, "_event", one_line, schema(schemas.EVENT, shots_sent=LONG))
 
-    kind = F.coalesce(event["type"], F.when(~F.array_contains(F.json_object_keys(value), "type"), SHOT))
+    # Only the few messages without a type value are parsed again, to tell a missing key from a null.
+    has_type_key = F.map_contains_key(F.from_json(value, "map<string, string>"), "type")
+    kind = F.coalesce(event["type"], F.when(~has_type_key, SHOT))
     routed = parsed.withColumn(
         "route",
         F.when(event.isNull(), ROUTE_BAD)

@@ -1,9 +1,10 @@
 -- The cleaning rules, applied to the enclosing query's table "landed".
+-- Adding 0.0 makes a negative zero count as zero in the angle, as it does in Spark.
 SELECT type, run_id, event_id, game_id, period, player_id, result, score_after_shot, score_diff_after,
        score_diff_before, shot_type, time, x, y, emitted_at, date,
        sqrt(x * x + y * y) AS shot_distance,
        if(shot_type = '3pt', 1, 0) AS is_three_pointer,
-       atan2(y, x) * 180 / 3.14159265359 AS shot_angle_degrees,
+       atan2(y + 0.0, x + 0.0) * 180 / 3.14159265359 AS shot_angle_degrees,
        try_cast(result AS INTEGER) AS shot_made,
        if(shot_type = '3pt', 3, 2) AS shot_value,
        try_cast(CAST(result AS HUGEINT) * shot_value AS INTEGER) AS points_scored,

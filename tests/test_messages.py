@@ -23,6 +23,7 @@ def test_routes(spark):
     routes = {
         f'{{"type": "SHOT", {IDS}}}': "shot",
         f"  {{{IDS}}} ": "shot",
+        f'{{"x": NaN, {IDS}}}': "shot",
         f'{{"review": {{"type": "RUN_END"}}, {IDS}}}': "shot",
         f'{{"type": "other", "type": "SHOT", {IDS}}}': "shot",
         f'{{"result": "1", "x": [1], {IDS}}}': "shot",
