@@ -1,5 +1,7 @@
 """The few folder operations that Spark's reader and writer do not offer, on any Hadoop path."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -20,22 +22,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
-def names_in(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
-    """The names directly inside a folder that match a glob pattern; none if the folder is missing."""
+def _matches(spark: SparkSession, path: str, pattern: str) -> Sequence:
     filesystem, location = _resolve(spark, f"{path}/{pattern}")
-    return [status.getPath().getName() for status in filesystem.globStatus(location) or ()]
+    return filesystem.globStatus(location) or ()
 
 
-def any_in(spark: SparkSession, path: str, pattern: str) -> bool:
-    """Whether :func:`names_in` would find anything."""
-    filesystem, location = _resolve(spark, f"{path}/{pattern}")
-    return bool(filesystem.globStatus(location))
+def names_in(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The sorted names directly inside a folder that match a glob pattern; none if the folder is missing."""
+    return [status.getPath().getName() for status in _matches(spark, path, pattern)]
+
+
+def last_name_in(spark: SparkSession, path: str, pattern: str) -> str | None:
+    """The last of :func:`names_in`, without fetching the others; None if there is none."""
+    matches = _matches(spark, path, pattern)
+    return matches[-1].getPath().getName() if matches else None
 
 
-def numbers_in(spark: SparkSession, path: str, prefix: str) -> list[int]:
-    """The numbers of a folder's entries that are named ``<prefix><number>``, ascending."""
-    tails = (name.removeprefix(prefix) for name in names_in(spark, path, f"{prefix}*"))
-    return sorted(int(tail) for tail in tails if tail.isdigit())
+def any_in(spark: SparkSession, path: str, pattern: str) -> bool:
+    """Whether :func:`names_in` would find anything."""
+    return bool(_matches(spark, path, pattern))
 
 
 def touch(spark: SparkSession, path: str) -> None:

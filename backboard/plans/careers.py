@@ -38,7 +38,8 @@ class CareerTotals:
         self._totals = Table(spark, f"{path}/totals", stored, Layout("player_id", ("player_id",), span=1 << 22))
         corrections = schema(_SUMS, game_id=LONG, player_id=LONG)
         self._journal = BatchLog(spark, f"{path}/journal", corrections, Layout("game_id", ("game_id",), span=1 << 18))
-        self._journaled = Bookmark(spark, f"{path}/journaled")
+        self._silver_progress = Bookmark(spark, f"{path}/silver_progress")
+        self._begun = Bookmark(spark, f"{path}/begun")
         self._applied = Bookmark(spark, f"{path}/applied")
 
     def read(self) -> DataFrame:
@@ -50,27 +51,28 @@ class CareerTotals:
     def merge(self, silver: Silver) -> None:
         """Insert, update and delete players for what changed in silver. Finishes a stopped merge first."""
         self._totals.recover()
-        journaled, latest = self._journaled.position(), silver.changes.latest()
-        if self._applied.position() < journaled:
-            self._apply(journaled, self._journal.read().where(F.col(BATCH) == journaled))
-        if journaled != latest:
-            corrections = materialize(self._corrections(silver, journaled, latest))
-            self._journal.put(latest, corrections)
-            self._journaled.move_to(latest)
-            self._apply(latest, corrections)
-
-    def _corrections(self, silver: Silver, journaled: int, latest: int) -> DataFrame:
-        if journaled == 0:
+        merge_id = self._begun.position()
+        if self._applied.position() < merge_id:
+            # Whatever reached the journal is applied. What did not is found again below.
+            self._apply(merge_id, self._journal.read().where(F.col(BATCH) == merge_id))
+        merged, latest = self._silver_progress.position(), silver.changes.latest()
+        if merged != latest:
+            corrections = materialize(self._corrections(silver, merged, latest))
+            self._begun.move_to(merge_id + 1)
+            self._journal.put(merge_id + 1, corrections)
+            self._apply(merge_id + 1, corrections)
+            self._silver_progress.move_to(latest)
+
+    def _corrections(self, silver: Silver, merged: int, latest: int) -> DataFrame:
+        if not self._journal.exists():
             return _contributions(silver.read())
-        games = silver.changes.runs_between(journaled, latest).select("game_id")
-        due = _contributions(silver.table.read_matching(games))
-        # A merge that stopped before its journal entry was confirmed never reached the totals.
-        counted = self._journal.read_matching(games).where(F.col(BATCH).isin(self._journaled.steps()))
+        games = silver.changes.runs_between(merged, latest).select("game_id")
+        due, counted = _contributions(silver.table.read_matching(games)), self._journal.read_matching(games)
         taken_back = counted.select("game_id", "player_id", *((-F.col(name)).alias(name) for name in _ADDENDS))
         return _net(due.unionByName(taken_back), ["game_id", "player_id"])
 
     def _apply(self, merge_id: int, corrections: DataFrame) -> None:
-        """Add corrections to the totals. Rows that carry this ``merge_id`` have had them and get no second helping."""
+        """Add corrections to the totals. Rows that carry this ``merge_id`` have them already and stay as they are."""
         deltas = materialize(_net(corrections, ["player_id"]))
         players = self._totals.layout.locate(deltas.select("player_id"))
         stored = self._totals.read_matching(players)

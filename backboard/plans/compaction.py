@@ -28,8 +28,8 @@ class Compaction:
 def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Rewrite each folder that has several files below half of ``target_bytes``. Other folders are not read.
 
-    The old files stay in place until all new ones are complete, and a stop during the exchange
-    is finished by the next call (see :meth:`Table.recover`), so no row is lost at any point.
+    A stop loses no row: the old files stay in place until all new ones are complete, and an
+    exchange that was cut short is finished by the next call (see :meth:`Table.recover`).
     """
     table.recover()
     small = F.col("length") < target_bytes / 2

@@ -16,17 +16,13 @@ class Bookmark:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def steps(self) -> list[int]:
-        """Every number at which the bookmark has stood, ascending."""
-        return files.numbers_in(self.spark, self.path, "at-")
-
     def position(self) -> int:
         """The highest number reached; 0 at first."""
-        return max(self.steps(), default=0)
+        return int(files.last_name_in(self.spark, self.path, "[0-9]*") or 0)
 
     def move_to(self, position: int) -> None:
         """Note that everything up to ``position`` is done."""
-        files.touch(self.spark, f"{self.path}/at-{position}")
+        files.touch(self.spark, f"{self.path}/{position:019d}")
 
 
 class ChangeLog:
@@ -47,8 +43,10 @@ class ChangeLog:
         They are listed first and announced last. So no consumer acts before the data is there,
         and the runs of a write that stopped halfway are announced along with the next change.
         """
-        number = max(files.numbers_in(self.spark, self.path, "change-"), default=0) + 1
-        runs.select(*RUN_KEY).to(schemas.RUNS).write.parquet(f"{self.path}/change-{number}")
+        number = self.latest() + 1
+        while files.exists(self.spark, self._folder(number)):
+            number += 1
+        runs.select(*RUN_KEY).to(schemas.RUNS).write.parquet(self._folder(number))
         yield self.runs_between(number - 1, number)
         self._completed.move_to(number)
 
@@ -56,6 +54,9 @@ class ChangeLog:
         """The distinct runs of the changes above ``after`` and up to ``up_to``."""
         if after > up_to:
             raise ValueError(f"{self.path} has no change {after}. If its layer was made anew, so must be the next.")
-        paths = [f"{self.path}/change-{number}" for number in range(after + 1, up_to + 1)]
+        paths = [self._folder(number) for number in range(after + 1, up_to + 1)]
         runs = self.spark.read.schema(schemas.RUNS).parquet(*paths)
         return runs if len(paths) == 1 else materialize(runs.distinct())
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/change-{number}"

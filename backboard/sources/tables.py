@@ -204,7 +204,7 @@ class Table(_Folders):
         stops in between, the folders still staged are written again from there.
         """
         for staging in self._interrupted_commits():
-            folders = files.numbers_in(self.spark, staging, f"{FOLDER}=")
+            folders = [int(name.partition("=")[2]) for name in files.names_in(self.spark, staging, f"{FOLDER}=*")]
             staged = Table(self.spark, staging, self.schema(), self.layout).read_folders(folders)
             replacing_folders(self.layout.arrange(staged), FOLDER).parquet(self.path)
             self._write_empty(set(folders) - _folders_of(staged.inputFiles()))

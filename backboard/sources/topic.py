@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from backboard import files, schemas
 from backboard.operators.messages import RUN_END
 from backboard.session import no_rows
+from backboard.sources.changes import Bookmark
 
 # Kafka numbers messages per partition. Offsets are spread this far apart to fit the partition in.
 MAX_KAFKA_PARTITIONS = 65_536
@@ -41,13 +42,13 @@ class Topic(ABC):
     def send(self, messages: DataFrame) -> None:
         """Add rows of ``msg_offset``, ``msg_key`` and ``msg_value``."""
 
-    def last_offset(self) -> int:
-        """The offset after which new messages are numbered. A broker that numbers them itself leaves it at 0."""
+    def reserve(self, count: int) -> int:
+        """Set aside ``count`` offsets and return the one before them; 0 where a broker does the numbering."""
         return 0
 
     def publish(self, messages: DataFrame) -> None:
         """Send encoded runs in the order of their ``position``. No marker goes out before all shots are there."""
-        numbered = messages.withColumn("msg_offset", F.col("position") + self.last_offset())
+        numbered = messages.withColumn("msg_offset", F.col("position") + self.reserve(messages.count()))
         is_marker = F.col("type") == RUN_END
         for part in (numbered.where(~is_marker), numbered.where(is_marker)):
             self.send(part.select("msg_offset", "msg_key", "msg_value"))
@@ -72,9 +73,11 @@ class FolderTopic(Topic):
     def send(self, messages: DataFrame) -> None:
         messages.withColumn("received_at", F.current_timestamp()).write.mode("append").parquet(self.path)
 
-    def last_offset(self) -> int:
-        [(offset,)] = self.read().agg(F.max("msg_offset")).collect()
-        return offset or 0
+    def reserve(self, count: int) -> int:
+        reserved = Bookmark(self.spark, f"{self.path}/_reserved")
+        last = reserved.position() or self.read().agg(F.max("msg_offset")).first()[0] or 0
+        reserved.move_to(last + count)
+        return last
 
 
 class KafkaTopic(Topic):

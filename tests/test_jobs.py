@@ -19,6 +19,7 @@ from backboard.sources.bronze import BronzeFolder
 from backboard.sources.changes import Bookmark
 from backboard.sources.database import Source
 from backboard.sources.lake import Gold, Lake
+from backboard.sources.tables import BatchLog, Table
 from tests.helpers import NOW, assert_same_rows, event, frame, shot, shot_json, tuples
 
 # Made-up bronze files, one of them with a line that is cut off on purpose.
@@ -182,7 +183,7 @@ def career_totals_by_hand(lake):
     )
 
 
-@pytest.mark.parametrize("step", ["journaled", "applied"])
+@pytest.mark.parametrize("step", ["journal", "totals"])
 def test_career_totals_survive_a_stop_followed_by_further_changes(spark, lake, monkeypatch, step):
     rng = random.Random(step)
 
@@ -194,12 +195,14 @@ def test_career_totals_survive_a_stop_followed_by_further_changes(spark, lake, m
         )
         store(lake, *shots)
 
-    totals, move_to = CareerTotals(spark, f"{lake.root}/careers"), Bookmark.move_to
+    totals = CareerTotals(spark, f"{lake.root}/careers")
+    owner, method = (BatchLog, "put") if step == "journal" else (Table, "replace")
+    write = getattr(owner, method)
     load((1, 1), (2, 2))
     totals.merge(lake.silver)
     load((1, 3), (3, 4))
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Bookmark, "move_to", lambda mark, to: stop() if mark.path.endswith(step) else move_to(mark, to))
+        patch.setattr(owner, method, lambda *arguments: stop(write(*arguments)))
         totals.merge(lake.silver)
     lake.silver.delete_runs(frame(spark, schemas.RUNS, [(1, 3)]))
     load((2, 5))

@@ -82,7 +82,7 @@ def test_shuffled_input_over_restarts_with_a_repeated_batch(lake, awkward_dir, m
 
 
 def deliver(lake, values, landing_date=NOW.date()):
-    first_offset = lake.topic.last_offset() + 1
+    first_offset = lake.topic.reserve(len(values)) + 1
     lake.topic.send(frame(lake.spark, schemas.MESSAGES, message_rows(values, first_offset)))
     return land_bronze(lake.topic, lake.bronze, lake.landing_state, landing_date)
 
