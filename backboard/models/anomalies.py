@@ -77,7 +77,7 @@ def unusual_games(shots: DataFrame) -> DataFrame:
     quartiles = F.col("quartiles")
     # One row per signal.
     normal = F.broadcast(
-        signals.groupBy("signal").agg(F.percentile_approx("value", [0.25, 0.5, 0.75]).alias("quartiles"))
+        signals.groupBy("signal").agg(F.percentile_approx("value", [0.25, 0.5, 0.75], 1000).alias("quartiles"))
     )
     chance = F.when(is_size, _LEAST_LOG_SPREAD).otherwise(0.5 / F.sqrt("shots"))
     spread = F.greatest((evened(quartiles[2]) - evened(quartiles[0])) / _NORMAL_IQR, chance)

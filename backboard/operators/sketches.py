@@ -12,7 +12,7 @@ from backboard.schemas import BINARY, DATE, LONG, schema
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 # Ranks are off by at most one part in this many.
-QUANTILE_ACCURACY = 1000
+QUANTILE_ACCURACY = 400
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 SKETCH_BITS = 14

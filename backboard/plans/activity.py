@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from backboard.operators.sketches import DAILY_PLAYERS, daily_player_sketches
-from backboard.sources.tables import Layout, Table
+from backboard.sources.layout import Layout
+from backboard.sources.tables import Table
 
 
 def store_daily_players(events: DataFrame, path: str) -> Table:

@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backboard.operators.joins import matching
+from backboard.plans.compaction import compact_table
 from backboard.schemas import LONG, RUN_KEY, STRING, schema
 from backboard.session import materialize
 from backboard.sources.changes import Bookmark
 from backboard.sources.lake import Silver
-from backboard.sources.tables import BATCH, BatchLog, Layout, Table
+from backboard.sources.layout import Layout
+from backboard.sources.tables import BATCH, BatchLog, Table
 
 # What a game adds to a career. The last two count the shots whose figure is not null, so that a
 # sum of nothing but nulls stays null after additions and subtractions.
@@ -22,6 +24,8 @@ _ADDENDS = {
 }
 FIGURES = ["games_played", "shots", "made", "points"]
 
+MERGES_PER_COMPACTION = 32
+
 _SUMS = schema(**dict.fromkeys(_ADDENDS, LONG))
 
 
@@ -51,6 +55,7 @@ class CareerTotals:
     def merge(self, silver: Silver) -> None:
         """Insert, update and delete players for what changed in silver. Finishes a stopped merge first."""
         self._totals.recover()
+        self._journal.recover()
         merge_id = self._begun.position()
         if self._applied.position() < merge_id:
             # Whatever reached the journal is applied. What did not is found again below.
@@ -62,6 +67,8 @@ class CareerTotals:
             self._journal.put(merge_id + 1, corrections)
             self._apply(merge_id + 1, corrections)
             self._silver_progress.move_to(latest)
+            if (merge_id + 1) % MERGES_PER_COMPACTION == 0:
+                compact_table(self._journal)
 
     def _corrections(self, silver: Silver, merged: int, latest: int) -> DataFrame:
         if not self._journal.exists():

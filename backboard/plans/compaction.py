@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from backboard.session import materialize, run_together
 from backboard.sources.lake import Gold
-from backboard.sources.tables import FOLDER, Table, replacing_folders
+from backboard.sources.layout import FOLDER
+from backboard.sources.tables import Table, replacing_folders
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,8 @@ def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compac
     A stop loses no row: the old files stay in place until all new ones are complete, and an
     exchange that was cut short is finished by the next call (see :meth:`Table.recover`).
     """
+    if not table.exists():
+        return Compaction(0, 0)
     table.recover()
     small = F.col("length") < target_bytes / 2
     merged_small = F.ceil(F.sum(F.when(small, F.col("length")).otherwise(0)) / target_bytes)
@@ -51,14 +54,13 @@ def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compac
     rows = table.read_folders(numbers)
     # One row per folder, and a table has at most MAX_FOLDERS of them.
     plan = F.broadcast(folders.where(crowded).select(FOLDER, F.col("wanted").alias("_wanted")))
-    arranged = (
+    regrouped = (
         rows.withColumn(FOLDER, table.layout.folder())
         .join(plan, FOLDER)
         .repartition(tasks, FOLDER, F.pmod(F.xxhash64(*rows.columns), "_wanted"))
-        .drop("_wanted")
-        .sortWithinPartitions(FOLDER, *table.layout.order)
+        .select(*rows.columns)
     )
-    replacing_folders(arranged, FOLDER).option("maxRecordsPerFile", 0).parquet(table.path)
+    replacing_folders(table.layout.in_file_order(regrouped)).option("maxRecordsPerFile", 0).parquet(table.path)
     return Compaction(files_before, table.data_files().count())
 
 

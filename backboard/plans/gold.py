@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from backboard.operators.gold import GOLD_TABLES
 from backboard.session import run_together
 from backboard.sources.lake import Gold, Silver
-from backboard.sources.tables import Scope
+from backboard.sources.layout import Scope
 
 log = logging.getLogger(__name__)
 

@@ -18,7 +18,8 @@ from backboard.schemas import RUN_KEY, STRING, schema
 from backboard.session import materialize, run_together, stage
 from backboard.sources.bronze import Bronze, BronzeFolder
 from backboard.sources.lake import Silver
-from backboard.sources.tables import Table, by_run
+from backboard.sources.layout import by_run
+from backboard.sources.tables import Table
 
 log = logging.getLogger(__name__)
 

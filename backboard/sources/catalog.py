@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from backboard import files
 from backboard.session import run_together
 from backboard.sources.lake import Gold
-from backboard.sources.tables import FOLDER, Table
+from backboard.sources.layout import FOLDER
+from backboard.sources.tables import Table
 
 DEFAULT_NAMESPACE = "analytics"
 

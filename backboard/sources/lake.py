@@ -6,8 +6,9 @@ from backboard import schemas
 from backboard.session import no_rows
 from backboard.sources.bronze import BronzeFolder
 from backboard.sources.changes import Bookmark, ChangeLog
+from backboard.sources.layout import by_run
 from backboard.sources.ledger import Ledger
-from backboard.sources.tables import Table, by_run
+from backboard.sources.tables import Table
 from backboard.sources.topic import FolderTopic
 
 _GOLD_LAYOUTS = {

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from backboard import schemas
 from backboard.operators.ledger import CURSOR_ROW, latest_entries, stored_cursor
-from backboard.sources.tables import Layout, Table
+from backboard.sources.layout import Layout
+from backboard.sources.tables import Table
 
 
 class Ledger:

@@ -1,18 +1,13 @@
 """Partitioned Parquet tables in which rows can be replaced by key.
 
-A run has little more than a hundred shots, so a folder per run would mean billions of tiny files
-at scale. A folder holds a range of ids instead, and its files are sorted by the full key. Reading
-a run prunes to one folder and skips to its pages by their min and max; replacing a run rewrites
-only that folder. New games have rising ids, so a routine load touches the newest folder alone.
-
-All replacing is done by Spark's dynamic partition overwrite. A table has one writer at a time.
+All replacing is done by Spark's dynamic partition overwrite, on the folders that
+:mod:`backboard.sources.layout` gives the keys. A table has one writer at a time.
 """
 
 import re
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,15 +15,11 @@ from backboard import files
 from backboard.operators.joins import matching, not_matching
 from backboard.schemas import INT, LONG, schema
 from backboard.session import materialize, no_rows
+from backboard.sources.layout import FOLDER, Layout, Scope
 
-FOLDER = "id_range"
 BATCH = "batch_id"
 
-# Ranges wrap around at this number, which bounds every list of folders.
-MAX_FOLDERS = 65_536
-
-# Keys are a few integers each. More of them than this are joined by a shuffle.
-MAX_BROADCAST_KEYS = 500_000
+_FOLDER_OF_FILE = f"/{FOLDER}=([0-9]+)/[^/]+$"
 
 
 class SchemaConflictError(TypeError):
@@ -39,83 +30,30 @@ class InterruptedWriteError(RuntimeError):
     """A writer stopped while it was putting new folders in place."""
 
 
-@dataclass(frozen=True)
-class Scope:
-    """Some keys and where their rows are: the folders, and a range condition that skips pages within them."""
-
-    keys: DataFrame
-    folders: list[int]
-    in_range: Column
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How a table is arranged. It must stay the same for the life of the table.
-
-    ``key`` is an integer column or SQL expression, each folder holds ``span`` consecutive values
-    of it, and files are sorted by ``order``. ``per_shot`` says that rows are not aggregated, so
-    that a single run can be huge.
-    """
-
-    key: str
-    order: tuple[str, ...]
-    span: int = 16_384
-    per_shot: bool = False
-
-    def folder(self) -> Column:
-        """The number of a row's folder."""
-        return F.expr(f"CAST(pmod(coalesce({self.key}, 0) div {self.span}, {MAX_FOLDERS}) AS INT)")
-
-    def locate(self, keys: DataFrame | Scope) -> Scope:
-        """Find the folders of ``keys``. The result serves any table whose layout has this key and span."""
-        if isinstance(keys, Scope):
-            return keys
-        key = F.expr(self.key)
-        [(folders, count, low, high)] = keys.agg(
-            F.collect_set(self.folder()), F.count("*"), F.min(key), F.max(key)
-        ).collect()
-        joinable = F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
-        return Scope(joinable, folders, key.isNull() | key.between(low, high))
-
-    def arrange(self, rows: DataFrame, folder: Column | None = None) -> DataFrame:
-        """Add the folder column, and shuffle and sort the rows for writing few files with even tasks.
-
-        Rebalancing merges small folders and splits large ones by size. Shots are cut into sampled
-        ranges instead: that costs a second pass, but a huge run ends up in files that do not overlap.
-        """
-        placed = rows.withColumn(FOLDER, self.folder() if folder is None else folder)
-        if self.per_shot:
-            gathered = placed.repartitionByRange(FOLDER, *self.order, F.spark_partition_id())
-        else:
-            gathered = placed.hint("rebalance", FOLDER)
-        return gathered.sortWithinPartitions(FOLDER, *self.order)
-
-
-def by_run(*within_run: str, per_shot: bool = False) -> Layout:
-    """The layout of a table that is read and replaced by game and run."""
-    return Layout("game_id", ("game_id", "run_id", *within_run), per_shot=per_shot)
-
-
-def replacing_folders(rows: DataFrame, *partition_columns: str) -> DataFrameWriter:
-    """A writer that replaces exactly those partition folders for which it has rows."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_columns)
+def replacing_folders(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces exactly those folders for which it has rows."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER)
 
 
-class _Folders:
-    """What tables and batch logs share: reading with folder pruning."""
+class Table:
+    """A table with a declared schema, to which later writes may add columns."""
 
     def __init__(self, spark: SparkSession, path: str, declared: StructType, layout: Layout):
         if not path:
             raise ValueError("A table needs a location.")
         self.spark, self.path, self.declared, self.layout = spark, str(path).rstrip("/"), declared, layout
+        self._added_columns = f"{self.path}/_schema/added_columns"
 
     def exists(self) -> bool:
         """Whether anything was ever written here, even if it had no rows."""
         return files.exists(self.spark, self.path)
 
     def schema(self) -> StructType:
-        """The columns that reading gives."""
-        return self.declared
+        """The declared columns, followed by those that writes have added."""
+        if not files.exists(self.spark, self._added_columns):
+            return self.declared
+        added = self.spark.read.option("mergeSchema", True).parquet(self._added_columns).schema
+        return StructType([*self.declared, *(field for field in added if field.name not in self.declared.names)])
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
@@ -138,29 +76,9 @@ class _Folders:
             rows = rows.where(F.col(name).eqNullSafe(value))
         return rows
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        columns = self.schema()
-        present = [path for path in paths if files.exists(self.spark, path)]
-        if not present:
-            return no_rows(self.spark, columns)
-        reader = self.spark.read.schema(schema(columns, **{FOLDER: INT})).option("basePath", self.path)
-        return reader.parquet(*present).drop(FOLDER)
-
-
-class Table(_Folders):
-    """A table with a declared schema, to which later writes may add columns."""
-
-    def schema(self) -> StructType:
-        """The declared columns, followed by those that writes have added."""
-        if not files.exists(self.spark, self._added_columns):
-            return self.declared
-        added = self.spark.read.option("mergeSchema", True).parquet(self._added_columns).schema
-        return StructType([*self.declared, *(field for field in added if field.name not in self.declared.names)])
-
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
-        self._admit(rows.schema)
-        self.layout.arrange(rows).write.mode("append").partitionBy(FOLDER).parquet(self.path)
+        self._append_as_placed(self.layout.gather(rows))
 
     def replace(self, keys: DataFrame | Scope, rows: DataFrame) -> None:
         """Put ``rows`` in the place of all stored rows that match ``keys``, also where a key has no new row.
@@ -174,12 +92,13 @@ class Table(_Folders):
         self._admit(rows.schema)
         scope = self.layout.locate(keys)
         stored = self.read_folders(scope.folders)
-        # A row in any other folder would replace that whole folder, so it stops the write.
-        expected = F.expr(f"_folder IN ({', '.join(map(str, scope.folders)) or 'NULL'})")
-        checked = F.when(expected, F.col("_folder")).otherwise(F.raise_error("A row lies outside the keys to replace."))
-        merged = not_matching(stored, scope.keys).unionByName(rows, allowMissingColumns=True)
-        arranged = self.layout.arrange(merged.withColumn("_folder", self.layout.folder()), checked)
-        self._rewrite(stored, arranged.drop("_folder"))
+        kept, new = not_matching(stored, scope.keys), self._confined(rows, scope.folders)
+        if self.layout.per_shot and scope.few:
+            # The shots that stay are the bulk, and go from their old files to new ones without a shuffle.
+            merged = kept.unionByName(self.layout.gather(new), allowMissingColumns=True)
+        else:
+            merged = self.layout.gather(kept.unionByName(new, allowMissingColumns=True))
+        self._rewrite(stored, merged)
 
     def upsert(self, rows: DataFrame, key_columns: Sequence[str]) -> None:
         """Store ``rows`` in the place of the rows with the same ``key_columns``."""
@@ -190,7 +109,7 @@ class Table(_Folders):
         """Make ``rows`` the whole content of the table."""
         self.recover()
         self._admit(rows.schema)
-        self._rewrite(self.read(), self.layout.arrange(rows))
+        self._rewrite(self.read(), self.layout.gather(rows))
 
     def data_files(self) -> DataFrame:
         """One row per data file with its folder and ``length``. No file is opened."""
@@ -206,14 +125,10 @@ class Table(_Folders):
         for staging in self._interrupted_commits():
             folders = [int(name.partition("=")[2]) for name in files.names_in(self.spark, staging, f"{FOLDER}=*")]
             staged = Table(self.spark, staging, self.schema(), self.layout).read_folders(folders)
-            replacing_folders(self.layout.arrange(staged), FOLDER).parquet(self.path)
+            replacing_folders(self.layout.in_file_order(staged)).parquet(self.path)
             self._write_empty(set(folders) - _folders_of(staged.inputFiles()))
             files.touch(self.spark, f"{staging}/_RECOVERED")
 
-    @property
-    def _added_columns(self) -> str:
-        return f"{self.path}/_schema/added_columns"
-
     def _interrupted_commits(self) -> list[str]:
         areas = (f"{self.path}/{name}" for name in files.names_in(self.spark, self.path, ".spark-staging-*"))
         return [area for area in areas if files.names_in(self.spark, area, "_{SUCCESS,RECOVERED}") == ["_SUCCESS"]]
@@ -221,7 +136,12 @@ class Table(_Folders):
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if self._interrupted_commits():
             raise InterruptedWriteError(f"A write to {self.path} has not finished. If it died, run its job again.")
-        return super()._scan(paths)
+        columns = self.schema()
+        present = [path for path in paths if files.exists(self.spark, path)]
+        if not present:
+            return no_rows(self.spark, columns)
+        reader = self.spark.read.schema(schema(columns, **{FOLDER: INT})).option("basePath", self.path)
+        return reader.parquet(*present).drop(FOLDER)
 
     def _admit(self, incoming: StructType) -> None:
         """Refuse changed types. Note new columns in a file without rows, so that no reader merges all footers."""
@@ -234,9 +154,22 @@ class Table(_Folders):
         if added:
             no_rows(self.spark, StructType(added)).write.mode("append").parquet(self._added_columns)
 
-    def _rewrite(self, stored: DataFrame, arranged: DataFrame) -> None:
+    def _confined(self, rows: DataFrame, folders: list[int]) -> DataFrame:
+        """Make a row outside ``folders`` fail the write, because it would replace its whole folder."""
+        expected = F.expr(f"{FOLDER} IN ({', '.join(map(str, folders)) or 'NULL'})")
+        # The check sits in a column. As a filter it could be pushed down to rows that are dropped anyway.
+        name = self.layout.order[0]
+        checked = F.when(expected, F.col(name)).otherwise(F.raise_error("A row lies outside the keys to replace."))
+        return rows.withColumn(FOLDER, self.layout.folder()).withColumn(name, checked).drop(FOLDER)
+
+    def _append_as_placed(self, rows: DataFrame) -> None:
+        self.recover()
+        self._admit(rows.schema)
+        self.layout.in_file_order(rows).write.mode("append").partitionBy(FOLDER).parquet(self.path)
+
+    def _rewrite(self, stored: DataFrame, rows: DataFrame) -> None:
         old_files = set(stored.inputFiles())
-        replacing_folders(arranged, FOLDER).parquet(self.path)
+        replacing_folders(self.layout.in_file_order(rows)).parquet(self.path)
         # An old file that is still there lies in a folder for which no row was left.
         if old_files:
             still_there = old_files.intersection(self.read_folders(_folders_of(old_files)).inputFiles())
@@ -247,29 +180,32 @@ class Table(_Folders):
         if folders:
             numbers = ", ".join(map(str, folders))
             notes = self.spark.sql(f"SELECT explode(array({numbers})) AS {FOLDER}, true AS emptied")
-            replacing_folders(notes, FOLDER).option("mapreduce.output.basename", "_emptied").parquet(self.path)
+            replacing_folders(notes).option("mapreduce.output.basename", "_emptied").parquet(self.path)
 
 
-class BatchLog(_Folders):
-    """Rows kept by the batch that brought them. Storing a batch again replaces it, so a replay adds nothing."""
+class BatchLog(Table):
+    """Rows kept with the number of the batch that brought them.
 
-    def schema(self) -> StructType:
-        """The declared columns and ``batch_id``."""
-        return schema(self.declared, **{BATCH: LONG})
+    The rows of a batch must be distinct, and the same whenever it is repeated. A repeat then
+    only appends copies, which reading folds away, so storing a batch never rewrites anything.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, declared: StructType, layout: Layout):
+        super().__init__(spark, path, schema(declared, **{BATCH: LONG}), layout)
 
     def put(self, batch_id: int, rows: DataFrame) -> None:
-        """Store the rows of one batch, without rewriting any other. They stay in the tasks that have them."""
-        placed = rows.withColumns({FOLDER: self.layout.folder(), BATCH: F.lit(batch_id)})
-        replacing_folders(placed.sortWithinPartitions(FOLDER, *self.layout.order), FOLDER, BATCH).parquet(self.path)
+        """Store the rows of one batch, straight from the tasks that have them."""
+        self._append_as_placed(rows.withColumn(BATCH, F.lit(batch_id).cast("long")))
+
+    def entries(self) -> DataFrame:
+        """What all batches stored."""
+        return self.read().distinct().drop(BATCH)
 
-    def read_before(self, batch_id: int, keys: DataFrame | Scope) -> DataFrame:
+    def entries_before(self, batch_id: int, keys: DataFrame | Scope) -> DataFrame:
         """What earlier batches stored for ``keys``."""
         if not self.exists():
-            return no_rows(self.spark, self.declared)
-        return self.read_matching(keys).where(F.col(BATCH) < batch_id).drop(BATCH)
-
-
-_FOLDER_OF_FILE = f"/{FOLDER}=([0-9]+)/[^/]+$"
+            return self.entries()
+        return self.read_matching(keys).where(F.col(BATCH) < batch_id).distinct().drop(BATCH)
 
 
 def _folders_of(paths: Iterable[str]) -> set[int]:

@@ -15,6 +15,10 @@ from backboard.sources.changes import Bookmark
 # Kafka numbers messages per partition. Offsets are spread this far apart to fit the partition in.
 MAX_KAFKA_PARTITIONS = 65_536
 
+# A backlog is worked off in batches of at most this size, each of which saves its progress.
+FOLDER_BATCH_LIMIT = {"maxBytesPerTrigger": 100 << 30}
+KAFKA_BATCH_LIMIT = {"maxOffsetsPerTrigger": 1_000_000_000}
+
 
 def stream_parquet(
     spark: SparkSession, path: str, columns: StructType, options: Mapping[str, str | int] | None = None
@@ -60,7 +64,7 @@ class FolderTopic(Topic):
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str | int] | None = None):
         if not path:
             raise ValueError("A folder topic needs a location.")
-        self.spark, self.path, self.options = spark, str(path), options
+        self.spark, self.path, self.options = spark, str(path), options or FOLDER_BATCH_LIMIT
 
     def subscribe(self) -> DataFrame:
         return stream_parquet(self.spark, self.path, schemas.MESSAGES, self.options)
@@ -90,7 +94,8 @@ class KafkaTopic(Topic):
         self.options = {"kafka.bootstrap.servers": servers, "startingOffsets": "earliest", **(options or {})}
 
     def subscribe(self) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.load(format="kafka", subscribe=self.name, **self.options))
+        options = {**KAFKA_BATCH_LIMIT, **self.options}
+        return from_kafka_records(self.spark.readStream.load(format="kafka", subscribe=self.name, **options))
 
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.load(format="kafka", subscribe=self.name, **self.options))

@@ -12,7 +12,8 @@ from backboard.operators.joins import matching, not_matching
 from backboard.schemas import LONG, RUN_KEY, STRING, schema
 from backboard.session import materialize, run_together
 from backboard.sources.bronze import BronzeFolder
-from backboard.sources.tables import BATCH, BatchLog, Layout, by_run
+from backboard.sources.layout import Layout, by_run
+from backboard.sources.tables import BatchLog
 from backboard.sources.topic import Topic
 from backboard.streaming.runner import run_stream
 
@@ -34,27 +35,28 @@ class Landing:
         self._tallies = BatchLog(spark, f"{state_path}/tallies", _TALLIES, by_run())
         self._held = BatchLog(spark, f"{state_path}/held", _HELD, by_run())
         self._quarantine = BatchLog(spark, f"{state_path}/quarantine", schemas.MESSAGES, _BY_ARRIVAL)
+        self.tables = [self._tallies, self._held, self._quarantine]
 
     def manifest(self) -> DataFrame:
         """Per run, the shots received against those that its marker announced."""
-        return messages.run_manifest(messages.merge_tallies(self._tallies.read()))
+        return messages.run_manifest(messages.merge_tallies(self._tallies.entries()))
 
     def quarantined(self) -> DataFrame:
         """The messages that could not be read, with their offsets."""
-        return self._quarantine.read().drop(BATCH)
+        return self._quarantine.entries()
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one batch. All it writes depends only on the batch and on earlier ones, so it can be repeated."""
         decoded = messages.event_decode(batch, keep=["msg_key", "msg_value", "received_at"])
         routed = materialize(decoded.select(*schemas.MESSAGES.names, "route", *RUN_KEY, "shots_sent"))
         tallies = materialize(messages.run_tallies(routed))
-        earlier = self._tallies.read_before(batch_id, tallies.select(*RUN_KEY))
+        earlier = self._tallies.entries_before(batch_id, tallies.select(*RUN_KEY))
 
         manifest = materialize(messages.run_manifest(messages.merge_tallies(earlier.unionByName(tallies))))
         closed = by_run().locate(_with_marker(manifest)).keys
         just_closed = not_matching(_with_marker(tallies), _with_marker(earlier))
         shots = routed.where(F.col("route") == messages.ROUTE_SHOT).select(*_HELD.names)
-        released = matching(shots, closed).unionByName(self._held.read_before(batch_id, just_closed))
+        released = matching(shots, closed).unionByName(self._held.entries_before(batch_id, just_closed))
         bad = routed.where(F.col("route") == messages.ROUTE_BAD).select(*schemas.MESSAGES.names)
 
         run_together(
@@ -97,5 +99,5 @@ def land_bronze(
     its shots are held back, also across restarts; shots that come later are added at once.
     """
     landing = Landing(bronze, state_path, landing_date)
-    run_stream(topic.subscribe(), landing.handle_batch, f"{state_path}/checkpoint", every)
+    run_stream(topic.subscribe(), landing.handle_batch, f"{state_path}/checkpoint", landing.tables, every)
     return landing

@@ -13,7 +13,8 @@ from backboard.operators.silver import silver_shots, usable_events
 from backboard.schemas import RUN_KEY
 from backboard.session import materialize
 from backboard.sources.lake import Silver
-from backboard.sources.tables import Table, by_run
+from backboard.sources.layout import by_run
+from backboard.sources.tables import Table
 from backboard.sources.topic import Topic, stream_parquet
 from backboard.streaming.runner import keep_current, run_stream
 
@@ -40,12 +41,11 @@ def stream_silver_shots(
     """
 
     def handle_batch(batch: DataFrame, _: int) -> None:
-        silver.table.recover()
         runs = materialize(batch.select(*RUN_KEY).distinct())
         stored = silver.read_runs(runs).drop(*_DERIVED)
         silver.replace_runs(runs, silver_shots(stored.unionByName(batch, allowMissingColumns=True), as_of))
 
-    run_stream(usable_events(events), handle_batch, checkpoint, every)
+    run_stream(usable_events(events), handle_batch, checkpoint, [silver.table], every)
 
 
 def stream_gold_upsert(topic: Topic, path: str, as_of: datetime, every: str | None = None) -> Table:
@@ -55,10 +55,10 @@ def stream_gold_upsert(topic: Topic, path: str, as_of: datetime, every: str | No
     """
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return run_messages(event_decode(batch)).select("route", *schemas.EVENT.names)
+        return run_messages(event_decode(batch)).select("msg_offset", "route", *schemas.EVENT.names)
 
     def conclude(received: DataFrame) -> DataFrame:
-        events = closed_runs(received).drop("route").withColumn("date", F.lit(as_of.date()))
+        events = closed_runs(received).drop("msg_offset", "route").withColumn("date", F.lit(as_of.date()))
         return game_stats(silver_shots(events, as_of))
 
     return keep_current(topic.subscribe(), path, RUN_KEY, by_run(), summarize, conclude, every)

@@ -7,7 +7,8 @@ from backboard.operators import messages
 from backboard.operators.joins import lookup
 from backboard.operators.messages import ROUTE_BAD, ROUTE_IGNORED, ROUTE_MARKER, ROUTE_SHOT, event_decode, run_messages
 from backboard.schemas import RUN_KEY
-from backboard.sources.tables import Layout, Table, by_run
+from backboard.sources.layout import Layout, by_run
+from backboard.sources.tables import Table
 from backboard.sources.topic import Topic
 from backboard.streaming.runner import keep_current, run_stream
 
@@ -21,7 +22,7 @@ def stream_run_manifest(topic: Topic, path: str, every: str | None = None) -> Ta
     """Per run, the shots received against those announced. Spark's state holds four numbers for each run."""
     manifest = messages.run_manifest(messages.run_tallies(event_decode(topic.subscribe())))
     table = Table(topic.spark, f"{path}/table", manifest.schema, by_run())
-    run_stream(manifest, lambda changed, _: table.upsert(changed, RUN_KEY), f"{path}/checkpoint", every, "update")
+    run_stream(manifest, lambda runs, _: table.upsert(runs, RUN_KEY), f"{path}/checkpoint", [table], every, "update")
     return table
 
 

@@ -6,28 +6,43 @@ summaries of each batch in a log on disk, and looks up only the keys that a new
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from backboard.plans.compaction import compact_table
 from backboard.session import materialize, no_rows, run_together
-from backboard.sources.tables import BatchLog, Layout, Table
+from backboard.sources.layout import Layout
+from backboard.sources.tables import BatchLog, Table
+
+BATCHES_PER_COMPACTION = 32
 
 
 def run_stream(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
+    tables: Sequence[Table],
     every: str | None = None,
     output_mode: str = "append",
 ) -> None:
     """Feed a stream to ``handle_batch`` until it is drained or, with an interval ``every``, until it is stopped.
 
     Progress is saved only after a batch was handled, so the handler must tolerate getting the
-    last batch again.
+    last batch again. The ``tables`` that it writes are compacted now and then, so that a batch
+    costs no more after a month than on the first day.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        handle_batch(batch, batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            run_together(stream.sparkSession, [partial(compact_table, table) for table in tables])
+
+    for table in tables:
+        table.recover()
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.trigger(**trigger).foreachBatch(handle_batch).start().awaitTermination()
+    writer.trigger(**trigger).foreachBatch(handle_and_tidy).start().awaitTermination()
 
 
 def keep_current(
@@ -52,9 +67,9 @@ def keep_current(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         new = materialize(summarize(batch))
         touched = new.select(*keys).distinct()
-        earlier = summaries.read_before(batch_id, touched)
+        earlier = summaries.entries_before(batch_id, touched)
         current = conclude(earlier.unionByName(new))
         run_together(spark, [lambda: summaries.put(batch_id, new), lambda: table.replace(touched, current)])
 
-    run_stream(stream, handle_batch, f"{path}/checkpoint", every)
+    run_stream(stream, handle_batch, f"{path}/checkpoint", [summaries, table], every)
     return table

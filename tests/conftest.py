@@ -56,7 +56,7 @@ def as_if_large(spark, monkeypatch):
     """Make small inputs take the paths meant for large ones, in a time zone that is not a whole hour off UTC."""
     monkeypatch.setattr("backboard.operators.ordering.MIN_SLICE_ROWS", 4)
     monkeypatch.setattr("backboard.operators.ordering.SAMPLES_PER_SLICE", 2)
-    monkeypatch.setattr("backboard.sources.tables.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("backboard.sources.layout.MAX_BROADCAST_KEYS", 0)
     monkeypatch.setattr("backboard.sources.bronze.MAX_NAMED_RUNS", 2)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.session.timeZone": "Asia/Kathmandu"}):
         yield

@@ -185,6 +185,7 @@ def career_totals_by_hand(lake):
 
 @pytest.mark.parametrize("step", ["journal", "totals"])
 def test_career_totals_survive_a_stop_followed_by_further_changes(spark, lake, monkeypatch, step):
+    monkeypatch.setattr("backboard.plans.careers.MERGES_PER_COMPACTION", 3)
     rng = random.Random(step)
 
     def load(*runs):

@@ -66,10 +66,11 @@ def die_before_saving_progress(patch):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_input_over_restarts_with_a_repeated_batch(lake, awkward_dir, monkeypatch, name):
+def test_shuffled_input_over_restarts_with_a_repeated_batch_and_a_compaction(lake, awkward_dir, monkeypatch, name):
     rows = pq.read_table(export_path(awkward_dir, "shot_events" if name == "stream_silver_shots" else "shot_messages"))
     order = random.Random(name).sample(range(rows.num_rows), rows.num_rows)
     Path(lake.topic.path).mkdir()
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
     for part in range(3):
         pq.write_table(rows.take(order[part::3]), f"{lake.topic.path}/{part}.parquet")
         if part == 1:

@@ -7,7 +7,8 @@ import pytest
 from backboard import schemas
 from backboard.plans.compaction import Compaction, compact_table
 from backboard.schemas import LONG, STRING, schema
-from backboard.sources.tables import FOLDER, BatchLog, InterruptedWriteError, SchemaConflictError, Table, by_run
+from backboard.sources.layout import FOLDER, by_run
+from backboard.sources.tables import BatchLog, InterruptedWriteError, SchemaConflictError, Table
 from tests.helpers import executed_plan, frame, settings, tuples
 
 COLUMNS = schema(schemas.RUNS, note=STRING)
@@ -118,7 +119,7 @@ def test_a_huge_run_is_written_and_compacted_by_several_tasks(spark, tmp_path):
 
 def test_a_batch_stored_twice_is_in_the_log_once(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), COLUMNS, by_run())
-    for batch_id, note in [(0, "a"), (1, "b"), (1, "b")]:
+    for batch_id, note in [(0, "a"), (1, "b"), (1, "b"), (2, "a")]:
         log.put(batch_id, frame(spark, COLUMNS, [(1, 10, note)]))
-    assert tuples(log.read(), "batch_id", "note") == [(0, "a"), (1, "b")]
-    assert tuples(log.read_before(1, frame(spark, schemas.RUNS, [(1, 10)]))) == [(1, 10, "a")]
+    assert tuples(log.entries(), "note") == [("a",), ("a",), ("b",)]
+    assert tuples(log.entries_before(1, frame(spark, schemas.RUNS, [(1, 10)]))) == [(1, 10, "a")]
