@@ -66,7 +66,9 @@ class Gold:
         return self.tables[name].read()
 
     def read_all(self) -> dict[str, DataFrame]:
-        """The rows of every table, by name."""
+        """The rows of every table, by name. A missing table is an error here, so that a wrong path shows."""
+        if missing := [name for name, table in self.tables.items() if not table.exists()]:
+            raise FileNotFoundError(f"{self.path} lacks the gold tables {', '.join(missing)}.")
         return {name: table.read() for name, table in self.tables.items()}
 
     def progress(self, name: str) -> Bookmark:

@@ -91,6 +91,14 @@ def test_the_latest_run_is_found_by_number_and_loaded_alone(bronze, lake):
     assert tuples(lake.gold.read("shot_chart_data"), "event_id") == [(3,)]
 
 
+def test_runs_loaded_one_at_a_time_equal_runs_loaded_together(spark, bronze, lake, tmp_path):
+    together = Lake(spark, str(tmp_path / "together")).silver
+    jobs.bronze_to_silver(bronze, together, NOW, bronze.runs())
+    for run in reversed(tuples(bronze.runs())):
+        jobs.bronze_to_silver(bronze, lake.silver, NOW, frame(spark, schemas.RUNS, [run]))
+    assert_same_rows(lake.silver.read(), together.read())
+
+
 def test_a_second_backfill_and_a_second_purge_do_nothing(spark, bronze, lake):
     store(lake, event(1, 1, 8))
     actions = [set(tuples(jobs.backfill_missing_runs(bronze, lake.silver, NOW), "action")) for _ in range(2)]
@@ -168,6 +176,8 @@ def test_sql_parameters_are_values_and_errors_are_raised(spark, lake):
     assert tuples(catalog.sql_query(spark, tables, text, {"zone": "' OR '' = '"})) == []
     with pytest.raises(AnalysisException):
         catalog.sql_query(spark, tables, "SELECT dunks FROM game_stats")
+    with pytest.raises(FileNotFoundError, match="game_stats"):
+        lake.gold.read_all()
 
 
 def career_totals_by_hand(lake):
