@@ -7,6 +7,7 @@ solved by conjugate gradients, with every vector held as a column of a table of
 """
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def adjusted_shooter_ratings(
     system = _System(cells, overall, player_penalty, game_penalty)
 
     # The variant of Chronopoulos and Gear needs one pass and one set of sums per iteration.
-    state, previous = system.with_product(system.start()), None
+    state, last_norm, step = system.with_product(system.start()), math.inf, 1.0
     for iteration in range(max_iterations):
         [(norm, curvature, worst)] = state.agg(
             F.expr("sum(residual * scaled)"), F.expr("sum(product * scaled)"), F.expr("max(abs(residual))")
@@ -50,13 +51,14 @@ def adjusted_shooter_ratings(
         if (worst or 0.0) <= tolerance * player_penalty:
             log.info("Ratings converged after %d iterations.", iteration)
             return state.select("player_id", "attempts", "raw_rate", (F.col("effect") + overall).alias("adjusted_rate"))
-        keep = norm / previous[0] if previous else 0.0
-        step = norm / (curvature - keep * norm / previous[1]) if previous else norm / curvature
-        state, previous = system.with_product(_advance(state, keep, step)), (norm, step)
+        keep = norm / last_norm
+        step = norm / (curvature - keep * norm / step)
+        state, last_norm = system.with_product(_advance(state, keep, step)), norm
     raise ConvergenceError(f"The ratings are not within {tolerance} after {max_iterations} iterations.")
 
 
 def _advance(state: DataFrame, keep: float, step: float) -> DataFrame:
+    """Turn the search direction, keeping that share of the old one, and move the effects a step along it."""
     turned = state.withColumns(
         {
             "direction": F.col("scaled") + F.col("direction") * keep,

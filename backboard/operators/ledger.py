@@ -93,8 +93,8 @@ def recovered_outcomes(ledger: DataFrame, decoded: DataFrame, now: datetime) ->
         .agg(F.min_by("received_at", "msg_offset").alias("ended_at"))
     )
     started = ledger.where(F.col("status") == STARTED).join(ends, RUN_KEY, "left")
-    judged = started.withColumn("error_message", F.when(F.col("ended_at").isNull(), "no end marker"))
-    return settle(judged, F.coalesce("ended_at", F.lit(now)))
+    outcomes = started.withColumn("error_message", F.when(F.col("ended_at").isNull(), "no end marker"))
+    return settle(outcomes, F.coalesce("ended_at", F.lit(now)))
 
 
 def latest_entries(entries: DataFrame) -> DataFrame:

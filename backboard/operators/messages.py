@@ -151,7 +151,7 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
 
 
 def run_manifest(tallies: DataFrame) -> DataFrame:
-    """Judge each run's tally: ``OPEN``, ``UNCHECKED``, or ``SHORT``, ``EXACT`` or ``OVER`` against its marker."""
+    """Give each run's tally a status: ``OPEN``, ``UNCHECKED``, or ``SHORT``, ``EXACT`` or ``OVER``."""
     written, sent = F.col("shots_written"), F.col("shots_sent")
     status = (
         F.when(F.col("markers") == 0, "OPEN")

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import functions as F
 
@@ -66,7 +67,7 @@ def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compac
 
 def compact_gold_tables(gold: Gold, tables: Sequence[str] = MOST_READ_TABLES) -> dict[str, Compaction]:
     """Compact gold tables side by side, by default the three that the dashboard reads most."""
-    actions = [lambda name=name: compact_table(gold.tables[name]) for name in tables]
+    actions = [partial(compact_table, gold.tables[name]) for name in tables]
     results = dict(zip(tables, run_together(gold.spark, actions)))
     log.info("Compacted gold: %s", results)
     return results

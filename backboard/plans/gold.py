@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
@@ -25,30 +26,33 @@ def silver_to_gold(
     if not silver.table.exists():
         raise FileNotFoundError(f"There is no silver table at {silver.table.path}.")
     latest = silver.changes.latest()
-    positions = {name: 0 if rebuild else gold.progress(name).position() for name in tables}
-    behind = {position for position in positions.values() if position == 0 or position != latest}
-    due = {position: _changed(silver, position, latest) for position in behind}
-
-    def update(name: str) -> int:
-        if positions[name] not in due:
-            return 0
-        (runs, shots), table = due[positions[name]], gold.tables[name]
-        rows = GOLD_TABLES[name](shots)
-        if runs is None:
-            table.overwrite(rows)
-        else:
-            table.replace(runs, rows)
-        gold.progress(name).move_to(latest)
-        return (table.read() if runs is None else table.read_matching(runs)).count()
-
-    counts = dict(zip(tables, run_together(silver.spark, [lambda name=name: update(name) for name in tables])))
+
+    @cache
+    def changed_since(position: int) -> tuple[Scope, DataFrame]:
+        runs = silver.table.layout.locate(silver.changes.runs_between(position, latest))
+        return runs, silver.table.read_matching(runs)
+
+    all_shots, writes = cache(silver.read), {}
+    for name in tables:
+        position = gold.progress(name).position()
+        if rebuild or position == 0:
+            writes[name] = partial(_write, gold, name, latest, None, all_shots())
+        elif position != latest:
+            writes[name] = partial(_write, gold, name, latest, *changed_since(position))
+
+    counts = dict.fromkeys(tables, 0) | dict(zip(writes, run_together(silver.spark, list(writes.values()))))
     log.info("Rows written to gold: %s", counts)
     return counts
 
 
-def _changed(silver: Silver, position: int, latest: int) -> tuple[Scope | None, DataFrame]:
-    """The runs changed since ``position`` and their shots; None stands for all runs."""
-    if position == 0:
-        return None, silver.read()
-    runs = silver.table.layout.locate(silver.changes.runs_between(position, latest))
-    return runs, silver.table.read_matching(runs)
+def _write(gold: Gold, name: str, position: int, runs: Scope | None, shots: DataFrame) -> int:
+    """Compute a table from ``shots`` for ``runs``, or for all if None, and count what then stands for them."""
+    table, rows = gold.tables[name], GOLD_TABLES[name](shots)
+    if runs is None:
+        table.overwrite(rows)
+        stored = table.read()
+    else:
+        table.replace(runs, rows)
+        stored = table.read_matching(runs)
+    gold.progress(name).move_to(position)
+    return stored.count()

@@ -1,6 +1,7 @@
 """Gold by name, for analysts who write SQL."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ def register_gold(
     location = f" LOCATION {_text(namespace_location)}" if namespace_location else ""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted}{location}")
     names = {name: f"{quoted}.{name}" for name in gold.tables}
-    run_together(spark, [lambda name=name: _register(gold.tables[name], names[name], provisional) for name in names])
+    run_together(spark, [partial(_register, gold.tables[name], names[name], provisional) for name in names])
     return names
 
 

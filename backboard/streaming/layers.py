@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from backboard import schemas
 from backboard.operators.gold import game_stats
-from backboard.operators.messages import closed_runs, event_decode, run_messages
-from backboard.operators.silver import silver_shots, usable_events
-from backboard.schemas import RUN_KEY
+from backboard.operators.joins import matching, not_matching
+from backboard.operators.messages import ROUTE_MARKER, closed_runs, event_decode, run_messages
+from backboard.operators.silver import dedup_events, enrich, silver_shots, usable_events
+from backboard.schemas import EVENT_KEY, RUN_KEY
 from backboard.session import materialize
 from backboard.sources.lake import Silver
 from backboard.sources.layout import by_run
@@ -36,18 +37,35 @@ def stream_silver_shots(
 ) -> None:
     """Upsert a stream of landed events into silver.
 
-    Silver itself is the memory of what was seen. A new copy of an event competes with the stored
-    one by the usual rule, however late it comes, and a repeated batch changes nothing.
+    Silver itself is the memory of what was seen. Unseen events are appended. A new copy of a
+    stored event competes with it by the usual rule, however late it comes, and only if it wins
+    is a folder rewritten. A repeated batch changes nothing.
     """
 
     def handle_batch(batch: DataFrame, _: int) -> None:
-        runs = materialize(batch.select(*RUN_KEY).distinct())
-        stored = silver.read_runs(runs).drop(*_DERIVED)
-        silver.replace_runs(runs, silver_shots(stored.unionByName(batch, allowMissingColumns=True), as_of))
+        unseen = arrived = materialize(dedup_events(batch))
+        is_first = not silver.table.exists()
+        with silver.changes.writing(arrived.select(*RUN_KEY).distinct()) as runs:
+            if not is_first:
+                rivals = materialize(matching(silver.read_runs(runs).drop(*_DERIVED), arrived.select(*EVENT_KEY)))
+                _replace_beaten(silver.table, rivals, arrived, as_of)
+                unseen = not_matching(arrived, rivals.select(*EVENT_KEY))
+            silver.table.append(enrich(unseen, as_of))
 
     run_stream(usable_events(events), handle_batch, checkpoint, [silver.table], every)
 
 
+def _replace_beaten(table: Table, rivals: DataFrame, arrived: DataFrame, as_of: datetime) -> None:
+    """Replace those of the stored ``rivals`` that lose to their newly arrived copy."""
+    challengers = matching(arrived, rivals.select(*EVENT_KEY)).withColumn("is_new", F.lit(True))
+    copies = rivals.withColumn("is_new", F.lit(False)).unionByName(challengers, allowMissingColumns=True)
+    # The flag is compared last, so that the stored copy stays if the two are equal.
+    best = dedup_events(copies.select(*copies.drop("is_new").columns, "is_new"))
+    winners = materialize(enrich(best.where("is_new").drop("is_new"), as_of))
+    if not winners.isEmpty():
+        table.replace(winners.select(*EVENT_KEY), winners)
+
+
 def stream_gold_upsert(topic: Topic, path: str, as_of: datetime, every: str | None = None) -> Table:
     """Keep game statistics current straight from the topic.
 
@@ -61,4 +79,5 @@ def stream_gold_upsert(topic: Topic, path: str, as_of: datetime, every: str | No
         events = closed_runs(received).drop("msg_offset", "route").withColumn("date", F.lit(as_of.date()))
         return game_stats(silver_shots(events, as_of))
 
-    return keep_current(topic.subscribe(), path, RUN_KEY, by_run(), summarize, conclude, every)
+    is_marker = F.col("route") == ROUTE_MARKER
+    return keep_current(topic.subscribe(), path, RUN_KEY, by_run(), summarize, conclude, every, waits_for=is_marker)

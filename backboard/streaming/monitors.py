@@ -81,6 +81,7 @@ def stream_late_shots(topic: Topic, path: str, every: str | None = None) -> Tabl
 
     A join of two streams could not take a row back when an even earlier marker is read later.
     """
+    is_marker = F.col("route") == ROUTE_MARKER
 
     def summarize(batch: DataFrame) -> DataFrame:
         return run_messages(event_decode(batch, keep=["received_at"])).select(
@@ -88,7 +89,6 @@ def stream_late_shots(topic: Topic, path: str, every: str | None = None) -> Tabl
         )
 
     def conclude(received: DataFrame) -> DataFrame:
-        is_marker = F.col("route") == ROUTE_MARKER
         closings = (
             received.where(is_marker)
             .groupBy(*RUN_KEY)
@@ -99,7 +99,7 @@ def stream_late_shots(topic: Topic, path: str, every: str | None = None) -> Tabl
         return late.select("msg_offset", *RUN_KEY, "event_id", "marker_offset", delay)
 
     layout = by_run("msg_offset", per_shot=True)
-    return keep_current(topic.subscribe(), path, RUN_KEY, layout, summarize, conclude, every)
+    return keep_current(topic.subscribe(), path, RUN_KEY, layout, summarize, conclude, every, waits_for=is_marker)
 
 
 def stream_stalled_runs(topic: Topic, path: str, gap_seconds: int = 60, every: str | None = None) -> Table:

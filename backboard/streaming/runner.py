@@ -8,7 +8,7 @@ summaries of each batch in a log on disk, and looks up only the keys that a new
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from backboard.plans.compaction import compact_table
 from backboard.session import materialize, no_rows, run_together
@@ -53,11 +53,13 @@ def keep_current(
     summarize: Callable[[DataFrame], DataFrame],
     conclude: Callable[[DataFrame], DataFrame],
     every: str | None = None,
+    waits_for: Column | None = None,
 ) -> Table:
     """Keep the table ``<path>/table`` equal to ``conclude`` of the summaries of all batches so far.
 
     ``summarize`` reduces one batch. ``conclude`` must work on each value of ``keys`` by itself;
-    it is applied again only for the values in the new batch.
+    it is applied again only for the values in the new batch. If a key has no result until one of
+    its summaries meets a condition, pass that as ``waits_for``: until then its history is not read.
     """
     spark = stream.sparkSession
     no_summaries = summarize(no_rows(spark, stream.schema))
@@ -67,8 +69,12 @@ def keep_current(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         new = materialize(summarize(batch))
         touched = new.select(*keys).distinct()
-        earlier = summaries.entries_before(batch_id, touched)
-        current = conclude(earlier.unionByName(new))
+        if summaries.exists():
+            if waits_for is not None:
+                known = summaries.entries_before(batch_id, touched).unionByName(new)
+                touched = materialize(known.where(waits_for).select(*keys).distinct())
+            touched = layout.locate(touched)
+        current = conclude(summaries.entries_before(batch_id, touched).unionByName(new))
         run_together(spark, [lambda: summaries.put(batch_id, new), lambda: table.replace(touched, current)])
 
     run_stream(stream, handle_batch, f"{path}/checkpoint", [summaries, table], every)

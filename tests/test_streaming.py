@@ -15,7 +15,7 @@ from backboard.sources.lake import Lake
 from backboard.sources.topic import stream_parquet
 from backboard.streaming import landing, layers, monitors, runner
 from backboard.streaming.landing import land_bronze
-from tests.helpers import NOW, assert_same_rows, duck, frame, marker_json, message_rows, shot_json, tuples
+from tests.helpers import NOW, assert_same_rows, duck, event, frame, marker_json, message_rows, shot_json, tuples
 
 
 def run_landing(lake):
@@ -82,6 +82,19 @@ def test_shuffled_input_over_restarts_with_a_repeated_batch_and_a_compaction(lak
     assert_same_rows(result, duck(awkward_dir).sql(definition(name)).to_arrow_table())
 
 
+def test_silver_is_rewritten_only_for_a_copy_that_wins(spark, lake):
+    def arrive(*events):
+        frame(spark, schemas.LANDED_EVENTS, events).write.mode("append").parquet(lake.topic.path)
+        silver = run_silver(lake)
+        return tuples(silver, "event_id", "emitted_at"), set(silver.inputFiles())
+
+    _, first_files = arrive(event(1, emitted_at="b"), event(2, x=None))
+    rows, later_files = arrive(event(1, emitted_at="b"), event(1, emitted_at="c"), event(2))
+    assert rows == [(1, "b"), (2, None)] and first_files < later_files
+    rows, _ = arrive(event(1, emitted_at="a"), event(2, emitted_at="a", x=None))
+    assert rows == [(1, "a"), (2, None)]
+
+
 def deliver(lake, values, landing_date=NOW.date()):
     first_offset = lake.topic.reserve(len(values)) + 1
     lake.topic.send(frame(lake.spark, schemas.MESSAGES, message_rows(values, first_offset)))
