@@ -167,12 +167,15 @@ def _cut_points(positions: DataFrame) -> list[dict]:
 def _with_slice(rows: DataFrame, cuts: list[dict], is_cut: Column) -> DataFrame:
     """Add ``_slice``: the number of cuts up to a row's ``_position``, or 0 if its group is not cut.
 
-    The binary search is written out step by step. As a higher-order function it would not be compiled.
+    The binary search is written out step by step, because a higher-order function would not be
+    compiled. Each step passes through a generator, or the optimizer would substitute the steps
+    into each other and triple the expression every time.
     """
     bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.schema["_position"].dataType))
     found, position = F.col("_slice"), F.col("_position")
     rows = rows.withColumns({"_slice": F.lit(0), "_position": F.when(is_cut, position)})
     for bit in reversed(range(len(cuts).bit_length())):
         further = found + (1 << bit)
-        rows = rows.withColumn("_slice", F.when(position >= F.get(bounds, further - 1), further).otherwise(found))
+        step = F.when(position >= F.get(bounds, further - 1), further).otherwise(found)
+        rows = rows.withColumn("_slice", F.explode(F.array(step)))
     return rows

@@ -66,6 +66,13 @@ def test_a_group_with_most_of_the_rows_is_spread_over_tasks(spark):
     assert max(sizes) < 320_000 / 3
 
 
+def test_the_plan_stays_workable_with_as_many_slices_as_a_cluster_asks_for(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 1)
+    monkeypatch.setattr(ordering, "SLICES_PER_TASK", ordering.MAX_SLICES)
+    numbered = ordering.with_position(spark.range(300_000), [], ["id"], "place")
+    assert numbered.where("place = id + 1").count() == 300_000
+
+
 @pytest.mark.parametrize("limit", [3, 1100])
 def test_first_rows_below_and_above_the_limit_that_spark_handles(spark, limit):
     rows = spark.range(9000, numPartitions=3).selectExpr("id", "nullif(id % 2, 0) AS key")
