@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+MAX_SINGLE_CHECKS = 256
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -43,6 +45,13 @@ def any_in(spark: SparkSession, path: str, pattern: str) -> bool:
     return bool(_matches(spark, path, pattern))
 
 
+def present_in(spark: SparkSession, path: str, names: Sequence[str]) -> list[str]:
+    """Those of ``names`` that the folder has. A few are asked for one by one; many are checked against a listing."""
+    if len(names) <= MAX_SINGLE_CHECKS:
+        return [name for name in names if exists(spark, f"{path}/{name}")]
+    return sorted(set(names).intersection(names_in(spark, path)))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file and its parent folders, unless the file is there."""
     filesystem, location = _resolve(spark, path)

@@ -57,11 +57,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet."""
-        return self._scan([self.path])
+        return self._scan([self.path] if self.exists() else [])
 
     def read_folders(self, folders: Iterable[int]) -> DataFrame:
-        """The rows of some folders, without listing the others."""
-        return self._scan([f"{self.path}/{FOLDER}={folder}" for folder in folders])
+        """The rows of some folders, without listing the files of the others."""
+        present = files.present_in(self.spark, self.path, [f"{FOLDER}={folder}" for folder in folders])
+        return self._scan([f"{self.path}/{name}" for name in present])
 
     def read_matching(self, keys: DataFrame | Scope) -> DataFrame:
         """The rows that equal a row of ``keys`` in all its columns. Only their folders are opened."""
@@ -137,11 +138,10 @@ class Table:
         if self._interrupted_commits():
             raise InterruptedWriteError(f"A write to {self.path} has not finished. If it died, run its job again.")
         columns = self.schema()
-        present = [path for path in paths if files.exists(self.spark, path)]
-        if not present:
+        if not paths:
             return no_rows(self.spark, columns)
         reader = self.spark.read.schema(schema(columns, **{FOLDER: INT})).option("basePath", self.path)
-        return reader.parquet(*present).drop(FOLDER)
+        return reader.parquet(*paths).drop(FOLDER)
 
     def _admit(self, incoming: StructType) -> None:
         """Refuse changed types. Note new columns in a file without rows, so that no reader merges all footers."""
