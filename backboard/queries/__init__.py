@@ -10,7 +10,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-_AREAS = ("sending", "bronze", "silver", "gold", "dashboard", "audits", "analysis", "live", "learning")
+_AREAS = ("sending", "bronze", "silver", "gold", "dashboard", "audits", "analysis", "live", "learning", "drills")
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -10,12 +10,12 @@ from pathlib import Path
 SQL_FOLDER = Path(__file__).with_name("sql")
 
 
-def defined_names(folder: Path = SQL_FOLDER) -> list[str]:
+def defined_names() -> list[str]:
     """The names of all statements, building blocks included."""
-    return sorted(path.stem for path in folder.glob("*.sql"))
+    return sorted(path.stem for path in SQL_FOLDER.glob("*.sql"))
 
 
-def definition(name: str, folder: Path = SQL_FOLDER) -> str:
-    """The statement in ``<folder>/<name>.sql``, with the statements that it uses filled in."""
-    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
+def definition(name: str) -> str:
+    """The statement in ``sql/<name>.sql``, with the statements that it uses filled in."""
+    text = (SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{definition(used[1])})", text)

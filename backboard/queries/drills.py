@@ -1,8 +1,11 @@
-"""Each drill makes up a damaged or half-finished state and then calls the library's ordinary jobs."""
+"""Operational drills: rehearse recovery and maintenance on your own data, in a scratch lake.
+
+Each brings a job into the state that a bad day leaves behind, runs the ordinary job again, and
+returns what is stored in the end.
+"""
 
 from contextlib import suppress
-from functools import reduce
-from pathlib import Path
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +26,7 @@ from backboard.sources.layout import FOLDER
 from backboard.sources.topic import FolderTopic
 from backboard.streaming.landing import Landing, land_bronze
 
-SQL_FOLDER = Path(__file__).with_name("sql")
+SMALL_FILES_PER_FOLDER = 8
 
 
 class _TopicLostBeforeMarkers(FolderTopic):
@@ -108,10 +111,10 @@ def compact_gold_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     def scatter(name: str) -> None:
         table = gold.tables[name]
         rows = GOLD_TABLES[name](silver).withColumn(FOLDER, table.layout.folder())
-        pieces = rows.repartition(shuffle_partitions(spark), FOLDER, F.pmod(F.xxhash64(*rows.columns), F.lit(8)))
-        pieces.write.partitionBy(FOLDER).parquet(table.path)
+        piece = F.pmod(F.xxhash64(*rows.columns), F.lit(SMALL_FILES_PER_FOLDER))
+        rows.repartition(shuffle_partitions(spark), FOLDER, piece).write.partitionBy(FOLDER).parquet(table.path)
 
-    run_together(spark, [lambda name=name: scatter(name) for name in compaction.MOST_READ_TABLES])
+    run_together(spark, [partial(scatter, name) for name in compaction.MOST_READ_TABLES])
     reports = (
         quality.gold_run_totals({name: gold.read(name)})
         .drop("shots")

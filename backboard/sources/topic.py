@@ -85,7 +85,10 @@ class FolderTopic(Topic):
 
 
 class KafkaTopic(Topic):
-    """A Kafka topic. The session needs Spark's Kafka connector; ``options`` are passed to it."""
+    """A Kafka topic. The session needs Spark's Kafka connector; ``options`` are passed to it.
+
+    A run's marker always follows its shots. The shots of a run that several tasks send may interleave.
+    """
 
     def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str | int] | None = None):
         if not servers or not name:

@@ -84,9 +84,9 @@ def _with_marker(tallies: DataFrame) -> DataFrame:
 
 
 def _log_counts(manifest: DataFrame, batch_id: int) -> None:
-    for status, runs, expected, written in (
-        manifest.groupBy("status").agg(F.count("*"), F.sum("shots_sent"), F.sum("shots_written")).collect()
-    ):
+    announced = F.sum(F.nullif("shots_sent", F.lit(messages.UNCOUNTED)))
+    by_status = manifest.groupBy("status").agg(F.count("*"), announced, F.sum("shots_written"))
+    for status, runs, expected, written in by_status.collect():
         log.info("Batch %d: %d runs %s, with %s shots expected and %d seen.", batch_id, runs, status, expected, written)
 
 

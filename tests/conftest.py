@@ -10,17 +10,13 @@ from tests.helpers import settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    home = tmp_path_factory.mktemp("spark")
     session = build_session(
         "backboard-tests",
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # The tests run many short queries, on which the optimizing compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": str(home / "shared"),
-            "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )

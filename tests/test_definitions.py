@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from backboard.plans.flow import NoRunError
-from backboard.queries import all_queries
+from backboard.queries import all_queries, drills
 from backboard.queries.definitions import defined_names, definition
 from tests.helpers import assert_same_rows, duck
 
@@ -37,3 +37,11 @@ def test_query_matches_its_definition(result_of, data_dir, empty_dir, name):
             result_of(name, data_dir)
     else:
         assert_same_rows(result_of(name, data_dir), duck(data_dir).sql(definition(name)).to_arrow_table())
+
+
+def test_compaction_keeps_every_run_in_fewer_files(spark, data_dir):
+    result = drills.compact_gold_tables(spark, data_dir)
+    totals = duck(data_dir).sql(definition("silver_to_gold"))
+    expected = totals.filter("table_name IN ('shot_chart_data', 'player_stats', 'game_stats')").to_arrow_table()
+    assert_same_rows(result.drop("files_before", "files_after"), expected.drop_columns("shots"))
+    assert result.where("files_after >= files_before").isEmpty()
