@@ -15,7 +15,8 @@ QUERIES = {name: query for name, query in all_queries().items() if name in defin
 @pytest.fixture(scope="module")
 def result_of(request, spark):
     """Runs all selected queries on a set of tables side by side, since on small data each leaves most cores idle."""
-    selected = sorted({item.callspec.params["name"] for item in request.session.items if item.path == request.path})
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    selected = sorted({item.callspec.params["name"] for item in users})
     started = {}
 
     def run(name, data_dir):
