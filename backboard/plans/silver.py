@@ -50,8 +50,9 @@ def store_events(events: DataFrame, silver: Silver, as_of: datetime) -> None:
 def bronze_to_silver(bronze: Bronze, silver: Silver, as_of: datetime, runs: DataFrame | None = None) -> SilverReport:
     """Clean bronze into silver, report on the cleaning, and verify the write by reading it back.
 
-    Without ``runs``, all files are read and each shot goes to the run that it names itself. With
-    ``runs``, only their folders are read, and shots that name another run are left out.
+    Without ``runs``, all files are read and each shot goes to the run that it names itself, so
+    ``bronze`` must be complete; for a part of it, use :func:`replace_runs`. With ``runs``, only
+    their folders are read, and shots that name another run are left out.
     """
     if runs is None:
         events = materialize(bronze_scan(bronze.lines()).drop("object_path"))
