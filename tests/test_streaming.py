@@ -1,6 +1,8 @@
 """Streams give the batch answer, however their input is cut up, ordered, restarted and repeated."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -132,6 +134,21 @@ def test_a_half_written_batch_is_completed_on_a_later_day(lake, monkeypatch):
     assert tuples(lake.bronze.landed(), "line_text") == sorted((shot_json(number),) for number in (1, 1, 2))
 
 
+def test_a_job_with_an_interval_follows_the_topic_until_it_is_stopped(spark, lake):
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(layers.stream_gold_upsert, lake.topic, f"{lake.root}/job", NOW, every="1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for offset, value in enumerate([shot_json(1), marker_json(), shot_json(2)]):
+                lake.topic.send(frame(spark, schemas.MESSAGES, message_rows([value], offset)))
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(job.result().read(), "game_id", "run_id", "total_shots") == [(1, 17, 2)]
+
+
 def test_the_writer_checks_its_settings(lake):
     with pytest.raises(ValueError, match="state"):
         land_bronze(lake.topic, lake.bronze, "")
