@@ -7,21 +7,25 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from backboard import schemas
+from backboard.operators.ledger import stored_cursor
 from backboard.plans import compaction, flow, sender
 from backboard.plans import silver as silver_jobs
 from backboard.plans.careers import CareerTotals
 from backboard.plans.gold import silver_to_gold
+from backboard.plans.serving import Dashboard
 from backboard.queries import all_queries
 from backboard.session import build_session
 from backboard.sources import catalog
 from backboard.sources.bronze import BronzeFolder
-from backboard.sources.database import Source
+from backboard.sources.database import Source, export_path, read_jdbc
 from backboard.sources.lake import Gold, Lake, Silver
 from backboard.sources.ledger import Ledger
 from backboard.sources.topic import FolderTopic, KafkaTopic, Topic
 from backboard.streaming import monitors
-from backboard.streaming.landing import land_bronze
+from backboard.streaming.landing import land_bronze, settle_open_runs
 
 Args = argparse.Namespace
 
@@ -37,11 +41,20 @@ MONITORS = {
 }
 
 
+def _credentials() -> dict[str, str]:
+    return {option: os.environ[name] for option, name in JDBC_CREDENTIALS.items() if name in os.environ}
+
+
 def _source(spark: SparkSession, location: str) -> Source:
     if not location.startswith("jdbc:"):
         return Source.from_exports(spark, location)
-    credentials = {option: os.environ[name] for option, name in JDBC_CREDENTIALS.items() if name in os.environ}
-    return Source.from_jdbc(spark, location, credentials)
+    return Source.from_jdbc(spark, location, _credentials())
+
+
+def _source_table(spark: SparkSession, location: str, name: str, columns: StructType) -> DataFrame:
+    if not location.startswith("jdbc:"):
+        return spark.read.schema(columns).parquet(export_path(location, name))
+    return read_jdbc(spark, location, name, columns, _credentials())
 
 
 def _topic(spark: SparkSession, location: str) -> Topic:
@@ -51,6 +64,14 @@ def _topic(spark: SparkSession, location: str) -> Topic:
     return KafkaTopic(spark, servers, name)
 
 
+def _lake(spark: SparkSession, args: Args) -> Lake:
+    return Lake(spark, args.lake, args.bronze_at)
+
+
+def _given(args: Args, *names: str) -> dict:
+    return {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
@@ -63,13 +84,10 @@ def _parameter(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _now(args: Args) -> datetime:
-    return args.now or datetime.now(timezone.utc)
-
-
-def _deliver(rows: DataFrame, args: Args) -> None:
+def _deliver(rows: DataFrame, args: Args, supplement: str | None = None) -> None:
+    """A ``supplement`` goes to a folder inside the main result that readers of that result skip."""
     if args.output:
-        rows.write.parquet(args.output)
+        rows.write.parquet(f"{args.output}/_{supplement}/rows" if supplement else args.output)
     else:
         rows.show(truncate=False)
 
@@ -77,18 +95,33 @@ def _deliver(rows: DataFrame, args: Args) -> None:
 def _flow(spark: SparkSession, args: Args) -> None:
     """Take unsent games from the source through all layers into gold."""
     topic = _topic(spark, args.via) if args.via else None
-    flow.source_to_gold(_source(spark, args.source), Lake(spark, args.lake), _now(args), args.max_games, topic)
+    flow.source_to_gold(_source(spark, args.source), _lake(spark, args), args.now, args.max_games, topic)
+
+
+def _follow(spark: SparkSession, args: Args) -> None:
+    """Keep bronze, silver and gold following the topic until stopped."""
+    topic = _topic(spark, args.via) if args.via else None
+    flow.start_continuous_flow(_lake(spark, args), args.every or "10 seconds", args.now, topic).awaitTermination()
+
+
+def _take_over(spark: SparkSession, args: Args) -> None:
+    """Adopt an existing ledger, cursor, topic, bronze and silver, and run the flow from there."""
+    ledger = _source_table(spark, args.source, args.ledger_table, schemas.LOAD_RUNS)
+    cursor = stored_cursor(_source_table(spark, args.source, args.cursor_table, schemas.LOAD_STATE))
+    silver = spark.read.schema(schemas.SILVER).parquet(args.old_silver) if args.old_silver else None
+    topic = _topic(spark, args.via) if args.via else None
+    flow.take_over(_source(spark, args.source), _lake(spark, args), ledger, cursor, silver, args.now, topic)
 
 
 def _send(spark: SparkSession, args: Args) -> None:
     """Publish unsent games to the topic."""
     source, ledger, topic = _source(spark, args.source), Ledger(spark, args.ledger), _topic(spark, args.topic)
-    sender.publish_pending_games(source, ledger, topic, _now(args), args.max_games, args.strict)
+    sender.publish_pending_games(source, ledger, topic, args.now, args.max_games, args.strict)
 
 
 def _recover(spark: SparkSession, args: Args) -> None:
     """Settle the runs that a dead sender left as started."""
-    _deliver(sender.recover_started_runs(Ledger(spark, args.ledger), _topic(spark, args.topic), _now(args)), args)
+    _deliver(sender.recover_started_runs(Ledger(spark, args.ledger), _topic(spark, args.topic), args.now), args)
 
 
 def _land(spark: SparkSession, args: Args) -> None:
@@ -97,16 +130,28 @@ def _land(spark: SparkSession, args: Args) -> None:
     _deliver(land_bronze(topic, bronze, args.state, args.now and args.now.date(), args.every).manifest(), args)
 
 
+def _settle(spark: SparkSession, args: Args) -> None:
+    """Land the topic, then release or quarantine by the ledger the runs whose marker never came."""
+    topic, bronze, ledger = _topic(spark, args.topic), BronzeFolder(spark, args.bronze), Ledger(spark, args.ledger)
+    _deliver(settle_open_runs(topic, bronze, args.state, ledger.read(), args.now and args.now.date()), args)
+
+
+def _adopt(spark: SparkSession, args: Args) -> None:
+    """Index the run folders that were put into bronze by hand, so that the next silver load reads them."""
+    BronzeFolder(spark, args.bronze).adopt()
+
+
 def _monitor(spark: SparkSession, args: Args) -> None:
     """Keep a live view of the topic."""
     _deliver(MONITORS[args.view](_topic(spark, args.topic), args.state, every=args.every).read(), args)
 
 
 def _silver(spark: SparkSession, args: Args) -> None:
-    """Clean newly landed runs into silver, or all of bronze with --all."""
+    """Clean new and grown runs into silver, whichever tool landed them, or all of bronze with --all."""
     load = silver_jobs.bronze_to_silver if args.all else silver_jobs.load_landed_runs
-    if report := load(BronzeFolder(spark, args.bronze), Silver(spark, args.silver), _now(args)):
+    if report := load(BronzeFolder(spark, args.bronze), Silver(spark, args.silver), args.now):
         _deliver(report.runs, args)
+        _deliver(report.shot_types, args, "shot_types")
 
 
 def _gold(spark: SparkSession, args: Args) -> None:
@@ -117,13 +162,13 @@ def _gold(spark: SparkSession, args: Args) -> None:
 def _refresh(spark: SparkSession, args: Args) -> None:
     """Bring only the newest bronze run into silver and gold."""
     layers = BronzeFolder(spark, args.bronze), Silver(spark, args.silver), Gold(spark, args.gold)
-    flow.latest_run_refresh(*layers, _now(args))
+    flow.latest_run_refresh(*layers, args.now)
 
 
 def _backfill(spark: SparkSession, args: Args) -> None:
     """Load the bronze runs that silver lacks."""
     bronze, silver = BronzeFolder(spark, args.bronze), Silver(spark, args.silver)
-    _deliver(silver_jobs.backfill_missing_runs(bronze, silver, _now(args)), args)
+    _deliver(silver_jobs.backfill_missing_runs(bronze, silver, args.now), args)
 
 
 def _purge(spark: SparkSession, args: Args) -> None:
@@ -149,8 +194,21 @@ def _register(spark: SparkSession, args: Args) -> None:
 
 
 def _sql(spark: SparkSession, args: Args) -> None:
-    """Run SQL over the gold tables."""
-    _deliver(catalog.sql_query(spark, Gold(spark, args.gold).read_all(), args.text, dict(args.param)), args)
+    """Run SQL over the gold tables, or over one game or run of them."""
+    if args.game_id is None and args.run_id is not None:
+        raise ValueError("--run needs --game.")
+    tables = Gold(spark, args.gold).read_all(**_given(args, "game_id", "run_id"))
+    _deliver(catalog.sql_query(spark, tables, args.text, dict(args.param)), args)
+
+
+def _page(spark: SparkSession, args: Args) -> None:
+    """Serve one selection of a dashboard page from the named gold tables, registering them if need be."""
+    if not spark.catalog.tableExists(catalog.full_name("game_stats", args.schema)):
+        _register(spark, args)
+    selection = _given(args, "run_id", "label", "player_id", "made_only", "missed_only")
+    page = Dashboard(spark, args.schema).serve(args.page, **selection)
+    _deliver(page.rows, args)
+    _deliver(page.headline, args, "headline")
 
 
 def _query(spark: SparkSession, args: Args) -> None:
@@ -163,6 +221,10 @@ _ARGUMENTS = {
     "--topic": dict(required=True, help="a folder, or kafka://SERVERS/NAME"),
     "--via": dict(help="a topic to use in place of the lake's own folder, such as kafka://SERVERS/NAME"),
     "--lake": dict(required=True, help="the folder that holds all layers"),
+    "--bronze-at": dict(help="existing bronze, to be used in place of the lake's own folder"),
+    "--old-silver": dict(help="existing silver rows, as Parquet"),
+    "--ledger-table": dict(default="load_runs", help="the source's ledger table (default: %(default)s)"),
+    "--cursor-table": dict(default="load_state", help="the source's cursor table (default: %(default)s)"),
     "--ledger": dict(required=True, help="the folder of the ledger and the cursor"),
     "--bronze": dict(required=True, help="the bronze folder"),
     "--silver": dict(required=True, help="the silver folder"),
@@ -177,16 +239,27 @@ _ARGUMENTS = {
     "--schema": dict(default=catalog.DEFAULT_NAMESPACE, help="the schema to register in (default: %(default)s)"),
     "--param": dict(type=_parameter, action="append", default=[], help="NAME=VALUE, bound to :NAME in the SQL"),
     "--output": dict(help="write the whole result to this new Parquet folder, in place of showing its first rows"),
+    "--game": dict(type=int, dest="game_id", help="read only this game"),
+    "--run": dict(type=int, dest="run_id", help="read only this run"),
+    "--label": dict(help="the game run of the player and chart pages, such as 'Game 12 / Run 34'"),
+    "--player": dict(type=int, dest="player_id", help="the player of the chart page"),
+    "--made-only": dict(action="store_true", default=None, help="chart only made shots"),
+    "--missed-only": dict(action="store_true", default=None, help="chart only missed shots"),
+    "page": dict(choices=Dashboard.PAGES),
     "view": dict(choices=MONITORS),
     "text": dict(help="the SQL statement"),
     "name": dict(choices=all_queries(), metavar="name", help="one of: %(choices)s"),
 }
 
 _COMMANDS = {
-    "flow": (_flow, "--source --lake --via --max-games --now"),
+    "flow": (_flow, "--source --lake --bronze-at --via --max-games --now"),
+    "follow": (_follow, "--lake --bronze-at --via --every --now"),
+    "take-over": (_take_over, "--source --lake --bronze-at --old-silver --ledger-table --cursor-table --via --now"),
     "send": (_send, "--source --ledger --topic --max-games --strict --now"),
     "recover": (_recover, "--ledger --topic --now --output"),
     "land": (_land, "--topic --bronze --state --every --now --output"),
+    "settle": (_settle, "--topic --bronze --state --ledger --now --output"),
+    "adopt": (_adopt, "--bronze"),
     "monitor": (_monitor, "view --topic --state --every --output"),
     "silver": (_silver, "--bronze --silver --all --now --output"),
     "gold": (_gold, "--silver --gold --all"),
@@ -196,7 +269,8 @@ _COMMANDS = {
     "careers": (_careers, "--silver --state --output"),
     "compact": (_compact, "--gold"),
     "register": (_register, "--gold --schema"),
-    "sql": (_sql, "text --gold --param --output"),
+    "sql": (_sql, "text --gold --game --run --param --output"),
+    "page": (_page, "page --gold --schema --run --label --player --made-only --missed-only --output"),
     "query": (_query, "name --data --output"),
 }
 

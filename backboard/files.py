@@ -1,6 +1,9 @@
 """The few folder operations that Spark's reader and writer do not offer, on any Hadoop path."""
 
-from collections.abc import Sequence
+import re
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,10 +37,27 @@ def names_in(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     return [status.getPath().getName() for status in _matches(spark, path, pattern)]
 
 
-def last_name_in(spark: SparkSession, path: str, pattern: str) -> str | None:
-    """The last of :func:`names_in`, without fetching the others; None if there is none."""
+def names_backwards(spark: SparkSession, path: str, pattern: str) -> Iterator[str]:
+    """:func:`names_in` from the last to the first, each fetched only when it is needed."""
     matches = _matches(spark, path, pattern)
-    return matches[-1].getPath().getName() if matches else None
+    return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
+
+
+def visible_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder that Spark's readers do not skip, page by page and in no order."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.exists(location):
+        raise FileNotFoundError(f"There is no folder {path}.")
+    entries = filesystem.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            yield name
+
+
+def literal(path: str) -> str:
+    """Escape a path so that Spark's readers do not take it for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def any_in(spark: SparkSession, path: str, pattern: str) -> bool:
@@ -56,3 +76,33 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file and its parent folders, unless the file is there."""
     filesystem, location = _resolve(spark, path)
     filesystem.createNewFile(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which must not exist yet."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, seal: str) -> Iterator[str]:
+    """Make a folder with a new name, and remove it again if the block succeeds.
+
+    The file ``seal``, by which the block vouches for the content, goes first: a stop during the
+    removal must not leave half a folder that looks whole.
+    """
+    path = f"{parent}/{uuid.uuid4().hex}"
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+    yield path
+    if not filesystem.delete(_resolve(spark, f"{path}/{seal}")[1], False):
+        raise OSError(f"Could not remove {path}/{seal}.")
+    filesystem.delete(location, True)

@@ -2,18 +2,24 @@
 
 Plain ``from_json`` cannot tell a damaged line from an object with missing keys, and it ignores
 whatever follows the first value. Here the line is parsed as the first element of a two-element
-array. The second element is reached only if the line is exactly one JSON value, so a single
-parse both types the fields and validates the line.
+array. The second element, whose key no line can know, is reached only if the line is exactly one
+JSON value, so a single parse both types the fields and validates the line.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from backboard.schemas import BOOLEAN, STRING, schema
+from backboard.schemas import BOOLEAN, DOUBLE, STRING, schema
 
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_trouble"}
-_END = "_end_of_line"
+_END = f"_end_{uuid.uuid4().hex}"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+
+# The spellings that Spark reads as infinite numbers, besides Infinity and -Infinity.
+_ODD_INFINITIES = ("+INF", "-INF", "+Infinity")
 
 
 def _parse_framed(line: Column, element: StructType | MapType) -> Column:
@@ -26,32 +32,60 @@ def _holds_one_object(frame: Column) -> Column:
     return (F.size(values) == 2) & F.get(values, 0).isNotNull() & F.get(values, 1)[_END].isNotNull()
 
 
-def with_json_object(rows: DataFrame, name: str, line: Column, element: StructType | MapType) -> DataFrame:
+def _has_bare(line: Column, words: str) -> Column:
+    """Whether one of the words for NaN or infinity stands outside all strings. Few lines need the closer look."""
+    suspect = line.contains("NaN") | line.contains("INF") | line.contains("Infinity")
+    return suspect & F.regexp_replace(line, _STRING, "").rlike(words)
+
+
+def _without_odd_infinities(parsed: Column, line: Column, element: StructType) -> Column:
+    cleaned = parsed
+    for name in (field.name for field in element if field.dataType == DOUBLE):
+        is_odd = (F.abs(parsed[name]) == float("inf")) & F.get_json_object(line, f"$.{name}").isin(*_ODD_INFINITIES)
+        cleaned = cleaned.withField(name, F.when(is_odd, None).otherwise(parsed[name]))
+    return cleaned
+
+
+def with_json_object(
+    rows: DataFrame, name: str, line: Column, element: StructType | MapType, bare_non_finite: bool = False
+) -> DataFrame:
     """Add ``name``: the line's JSON object as the struct or map type ``element``, or null if it is none.
 
     In a struct, a number field that holds another kind of value is null and the other fields
-    survive.
+    survive. Doubles take ``"NaN"``, ``"Infinity"`` and ``"-Infinity"``. Without their quotes
+    these are not JSON, and spoil the line unless ``bare_non_finite`` is set.
     """
     frame = F.col("_frame")
-    valid = _holds_one_object(frame)
+    valid = _holds_one_object(frame) & ~_has_bare(line, r"INF|\+Infinity" if bare_non_finite else "NaN|INF|Infinity")
+    parsed = F.get(frame["_values"], 0)
     if isinstance(element, StructType):
+        parsed = _without_odd_infinities(parsed, line, element)
         element = schema(element, **{_END: BOOLEAN})
         # A field fails alike for the wrong kind and for a broken string. Parsing these few lines
         # again without any field tells the two apart.
         recheck = _parse_framed(line, schema(**{_END: BOOLEAN}))
         valid &= F.when(frame["_trouble"].isNull(), True).otherwise(recheck["_values"].isNotNull())
-    parsed = F.when(valid, F.get(frame["_values"], 0))
     # Filters are not pushed through a generator, so they cannot multiply the parsing.
     return (
         rows.withColumn("_frame", _parse_framed(line, element))
-        .withColumn(name, F.explode(F.array(parsed)))
+        .withColumn(name, F.explode(F.array(F.when(valid, parsed))))
         .drop("_frame")
     )
 
 
-def json_kind(sql_type: Column) -> Column:
-    """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object`` for the SQL type of a variant."""
-    outermost = F.substring_index(F.coalesce(sql_type, F.lit("VOID")), "<", 1)
-    kinds = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
-    known = F.create_map(*(F.lit(text) for pair in kinds.items() for text in pair))
-    return F.coalesce(F.try_element_at(known, outermost), F.lit("number"))
+def with_json_kinds(rows: DataFrame, name: str, line: Column) -> DataFrame:
+    """Add ``name``: the ``key`` and ``kind`` of each top-level entry in order, or null if the line is no JSON object.
+
+    Values are read as plain text, so nothing inside them matters. To tell ``"1"`` from ``1``, every
+    string is first given the prefix ``s``; then a value's first character says what it is.
+    """
+    kinds = {"n": "null", "t": "boolean", "f": "boolean", "s": "string", "[": "array", "{": "object"}
+    by_initial = F.create_map(*(F.lit(text) for pair in kinds.items() for text in pair))
+
+    def described(entry: Column) -> Column:
+        kind = F.try_element_at(by_initial, F.substring(F.coalesce(entry["value"], F.lit("null")), 1, 1))
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("key"), F.coalesce(kind, F.lit("number")).alias("kind"))
+
+    prefixed = rows.withColumn("_prefixed", F.regexp_replace(line, _STRING, '"s$1'))
+    parsed = with_json_object(prefixed, name, F.col("_prefixed"), MapType(STRING, STRING))
+    return parsed.withColumn(name, F.transform(F.map_entries(name), described)).drop("_prefixed")

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from backboard.schemas import RUN_KEY
 
 RUN_FOLDER = "game_id=([0-9]+)/run_id=([0-9]+)/"
+# This library's own writer also lands runs with negative ids, directly below the root.
+LANDED_FOLDER = "^game_id=(-?[0-9]+)/run_id=(-?[0-9]+)/"
 DATE_FOLDER = "(?:^|/)date=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
@@ -14,12 +16,27 @@ def in_run_folder(path: Column) -> Column:
     return path.rlike(RUN_FOLDER)
 
 
-def folder_ids(path: Column) -> list[Column]:
+def run_folder(path: Column) -> Column:
+    """The path up to the end of its run's folder; empty if it has none."""
+    return F.regexp_extract(path, f"(?s){LANDED_FOLDER}|^.*?{RUN_FOLDER}", 0)
+
+
+def usual_folder() -> Column:
+    """Where the writer puts the run that the columns ``game_id`` and ``run_id`` name."""
+    return F.format_string("game_id=%s/run_id=%s/", *RUN_KEY)
+
+
+def folder_ids(path: Column, pattern: str = RUN_FOLDER) -> list[Column]:
     """The ``game_id`` and the ``run_id`` that the path names, or nulls."""
-    numbers = (F.regexp_extract(path, RUN_FOLDER, group).try_cast("long") for group in (1, 2))
+    numbers = (F.regexp_extract(path, pattern, group).try_cast("long") for group in (1, 2))
     return [number.alias(name) for number, name in zip(numbers, RUN_KEY)]
 
 
+def signed_folder_ids(path: Column) -> list[Column]:
+    """Like :func:`folder_ids`, but also for a run that was landed with a negative id."""
+    return folder_ids(run_folder(path), LANDED_FOLDER.removeprefix("^") + r"\z")
+
+
 def folder_date(path: Column) -> Column:
     """The landing date that the path names, or null."""
     return F.regexp_extract(path, DATE_FOLDER, 1).try_cast("date")

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType, VariantType
+from pyspark.sql.types import StructType
 
 from backboard import schemas
 from backboard.functions import paths
-from backboard.functions.json_lines import json_kind, with_json_object
+from backboard.functions.json_lines import with_json_kinds, with_json_object
 from backboard.operators.messages import SHOT
 from backboard.schemas import LONG, RUN_KEY, STRING, schema
 from backboard.session import materialize
@@ -24,22 +24,33 @@ def bronze_scan(lines: DataFrame, added_fields: StructType | Sequence = ()) -> D
     Ids come from the JSON, never from the path. A damaged line gives nulls and fails nothing.
     ``added_fields`` are read besides the fixed event schema and come last.
     """
-    path, text = F.col("object_path"), F.col("line_text")
-    filled = lines.where(paths.in_run_folder(path) & text.rlike(r"\S"))
-    return with_json_object(filled, "event", text, StructType([*schemas.EVENT, *added_fields])).select(
-        path,
+    filled = lines.where(paths.in_run_folder(F.col("object_path")) & F.col("line_text").rlike(r"\S"))
+    return parse_lines(filled, added_fields)
+
+
+def parse_lines(lines: DataFrame, added_fields: StructType | Sequence = ()) -> DataFrame:
+    """Like :func:`bronze_scan`, but with a row for every line, blank or not and wherever it lies."""
+    fields = StructType([*schemas.EVENT, *added_fields])
+    return with_json_object(lines, "event", F.col("line_text"), fields, bare_non_finite=True).select(
+        "object_path",
         *(f"event.{name}" for name in schemas.EVENT.names),
-        paths.folder_date(path).alias("date"),
+        paths.folder_date(F.col("object_path")).alias("date"),
         *(f"event.{field.name}" for field in added_fields),
     )
 
 
 def in_own_folder(events: DataFrame) -> DataFrame:
     """The scanned events whose two ids equal those of their folder."""
-    game_id, run_id = _folder_ids()
+    game_id, run_id = paths.signed_folder_ids(F.col("object_path"))
     return events.where((F.col("game_id") == game_id) & (F.col("run_id") == run_id))
 
 
+def lines_per_run(lines: DataFrame) -> DataFrame:
+    """The number of rows, as ``lines_read``, that came from the folders of each run."""
+    per_file = lines.groupBy("object_path").count()
+    return per_file.groupBy(*paths.signed_folder_ids(F.col("object_path"))).agg(F.sum("count").alias("lines_read"))
+
+
 def folder_runs(files: DataFrame) -> DataFrame:
     """The distinct runs that the values of ``object_path`` name."""
     return files.select(*_folder_ids()).dropna().distinct()
@@ -58,7 +69,8 @@ def latest_run(runs: DataFrame) -> DataFrame:
 def bronze_run_listing(lines: DataFrame) -> DataFrame:
     """One row per run folder: its files, lines and dates, and how far the ids inside differ from it."""
     event = F.col("event")
-    parsed = with_json_object(lines, "event", F.col("line_text"), schema(type=STRING, game_id=LONG, run_id=LONG))
+    fields = schema(type=STRING, game_id=LONG, run_id=LONG)
+    parsed = with_json_object(lines, "event", F.col("line_text"), fields, bare_non_finite=True)
     payload = F.when(event["type"] == SHOT, F.struct("event.game_id", "event.run_id"))
     # Counting per file first means that each path is parsed a few times, not once per line.
     per_file = (
@@ -82,20 +94,16 @@ def bronze_run_listing(lines: DataFrame) -> DataFrame:
 
 def bronze_field_profile(lines: DataFrame) -> DataFrame:
     """Which top-level keys occur with which kinds of value, including those that the schema does not read."""
-    objects = with_json_object(lines, "fields", F.col("line_text"), MapType(STRING, VariantType()))
-    keys = F.map_keys("fields")
+    objects = with_json_kinds(lines, "fields", F.col("line_text"))
+    keys = F.col("fields.key")
     repeats_a_key = F.size(F.array_distinct(keys)) < F.size(keys)
     entries = objects.withColumn("from_end", F.when(repeats_a_key, F.reverse(keys))).select(
-        "object_path", "from_end", F.posexplode("fields").alias("index", "field_name", "value")
-    )
-    last_of_its_key = "from_end IS NULL OR index + array_position(from_end, field_name) = size(from_end)"
-    per_file = (
-        entries.where(last_of_its_key)
-        .groupBy("object_path", "field_name", F.schema_of_variant("value").alias("sql_type"))
-        .count()
+        "object_path", "from_end", F.posexplode_outer("fields").alias("index", "field")
     )
+    last_of_its_key = "from_end IS NULL OR index + array_position(from_end, field.key) = size(from_end)"
+    per_file = entries.where(F.col("index").isNotNull()).where(last_of_its_key).groupBy("object_path", "field").count()
     return (
-        per_file.groupBy("field_name", json_kind(F.col("sql_type")).alias("value_kind"))
+        per_file.groupBy(F.col("field.key").alias("field_name"), F.col("field.kind").alias("value_kind"))
         .agg(F.sum("count").alias("line_count"), F.count_distinct("object_path").alias("file_count"))
         .withColumn("in_schema", F.col("field_name").isin(schemas.EVENT.names))
     )

@@ -1,6 +1,7 @@
 """The wire format. A run is any number of ``SHOT`` messages and one ``RUN_END`` marker, keyed by run."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from backboard import schemas
 from backboard.functions.json_lines import with_json_object
 from backboard.operators.joins import lookup, matching
-from backboard.operators.ordering import count_before, with_position, with_running
+from backboard.operators.ordering import count_before, sum_before, with_running
+from backboard.operators.plays import play_order
 from backboard.schemas import LONG, RUN_KEY, schema
-from backboard.session import materialize
+from backboard.session import materialize, shuffle_partitions, stage
 
 # The two message types, and the keys of each in the order in which they are written.
 SHOT = "SHOT"
@@ -50,11 +52,24 @@ ROUTE_BAD = "bad"
 # The count of a marker that does not say how many shots were sent.
 UNCOUNTED = -1
 
+# When every run of a game gets all its shots, about this many of each meet in one group.
+RUNS_PER_CELL = 128
+SHOTS_PER_CELL = 4096
+
 
 class MixedRunsError(RuntimeError):
     """A message arrived while another run was still open."""
 
 
+@dataclass(frozen=True)
+class Outgoing:
+    """The typed events of some runs. Each has its place ``seq`` in its run and ``position`` among all ``count``."""
+
+    shots: DataFrame
+    markers: DataFrame
+    count: int
+
+
 def run_end_markers(runs: DataFrame, shots: DataFrame) -> DataFrame:
     """One marker event per run with its game's number of shots, which may be 0."""
     sizes = shots.groupBy("game_id").agg(F.count("*").alias("shots_sent"))
@@ -64,25 +79,55 @@ def run_end_markers(runs: DataFrame, shots: DataFrame) -> DataFrame:
 
 
 def run_events(runs: DataFrame, shots: DataFrame) -> DataFrame:
-    """All that ``runs`` send, still as typed rows: the shots of each run's game and its marker."""
-    sent = shots.withColumnsRenamed(WIRE_NAMES).join(runs.select(*RUN_KEY), "game_id").withColumn("type", F.lit(SHOT))
-    return sent.unionByName(run_end_markers(runs, shots), allowMissingColumns=True)
+    """All that ``runs`` send, still as typed rows: the shots of each run's game and its marker.
+
+    A game may have very many runs, very many shots, or both. So its runs are dealt into the rows
+    of a grid and its shots into the columns, and each cell is joined on its own.
+    """
+    markers = stage(run_end_markers(runs, shots))
+    grids = markers.groupBy("game_id").agg(
+        F.ceil(F.count("*") / RUNS_PER_CELL).alias("_rows"),
+        F.ceil(F.max("shots_sent") / SHOTS_PER_CELL).alias("_columns"),
+    )
+    cell = ["game_id", "_row", "_column"]
+
+    def in_cells(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        sized = lookup(rows, grids.where("_columns > 0"), ["game_id"])
+        dealt = sized.withColumn(own, F.pmod(F.xxhash64(key), f"{own}s"))
+        copies = dealt.withColumn(other, F.explode(F.expr(f"sequence(0, {other}s - 1)"))).drop("_rows", "_columns")
+        return copies.repartition(shuffle_partitions(rows.sparkSession), *cell)
+
+    senders = in_cells(markers.select(*RUN_KEY).dropna(subset="game_id"), "run_id", "_row", "_column")
+    sent = in_cells(_as_events(shots), "event_id", "_column", "_row").join(senders.hint("shuffle_hash"), cell)
+    return sent.drop("_row", "_column").unionByName(markers, allowMissingColumns=True)
+
+
+def in_sending_order(runs: DataFrame, shots: DataFrame) -> Outgoing:
+    """Number what ``runs``, one per game, send: run after run, each with its shots in play order and then its marker.
+
+    Shots are numbered within their game, and a running sum over the markers says where each run starts.
+    """
+    markers = stage(run_end_markers(runs, shots).withColumn("seq", F.col("shots_sent") + 1))
+    [(count,)] = markers.agg(F.zeroifnull(F.sum("seq"))).collect()
+    markers = with_running(markers, [], ["run_id"], before=sum_before(F.col("seq")))
+    sent = lookup(_as_events(play_order(shots)), markers.select(*RUN_KEY, "before"), ["game_id"])
+    position = F.zeroifnull("before") + F.col("seq")
+    return Outgoing(*(events.withColumn("position", position).drop("before") for events in (sent, markers)), count)
 
 
-def in_sending_order(events: DataFrame) -> DataFrame:
-    """Add ``position``, from 1: run after run, each with its shots in play order and then its marker."""
-    return with_position(events, [], ["run_id", F.col("type") == RUN_END, "period", "time", "event_id"], "position")
+def _as_events(shots: DataFrame) -> DataFrame:
+    return shots.withColumnsRenamed(WIRE_NAMES).withColumn("type", F.lit(SHOT))
 
 
 def event_encode(events: DataFrame, emitted_at: datetime) -> DataFrame:
-    """Add ``msg_key`` and the JSON ``msg_value`` to the rows of :func:`run_events`. Nulls are written out."""
-    shot, marker = (F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}) for keys in (SHOT_KEYS, MARKER_KEYS))
-    return events.withColumn("emitted_at", F.lit(emitted_at.astimezone(timezone.utc).isoformat())).withColumns(
-        {
-            "msg_key": F.col("run_id").cast("string"),
-            "msg_value": F.when(F.col("type") == SHOT, shot).otherwise(marker),
-        }
+    """Add ``msg_key`` and the JSON ``msg_value`` to typed shots, markers or both. Nulls are written out."""
+    stamped = events.withColumn("emitted_at", F.lit(emitted_at.astimezone(timezone.utc).isoformat()))
+    texts = (
+        F.when(F.col("type") == kind, F.to_json(F.struct(*keys), {"ignoreNullFields": "false"}))
+        for kind, keys in ((SHOT, SHOT_KEYS), (RUN_END, MARKER_KEYS))
+        if set(keys) <= set(stamped.columns)
     )
+    return stamped.withColumns({"msg_key": F.col("run_id").cast("string"), "msg_value": F.coalesce(*texts)})
 
 
 def event_decode(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

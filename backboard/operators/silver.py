@@ -77,6 +77,11 @@ def enrich(shots: DataFrame, as_of: datetime | Column) -> DataFrame:
     return shots.withColumns(derived).select(*schemas.SILVER.names, *added)
 
 
+def as_events(shots: DataFrame) -> DataFrame:
+    """Silver rows without what :func:`enrich` added, so that they can compete with new copies of their events."""
+    return shots.drop(*(name for name in schemas.SILVER.names if name not in schemas.LANDED_EVENTS.names))
+
+
 def silver_shots(events: DataFrame, as_of: datetime | Column) -> DataFrame:
     """The whole cleaning step, for any number of runs, in one shuffle."""
     return enrich(dedup_events(usable_events(events)), as_of)

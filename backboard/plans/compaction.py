@@ -8,9 +8,10 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from backboard.session import materialize, run_together
+from backboard.sources.catalog import refresh_registered
 from backboard.sources.lake import Gold
 from backboard.sources.layout import FOLDER
-from backboard.sources.tables import Table, replacing_folders
+from backboard.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +31,8 @@ class Compaction:
 def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
     """Rewrite each folder that has several files below half of ``target_bytes``. Other folders are not read.
 
-    A stop loses no row: the old files stay in place until all new ones are complete, and an
-    exchange that was cut short is finished by the next call (see :meth:`Table.recover`).
+    A stop loses no row: the old files stay in place until a complete copy exists, and an exchange
+    that was cut short is finished from that copy by the next call (see :meth:`Table.rewrite`).
     """
     if not table.exists():
         return Compaction(0, 0)
@@ -61,13 +62,18 @@ def compact_table(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Compac
         .repartition(tasks, FOLDER, F.pmod(F.xxhash64(*rows.columns), "_wanted"))
         .select(*rows.columns)
     )
-    replacing_folders(table.layout.in_file_order(regrouped)).option("maxRecordsPerFile", 0).parquet(table.path)
+    table.rewrite(numbers, regrouped)
     return Compaction(files_before, table.data_files().count())
 
 
 def compact_gold_tables(gold: Gold, tables: Sequence[str] = MOST_READ_TABLES) -> dict[str, Compaction]:
     """Compact gold tables side by side, by default the three that the dashboard reads most."""
-    actions = [partial(compact_table, gold.tables[name]) for name in tables]
-    results = dict(zip(tables, run_together(gold.spark, actions)))
+
+    def compact(name: str) -> Compaction:
+        result = compact_table(gold.tables[name])
+        refresh_registered(gold, name, folders=())
+        return result
+
+    results = dict(zip(tables, run_together(gold.spark, [partial(compact, name) for name in tables])))
     log.info("Compacted gold: %s", results)
     return results

@@ -2,18 +2,27 @@
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from backboard import files
+from backboard.clock import moment
 from backboard.operators.bronze import latest_run
+from backboard.operators.messages import event_decode
+from backboard.plans.compaction import compact_gold_tables
 from backboard.plans.gold import silver_to_gold
 from backboard.plans.sender import SendReport, publish_pending_games
-from backboard.plans.silver import SilverReport, bronze_to_silver, load_landed_runs
-from backboard.session import materialize
+from backboard.plans.silver import SilverReport, bronze_to_silver, load_changed_files, load_landed_runs
+from backboard.schemas import RUN_KEY
+from backboard.session import run_together, stage
 from backboard.sources.bronze import Bronze
 from backboard.sources.database import Source
 from backboard.sources.lake import Gold, Lake, Silver
 from backboard.sources.topic import Topic
-from backboard.streaming.landing import land_bronze
+from backboard.streaming.landing import Landing, land_bronze
+from backboard.streaming.runner import is_time_to_compact, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +41,7 @@ class FlowReport:
 
 
 def source_to_gold(
-    source: Source, lake: Lake, now: datetime, max_games: int | None = None, topic: Topic | None = None
+    source: Source, lake: Lake, now: datetime | None = None, max_games: int | None = None, topic: Topic | None = None
 ) -> FlowReport:
     """Take unsent games over the topic, bronze and silver into gold.
 
@@ -42,14 +51,74 @@ def source_to_gold(
     """
     topic = topic or lake.topic
     sent = publish_pending_games(source, lake.ledger, topic, now, max_games)
-    land_bronze(topic, lake.bronze, lake.landing_state, now.astimezone(timezone.utc).date())
-    cleaned = load_landed_runs(lake.bronze, lake.silver, now)
-    return FlowReport(sent, cleaned, silver_to_gold(lake.silver, lake.gold) if lake.silver.table.exists() else {})
+    land_bronze(topic, lake.bronze, lake.landing_state, now and moment(now).date())
+    return FlowReport(sent, *_refine(lake, now))
+
+
+def _refine(lake: Lake, now: datetime | None) -> tuple[SilverReport | None, dict[str, int]]:
+    cleaned = load_landed_runs(lake.bronze, lake.silver, now) if lake.bronze.is_logged() else None
+    return cleaned, silver_to_gold(lake.silver, lake.gold) if lake.silver.table.exists() else {}
+
+
+def start_continuous_flow(
+    lake: Lake, every: str, now: datetime | None = None, topic: Topic | None = None
+) -> StreamingQuery:
+    """Keep bronze, silver and gold following the topic, at the interval ``every``, until the result is stopped.
+
+    A batch counts as done when its runs are in gold. Each takes its landing date and processing
+    time from the clock, unless ``now`` fixes them.
+    """
+    landing = Landing(lake.bronze, lake.landing_state, now and moment(now).date())
+    landing.prepare()
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        landing.handle_batch(batch, batch_id)
+        _refine(lake, now)
+        if is_time_to_compact(batch_id):
+            compact_gold_tables(lake.gold, list(lake.gold.tables))
+
+    stream = (topic or lake.topic).subscribe()
+    return start_stream(stream, handle_batch, landing.checkpoint, [*landing.tables, lake.silver.table], every)
+
+
+def take_over(
+    source: Source,
+    lake: Lake,
+    ledger_rows: DataFrame,
+    cursor: int,
+    silver_rows: DataFrame | None = None,
+    now: datetime | None = None,
+    topic: Topic | None = None,
+) -> FlowReport:
+    """Adopt the ledger, cursor, silver, bronze and unread topic that other tools left, and run the flow from there.
+
+    Bronze stays where ``lake`` says it is. New runs are numbered above every id that any of them
+    uses. Each step can be repeated after a stop, and once all are done they are never done again,
+    so a later call is just :func:`source_to_gold`.
+    """
+    spark, topic, done = lake.spark, topic or lake.topic, f"{lake.root}/_taken_over"
+    if not files.exists(spark, done):
+        steps = [lambda: lake.ledger.record(ledger_rows), lambda: lake.ledger.move_cursor(cursor), lake.bronze.adopt]
+        if silver_rows is not None:
+            steps.append(lambda: lake.silver.replace_runs(silver_rows.select(*RUN_KEY).distinct(), silver_rows))
+        run_together(spark, steps)
+        for taken in (lake.silver.read(), event_decode(topic.read()), lake.bronze.logged_runs()):
+            lake.ledger.avoid_run_ids(taken)
+        files.touch(spark, done)
+    return source_to_gold(source, lake, now, topic=topic)
+
+
+def load_changed_bronze(bronze: Bronze, silver: Silver, gold: Gold, as_of: datetime | None = None) -> DataFrame:
+    """Bring the runs that gained files in another tool's bronze into silver and gold. Returns them, with the reason."""
+    runs, _ = load_changed_files(bronze, silver, as_of)
+    if silver.table.exists():
+        silver_to_gold(silver, gold)
+    return runs
 
 
-def latest_run_refresh(bronze: Bronze, silver: Silver, gold: Gold, as_of: datetime) -> tuple[int, int]:
+def latest_run_refresh(bronze: Bronze, silver: Silver, gold: Gold, as_of: datetime | None = None) -> tuple[int, int]:
     """Bring only the newest run in bronze into silver and gold. Returns its ``(game_id, run_id)``."""
-    newest = materialize(latest_run(bronze.runs()))
+    newest = stage(latest_run(bronze.runs()))
     run = newest.first()
     if run is None:
         raise NoRunError("Bronze has no folder named game_id=<digits>/run_id=<digits>.")

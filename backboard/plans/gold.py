@@ -4,12 +4,13 @@ import logging
 from collections.abc import Sequence
 from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from backboard.operators.gold import GOLD_TABLES
 from backboard.session import run_together
+from backboard.sources.catalog import refresh_registered
 from backboard.sources.lake import Gold, Silver
-from backboard.sources.layout import Scope
+from backboard.sources.layout import Scope, by_run
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +27,15 @@ def silver_to_gold(
     if not silver.table.exists():
         raise FileNotFoundError(f"There is no silver table at {silver.table.path}.")
     latest = silver.changes.latest()
+    changed_runs = cache(partial(silver.changes.runs_between, up_to=latest))
 
     @cache
-    def changed_since(position: int) -> tuple[Scope, DataFrame]:
-        runs = silver.table.layout.locate(silver.changes.runs_between(position, latest))
-        return runs, silver.table.read_matching(runs)
+    def changed_scope(position: int, per_shot: bool) -> Scope:
+        return by_run(per_shot=per_shot).locate(changed_runs(position))
+
+    @cache
+    def changed_shots(position: int) -> DataFrame:
+        return silver.table.read_matching(changed_scope(position, True))
 
     all_shots, writes = cache(silver.read), {}
     for name in tables:
@@ -38,7 +43,8 @@ def silver_to_gold(
         if rebuild or position == 0:
             writes[name] = partial(_write, gold, name, latest, None, all_shots())
         elif position != latest:
-            writes[name] = partial(_write, gold, name, latest, *changed_since(position))
+            runs = changed_scope(position, gold.tables[name].layout.per_shot)
+            writes[name] = partial(_write, gold, name, latest, runs, changed_shots(position))
 
     counts = dict.fromkeys(tables, 0) | dict(zip(writes, run_together(silver.spark, list(writes.values()))))
     log.info("Rows written to gold: %s", counts)
@@ -46,13 +52,12 @@ def silver_to_gold(
 
 
 def _write(gold: Gold, name: str, position: int, runs: Scope | None, shots: DataFrame) -> int:
-    """Compute a table from ``shots`` for ``runs``, or for all if None, and count what then stands for them."""
-    table, rows = gold.tables[name], GOLD_TABLES[name](shots)
+    """Compute a table from ``shots`` for ``runs``, or for all if None. Returns the number of rows written for them."""
+    table, rows, counted = gold.tables[name], GOLD_TABLES[name](shots), Observation()
     if runs is None:
-        table.overwrite(rows)
-        stored = table.read()
+        table.overwrite(rows, counted)
     else:
-        table.replace(runs, rows)
-        stored = table.read_matching(runs)
+        table.replace(runs, rows, counted)
+    refresh_registered(gold, name, runs and runs.folders)
     gold.progress(name).move_to(position)
-    return stored.count()
+    return counted.get["rows"]

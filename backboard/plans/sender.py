@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backboard.clock import moment
 from backboard.operators import ledger as entries
-from backboard.operators.messages import event_decode, event_encode, in_sending_order, run_events
+from backboard.operators.messages import event_decode, in_sending_order
 from backboard.session import materialize, stage
 from backboard.sources.database import Source, source_scan
 from backboard.sources.ledger import Ledger
@@ -31,7 +32,12 @@ class SendReport:
 
 
 def publish_pending_games(
-    source: Source, ledger: Ledger, topic: Topic, now: datetime, max_games: int | None = None, strict: bool = False
+    source: Source,
+    ledger: Ledger,
+    topic: Topic,
+    now: datetime | None = None,
+    max_games: int | None = None,
+    strict: bool = False,
 ) -> SendReport:
     """Send the games above the cursor, all or the first ``max_games``, each as a new run.
 
@@ -40,20 +46,21 @@ def publish_pending_games(
 
     Missing numbers normally travel as nulls and are dealt with in silver. With ``strict``, a game
     that has any is refused instead. The other games are still sent, but the cursor stays below
-    the first refused game, so they are sent again with it once it is repaired.
+    the first refused game. Later calls try the refused games again and skip the delivered ones.
     """
     if max_games is not None and max_games < 1:
         raise ValueError("max_games must be at least 1.")
     cursor = ledger.cursor()
-    outcomes = _run_queue(entries.pending_games(source.games, cursor, max_games), source, ledger, topic, now, strict)
-    report = SendReport(0, 0, cursor) if outcomes is None else _report(outcomes, cursor)
+    queue = entries.pending_games(_not_sent_ahead(source, ledger), cursor, max_games)
+    outcomes = _run_queue(queue, source, ledger, topic, now, strict)
+    report = SendReport(0, 0, cursor) if outcomes is None else _report(outcomes, source, ledger, cursor)
     if report.cursor != cursor:
         ledger.move_cursor(report.cursor)
     log.info("%s", report)
     return report
 
 
-def resend_games(games: DataFrame, source: Source, ledger: Ledger, topic: Topic, now: datetime) -> int:
+def resend_games(games: DataFrame, source: Source, ledger: Ledger, topic: Topic, now: datetime | None = None) -> int:
     """Send the games in ``games.game_id`` again under new runs, as after a correction. Returns how many were sent.
 
     Games that the source does not list are left out, and so are those still waiting above the cursor.
@@ -64,8 +71,12 @@ def resend_games(games: DataFrame, source: Source, ledger: Ledger, topic: Topic,
     return 0 if outcomes is None else outcomes.count()
 
 
+def _not_sent_ahead(source: Source, ledger: Ledger) -> DataFrame:
+    return source.games.join(ledger.sent_ahead.read(), "id", "left_anti")
+
+
 def _run_queue(
-    queue: DataFrame, source: Source, ledger: Ledger, topic: Topic, now: datetime, strict: bool
+    queue: DataFrame, source: Source, ledger: Ledger, topic: Topic, now: datetime | None, strict: bool
 ) -> DataFrame | None:
     """Open, send and settle one run per queued game. Returns their outcomes, or None if the queue is empty."""
     last_run_id = ledger.last_run_id()
@@ -77,9 +88,9 @@ def _run_queue(
     try:
         outcomes = _send(source, runs, topic, now, strict)
     except Exception as error:
-        ledger.record(entries.ledger_rows(runs, entries.ERROR, now, str(error)))
+        ledger.record(entries.ledger_rows(runs, entries.ERROR, moment(now), str(error)))
         raise SendError(f"Sending the runs above {last_run_id} failed: {error}") from error
-    ledger.record(entries.settle(outcomes, now))
+    ledger.record(entries.settle(outcomes, moment(now)))
     return outcomes
 
 
@@ -88,7 +99,7 @@ def _log_skipped(ledger: Ledger, run_id: int) -> None:
     ledger.record(entries.ledger_rows(run.withColumn("game_id", F.lit(None).cast("long")), entries.SKIPPED))
 
 
-def _send(source: Source, runs: DataFrame, topic: Topic, now: datetime, strict: bool) -> DataFrame:
+def _send(source: Source, runs: DataFrame, topic: Topic, now: datetime | None, strict: bool) -> DataFrame:
     """Publish the acceptable runs, and return all runs with the ``error_message`` of those refused."""
     # One read of the source, so that each marker's count fits its shots even if the source is being edited.
     shots = materialize(source_scan(source, runs))
@@ -96,24 +107,28 @@ def _send(source: Source, runs: DataFrame, topic: Topic, now: datetime, strict:
         outcomes = stage(runs.join(entries.validation_errors(shots), "game_id", "left"))
     else:
         outcomes = runs.withColumn("error_message", F.lit(None).cast("string"))
-    events = run_events(outcomes.where(F.col("error_message").isNull()), shots)
-    topic.publish(event_encode(materialize(in_sending_order(events)), now))
+    topic.publish(in_sending_order(outcomes.where(F.col("error_message").isNull()), shots), now)
     return outcomes
 
 
-def _report(outcomes: DataFrame, cursor: int) -> SendReport:
-    game, refused = F.col("game_id"), F.col("error_message").isNotNull()
-    [(sent, failed, first_refused, reached)] = outcomes.agg(
-        F.count_if(~refused), F.count_if(refused), F.min(F.when(refused, game)), F.max(game)
-    ).collect()
-    if first_refused is not None:
-        [(reached,)] = outcomes.where(game < first_refused).agg(F.max(game)).collect()
-    return SendReport(sent, failed, cursor if reached is None else reached)
+def _report(outcomes: DataFrame, source: Source, ledger: Ledger, cursor: int) -> SendReport:
+    """Count the outcomes, and find the last delivered game that has no undelivered one below it."""
+    game, refused = F.col("id"), F.col("error_message").isNotNull()
+    [(sent, failed, reached)] = outcomes.agg(F.count_if(~refused), F.count_if(refused), F.max("game_id")).collect()
+    delivered = outcomes.where(~refused).select(F.col("game_id").alias("id"))
+    if failed:
+        ledger.sent_ahead.append(delivered)
+    if ledger.sent_ahead.exists():
+        waiting = _not_sent_ahead(source, ledger).where(game > cursor).join(delivered, "id", "left_anti")
+        [(first_waiting,)] = waiting.agg(F.min(game)).collect()
+        passed = delivered.union(ledger.sent_ahead.read()).where(F.lit(first_waiting is None) | (game < first_waiting))
+        [(reached,)] = passed.agg(F.greatest(F.max(game), F.lit(cursor))).collect()
+    return SendReport(sent, failed, reached)
 
 
-def recover_started_runs(ledger: Ledger, topic: Topic, now: datetime) -> DataFrame:
+def recover_started_runs(ledger: Ledger, topic: Topic, now: datetime | None = None) -> DataFrame:
     """Settle the runs that a dead sender left as started, by what reached the topic. Returns their new rows."""
     decoded = event_decode(topic.read(), keep=["received_at"])
-    outcomes = materialize(entries.recovered_outcomes(ledger.read(), decoded, now))
+    outcomes = materialize(entries.recovered_outcomes(ledger.read(), decoded, moment(now)))
     ledger.record(outcomes)
     return outcomes

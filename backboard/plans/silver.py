@@ -10,27 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from backboard import schemas
+from backboard.clock import moment
 from backboard.operators import quality
-from backboard.operators.bronze import bronze_runs, bronze_scan, in_own_folder
-from backboard.operators.joins import lookup, matching
-from backboard.operators.silver import current_runs, rejected_events, silver_shots
-from backboard.schemas import RUN_KEY, STRING, schema
+from backboard.operators.bronze import bronze_runs, bronze_scan, in_own_folder, lines_per_run, parse_lines
+from backboard.operators.joins import lookup, matching, not_matching
+from backboard.operators.silver import as_events, current_runs, rejected_events, silver_shots, usable_events
+from backboard.schemas import EVENT_KEY, RUN_KEY, STRING, schema
 from backboard.session import materialize, run_together, stage
-from backboard.sources.bronze import Bronze, BronzeFolder
+from backboard.sources.bronze import Bronze, BronzeFolder, with_run_folder
 from backboard.sources.lake import Silver
 from backboard.sources.layout import by_run
 from backboard.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# Shot types are free text. The log shows the most common; the report has them all.
-LOGGED_SHOT_TYPES = 20
-
 _COUNTS = ("bronze_count", "silver_count", "records_removed", "invalid_coordinates", "invalid_shot_types")
 
 
 class VerificationError(RuntimeError):
-    """Reading silver back did not give the rows that were written."""
+    """Reading a layer back did not give the rows that were written."""
 
 
 @dataclass(frozen=True)
@@ -47,40 +45,54 @@ def store_events(events: DataFrame, silver: Silver, as_of: datetime) -> None:
     silver.replace_runs(_storable_runs(events), silver_shots(events, as_of))
 
 
-def bronze_to_silver(bronze: Bronze, silver: Silver, as_of: datetime, runs: DataFrame | None = None) -> SilverReport:
+def bronze_to_silver(
+    bronze: Bronze, silver: Silver, as_of: datetime | None = None, runs: DataFrame | None = None
+) -> SilverReport:
     """Clean bronze into silver, report on the cleaning, and verify the write by reading it back.
 
-    Without ``runs``, all files are read and each shot goes to the run that it names itself, so
-    ``bronze`` must be complete; for a part of it, use :func:`replace_runs`. With ``runs``, only
-    their folders are read, and shots that name another run are left out.
+    Without ``runs``, all files are read and each shot goes to the run that it names itself. A run
+    that has a folder is replaced; stray shots of any other run are merged, event by event, into
+    what silver has of it. With ``runs``, only their folders are read, and stray shots are left out.
     """
-    if runs is None:
-        events = materialize(bronze_scan(bronze.lines()).drop("object_path"))
-        runs = _storable_runs(events).union(bronze.runs()).distinct()
-    else:
-        events = materialize(_own_events(bronze, runs))
-    runs = silver.replace_runs(runs, silver_shots(events, as_of))
-    stored = silver.read_runs(runs)
-    (totals, per_run), shot_types = run_together(
-        silver.spark, [lambda: _verify(quality.cleaning_report(events), stored), lambda: _count_shot_types(stored)]
-    )
-    return SilverReport(totals, per_run, shot_types)
+    if runs is not None:
+        return _store(materialize(_own_events(bronze.lines_of(runs))), runs, silver, as_of)
+    events = materialize(bronze_scan(bronze.lines()).drop("object_path"))
+    named, with_folder = _storable_runs(events), with_run_folder(bronze.listing()).select(*RUN_KEY)
+    silver.table.recover()
+    earlier = materialize(silver.read_runs(stage(not_matching(named, with_folder)))) if silver.table.exists() else None
+    return _store(events, named.union(with_folder).distinct(), silver, as_of, earlier)
 
 
 def _storable_runs(events: DataFrame) -> DataFrame:
     return bronze_runs(events).where(F.col("game_id").isNotNull())
 
 
-def _own_events(bronze: Bronze, runs: DataFrame) -> DataFrame:
-    return in_own_folder(bronze_scan(bronze.lines_of(runs))).drop("object_path")
+def _own_events(lines: DataFrame) -> DataFrame:
+    return in_own_folder(parse_lines(lines)).drop("object_path")
+
+
+def _store(
+    events: DataFrame, runs: DataFrame, silver: Silver, as_of: datetime | None, earlier: DataFrame | None = None
+) -> SilverReport:
+    """Replace ``runs`` by the cleaned ``events``, merged with any ``earlier`` silver rows, and verify the result."""
+    expected = quality.cleaning_report(events).withColumn("rows_carried", F.lit(0))
+    if earlier is not None:
+        carried = not_matching(earlier, usable_events(events).select(*EVENT_KEY))
+        expected = quality.run_row_counts(expected.drop("rows_carried"), carried, "rows_carried")
+        events = events.unionByName(as_events(earlier), allowMissingColumns=True)
+    stored = silver.read_runs(silver.replace_runs(runs, silver_shots(events, moment(as_of))))
+    (totals, per_run), shot_types = run_together(
+        silver.spark, [lambda: _verify(expected, stored), lambda: materialize(quality.shot_type_counts(stored))]
+    )
+    return SilverReport(totals, per_run, shot_types)
 
 
-def _verify(cleaning: DataFrame, stored: DataFrame) -> tuple[dict[str, int], DataFrame]:
+def _verify(expected: DataFrame, stored: DataFrame) -> tuple[dict[str, int], DataFrame]:
     read_back = quality.quality_report(stored).withColumnRenamed("silver_count", "stored_rows")
     runs = materialize(
-        lookup(cleaning, read_back, RUN_KEY, "left")
+        lookup(expected, read_back, RUN_KEY, "left")
         .fillna(0, [name for name in read_back.columns if name not in RUN_KEY])
-        .withColumn("verified", F.expr("stored_rows = silver_count"))
+        .withColumn("verified", F.expr("stored_rows = silver_count + rows_carried"))
     )
     sums = (F.zeroifnull(F.sum(name)) for name in _COUNTS)
     [(unverified, *counts)] = runs.agg(F.count_if(~F.col("verified")), *sums).collect()
@@ -91,22 +103,59 @@ def _verify(cleaning: DataFrame, stored: DataFrame) -> tuple[dict[str, int], Dat
     return totals, runs
 
 
-def _count_shot_types(stored: DataFrame) -> DataFrame:
-    shot_types = materialize(quality.shot_type_counts(stored))
-    log.info("Shots by type and outcome: %s", shot_types.orderBy(F.desc("shot_count")).take(LOGGED_SHOT_TYPES))
-    return shot_types
+def load_landed_runs(bronze: BronzeFolder, silver: Silver, as_of: datetime | None = None) -> SilverReport | None:
+    """Load the runs that have landed or grown since the last call; None if there are none.
 
-
-def load_landed_runs(bronze: BronzeFolder, silver: Silver, as_of: datetime) -> SilverReport | None:
-    """Load the runs that have landed or grown since the last call; None if there are none."""
+    Only their folders are opened, and a run that gives fewer lines than were landed is an error
+    before anything is written. Bronze without a log is followed by :func:`load_changed_files`.
+    """
+    if not bronze.is_logged():
+        return load_changed_files(bronze, silver, as_of)[1]
     loaded, landed = silver.bronze_progress.position(), bronze.changes.latest()
     if loaded == landed:
         return None
-    report = bronze_to_silver(bronze, silver, as_of, bronze.changes.runs_between(loaded, landed))
+    logged = bronze.changes.runs_between(loaded, landed)
+    parsed = materialize(parse_lines(bronze.lines_of(logged)))
+    if short := lookup(logged, lines_per_run(parsed), RUN_KEY, "left").where("zeroifnull(lines_read) < lines").first():
+        raise VerificationError(
+            f"Game {short.game_id}, run {short.run_id}: {short.lines} lines were landed, {short.lines_read or 0} read."
+        )
+    report = _store(in_own_folder(parsed).drop("object_path"), logged.select(*RUN_KEY).distinct(), silver, as_of)
     silver.bronze_progress.move_to(landed)
     return report
 
 
+def load_changed_files(
+    bronze: Bronze, silver: Silver, as_of: datetime | None = None
+) -> tuple[DataFrame, SilverReport | None]:
+    """Follow bronze that another tool fills: load again every run with a file that is new or has another length.
+
+    Modification times play no part, and nothing is written to bronze. Returns those runs with their
+    ``reason`` (``new`` or ``changed``) and ``file_count``, and the report if there were any.
+    """
+    listed, known = stage(with_run_folder(bronze.listing())), silver.loaded_files.read()
+    sightings = listed.withColumn("is_listed", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    per_file = sightings.groupBy(*known.columns).agg(
+        F.count("is_listed").alias("present"), F.bool_or(F.col("is_listed").isNull()).alias("loaded")
+    )
+    runs = stage(
+        per_file.groupBy(*RUN_KEY)
+        .agg(
+            F.when(F.bool_or("loaded"), "changed").otherwise("new").alias("reason"),
+            F.sum("present").alias("file_count"),
+            F.bool_and("loaded").alias("in_step"),
+        )
+        .where("NOT in_step")
+        .drop("in_step")
+    )
+    if runs.isEmpty():
+        return runs, None
+    their_files = matching(listed, runs.select(*RUN_KEY))
+    report = _store(materialize(_own_events(bronze.lines_in(their_files))), runs, silver, as_of)
+    silver.loaded_files.append(not_matching(their_files.select(*known.columns), known))
+    return runs, report
+
+
 def replace_runs(bronze: Bronze, silver: Silver, as_of: datetime, added_fields: Sequence[StructField] = ()) -> None:
     """Replace exactly the runs that have a folder in ``bronze``, even those without a usable line.
 
@@ -118,14 +167,14 @@ def replace_runs(bronze: Bronze, silver: Silver, as_of: datetime, added_fields:
     silver.replace_runs(runs, silver_shots(events, as_of))
 
 
-def backfill_missing_runs(bronze: Bronze, silver: Silver, as_of: datetime) -> DataFrame:
+def backfill_missing_runs(bronze: Bronze, silver: Silver, as_of: datetime | None = None) -> DataFrame:
     """Load every bronze run that silver lacks. Returns each run's ``action`` and its verified row count."""
     silver.table.recover()
     runs = stage(bronze.runs())
     scope = silver.table.layout.locate(runs)
     before = materialize(quality.run_row_counts(runs, silver.table.read_matching(scope), "rows_before"))
     missing = before.where(F.col("rows_before") == 0)
-    rows = materialize(silver_shots(_own_events(bronze, missing), as_of))
+    rows = materialize(silver_shots(_own_events(bronze.lines_of(missing)), moment(as_of)))
     silver.replace_runs(missing, rows)
 
     action = F.when(F.col("rows_before") > 0, "skipped").when(F.col("rows_new") > 0, "loaded").otherwise("empty")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backboard.operators import careers, neighbours, plays, pools, shooting, sketches
+from backboard.operators import careers, neighbours, plays, pools, shooting, sides, sketches
 from backboard.plans.activity import store_daily_players
 from backboard.queries import inputs
 from backboard.session import scratch_folder
@@ -88,3 +88,8 @@ def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
 def career_chart_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fair and repeatable sample of fifty shots per player, with weights."""
     return sketches.career_chart_sample(read_export(spark, data_dir, "shots"))
+
+
+def player_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each player was on the home or the away side of each game, and how that is known."""
+    return sides.player_sides(read_export(spark, data_dir, "shots"))

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backboard.operators import bronze, messages
+from backboard.operators import bronze, messages, quality
 from backboard.queries import inputs
 from backboard.queries.inputs import AS_OF
 from backboard.session import materialize
 from backboard.sources.database import read_export
-from backboard.streaming.landing import land_bronze
+from backboard.streaming import landing
 
 
 def event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +28,21 @@ def closed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic in bronze. Returns every line read back, with the game, run and date of its folder."""
     lake = inputs.empty_lake(spark)
-    land_bronze(inputs.topic(spark, data_dir), lake.bronze, lake.landing_state, AS_OF.date())
+    landing.land_bronze(inputs.topic(spark, data_dir), lake.bronze, lake.landing_state, AS_OF.date())
     return lake.bronze.landed()
 
 
+def settle_open_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the topic and settle its open runs by the ledger. Returns where each one's shots then are."""
+    lake, ledger = inputs.empty_lake(spark), read_export(spark, data_dir, "load_runs")
+    topic = inputs.topic(spark, data_dir)
+    runs = landing.settle_open_runs(topic, lake.bronze, lake.landing_state, ledger, AS_OF.date())
+    state = landing.Landing(lake.bronze, lake.landing_state)
+    runs = quality.run_row_counts(runs, lake.bronze.landed(), "lines_in_bronze")
+    runs = quality.run_row_counts(runs, messages.event_decode(state.quarantined()), "quarantined")
+    return quality.run_row_counts(runs, state.waiting(), "still_waiting")
+
+
 def bronze_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events in all bronze files, read with the fixed schema; a damaged line gives nulls."""
     return bronze.bronze_scan(inputs.bronze_files(spark, data_dir).lines())

@@ -4,6 +4,7 @@ Each brings a job into the state that a bad day leaves behind, runs the ordinary
 returns what is stored in the end.
 """
 
+import uuid
 from contextlib import suppress
 from functools import partial, reduce
 
@@ -11,29 +12,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backboard.operators import messages, quality
+from backboard.operators.bronze import latest_run
 from backboard.operators.gold import GOLD_TABLES
+from backboard.operators.joins import matching, not_matching
 from backboard.operators.ordering import with_position
-from backboard.plans import compaction, sender
+from backboard.plans import compaction, flow, sender
 from backboard.plans.gold import silver_to_gold
+from backboard.plans.serving import Dashboard
 from backboard.plans.silver import replace_runs
 from backboard.queries import inputs
 from backboard.queries.inputs import AS_OF
 from backboard.schemas import RUN_KEY
-from backboard.session import materialize, run_together, shuffle_partitions
+from backboard.session import materialize, run_together, shuffle_partitions, stage
+from backboard.sources import catalog
+from backboard.sources.bronze import BronzeArchive, with_run_folder
 from backboard.sources.database import Source, read_export
 from backboard.sources.lake import Lake
 from backboard.sources.layout import FOLDER
 from backboard.sources.topic import FolderTopic
 from backboard.streaming.landing import Landing, land_bronze
 
-SMALL_FILES_PER_FOLDER = 8
+SMALL_FILES_PER_FOLDER = 4
+
+# Each page's position, player, event and points.
+_PAGE_COLUMNS = {
+    "game": ("game_rank", "NULL", "NULL", "total_points"),
+    "player": ("scorer_rank", "player_id", "NULL", "points"),
+    "chart": ("row_number() OVER (PARTITION BY player_id ORDER BY event_id)", "player_id", "event_id", "points_scored"),
+}
 
 
 class _TopicLostBeforeMarkers(FolderTopic):
     """Delivers a run's shots and then fails."""
 
-    def publish(self, encoded: DataFrame) -> None:
-        super().publish(encoded.where(F.col("type") != messages.RUN_END))
+    def send(self, shots: DataFrame) -> None:
+        super().send(shots)
         raise ConnectionError("drill: the topic went away before the end marker")
 
 
@@ -122,3 +135,43 @@ def compact_gold_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, result in compaction.compact_gold_tables(gold).items()
     )
     return reduce(DataFrame.union, reports)
+
+
+def load_changed_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three calls on another tool's bronze: with each older run's first file, with all, and with nothing new."""
+    root, complete = inputs.empty_lake(spark).root, inputs.archive(spark, sf_dir)
+    firsts = stage(with_run_folder(complete.listing()).groupBy(*RUN_KEY).agg(F.min("object_path").alias("object_path")))
+    early = BronzeArchive(matching(complete.lines(), not_matching(firsts, latest_run(firsts)).select("object_path")))
+
+    def call(number: int, bronze: BronzeArchive) -> DataFrame:
+        lake = Lake(spark, root)
+        runs = flow.load_changed_bronze(bronze, lake.silver, lake.gold, AS_OF)
+        counted = quality.run_row_counts(runs, lake.silver.read(), "silver_rows")
+        scored = counted.join(lake.gold.read("game_stats"), RUN_KEY, "left")
+        points = F.zeroifnull("total_points").alias("points")
+        return materialize(scored.select(F.lit(number).alias("call_no"), *counted.columns, points))
+
+    return call(1, early).union(call(2, complete)).union(call(3, complete))
+
+
+def serve_stored_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Open the dashboard's pages on registered gold, then load new runs, compact, and open them again."""
+    lake, namespace = inputs.lake_with_gold(spark, sf_dir), f"drill_{uuid.uuid4().hex}"
+    catalog.register_gold(lake.gold, namespace, f"{lake.root}/catalog")
+
+    def shown(visit: int, name: str) -> DataFrame:
+        page = Dashboard(spark, namespace).serve(name)
+        position, *figures = _PAGE_COLUMNS[name]
+        longs = (f"bigint({value})" for value in (*figures, page.choices.count()))
+        rows = page.rows.selectExpr(str(visit), f"'{name}'", position, *RUN_KEY, *longs)
+        names = ["visit", "page", "position", *RUN_KEY, "player_id", "event_id", "points", "run_choices"]
+        return materialize(rows.toDF(*names))
+
+    def open_pages(visit: int) -> list[DataFrame]:
+        return run_together(spark, [partial(shown, visit, name) for name in Dashboard.PAGES])
+
+    before = open_pages(1)
+    replace_runs(inputs.archive(spark, sf_dir), lake.silver, AS_OF)
+    silver_to_gold(lake.silver, lake.gold)
+    compaction.compact_gold_tables(lake.gold)
+    return reduce(DataFrame.union, before + open_pages(2))

@@ -9,9 +9,11 @@ from backboard.plans.careers import CareerTotals
 from backboard.plans.silver import replace_runs
 from backboard.queries import inputs
 from backboard.queries.inputs import AS_OF
+from backboard.schemas import RUN_KEY
 from backboard.session import materialize, scratch_folder
 from backboard.sources import catalog
-from backboard.sources.database import Source
+from backboard.sources.database import Source, read_export
+from backboard.sources.lake import Lake
 
 ZONE_RELIANCE = """
     SELECT player_id, game_id, run_id, zones.attempts, zones.points,
@@ -70,6 +72,18 @@ def source_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.gold.read("player_stats")
 
 
+def take_over_installation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adopt the exported ledger, cursor, silver, bronze and topic, and carry on. Returns every run in gold."""
+    bronze = inputs.archive(spark, data_dir).unpack(scratch_folder(spark, "bronze"))
+    lake = Lake(spark, scratch_folder(spark, "lake"), bronze.path)
+    read_export(spark, data_dir, "shot_messages").write.parquet(lake.topic.path)
+    source, ledger = Source.from_exports(spark, data_dir), read_export(spark, data_dir, "load_runs")
+    flow.take_over(source, lake, ledger, inputs.cursor(spark, data_dir), inputs.silver(spark, data_dir), AS_OF)
+    runs = lake.gold.read("game_stats").join(lake.ledger.read(), RUN_KEY, "left")
+    cursor = F.lit(lake.ledger.cursor()).cast("long").alias("cursor_after")
+    return runs.select(*RUN_KEY, "total_shots", "total_points", "unique_players", "status", cursor)
+
+
 def latest_run_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the newest bronze run into stored silver and gold. Returns the game statistics with that run marked."""
     lake = inputs.lake_with_gold(spark, data_dir)
@@ -91,8 +105,7 @@ def register_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """An analyst's SQL with named parameters: who took at least five shots from the outer zone in a game."""
-    silver = materialize(inputs.silver(spark, data_dir))
-    tables = {name: build(silver) for name, build in gold.GOLD_TABLES.items()}
+    tables = inputs.lake_with_gold(spark, data_dir).gold.read_all()
     return catalog.sql_query(spark, tables, ZONE_RELIANCE, {"zone": "three_point", "min_attempts": 5})
 
 

@@ -44,8 +44,8 @@ def archive(spark: SparkSession, data_dir: str) -> BronzeArchive:
 
 
 def bronze_files(spark: SparkSession, data_dir: str) -> BronzeArchive:
-    """The exported bronze lines, unpacked into their files."""
-    return archive(spark, data_dir).unpack(scratch_folder(spark, "bronze"))
+    """The exported bronze lines, as JSON-lines files."""
+    return archive(spark, data_dir).as_json_lines(scratch_folder(spark, "bronze"))
 
 
 def empty_lake(spark: SparkSession) -> Lake:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from backboard.models import anomalies, clusters, forecast, make_probability, ratings
+from backboard.models import anomalies, clusters, forecast, make_probability, ratings, win_probability
 from backboard.operators.shooting import shot_profiles
 from backboard.session import scratch_folder
 from backboard.sources.database import read_export
@@ -20,6 +20,12 @@ def make_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home side's chance of winning after every shot, by a model that has not seen the newest games."""
+    traced, _ = win_probability.win_probabilities(read_export(spark, data_dir, "shots"))
+    return traced
+
+
 def learned_shot_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable shot in one of twelve zones learned from where shots are taken."""
     return clusters.learned_shot_zones(read_export(spark, data_dir, "shots"), scratch_folder(spark, "zone-centres"))

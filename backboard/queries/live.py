@@ -1,11 +1,16 @@
 """Queries that run a streaming job until its input is drained, and return the table that it keeps."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from backboard.operators.messages import ROUTE_MARKER, event_decode
+from backboard.plans.flow import start_continuous_flow
+from backboard.plans.sender import publish_pending_games
 from backboard.queries import inputs
 from backboard.queries.inputs import AS_OF
+from backboard.schemas import RUN_KEY
 from backboard.session import scratch_folder
-from backboard.sources.database import read_export
+from backboard.sources.database import Source, read_export
 from backboard.streaming import layers, monitors
 
 REPLAY_BATCHES = 3
@@ -47,3 +52,29 @@ def stream_late_shots(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stalled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's sessions of traffic, with those flagged that fell silent before a marker."""
     return monitors.stream_stalled_runs(inputs.topic(spark, data_dir), scratch_folder(spark, "sessions")).read()
+
+
+def continuous_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the pending games in two rounds while one stream takes them into gold. Returns each run's real times."""
+    lake, source = inputs.lake_with_ledger(spark, data_dir), Source.from_exports(spark, data_dir)
+    last_old_run, pending = lake.ledger.last_run_id(), source.games.where(F.col("id") > lake.ledger.cursor()).count()
+    first_round = (pending + 1) // 2
+    running = start_continuous_flow(lake, every="1 second")
+    try:
+        for games in filter(None, (first_round, pending - first_round)):
+            publish_pending_games(source, lake.ledger, lake.topic, max_games=games)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+
+    emitted = F.col("emitted_at").cast("timestamp")
+    messages = event_decode(lake.topic.read()).groupBy(*RUN_KEY)
+    sent = messages.agg(
+        F.min_by(emitted, "msg_offset").alias("first_emitted_at"),
+        F.max(F.when(F.col("route") == ROUTE_MARKER, emitted)).alias("marker_emitted_at"),
+    )
+    runs = lake.ledger.read().where(F.col("run_id") > last_old_run)
+    traced = runs.join(sent, RUN_KEY, "left").join(lake.gold.read("game_stats"), RUN_KEY, "left")
+    round_no = F.when(F.col("run_id") <= last_old_run + first_round, 1).otherwise(2).alias("round_no")
+    times = ("first_emitted_at", "marker_emitted_at", "finished_at", "last_updated")
+    return traced.select("run_id", "game_id", round_no, "total_shots", "total_points", *times)

@@ -1,5 +1,7 @@
 WITH objects AS MATERIALIZED (
-    FROM bronze_lines WHERE json_valid(line_text) AND regexp_matches(line_text, '^\s*\{')
+    FROM bronze_lines
+    WHERE json_valid(line_text) AND regexp_matches(line_text, '^\s*\{')
+      AND NOT regexp_matches(regexp_replace(line_text, '"([^"\\]|\\.)*"', '', 'g'), '(?i)nan|inf')
 ), entries AS (
     SELECT object_path, line_no, entry.key AS field_name, arg_max(entry.type, entry.id) AS kind
     FROM objects, json_each(line_text) AS entry

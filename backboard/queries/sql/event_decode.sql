@@ -1,6 +1,8 @@
 WITH docs AS (
     SELECT msg_offset,
-           if(json_valid(msg_value) AND regexp_full_match(msg_value, '[ \t]*\{[^\r\n]*'), msg_value, NULL) AS doc
+           regexp_matches(regexp_replace(msg_value, '"([^"\\]|\\.)*"', '', 'g'), '(?i)nan|inf') AS has_bare_word,
+           json_valid(msg_value) AND NOT has_bare_word AS is_json,
+           if(is_json AND regexp_full_match(msg_value, '[ \t]*\{[^\r\n]*'), msg_value, NULL) AS doc
     FROM shot_messages
 ), typed AS (
     SELECT *, ${event_fields} AS e, if(json_exists(doc, 'type'), doc ->> 'type', 'SHOT') AS kind FROM docs

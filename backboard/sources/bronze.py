@@ -1,25 +1,30 @@
 """Bronze: the shot messages as they came, one per line, under ``game_id=/run_id=/date=`` folders."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
 from datetime import date
+from itertools import islice
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from backboard import files, schemas
 from backboard.functions import paths
 from backboard.operators.bronze import folder_runs
 from backboard.operators.joins import matching
-from backboard.schemas import DATE, RUN_KEY, STRING, schema
-from backboard.session import no_rows, shuffle_partitions
+from backboard.schemas import LONG, RUN_KEY, STRING, schema
+from backboard.session import no_rows, scratch_folder, shuffle_partitions
 from backboard.sources.changes import ChangeLog
+from backboard.sources.layout import by_run
+from backboard.sources.tables import Table
 
-# Up to this many runs are picked by name, which leaves all other files unopened. More are picked by a join.
-MAX_NAMED_RUNS = 10_000
+# The driver holds the file names of at most this many folders at a time.
+FOLDERS_PER_SCAN = 100_000
 
 _LINES = schema(object_path=STRING, line_text=STRING)
-_LANDED = schema(schemas.RUNS, date=DATE, line_text=STRING)
+_FILES = schema(object_path=STRING, length=LONG)
 
 
 class Bronze(ABC):
@@ -32,87 +37,129 @@ class Bronze(ABC):
         """Every line, as ``object_path`` and ``line_text``."""
 
     @abstractmethod
-    def paths(self) -> DataFrame:
-        """The ``object_path`` of every file."""
+    def listing(self) -> DataFrame:
+        """The ``object_path`` of every file, and a ``length`` that changes when the file grows."""
 
-    def runs(self) -> DataFrame:
-        """The runs that have a folder, found without reading a line."""
-        return folder_runs(self.paths())
+    @abstractmethod
+    def lines_in(self, folders: DataFrame) -> DataFrame:
+        """The lines in some run folders, given in the column ``folder``."""
 
+    @abstractmethod
     def lines_of(self, runs: DataFrame) -> DataFrame:
-        """The lines in the folders of ``runs``."""
-        wanted = runs.select(*RUN_KEY).dropna()
-        few = wanted.take(MAX_NAMED_RUNS + 1)
-        if len(few) > MAX_NAMED_RUNS:
-            return matching(self._placed_lines(), wanted).drop(*RUN_KEY)
-        return self._lines_of_few(few) if few else no_rows(self.spark, _LINES)
-
-    def _lines_of_few(self, runs: list[Row]) -> DataFrame:
-        names = ", ".join(f"'{game_id}/{run_id}'" for game_id, run_id in runs)
-        return self._placed_lines().where(f"concat(game_id, '/', run_id) IN ({names})").drop(*RUN_KEY)
+        """The lines in all folders that name one of ``runs``."""
 
-    def _placed_lines(self) -> DataFrame:
-        return self.lines().select("*", *paths.folder_ids(F.col("object_path")))
+    def runs(self) -> DataFrame:
+        """The runs that have a folder, found without reading a line."""
+        return folder_runs(self.listing())
 
 
 class BronzeFolder(Bronze):
     """Bronze as text files below one folder, which is only ever added to.
 
-    ``changes`` lists the runs to which each landing added lines.
+    ``changes`` lists the runs to which each landing added, with the ``lines`` that they then have at
+    least. Once there is such a log, it is the index: finding and reading runs lists nothing else.
+    Bronze that another tool writes has no log and is listed instead, until :meth:`adopt` indexes it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         if not path:
             raise ValueError("Bronze needs a location.")
         self.spark, self.path = spark, str(path).rstrip("/")
-        self.changes = ChangeLog(spark, f"{self.path}/_changes")
+        self.changes = ChangeLog(spark, f"{self.path}/_changes", schema(schemas.RUNS, lines=LONG))
+        self._adopted = Table(spark, f"{self.path}/_adopted", schema(schemas.RUNS, folder=STRING), by_run())
+
+    def is_logged(self) -> bool:
+        """Whether this library has landed or adopted anything here."""
+        return self.changes.latest() > 0
 
     def lines(self) -> DataFrame:
-        return self._read([self.path])
+        return self._scan(files.visible_names(self.spark, self.path), self._read, _LINES)
+
+    def listing(self) -> DataFrame:
+        return self._scan(files.visible_names(self.spark, self.path), self._list, _FILES)
+
+    def runs(self) -> DataFrame:
+        return self.logged_runs() if self.is_logged() else super().runs()
 
-    def paths(self) -> DataFrame:
-        listing = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
-        return listing.select(self._below_root("path"))
+    def logged_runs(self) -> DataFrame:
+        """The runs that were landed or adopted here."""
+        return self.changes.runs_between(0, self.changes.latest()).select(*RUN_KEY).distinct()
 
-    def landed(self, batch_id: int | None = None) -> DataFrame:
-        """What :meth:`write` stored, in all or for one batch: each line with the game, run and date of its folder."""
-        if not files.any_in(self.spark, self.path, "game_id=*"):
-            return no_rows(self.spark, _LANDED)
-        text = self.spark.read.schema(_LANDED).text(self.path, lineSep="\n")
-        if batch_id is not None:
-            text = text.where(F.col("_metadata.file_name").startswith(f"{_file_stem(batch_id)}-"))
-        return text.select(*_LANDED.names)
+    def lines_in(self, folders: DataFrame) -> DataFrame:
+        names = (folder for (folder,) in folders.select("folder").distinct().toLocalIterator())
+        return self._scan(names, self._read, _LINES)
+
+    def lines_of(self, runs: DataFrame) -> DataFrame:
+        runs = runs.select(*RUN_KEY).dropna()
+        if not self.is_logged():
+            return self.lines_in(matching(with_run_folder(self.listing()), runs))
+        folders = runs.withColumn("folder", paths.usual_folder())
+        return self.lines_in(folders.union(self._adopted.read_matching(runs)) if self._adopted.exists() else folders)
+
+    def adopt(self) -> None:
+        """List the run folders that are here, whoever wrote them, and announce their runs as changed. No file moves."""
+        if files.exists(self.spark, self.path) and any(files.visible_names(self.spark, self.path)):
+            self._adopted.overwrite(with_run_folder(self.listing()).select(*RUN_KEY, "folder").distinct())
+            found = self._adopted.read().groupBy(*RUN_KEY).agg(F.count("*").alias("lines"))
+            with self.changes.writing(found):
+                pass
+
+    def landed(self) -> DataFrame:
+        """What :meth:`write` stored: each line with the game, run and date of its folder."""
+        return _placed(self.lines() if files.exists(self.spark, self.path) else no_rows(self.spark, _LINES))
 
     def write(self, shots: DataFrame, landing_date: date, batch_id: int, again: bool = False) -> None:
         """Add the ``msg_value`` of decoded shots unchanged, in files named after the batch.
 
-        With ``again``, an earlier attempt may have stored some of the batch, and only the rest is added.
+        With ``again``, an earlier attempt may have stored some of the batch. The folders of the
+        batch's runs are then read, and only the rest is added.
         """
-        lines = shots.select(*RUN_KEY, F.col("msg_value").alias("line_text"))
+        lines, stem = shots.select(*RUN_KEY, F.col("msg_value").alias("line_text")), f"shots-{batch_id}"
         if again:
-            lines = lines.exceptAll(self.landed(batch_id).drop("date"))
+            present = self.lines_in(lines.select(paths.usual_folder().alias("folder")))
+            lines = lines.exceptAll(_placed(present.where(F.col("object_path").contains(f"/{stem}-"))).drop("date"))
         # A run's messages lie together on the topic, so most runs get one file and a huge one gets many.
         spread = lines.repartition(shuffle_partitions(self.spark), *RUN_KEY, F.spark_partition_id())
         writer = spread.withColumn("date", F.lit(landing_date)).write.mode("append").partitionBy(*RUN_KEY, "date")
-        writer.option("mapreduce.output.basename", _file_stem(batch_id)).text(self.path)
-
-    def _lines_of_few(self, runs: list[Row]) -> DataFrame:
-        """Go straight to the run folders. Only if one is not in its usual place is all of bronze listed."""
+        writer.option("mapreduce.output.basename", stem).text(self.path)
+
+    def _scan(self, names: Iterator[str], load: Callable[[list[str]], DataFrame], columns: StructType) -> DataFrame:
+        """Load what lies under ``names``. More than one portion of them is gathered in a scratch table."""
+        portion = list(islice(names, FOLDERS_PER_SCAN))
+        if len(portion) < FOLDERS_PER_SCAN:
+            return self._load_present(portion, load, columns)
+        gathered = scratch_folder(self.spark, "bronze")
+        while portion:
+            self._load_present(portion, load, columns).write.mode("append").parquet(gathered)
+            portion = list(islice(names, FOLDERS_PER_SCAN))
+        return self.spark.read.schema(columns).parquet(gathered)
+
+    def _load_present(self, names: list[str], load: Callable[[list[str]], DataFrame], columns: StructType) -> DataFrame:
+        """Names are checked one by one only if Spark, which checks them side by side, misses one."""
+        if not names:
+            return no_rows(self.spark, columns)
         try:
-            return self._read([f"{self.path}/game_id={game_id}/run_id={run_id}" for game_id, run_id in runs])
+            return load([files.literal(f"{self.path}/{name}") for name in names])
         except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
+            present = [name for name in names if files.exists(self.spark, f"{self.path}/{name}")]
+            if error.getCondition() != "PATH_NOT_FOUND" or present == names:
                 raise
-            return super()._lines_of_few(runs)
+            return self._load_present(present, load, columns)
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        text = self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
-        return text.select(self._below_root("_metadata.file_path"), F.col("value").alias("line_text"))
+    def _read(self, places: list[str]) -> DataFrame:
+        text = self.spark.read.text(places, lineSep="\n", recursiveFileLookup=True)
+        # Decoding a URL would take a plus sign for a space.
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        return text.select(self._below_root(path), F.col("value").alias("line_text"))
 
-    def _below_root(self, column: str) -> Column:
+    def _list(self, places: list[str]) -> DataFrame:
+        found = self.spark.read.load(places, format="binaryFile", recursiveFileLookup=True)
+        return found.select(self._below_root(F.col("path")), "length")
+
+    def _below_root(self, path: Column) -> Column:
         """The part of a file's path below the root, whose own name must not be taken for a run or a date."""
         depth = len([part for part in files.qualified(self.spark, self.path).split("/") if part])
-        return F.regexp_replace(column, f"^(?:[^/]+/+){{{depth}}}", "").alias("object_path")
+        return F.regexp_replace(path, f"^(?:[^/]+/+){{{depth}}}", "").alias("object_path")
 
 
 class BronzeArchive(Bronze):
@@ -127,17 +174,34 @@ class BronzeArchive(Bronze):
     def lines(self) -> DataFrame:
         return self._lines
 
-    def paths(self) -> DataFrame:
-        return self._lines.select("object_path").distinct()
+    def listing(self) -> DataFrame:
+        return self._lines.groupBy("object_path").agg(F.count("*").alias("length"))
+
+    def lines_in(self, folders: DataFrame) -> DataFrame:
+        return matching(with_run_folder(self._lines), folders.select("folder")).select(*_LINES.names)
+
+    def lines_of(self, runs: DataFrame) -> DataFrame:
+        return matching(with_run_folder(self._lines), runs.select(*RUN_KEY)).select(*_LINES.names)
+
+    def as_json_lines(self, path: str) -> "BronzeArchive":
+        """Write one JSON-lines file per task, each line with its original path as data, and read from there."""
+        self._lines.write.json(path)
+        return BronzeArchive(self.spark.read.schema(_LINES).json(path))
+
+    def unpack(self, path: str) -> BronzeFolder:
+        """Write the lines of every run out into the usual folders, below the new folder ``path``."""
+        placed = _placed(with_run_folder(self._lines))
+        spread = placed.repartition(shuffle_partitions(self.spark), *RUN_KEY, F.spark_partition_id())
+        spread.write.partitionBy(*RUN_KEY, "date").text(path)
+        return BronzeFolder(self.spark, path)
+
 
-    def unpack(self, path: str) -> "BronzeArchive":
-        """Write the lines out as JSON-lines files, in a folder per original path, and read them from there."""
-        spread = self._lines.repartition(shuffle_partitions(self.spark), "object_path", F.spark_partition_id())
-        spread.write.partitionBy("object_path").text(path)
-        if not files.any_in(self.spark, path, "object_path=*"):
-            return self
-        return BronzeArchive(self.spark.read.schema(_LINES).text(path, lineSep="\n"))
+def with_run_folder(rows: DataFrame) -> DataFrame:
+    """Keep the rows whose ``object_path`` lies in a run's folder, and add that ``folder`` and the run's ids."""
+    path = F.col("object_path")
+    return rows.select("*", *paths.folder_ids(path), paths.run_folder(path).alias("folder")).dropna(subset=RUN_KEY)
 
 
-def _file_stem(batch_id: int) -> str:
-    return f"shots-{batch_id}"
+def _placed(lines: DataFrame) -> DataFrame:
+    path = F.col("object_path")
+    return lines.select(*paths.signed_folder_ids(path), paths.folder_date(path).alias("date"), "line_text")

@@ -1,14 +1,16 @@
 """Gold by name, for analysts who write SQL."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import Any
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from backboard import files
 from backboard.session import run_together
-from backboard.sources.lake import Gold
+from backboard.sources.lake import GOLD_LAYOUTS, Gold
 from backboard.sources.layout import FOLDER
 from backboard.sources.tables import Table
 
@@ -26,23 +28,69 @@ def register_gold(
 ) -> dict[str, str]:
     """Register the gold folders as external tables, and return their full names. No data is copied or moved.
 
-    Call it again after a load to make new folders and files visible. A name that leads to another
+    From then on the gold and compaction jobs keep the names current. A name that leads to another
     location is an error, unless it was registered as ``provisional``, as is right for trial runs.
     """
     spark = gold.spark
-    quoted = ".".join("`" + part.replace("`", "``") + "`" for part in namespace.split("."))
     location = f" LOCATION {_text(namespace_location)}" if namespace_location else ""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted}{location}")
-    names = {name: f"{quoted}.{name}" for name in gold.tables}
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(namespace)}{location}")
+    files.touch(spark, f"{gold.path}/_registered/schema={quote(namespace, safe='')}")
+    names = {name: full_name(name, namespace) for name in gold.tables}
     run_together(spark, [partial(_register, gold.tables[name], names[name], provisional) for name in names])
     return names
 
 
+def full_name(name: str, namespace: str = DEFAULT_NAMESPACE) -> str:
+    """What a gold table is called in SQL."""
+    return f"{_quoted(namespace)}.{name}"
+
+
+def refresh_registered(gold: Gold, name: str, folders: Iterable[int] | None = None) -> None:
+    """Show a table's new files under every name that it has. ``folders`` may be new; by default all are looked for."""
+    spark, table = gold.spark, gold.tables[name]
+    for entry in files.names_in(spark, f"{gold.path}/_registered", "schema=*"):
+        registered = full_name(name, unquote(entry.removeprefix("schema=")))
+        if not spark.catalog.tableExists(registered) or not _shows(_details(spark, registered), table):
+            continue
+        if folders is None:
+            spark.catalog.recoverPartitions(registered)
+        elif present := files.present_in(spark, table.path, [f"{FOLDER}={folder}" for folder in folders]):
+            partitions = " ".join(f"PARTITION ({folder})" for folder in present)
+            spark.sql(f"ALTER TABLE {registered} ADD IF NOT EXISTS {partitions}")
+        spark.catalog.refreshTable(registered)
+
+
+def game_filter(name: str, game: int | str) -> str:
+    """A SQL condition for one game, given as a number or a ``:parameter``, that opens one folder of a named table."""
+    return f"{FOLDER} = {GOLD_LAYOUTS[name].folder_sql(f'CAST({game} AS BIGINT)')} AND game_id = {game}"
+
+
+def run_rows(
+    spark: SparkSession, name: str, game_id: int, run_id: int, namespace: str = DEFAULT_NAMESPACE
+) -> DataFrame:
+    """One run's rows of a named table, read from one folder."""
+    rows = spark.table(full_name(name, namespace))
+    return rows.where(game_filter(name, int(game_id))).where(F.col("run_id") == run_id).drop(FOLDER)
+
+
+def _quoted(namespace: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in namespace.split("."))
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+
+
+def _shows(details: dict[str, str], table: Table) -> bool:
+    location = details.get("Location")
+    return bool(location) and files.qualified(table.spark, location) == files.qualified(table.spark, table.path)
+
+
 def _register(table: Table, name: str, provisional: bool) -> None:
     spark, location = table.spark, files.qualified(table.spark, table.path)
     if spark.catalog.tableExists(name):
-        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-        if "Location" not in details or files.qualified(spark, details["Location"]) != location:
+        details = _details(spark, name)
+        if not _shows(details, table):
             if details.get("Type") != "EXTERNAL" or f"{_PROVISIONAL}=true" not in details.get("Table Properties", ""):
                 raise NameTakenError(f"{name} exists and does not show {location}.")
             spark.sql(f"DROP TABLE {name}")

@@ -2,34 +2,50 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from textwrap import wrap
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from backboard import files, schemas
-from backboard.schemas import RUN_KEY
 from backboard.session import materialize
 
 
 class Bookmark:
-    """A number that only rises. Each step is an empty file, so it is never half written."""
+    """A number that only rises. Each step is an empty file, so it is never half written.
+
+    12,345 is the file ``3/01/23/45``: the depth, then two digits per level. Finding the highest
+    number lists one folder of at most a hundred names per level, however many steps there were.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
     def position(self) -> int:
         """The highest number reached; 0 at first."""
-        return int(files.last_name_in(self.spark, self.path, "[0-9]*") or 0)
+        for depth in files.names_backwards(self.spark, self.path, "[0-9a]"):
+            for digits in self._descending(f"{self.path}/{depth}", int(depth, 16)):
+                return int(digits)
+        return 0
 
     def move_to(self, position: int) -> None:
-        """Note that everything up to ``position`` is done."""
-        files.touch(self.spark, f"{self.path}/{position:019d}")
+        """Note that everything up to ``position``, which is not negative, is done."""
+        digits = str(position)
+        levels = wrap("0" * (len(digits) % 2) + digits, 2)
+        files.touch(self.spark, "/".join([self.path, f"{len(levels):x}", *levels]))
+
+    def _descending(self, folder: str, depth: int) -> Iterator[str]:
+        """The numbers below a folder. One that a stopped writer left empty gives none."""
+        for name in files.names_backwards(self.spark, folder, "[0-9][0-9]"):
+            rests = self._descending(f"{folder}/{name}", depth - 1) if depth > 1 else [""]
+            yield from (name + rest for rest in rests)
 
 
 class ChangeLog:
     """Numbered lists of the runs that a layer has written, counting from 1."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, columns: StructType = schemas.RUNS):
+        self.spark, self.path, self._columns = spark, path, columns
         self._completed = Bookmark(spark, f"{path}/completed")
 
     def latest(self) -> int:
@@ -46,7 +62,7 @@ class ChangeLog:
         number = self.latest() + 1
         while files.exists(self.spark, self._folder(number)):
             number += 1
-        runs.select(*RUN_KEY).to(schemas.RUNS).write.parquet(self._folder(number))
+        runs.to(self._columns).write.parquet(self._folder(number))
         yield self.runs_between(number - 1, number)
         self._completed.move_to(number)
 
@@ -55,7 +71,7 @@ class ChangeLog:
         if after > up_to:
             raise ValueError(f"{self.path} has no change {after}. If its layer was made anew, so must be the next.")
         paths = [self._folder(number) for number in range(after + 1, up_to + 1)]
-        runs = self.spark.read.schema(schemas.RUNS).parquet(*paths)
+        runs = self.spark.read.schema(self._columns).parquet(*paths)
         return runs if len(paths) == 1 else materialize(runs.distinct())
 
     def _folder(self, number: int) -> str:

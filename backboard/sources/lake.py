@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from backboard import schemas
+from backboard.schemas import LONG, STRING, schema
 from backboard.session import no_rows
 from backboard.sources.bronze import BronzeFolder
 from backboard.sources.changes import Bookmark, ChangeLog
@@ -11,7 +12,7 @@ from backboard.sources.ledger import Ledger
 from backboard.sources.tables import Table
 from backboard.sources.topic import FolderTopic
 
-_GOLD_LAYOUTS = {
+GOLD_LAYOUTS = {
     "player_stats": by_run("player_id"),
     "game_stats": by_run(),
     "shot_chart_data": by_run("player_id", "event_id", per_shot=True),
@@ -22,13 +23,18 @@ _GOLD_LAYOUTS = {
 
 
 class Silver:
-    """The table of clean shots. ``changes`` lists the runs of every write, so that later layers can follow."""
+    """The table of clean shots. ``changes`` lists the runs of every write, so that later layers can follow.
+
+    Silver follows bronze's log by ``bronze_progress``, or by ``loaded_files`` where bronze has none.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.table = Table(spark, path, schemas.SILVER, by_run("event_id", per_shot=True))
         self.changes = ChangeLog(spark, f"{self.table.path}/_changes")
         self.bronze_progress = Bookmark(spark, f"{self.table.path}/_bronze_progress")
+        bronze_files = schema(schemas.RUNS, object_path=STRING, length=LONG)
+        self.loaded_files = Table(spark, f"{self.table.path}/_loaded_files", bronze_files, by_run())
 
     def read(self) -> DataFrame:
         """All rows. Those written before a column was added read as null in it."""
@@ -57,7 +63,7 @@ class Gold:
             raise ValueError("Gold needs a location.")
         self.spark, self.path = spark, str(path).rstrip("/")
         self.tables = {
-            name: Table(spark, f"{self.path}/{name}", columns, _GOLD_LAYOUTS[name])
+            name: Table(spark, f"{self.path}/{name}", columns, GOLD_LAYOUTS[name])
             for name, columns in schemas.GOLD.items()
         }
 
@@ -65,11 +71,14 @@ class Gold:
         """The rows of one table."""
         return self.tables[name].read()
 
-    def read_all(self) -> dict[str, DataFrame]:
-        """The rows of every table, by name. A missing table is an error here, so that a wrong path shows."""
+    def read_all(self, **ids: int) -> dict[str, DataFrame]:
+        """The rows of every table, by name. A missing table is an error here, so that a wrong path shows.
+
+        Given a ``game_id``, and perhaps a ``run_id``, only those rows are read, from one folder per table.
+        """
         if missing := [name for name, table in self.tables.items() if not table.exists()]:
             raise FileNotFoundError(f"{self.path} lacks the gold tables {', '.join(missing)}.")
-        return {name: table.read() for name, table in self.tables.items()}
+        return {name: table.read_key(**ids) if ids else table.read() for name, table in self.tables.items()}
 
     def progress(self, name: str) -> Bookmark:
         """The last change of silver that a table reflects."""
@@ -77,15 +86,15 @@ class Gold:
 
 
 class Lake:
-    """All that the flow from source to gold stores, under one root folder."""
+    """All that the flow from source to gold stores, under one root folder. Existing bronze may stay elsewhere."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bronze_path: str | None = None):
         if not root:
             raise ValueError("A lake needs a location.")
         self.spark, self.root = spark, str(root).rstrip("/")
         self.ledger = Ledger(spark, f"{self.root}/ledger")
         self.topic = FolderTopic(spark, f"{self.root}/topic")
         self.landing_state = f"{self.root}/landing"
-        self.bronze = BronzeFolder(spark, f"{self.root}/bronze")
+        self.bronze = BronzeFolder(spark, bronze_path or f"{self.root}/bronze")
         self.silver = Silver(spark, f"{self.root}/silver")
         self.gold = Gold(spark, f"{self.root}/gold")

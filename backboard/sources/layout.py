@@ -2,8 +2,8 @@
 
 A run has little more than a hundred shots, so a folder per run would mean billions of tiny files
 at scale. A folder holds a range of ids instead, and its files are sorted by the full key. Reading
-a run prunes to one folder and skips to its pages by their min and max; replacing a run rewrites
-only that folder. New games have rising ids, so a routine load touches the newest folder alone.
+a run prunes to one folder and skips to its pages by their min and max. A new run adds a file, and
+replacing a stored one rewrites only its folder.
 """
 
 from dataclasses import dataclass
@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 FOLDER = "id_range"
 
 # Ranges wrap around at this number, which bounds every list of folders.
-MAX_FOLDERS = 65_536
+MAX_FOLDERS = 1 << 20
+
+# The game ids in a folder: with dense ids, some 100,000 shots or a few times as many summary rows.
+GAMES_PER_SHOT_FOLDER = 1024
+GAMES_PER_SUMMARY_FOLDER = 16_384
 
 # Keys are a few integers each. More of them than this are joined by a shuffle.
 MAX_BROADCAST_KEYS = 500_000
@@ -44,12 +48,16 @@ class Layout:
 
     key: str
     order: tuple[str, ...]
-    span: int = 16_384
+    span: int = GAMES_PER_SUMMARY_FOLDER
     per_shot: bool = False
 
     def folder(self) -> Column:
         """The number of a row's folder."""
-        return F.expr(f"CAST(pmod(coalesce({self.key}, 0) div {self.span}, {MAX_FOLDERS}) AS INT)")
+        return F.expr(self.folder_sql(self.key))
+
+    def folder_sql(self, key: str) -> str:
+        """SQL for the folder of ``key``, which is a column, a number or a parameter."""
+        return f"CAST(pmod(coalesce({key}, 0) div {self.span}, {MAX_FOLDERS}) AS INT)"
 
     def locate(self, keys: DataFrame | Scope) -> Scope:
         """Find the folders of ``keys``. The result serves any table whose layout has this key and span."""
@@ -80,4 +88,5 @@ class Layout:
 
 def by_run(*within_run: str, per_shot: bool = False) -> Layout:
     """The layout of a table that is read and replaced by game and run."""
-    return Layout("game_id", ("game_id", "run_id", *within_run), per_shot=per_shot)
+    span = GAMES_PER_SHOT_FOLDER if per_shot else GAMES_PER_SUMMARY_FOLDER
+    return Layout("game_id", ("game_id", "run_id", *within_run), span, per_shot)

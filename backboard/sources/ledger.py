@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from backboard import schemas
 from backboard.operators.ledger import CURSOR_ROW, latest_entries, stored_cursor
+from backboard.schemas import LONG, schema
 from backboard.sources.layout import Layout
 from backboard.sources.tables import Table
 
 
 class Ledger:
-    """Two tables that are only ever appended to, so that no failure can damage the history."""
+    """Tables that are only ever appended to, so that no failure can damage the history.
+
+    ``sent_ahead`` holds the games that were delivered while a refused one held the cursor back.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         if not path:
@@ -18,6 +22,8 @@ class Ledger:
         self.spark = spark
         self._entries = Table(spark, f"{path}/runs", schemas.LOAD_RUNS, Layout("run_id", ("run_id",), span=1 << 24))
         self._cursors = Table(spark, f"{path}/cursor", schemas.LOAD_STATE, Layout("id", ("id",)))
+        self._taken_ids = Table(spark, f"{path}/taken_ids", schema(run_id=LONG), Layout("run_id", ("run_id",)))
+        self.sent_ahead = Table(spark, f"{path}/sent_ahead", schemas.GAMES, Layout("id", ("id",), span=1 << 24))
 
     def read(self) -> DataFrame:
         """One row per run, in its latest state."""
@@ -28,10 +34,14 @@ class Ledger:
         self._entries.append(rows)
 
     def last_run_id(self) -> int:
-        """The highest run id given out; 0 before the first."""
-        [(run_id,)] = self._entries.read().agg(F.max("run_id")).collect()
+        """The highest run id given out or known to be taken; 0 before the first."""
+        [(run_id,)] = self._entries.read().select("run_id").union(self._taken_ids.read()).agg(F.max("run_id")).collect()
         return run_id or 0
 
+    def avoid_run_ids(self, runs: DataFrame) -> None:
+        """Number new runs above every ``run_id`` in ``runs``, which the ledger may not know."""
+        self._taken_ids.append(runs.agg(F.max("run_id").alias("run_id")))
+
     def cursor(self) -> int:
         """The last game sent; 0 before the first."""
         return stored_cursor(self._cursors.read())

@@ -1,13 +1,12 @@
 """Partitioned Parquet tables in which rows can be replaced by key.
 
-All replacing is done by Spark's dynamic partition overwrite, on the folders that
-:mod:`backboard.sources.layout` gives the keys. A table has one writer at a time.
+Rows under new keys are appended. Replacing stored ones rewrites the folders that hold them, as
+:mod:`backboard.sources.layout` divides them. A table has one writer at a time.
 """
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +19,8 @@ from backboard.sources.layout import FOLDER, Layout, Scope
 BATCH = "batch_id"
 
 _FOLDER_OF_FILE = f"/{FOLDER}=([0-9]+)/[^/]+$"
+_IS_NEW = "_is_new"
+_COMPLETE, _RECOVERED = "_COMPLETE", "_RECOVERED"
 
 
 class SchemaConflictError(TypeError):
@@ -30,11 +31,6 @@ class InterruptedWriteError(RuntimeError):
     """A writer stopped while it was putting new folders in place."""
 
 
-def replacing_folders(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces exactly those folders for which it has rows."""
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER)
-
-
 class Table:
     """A table with a declared schema, to which later writes may add columns."""
 
@@ -43,6 +39,7 @@ class Table:
             raise ValueError("A table needs a location.")
         self.spark, self.path, self.declared, self.layout = spark, str(path).rstrip("/"), declared, layout
         self._added_columns = f"{self.path}/_schema/added_columns"
+        self._copies = f"{self.path}/_copies"
 
     def exists(self) -> bool:
         """Whether anything was ever written here, even if it had no rows."""
@@ -77,40 +74,63 @@ class Table:
             rows = rows.where(F.col(name).eqNullSafe(value))
         return rows
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without touching the stored ones."""
-        self._append_as_placed(self.layout.gather(rows))
+    def append(self, rows: DataFrame, counted: Observation | None = None) -> None:
+        """Add rows without touching the stored ones. Here and below, ``counted`` observes the new ``rows``."""
+        self._append_as_placed(_counting(_as_new(self.layout.gather(rows)), counted))
 
-    def replace(self, keys: DataFrame | Scope, rows: DataFrame) -> None:
+    def replace(self, keys: DataFrame | Scope, rows: DataFrame, counted: Observation | None = None) -> None:
         """Put ``rows`` in the place of all stored rows that match ``keys``, also where a key has no new row.
 
-        ``keys`` is read twice and must give the same rows each time.
+        Only folders that hold a matching row are rewritten. ``keys`` must give the same rows at every reading.
         """
         self.recover()
-        if not files.any_in(self.spark, self.path, f"{FOLDER}=*"):
-            self.overwrite(rows)
+        if not self._has_folders():
+            self.append(rows, counted)
             return
-        self._admit(rows.schema)
         scope = self.layout.locate(keys)
-        stored = self.read_folders(scope.folders)
-        kept, new = not_matching(stored, scope.keys), self._confined(rows, scope.folders)
+        new = self._confined(rows, scope.folders)
+        [(occupied,)] = self.read_matching(scope).agg(F.collect_set(self.layout.folder())).collect()
+        if not occupied:
+            self.append(new, counted)
+            return
+        self._admit(rows.schema)
+        kept = not_matching(self.read_folders(occupied), scope.keys)
         if self.layout.per_shot and scope.few:
             # The shots that stay are the bulk, and go from their old files to new ones without a shuffle.
-            merged = kept.unionByName(self.layout.gather(new), allowMissingColumns=True)
+            merged = kept.unionByName(_as_new(self.layout.gather(new)), allowMissingColumns=True)
         else:
-            merged = self.layout.gather(kept.unionByName(new, allowMissingColumns=True))
-        self._rewrite(stored, merged)
+            merged = self.layout.gather(kept.unionByName(_as_new(new), allowMissingColumns=True))
+        self.rewrite(occupied, _counting(merged, counted))
+
+    def delete(self, keys: DataFrame | Scope) -> None:
+        """Take out the rows that match ``keys``."""
+        self.replace(keys, no_rows(self.spark, self.declared))
 
     def upsert(self, rows: DataFrame, key_columns: Sequence[str]) -> None:
         """Store ``rows`` in the place of the rows with the same ``key_columns``."""
         rows = materialize(rows)
         self.replace(rows.select(*key_columns), rows)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, counted: Observation | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         self.recover()
-        self._admit(rows.schema)
-        self._rewrite(self.read(), self.layout.gather(rows))
+        if self._has_folders():
+            self._admit(rows.schema)
+            self.rewrite(_folders_in(self.spark, self.path), _counting(_as_new(self.layout.gather(rows)), counted))
+        else:
+            self.append(rows, counted)
+
+    def rewrite(self, folders: Collection[int], rows: DataFrame) -> None:
+        """Make ``rows``, as their tasks hold them, the content of ``folders``. Rows of other folders are added.
+
+        Spark's overwrite removes old files before the new ones are in place. So the rows are first
+        written to a copy, which is kept until the exchange is over: a stop at any point loses nothing.
+        """
+        with files.working_folder(self.spark, self._copies, seal=_COMPLETE) as copy:
+            self._writer(rows).option("maxRecordsPerFile", 0).parquet(f"{copy}/rows")
+            files.write_text(self.spark, f"{copy}/replaced", " ".join(map(str, folders)))
+            files.touch(self.spark, f"{copy}/{_COMPLETE}")
+            self._exchange(copy)
 
     def data_files(self) -> DataFrame:
         """One row per data file with its folder and ``length``. No file is opened."""
@@ -118,25 +138,41 @@ class Table:
         return listing.select(F.regexp_extract("path", _FOLDER_OF_FILE, 1).cast("int").alias(FOLDER), "length")
 
     def recover(self) -> None:
-        """Finish a write whose application died in the middle of the commit. Only the writer may call this.
-
-        Spark completes all new folders in a staging area and then moves them in one by one. If it
-        stops in between, the folders still staged are written again from there.
-        """
-        for staging in self._interrupted_commits():
-            folders = [int(name.partition("=")[2]) for name in files.names_in(self.spark, staging, f"{FOLDER}=*")]
-            staged = Table(self.spark, staging, self.schema(), self.layout).read_folders(folders)
-            replacing_folders(self.layout.in_file_order(staged)).parquet(self.path)
-            self._write_empty(set(folders) - _folders_of(staged.inputFiles()))
-            files.touch(self.spark, f"{staging}/_RECOVERED")
-
-    def _interrupted_commits(self) -> list[str]:
-        areas = (f"{self.path}/{name}" for name in files.names_in(self.spark, self.path, ".spark-staging-*"))
-        return [area for area in areas if files.names_in(self.spark, area, "_{SUCCESS,RECOVERED}") == ["_SUCCESS"]]
+        """Finish, from its copy, a rewrite that failed or died during the exchange. Only the writer may call this."""
+        for copy in self._unfinished_copies():
+            self._exchange(copy, again=True)
+            files.touch(self.spark, f"{copy}/{_RECOVERED}")
+
+    def _unfinished_copies(self) -> list[str]:
+        copies = (f"{self._copies}/{name}" for name in files.names_in(self.spark, self._copies))
+        return [copy for copy in copies if files.names_in(self.spark, copy, "_*") == [_COMPLETE]]
+
+    def _exchange(self, copy: str, again: bool = False) -> None:
+        """Bring a copy's rows into the table. With ``again``, some of those to be added may be there already."""
+        source = Table(self.spark, f"{copy}/rows", self.schema(), self.layout)
+        filled = _folders_in(self.spark, source.path)
+        replaced = set(map(int, files.read_text(self.spark, f"{copy}/replaced").split()))
+        if exchanged := filled & replaced:
+            writer = self._writer(source.read_folders(exchanged)).mode("overwrite")
+            writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0).parquet(self.path)
+        for folder in replaced - filled:
+            no_rows(self.spark, self.declared).write.mode("overwrite").parquet(f"{self.path}/{FOLDER}={folder}")
+        if extended := filled - replaced:
+            added = source.read_folders(extended)
+            if again:
+                present = extended & _folders_in(self.spark, self.path)
+                added = added.exceptAll(self._read([f"{self.path}/{FOLDER}={folder}" for folder in present]))
+            self._writer(added).mode("append").parquet(self.path)
+
+    def _has_folders(self) -> bool:
+        return files.any_in(self.spark, self.path, f"{FOLDER}=*")
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
-        if self._interrupted_commits():
+        if self._unfinished_copies():
             raise InterruptedWriteError(f"A write to {self.path} has not finished. If it died, run its job again.")
+        return self._read(paths)
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
         columns = self.schema()
         if not paths:
             return no_rows(self.spark, columns)
@@ -155,7 +191,7 @@ class Table:
             no_rows(self.spark, StructType(added)).write.mode("append").parquet(self._added_columns)
 
     def _confined(self, rows: DataFrame, folders: list[int]) -> DataFrame:
-        """Make a row outside ``folders`` fail the write, because it would replace its whole folder."""
+        """Make a row outside ``folders`` fail the write, because a repeat would store it twice."""
         expected = F.expr(f"{FOLDER} IN ({', '.join(map(str, folders)) or 'NULL'})")
         # The check sits in a column. As a filter it could be pushed down to rows that are dropped anyway.
         name = self.layout.order[0]
@@ -165,22 +201,10 @@ class Table:
     def _append_as_placed(self, rows: DataFrame) -> None:
         self.recover()
         self._admit(rows.schema)
-        self.layout.in_file_order(rows).write.mode("append").partitionBy(FOLDER).parquet(self.path)
+        self._writer(rows).mode("append").parquet(self.path)
 
-    def _rewrite(self, stored: DataFrame, rows: DataFrame) -> None:
-        old_files = set(stored.inputFiles())
-        replacing_folders(self.layout.in_file_order(rows)).parquet(self.path)
-        # An old file that is still there lies in a folder for which no row was left.
-        if old_files:
-            still_there = old_files.intersection(self.read_folders(_folders_of(old_files)).inputFiles())
-            self._write_empty(_folders_of(still_there))
-
-    def _write_empty(self, folders: set[int]) -> None:
-        """Leave folders without rows. An overwrite needs a row per folder, so it goes to a file that readers skip."""
-        if folders:
-            numbers = ", ".join(map(str, folders))
-            notes = self.spark.sql(f"SELECT explode(array({numbers})) AS {FOLDER}, true AS emptied")
-            replacing_folders(notes).option("mapreduce.output.basename", "_emptied").parquet(self.path)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self.layout.in_file_order(rows).write.partitionBy(FOLDER)
 
 
 class BatchLog(Table):
@@ -208,5 +232,14 @@ class BatchLog(Table):
         return self.read_matching(keys).where(F.col(BATCH) < batch_id).distinct().drop(BATCH)
 
 
-def _folders_of(paths: Iterable[str]) -> set[int]:
-    return {int(re.search(_FOLDER_OF_FILE, path)[1]) for path in paths}
+def _folders_in(spark: SparkSession, path: str) -> set[int]:
+    return {int(name.partition("=")[2]) for name in files.names_in(spark, path, f"{FOLDER}=*")}
+
+
+def _as_new(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_IS_NEW, F.lit(True))
+
+
+def _counting(rows: DataFrame, counted: Observation | None) -> DataFrame:
+    """Count behind the last shuffle, where neither a sample nor a repeated stage can count a row twice."""
+    return (rows.observe(counted, F.count(_IS_NEW).alias("rows")) if counted else rows).drop(_IS_NEW)

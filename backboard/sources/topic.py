@@ -2,13 +2,15 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from backboard import files, schemas
-from backboard.operators.messages import RUN_END
+from backboard.clock import moment
+from backboard.operators.messages import Outgoing, event_encode
 from backboard.session import no_rows
 from backboard.sources.changes import Bookmark
 
@@ -19,14 +21,21 @@ MAX_KAFKA_PARTITIONS = 65_536
 FOLDER_BATCH_LIMIT = {"maxBytesPerTrigger": 100 << 30}
 KAFKA_BATCH_LIMIT = {"maxOffsetsPerTrigger": 1_000_000_000}
 
+# By default Spark skips, without a word, files that are dated a week before the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+
+# One task sends this many consecutive messages of a run to Kafka.
+MESSAGES_PER_STRETCH = 1_000_000
+
 
 def stream_parquet(
     spark: SparkSession, path: str, columns: StructType, options: Mapping[str, str | int] | None = None
 ) -> DataFrame:
-    """A stream over a Parquet folder, which need not exist yet, or over a single file."""
+    """A stream over a Parquet folder, which need not exist yet, or over a single file. Files of any age count."""
     parent, slash, name = str(path).rstrip("/").rpartition("/")
+    reader = spark.readStream.schema(columns).options(**ANY_FILE_AGE).options(**(options or {}))
     # Spark insists on an existing folder unless the path is a glob.
-    return spark.readStream.schema(columns).options(**(options or {})).parquet(f"{parent}{slash}{{{name}}}")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 class Topic(ABC):
@@ -44,18 +53,17 @@ class Topic(ABC):
 
     @abstractmethod
     def send(self, messages: DataFrame) -> None:
-        """Add rows of ``msg_offset``, ``msg_key`` and ``msg_value``."""
+        """Add rows of ``msg_offset``, ``msg_key`` and ``msg_value``, with ``seq``, their place in their run."""
 
     def reserve(self, count: int) -> int:
         """Set aside ``count`` offsets and return the one before them; 0 where a broker does the numbering."""
         return 0
 
-    def publish(self, messages: DataFrame) -> None:
-        """Send encoded runs in the order of their ``position``. No marker goes out before all shots are there."""
-        numbered = messages.withColumn("msg_offset", F.col("position") + self.reserve(messages.count()))
-        is_marker = F.col("type") == RUN_END
-        for part in (numbered.where(~is_marker), numbered.where(is_marker)):
-            self.send(part.select("msg_offset", "msg_key", "msg_value"))
+    def publish(self, outgoing: Outgoing, now: datetime | None = None) -> None:
+        """Send runs, stamped as they go out. No marker goes out before all shots are there."""
+        offset = F.col("position") + self.reserve(outgoing.count)
+        for events in (outgoing.shots, outgoing.markers):
+            self.send(event_encode(events, moment(now)).withColumn("msg_offset", offset))
 
 
 class FolderTopic(Topic):
@@ -64,7 +72,10 @@ class FolderTopic(Topic):
     def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str | int] | None = None):
         if not path:
             raise ValueError("A folder topic needs a location.")
-        self.spark, self.path, self.options = spark, str(path), options or FOLDER_BATCH_LIMIT
+        self.spark, self.path, self.options = spark, str(path), dict(options or {})
+        # Spark refuses a limit in bytes beside one in files.
+        if "maxfilespertrigger" not in map(str.lower, self.options):
+            self.options = FOLDER_BATCH_LIMIT | self.options
 
     def subscribe(self) -> DataFrame:
         return stream_parquet(self.spark, self.path, schemas.MESSAGES, self.options)
@@ -75,11 +86,12 @@ class FolderTopic(Topic):
         return self.spark.read.schema(schemas.MESSAGES).parquet(self.path)
 
     def send(self, messages: DataFrame) -> None:
-        messages.withColumn("received_at", F.current_timestamp()).write.mode("append").parquet(self.path)
+        received = messages.withColumn("received_at", F.current_timestamp())
+        received.select(*schemas.MESSAGES.names).write.mode("append").parquet(self.path)
 
     def reserve(self, count: int) -> int:
         reserved = Bookmark(self.spark, f"{self.path}/_reserved")
-        last = reserved.position() or self.read().agg(F.max("msg_offset")).first()[0] or 0
+        last = reserved.position() or self.read().agg(F.greatest(F.max("msg_offset"), F.lit(0))).first()[0]
         reserved.move_to(last + count)
         return last
 
@@ -87,7 +99,8 @@ class FolderTopic(Topic):
 class KafkaTopic(Topic):
     """A Kafka topic. The session needs Spark's Kafka connector; ``options`` are passed to it.
 
-    A run's marker always follows its shots. The shots of a run that several tasks send may interleave.
+    A run arrives in play order, with its marker last. Only a run of more than ``MESSAGES_PER_STRETCH``
+    shots is sent by several tasks, whose stretches may interleave; the header ``seq`` gives the order.
     """
 
     def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str | int] | None = None):
@@ -118,6 +131,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Messages as Kafka's rows. Each task sends one range of offsets in order."""
-    ordered = messages.repartitionByRange("msg_offset").sortWithinPartitions("msg_offset")
-    return ordered.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    """Messages as Kafka's rows, each stretch of a run in one task and in order."""
+    stretch = F.expr(f"(seq - 1) div {MESSAGES_PER_STRETCH}")
+    ordered = messages.repartition("msg_key", stretch).sortWithinPartitions("msg_offset")
+    place = F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+    return ordered.select(F.expr("msg_key AS key"), F.expr("msg_value AS value"), F.array(place).alias("headers"))

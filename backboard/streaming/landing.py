@@ -1,26 +1,35 @@
 """The bronze writer: consumes the topic and stores the shots of every run that has ended."""
 
 import logging
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backboard import files, schemas
+from backboard.clock import moment
 from backboard.operators import messages
-from backboard.operators.joins import matching, not_matching
+from backboard.operators.joins import lookup, matching, not_matching
+from backboard.operators.ledger import ERROR, SUCCESS
 from backboard.schemas import LONG, RUN_KEY, STRING, schema
 from backboard.session import materialize, run_together
 from backboard.sources.bronze import BronzeFolder
 from backboard.sources.layout import Layout, by_run
-from backboard.sources.tables import BatchLog
+from backboard.sources.tables import BatchLog, Table
 from backboard.sources.topic import Topic
 from backboard.streaming.runner import run_stream
 
 log = logging.getLogger(__name__)
 
+# What becomes of a run whose marker never came.
+RELEASED, ABANDONED, WAITING = "released", "abandoned", "waiting"
+
+# Settling writes under this batch number, which no stream uses.
+_SETTLING = -1
+
 _TALLIES = schema(schemas.RUNS, shots_written=LONG, markers=LONG, shots_sent=LONG, marker_offset=LONG)
-_HELD = schema(schemas.RUNS, msg_offset=LONG, msg_value=STRING)
+_HELD = schema(schemas.MESSAGES, game_id=LONG, run_id=LONG)
+_SETTLED = schema(schemas.RUNS, action=STRING)
 _BY_ARRIVAL = Layout("unix_seconds(received_at)", ("msg_offset",), span=30 * 24 * 3600)
 
 
@@ -35,40 +44,85 @@ class Landing:
         self._tallies = BatchLog(spark, f"{state_path}/tallies", _TALLIES, by_run())
         self._held = BatchLog(spark, f"{state_path}/held", _HELD, by_run())
         self._quarantine = BatchLog(spark, f"{state_path}/quarantine", schemas.MESSAGES, _BY_ARRIVAL)
-        self.tables = [self._tallies, self._held, self._quarantine]
+        self._settled = Table(spark, f"{state_path}/settled", _SETTLED, by_run())
+        self.tables = [self._tallies, self._held, self._quarantine, self._settled]
+        self.checkpoint = f"{state_path}/checkpoint"
+
+    def prepare(self) -> None:
+        """Before the first batch ever, index the files that bronze already has; later, finish a stopped settling."""
+        if not self._bronze.is_logged():
+            self._bronze.adopt()
+        if self._settled.exists():
+            for table in self.tables:
+                table.recover()
+            self._carry_out_settlements()
 
     def manifest(self) -> DataFrame:
         """Per run, the shots received against those that its marker announced."""
         return messages.run_manifest(messages.merge_tallies(self._tallies.entries()))
 
     def quarantined(self) -> DataFrame:
-        """The messages that could not be read, with their offsets."""
+        """The messages that could not be read, and the shots of abandoned runs, with their offsets."""
         return self._quarantine.entries()
 
+    def waiting(self) -> DataFrame:
+        """The shot messages of the open runs."""
+        return self._held.entries()
+
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land one batch. All it writes depends only on the batch and on earlier ones, so it can be repeated."""
         decoded = messages.event_decode(batch, keep=["msg_key", "msg_value", "received_at"])
         routed = materialize(decoded.select(*schemas.MESSAGES.names, "route", *RUN_KEY, "shots_sent"))
         tallies = materialize(messages.run_tallies(routed))
-        earlier = self._tallies.entries_before(batch_id, tallies.select(*RUN_KEY))
-
-        manifest = materialize(messages.run_manifest(messages.merge_tallies(earlier.unionByName(tallies))))
-        closed = by_run().locate(_with_marker(manifest)).keys
-        just_closed = not_matching(_with_marker(tallies), _with_marker(earlier))
-        shots = routed.where(F.col("route") == messages.ROUTE_SHOT).select(*_HELD.names)
-        released = matching(shots, closed).unionByName(self._held.entries_before(batch_id, just_closed))
-        bad = routed.where(F.col("route") == messages.ROUTE_BAD).select(*schemas.MESSAGES.names)
+        runs, has_history = tallies.select(*RUN_KEY), self._tallies.exists()
+        earlier = self._tallies.entries_before(batch_id, runs)
+        settled = self._settled.read_matching(runs) if self._settled.exists() else self._settled.read()
+
+        manifest = messages.run_manifest(messages.merge_tallies(earlier.unionByName(tallies)))
+        fate = F.coalesce("action", F.when(F.col("markers") > 0, RELEASED).otherwise(WAITING))
+        manifest = materialize(lookup(manifest, settled, RUN_KEY, "left").withColumn("action", fate))
+        fates = by_run().locate(manifest.select(*_SETTLED.names)).keys
+        shots = lookup(routed.where(F.col("route") == messages.ROUTE_SHOT), fates, RUN_KEY)
+        just_closed = not_matching(_with_marker(tallies), _with_marker(earlier).union(settled.select(*RUN_KEY)))
+        released = _with_action(shots, RELEASED).unionByName(self._held.entries_before(batch_id, just_closed))
+        bad = routed.where(F.col("route") == messages.ROUTE_BAD).select(*_HELD.names)
+        landed = manifest.withColumn("lines", F.col("shots_written")).where(f"action = '{RELEASED}' AND lines > 0")
 
         run_together(
             self._bronze.spark,
             [
-                lambda: self._release(released, manifest.where("markers > 0 AND shots_written > 0"), batch_id),
-                lambda: self._held.put(batch_id, not_matching(shots, closed)),
+                lambda: self._release(released, landed, batch_id),
+                lambda: self._held.put(batch_id, _with_action(shots, WAITING)),
                 lambda: self._tallies.put(batch_id, tallies),
-                lambda: self._quarantine.put(batch_id, bad),
+                lambda: self._quarantine.put(batch_id, bad.union(_with_action(shots, ABANDONED)).drop(*RUN_KEY)),
                 lambda: _log_counts(manifest, batch_id),
             ],
         )
+        # Only now are these shots safely in bronze, where a repeat of the batch will find them.
+        if has_history:
+            self._held.delete(just_closed)
+
+    def settle(self, ledger: DataFrame) -> DataFrame:
+        """Decide each open run by the ledger. No batch may be under way or unfinished; see :func:`settle_open_runs`."""
+        status = F.col("status")
+        action = F.when(status == SUCCESS, RELEASED).when(status == ERROR, ABANDONED).otherwise(WAITING)
+        open_runs = self.waiting().groupBy(*RUN_KEY).agg(F.count("*").alias("shots_received"))
+        decided = materialize(
+            open_runs.join(ledger, RUN_KEY, "left").select(*RUN_KEY, status, action.alias("action"), "shots_received")
+        )
+        self._settled.append(decided.where(F.col("action") != WAITING).select(*_SETTLED.names))
+        self._carry_out_settlements()
+        return decided
+
+    def _carry_out_settlements(self) -> None:
+        """Move on the held shots of settled runs. They leave last, and each step before that can be repeated."""
+        due = materialize(lookup(self.waiting(), self._settled.read(), RUN_KEY))
+        if due.isEmpty():
+            return
+        released = _with_action(due, RELEASED)
+        self._release(released, released.groupBy(*RUN_KEY).agg(F.count("*").alias("lines")), _SETTLING)
+        self._quarantine.put(_SETTLING, _with_action(due, ABANDONED).drop(*RUN_KEY))
+        self._held.delete(due.select(*RUN_KEY).distinct())
 
     def _release(self, shots: DataFrame, runs: DataFrame, batch_id: int) -> None:
         """Write to bronze. The attempt is noted first, so that a repeat looks for what is there already."""
@@ -76,7 +130,11 @@ class Landing:
         again = files.exists(spark, note)
         files.touch(spark, note)
         with self._bronze.changes.writing(runs):
-            self._bronze.write(shots, self._landing_date or datetime.now(timezone.utc).date(), batch_id, again)
+            self._bronze.write(shots, self._landing_date or moment(None).date(), batch_id, again)
+
+
+def _with_action(shots: DataFrame, action: str) -> DataFrame:
+    return shots.where(F.col("action") == action).select(*_HELD.names)
 
 
 def _with_marker(tallies: DataFrame) -> DataFrame:
@@ -99,5 +157,17 @@ def land_bronze(
     its shots are held back, also across restarts; shots that come later are added at once.
     """
     landing = Landing(bronze, state_path, landing_date)
-    run_stream(topic.subscribe(), landing.handle_batch, f"{state_path}/checkpoint", landing.tables, every)
+    landing.prepare()
+    run_stream(topic.subscribe(), landing.handle_batch, landing.checkpoint, landing.tables, every)
     return landing
+
+
+def settle_open_runs(
+    topic: Topic, bronze: BronzeFolder, state_path: str, ledger: DataFrame, landing_date: date | None = None
+) -> DataFrame:
+    """Drain the topic, then clear the runs whose marker never came. Returns each open run with its ``action``.
+
+    A run that the ledger calls successful is released into bronze, and a failed one is abandoned to
+    the quarantine; shots that come later follow them. Any other run keeps waiting, however old.
+    """
+    return land_bronze(topic, bronze, state_path, landing_date).settle(ledger)

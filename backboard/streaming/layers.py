@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backboard import schemas
+from backboard.clock import moment
 from backboard.operators.gold import game_stats
 from backboard.operators.joins import matching, not_matching
 from backboard.operators.messages import ROUTE_MARKER, closed_runs, event_decode, run_messages
-from backboard.operators.silver import dedup_events, enrich, silver_shots, usable_events
+from backboard.operators.silver import as_events, dedup_events, enrich, silver_shots, usable_events
 from backboard.schemas import EVENT_KEY, RUN_KEY
 from backboard.session import materialize
 from backboard.sources.lake import Silver
@@ -21,8 +22,6 @@ from backboard.streaming.runner import keep_current, run_stream
 
 MIN_FILES_PER_BATCH = 4
 
-_DERIVED = [name for name in schemas.SILVER.names if name not in schemas.LANDED_EVENTS.names]
-
 
 def replay(events: DataFrame, path: str, batches: int) -> DataFrame:
     """Copy stored events to the new folder ``path`` and stream them from there in about that many batches."""
@@ -33,7 +32,7 @@ def replay(events: DataFrame, path: str, batches: int) -> DataFrame:
 
 
 def stream_silver_shots(
-    events: DataFrame, silver: Silver, checkpoint: str, as_of: datetime, every: str | None = None
+    events: DataFrame, silver: Silver, checkpoint: str, as_of: datetime | None = None, every: str | None = None
 ) -> None:
     """Upsert a stream of landed events into silver.
 
@@ -44,13 +43,13 @@ def stream_silver_shots(
 
     def handle_batch(batch: DataFrame, _: int) -> None:
         unseen = arrived = materialize(dedup_events(batch))
-        is_first = not silver.table.exists()
+        is_first, now = not silver.table.exists(), moment(as_of)
         with silver.changes.writing(arrived.select(*RUN_KEY).distinct()) as runs:
             if not is_first:
-                rivals = materialize(matching(silver.read_runs(runs).drop(*_DERIVED), arrived.select(*EVENT_KEY)))
-                _replace_beaten(silver.table, rivals, arrived, as_of)
+                rivals = materialize(matching(as_events(silver.read_runs(runs)), arrived.select(*EVENT_KEY)))
+                _replace_beaten(silver.table, rivals, arrived, now)
                 unseen = not_matching(arrived, rivals.select(*EVENT_KEY))
-            silver.table.append(enrich(unseen, as_of))
+            silver.table.append(enrich(unseen, now))
 
     run_stream(usable_events(events), handle_batch, checkpoint, [silver.table], every)
 
@@ -66,18 +65,20 @@ def _replace_beaten(table: Table, rivals: DataFrame, arrived: DataFrame, as_of:
         table.replace(winners.select(*EVENT_KEY), winners)
 
 
-def stream_gold_upsert(topic: Topic, path: str, as_of: datetime, every: str | None = None) -> Table:
+def stream_gold_upsert(topic: Topic, path: str, as_of: datetime | None = None, every: str | None = None) -> Table:
     """Keep game statistics current straight from the topic.
 
-    A run's row appears with its marker and is computed again whenever a late shot follows.
+    A run's row appears with its marker and is computed again whenever a late shot follows. For that the
+    job keeps the shots; beside a lake, ``plans.flow.start_continuous_flow`` needs no such second copy.
     """
 
     def summarize(batch: DataFrame) -> DataFrame:
         return run_messages(event_decode(batch)).select("msg_offset", "route", *schemas.EVENT.names)
 
     def conclude(received: DataFrame) -> DataFrame:
-        events = closed_runs(received).drop("msg_offset", "route").withColumn("date", F.lit(as_of.date()))
-        return game_stats(silver_shots(events, as_of))
+        now = moment(as_of)
+        events = closed_runs(received).drop("msg_offset", "route").withColumn("date", F.lit(now.date()))
+        return game_stats(silver_shots(events, now))
 
     is_marker = F.col("route") == ROUTE_MARKER
     return keep_current(topic.subscribe(), path, RUN_KEY, by_run(), summarize, conclude, every, waits_for=is_marker)

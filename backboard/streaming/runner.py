@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from backboard.plans.compaction import compact_table
 from backboard.session import materialize, no_rows, run_together
@@ -18,31 +19,41 @@ from backboard.sources.tables import BatchLog, Table
 BATCHES_PER_COMPACTION = 32
 
 
-def run_stream(
+def is_time_to_compact(batch_id: int) -> bool:
+    """Whether a job should merge its small files after this batch."""
+    return (batch_id + 1) % BATCHES_PER_COMPACTION == 0
+
+
+def start_stream(
     stream: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     tables: Sequence[Table],
     every: str | None = None,
     output_mode: str = "append",
-) -> None:
+) -> StreamingQuery:
     """Feed a stream to ``handle_batch`` until it is drained or, with an interval ``every``, until it is stopped.
 
     Progress is saved only after a batch was handled, so the handler must tolerate getting the
-    last batch again. The ``tables`` that it writes are compacted now and then, so that a batch
-    costs no more after a month than on the first day.
+    last batch again. The ``tables`` that it writes are compacted now and then, so that a lookup
+    opens few files however many batches there were.
     """
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
         handle_batch(batch, batch_id)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        if is_time_to_compact(batch_id):
             run_together(stream.sparkSession, [partial(compact_table, table) for table in tables])
 
     for table in tables:
         table.recover()
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.trigger(**trigger).foreachBatch(handle_and_tidy).start().awaitTermination()
+    return writer.trigger(**trigger).foreachBatch(handle_and_tidy).start()
+
+
+def run_stream(*arguments) -> None:
+    """:func:`start_stream`, and wait for its end."""
+    start_stream(*arguments).awaitTermination()
 
 
 def keep_current(

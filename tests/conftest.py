@@ -53,6 +53,6 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr("backboard.operators.ordering.MIN_SLICE_ROWS", 4)
     monkeypatch.setattr("backboard.operators.ordering.SAMPLES_PER_SLICE", 2)
     monkeypatch.setattr("backboard.sources.layout.MAX_BROADCAST_KEYS", 0)
-    monkeypatch.setattr("backboard.sources.bronze.MAX_NAMED_RUNS", 2)
+    monkeypatch.setattr("backboard.sources.bronze.FOLDERS_PER_SCAN", 4)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.session.timeZone": "Asia/Kathmandu"}):
         yield

@@ -3,6 +3,7 @@
 import json
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -54,6 +55,13 @@ def message_rows(values, first_offset=1) -> list[tuple]:
     return [(offset, None, value, NOW + timedelta(seconds=offset)) for offset, value in enumerate(values, first_offset)]
 
 
+def write_files(root: Path, files: dict[str, list[str]]) -> None:
+    """Write lines of text under their paths, as another tool would."""
+    for name, lines in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text("\n".join(lines))
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows, or some of their columns; nulls come first."""
     table = _in_order((rows.select(*columns) if columns else rows).toArrow())

@@ -31,6 +31,7 @@ def test_the_stages_one_by_one_give_what_the_flow_gives(spark, awkward_dir, tmp_
     backfilled = output("backfill", "bronze silver", timed=True)
     assert tuples(backfilled, "game_id", "action") == [(1, "loaded"), (2, "skipped")]
     assert tuples(output("silver", "bronze silver", timed=True), "verified") == [(True,), (True,)]
+    assert output("settle", "topic bronze state ledger").isEmpty()
     assert output("purge", "silver ledger").where("purged").isEmpty()
     assert not output(f"careers --state {tmp_path}/careers", "silver").isEmpty()
     run("gold", "silver gold")
@@ -42,6 +43,14 @@ def test_the_stages_one_by_one_give_what_the_flow_gives(spark, awkward_dir, tmp_
     in_one_go = output(f"sql '{question}' --param low=1 --gold {tmp_path}/lake/gold")
     assert not in_one_go.isEmpty()
     assert_same_rows(spark.table("from_cli.player_stats").select(*in_one_go.columns), in_one_go)
+    in_scope = output("sql 'SELECT * FROM player_stats' --game 2", "gold")
+    assert_same_rows(in_scope, in_one_go.where("game_id = 2"))
+    scorers = output("page player --schema from_cli --label 'Game 1 / Run 1'", "gold")
+    assert set(tuples(scorers, "label")) == {("Game 1 / Run 1",)}
+
+    run(f"take-over --source {awkward_dir} --lake {tmp_path}/successor --bronze-at {tmp_path}/bronze", timed=True)
+    continued = output(f"sql 'SELECT game_id, run_id FROM game_stats' --gold {tmp_path}/successor/gold")
+    assert tuples(continued)[:3] == [(1, 1), (2, 2), (3, 2**33 + 2)]
 
     expected = duck(awkward_dir).sql(definition("game_flow")).to_arrow_table()
     assert_same_rows(output(f"query game_flow --data {awkward_dir}"), expected)

@@ -20,7 +20,7 @@ from backboard.sources.changes import Bookmark
 from backboard.sources.database import Source
 from backboard.sources.lake import Gold, Lake
 from backboard.sources.tables import BatchLog, Table
-from tests.helpers import NOW, assert_same_rows, event, frame, shot, shot_json, tuples
+from tests.helpers import NOW, assert_same_rows, event, frame, shot, shot_json, tuples, write_files
 
 # Made-up bronze files, one of them with a line that is cut off on purpose.
 FILES = {
@@ -48,9 +48,7 @@ def lake(spark, tmp_path):
 @pytest.fixture
 def bronze(spark, tmp_path):
     root = tmp_path / "game_id=77" / "run_id=77" / "my bronze"
-    for name, lines in FILES.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_text("\n".join(lines))
+    write_files(root, FILES)
     return BronzeFolder(spark, str(root))
 
 
@@ -79,6 +77,16 @@ def test_loading_silver_reports_and_can_be_repeated(bronze, lake):
     assert per_run == [(None, 0, True), (1, 2, True), (2, 1, True), (3, 1, True)]
 
 
+def test_a_stray_line_is_merged_into_a_stored_run_and_cannot_shrink_it(spark, lake, tmp_path):
+    store(lake, *(event(number, 5, 50, emitted_at="b") for number in (1, 2, 3)))
+    strays = [shot_json(1, 5, 50, emitted_at="a"), shot_json(2, 5, 50, emitted_at="c"), shot_json(4, 5, 50)]
+    write_files(tmp_path / "bronze", {"game_id=6/run_id=60/shots.jsonl": [shot_json(9, 6, 60), *strays]})
+    for _ in range(2):
+        jobs.bronze_to_silver(BronzeFolder(spark, str(tmp_path / "bronze")), lake.silver, NOW)
+        stored = tuples(lake.silver.read(), "run_id", "event_id", "emitted_at")
+        assert stored == [(50, 1, "a"), (50, 2, "b"), (50, 3, "b"), (50, 4, None), (60, 9, None)]
+
+
 def test_a_write_that_loses_rows_fails_verification(bronze, lake, monkeypatch):
     table = lake.silver.table
     monkeypatch.setattr(table, "replace", lambda _, rows: table.append(rows.where("event_id != 4")))
@@ -156,12 +164,15 @@ def test_the_flow_finishes_runs_that_were_sent_before_a_stop(spark, lake, monkey
 
 
 def test_registered_tables_follow_loads_and_never_take_over_another_name(spark, lake, tmp_path):
+    def table_files():
+        return {file for table in lake.gold.tables.values() for file in Path(table.path).rglob("*")}
+
     for game_id in (1, 2**40 + 50_000):
         store(lake, event(1, game_id, 2**35))
         silver_to_gold(lake.silver, lake.gold)
-        written = set(Path(lake.gold.path).rglob("*"))
+        written = table_files()
         names = catalog.register_gold(lake.gold, "reporting")
-        assert set(Path(lake.gold.path).rglob("*")) == written
+        assert table_files() == written
     assert tuples(spark.table(names["game_stats"]), "game_id", "run_id") == [(1, 2**35), (2**40 + 50_000, 2**35)]
     with pytest.raises(catalog.NameTakenError):
         catalog.register_gold(Gold(spark, str(tmp_path / "other")), "reporting", provisional=True)

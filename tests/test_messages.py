@@ -10,7 +10,19 @@ from backboard.operators import bronze, messages
 from backboard.queries import sending
 from backboard.queries.definitions import definition
 from backboard.sources.topic import KafkaTopic, from_kafka_records, to_kafka_records
-from tests.helpers import NOW, duck, frame, marker_json, message_rows, shot_json, tuples
+from tests.helpers import NOW, duck, frame, marker_json, message_rows, settings, shot, shot_json, tuples
+
+# The wire format: each message's keys in order, and the source columns that travel under another name.
+SHOT_KEYS = (
+    "type event_id run_id game_id player_id result x y shot_type period time score_after_shot "
+    "score_diff_before score_diff_after emitted_at"
+).split()
+MARKER_KEYS = "type run_id game_id shots_sent emitted_at".split()
+WIRE_NAMES = {
+    "id": "event_id",
+    "score_differential_before_shot": "score_diff_before",
+    "score_differential_after_shot": "score_diff_after",
+}
 
 IDS = '"run_id": 1, "game_id": 2'
 
@@ -23,7 +35,7 @@ def test_routes(spark):
     routes = {
         f'{{"type": "SHOT", {IDS}}}': "shot",
         f"  {{{IDS}}} ": "shot",
-        f'{{"x": NaN, {IDS}}}': "shot",
+        f'{{"x": "NaN", "note": "a \\"+INF\\": Infinity", {IDS}}}': "shot",
         f'{{"review": {{"type": "RUN_END"}}, {IDS}}}': "shot",
         f'{{"type": "other", "type": "SHOT", {IDS}}}': "shot",
         f'{{"result": "1", "x": [1], {IDS}}}': "shot",
@@ -33,6 +45,10 @@ def test_routes(spark):
         '{"type": "HEARTBEAT"}': "ignored",
         '{"type": "SHOT", "run_id": "1", "game_id": 2}': "bad",
         '{"type": "RUN_END", "run_id": 1.5, "game_id": 2}': "bad",
+        f'{{"x": NaN, {IDS}}}': "bad",
+        f'{{"x": +INF, {IDS}}}': "bad",
+        f'{{"other": [-Infinity], {IDS}}}': "bad",
+        '{"run_id":1,"game_id":2},{"_end_of_line":true}]} junk': "bad",
         f"{{{IDS}}} tail": "bad",
         f"{{{IDS}}}{{{IDS}}}": "bad",
         f"{{{IDS}}},{{{IDS}}}]}}": "bad",
@@ -59,6 +75,40 @@ def test_the_profile_counts_the_last_value_of_a_repeated_key(spark):
     assert profile == [("", "object", False), ("X", "array", False), ("x", "string", True)]
 
 
+def test_the_profile_looks_only_at_the_outside_of_a_value(spark):
+    texts = ['{"a":{"b":1,"b":2},"k1":1}', '{"a":"{\\"","k1":1e999,"t":false,"n":null,"s":"null"}', '{"k1":NaN}']
+    lines = frame(spark, schemas.BRONZE_LINES, [("file", *line) for line in enumerate(texts)])
+    assert tuples(bronze.bronze_field_profile(lines), "field_name", "value_kind", "line_count") == [
+        ("a", "object", 1),
+        ("a", "string", 1),
+        ("k1", "number", 2),
+        ("n", "null", 1),
+        ("s", "string", 1),
+        ("t", "boolean", 1),
+    ]
+
+
+def test_bronze_takes_three_words_for_numbers_that_json_lacks_and_no_others(spark):
+    cases = {
+        "NaN": ("nan", 2),
+        '"Infinity"': ("inf", 2),
+        "-Infinity": ("-inf", 2),
+        '"+INF"': ("None", 2),
+        "+INF": ("None", None),
+        "+Infinity": ("None", None),
+    }
+    lines = [(f"game_id=1/run_id=1/{number}", 1, f'{{"x": {word}, {IDS}}}') for number, word in enumerate(cases)]
+    events = tuples(bronze.bronze_scan(frame(spark, schemas.BRONZE_LINES, lines)), "object_path", "x", "game_id")
+    assert [(str(x), game_id) for _, x, game_id in events] == list(cases.values())
+
+
+def test_a_game_with_ten_thousand_replays_is_spread_over_the_tasks(spark):
+    runs = spark.range(10_000, numPartitions=1).selectExpr("1L AS game_id", "id AS run_id")
+    events = messages.run_events(runs, frame(spark, schemas.SHOTS, map(shot, range(20)))).where("type = 'SHOT'")
+    per_task = [count for _, count in tuples(events.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(per_task) == 200_000 and max(per_task) < 60_000
+
+
 def test_the_strict_guard_stops_at_interleaved_runs_only(spark):
     apart = [shot_json(1), marker_json(), marker_json(run_id=5), shot_json(1, run_id=18)]
     assert messages.run_guard(decode(spark, apart), strict=True).isEmpty()
@@ -70,16 +120,16 @@ def expected_messages(data_dir, runs_sql):
     """Each run's messages in sending order, as the lists of keys and values that they must parse to."""
     database = duck(data_dir)
     games = {}
-    for shot in database.sql(definition("ordered_shots")).order("seq").to_arrow_table().to_pylist():
-        games.setdefault(shot["game_id"], []).append({messages.WIRE_NAMES.get(k, k): v for k, v in shot.items()})
+    for row in database.sql(definition("ordered_shots")).order("seq").to_arrow_table().to_pylist():
+        games.setdefault(row["game_id"], []).append({WIRE_NAMES.get(k, k): v for k, v in row.items()})
     expected = {}
     for game_id, run_id in database.sql(runs_sql).select("game_id", "run_id").fetchall():
         shots = games.get(game_id, [])
         shared = {"type": "SHOT", "run_id": run_id, "game_id": game_id, "emitted_at": "2024-02-01T00:00:00+00:00"}
         marker = {**shared, "type": "RUN_END", "shots_sent": len(shots)}
         expected[run_id] = [
-            *([(key, on_wire((shot | shared)[key])) for key in messages.SHOT_KEYS] for shot in shots),
-            [(key, marker[key]) for key in messages.MARKER_KEYS],
+            *([(key, on_wire((row | shared)[key])) for key in SHOT_KEYS] for row in shots),
+            [(key, marker[key]) for key in MARKER_KEYS],
         ]
     return expected
 
@@ -119,6 +169,21 @@ def test_kafka_records_become_uniquely_numbered_messages_and_back(spark):
     records = [(b"17", "é".encode(), 1, 1, NOW), (b"17", b"{}", 1, 0, NOW), (None, b"\xff", 0, 0, NOW)]
     received = from_kafka_records(frame(spark, columns, records))
     assert received.schema.simpleString() == schemas.MESSAGES.simpleString()
-    assert [tuple(row) for row in to_kafka_records(received).collect()] == [(None, None), ("17", "{}"), ("17", "é")]
+    sent = to_kafka_records(received.selectExpr("*", "1 AS seq")).collect()
+    assert [row[:2] for row in sent] == [(None, None), ("17", "{}"), ("17", "é")]
     with pytest.raises(ValueError, match="bootstrap servers"):
         KafkaTopic(spark, "", "shots")
+
+
+def test_only_a_huge_run_goes_to_kafka_from_several_tasks_and_then_with_its_order(spark, monkeypatch):
+    monkeypatch.setattr("backboard.sources.topic.MESSAGES_PER_STRETCH", 50)
+    places = [(str(run), seq) for run, size in enumerate([50, 7, 1000, 33, 49]) for seq in range(1, size + 1)]
+    columns = "msg_offset long, msg_key string, seq long, msg_value string"
+    outgoing = frame(spark, columns, [(offset, *place, "") for offset, place in enumerate(places)][::-1])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        records = to_kafka_records(outgoing).selectExpr("*", "spark_partition_id() AS task").collect()
+    sent = {}
+    for row in records:
+        sent.setdefault(row.key, {}).setdefault(row.task, []).append(int(dict(row.headers)["seq"]))
+    assert {run for run, tasks in sent.items() if len(tasks) > 1} == {"2"}
+    assert all(order == sorted(order) for tasks in sent.values() for order in tasks.values())

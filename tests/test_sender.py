@@ -83,6 +83,15 @@ def test_strict_validation_holds_the_cursor_below_a_refused_game(source, lake):
     assert tuples(event_decode(lake.topic.read()).select("game_id").distinct()) == [(10,), (20,), (40,)]
 
 
+def test_strict_retries_send_no_delivered_game_again_and_catch_up_after_the_repair(spark, source, lake):
+    reports = [publish_pending_games(source, lake.ledger, lake.topic, NOW, strict=True) for _ in range(2)]
+    repaired = Source(source.games, source.shots.fillna(1.0, ["x"]))
+    reports.append(publish_pending_games(repaired, lake.ledger, lake.topic, NOW, strict=True))
+    assert reports == [SendReport(3, 1, 20), SendReport(0, 1, 20), SendReport(1, 0, 40)]
+    markers = event_decode(lake.topic.read()).where("route = 'marker'")
+    assert tuples(markers, "game_id", "run_id") == [(10, 1), (20, 2), (30, 6), (40, 4)]
+
+
 def test_resending_leaves_out_unknown_and_waiting_games(spark, source, lake):
     lake.ledger.move_cursor(20)
     games = frame(spark, "game_id long", [(5,), (10,), (10,), (30,)])

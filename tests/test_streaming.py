@@ -1,9 +1,10 @@
 """Streams give the batch answer, however their input is cut up, ordered, restarted and repeated."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,10 +12,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from backboard import schemas
+from backboard.plans.silver import load_landed_runs
+from backboard.queries import live
 from backboard.queries.definitions import definition
 from backboard.sources.database import export_path
 from backboard.sources.lake import Lake
-from backboard.sources.topic import stream_parquet
+from backboard.sources.tables import Table
+from backboard.sources.topic import FolderTopic, stream_parquet
 from backboard.streaming import landing, layers, monitors, runner
 from backboard.streaming.landing import land_bronze
 from tests.helpers import NOW, assert_same_rows, duck, event, frame, marker_json, message_rows, shot_json, tuples
@@ -68,13 +72,15 @@ def die_before_saving_progress(patch):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_input_over_restarts_with_a_repeated_batch_and_a_compaction(lake, awkward_dir, monkeypatch, name):
+def test_shuffled_and_backdated_input_over_restarts_with_a_repeat_and_a_compaction(lake, awkward_dir, monkeypatch, name):
     rows = pq.read_table(export_path(awkward_dir, "shot_events" if name == "stream_silver_shots" else "shot_messages"))
     order = random.Random(name).sample(range(rows.num_rows), rows.num_rows)
     Path(lake.topic.path).mkdir()
     monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
     for part in range(3):
         pq.write_table(rows.take(order[part::3]), f"{lake.topic.path}/{part}.parquet")
+        # The last file is dated a month back, as a restored one would be.
+        os.utime(f"{lake.topic.path}/{part}.parquet", (0, time.time() - (part == 2) * 30 * 24 * 3600))
         if part == 1:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped on purpose"):
                 die_before_saving_progress(patch)
@@ -110,7 +116,9 @@ def test_a_run_waits_for_its_marker_and_late_shots_follow_it(lake):
     assert tuples(state.manifest()) == [(1, 17, 2, 0, None, "OPEN"), (2, 18, 0, 1, 0, "EXACT")]
     assert tuples(state.quarantined(), "msg_offset", "msg_value") == [(2, "ping")]
 
+    assert state.waiting().count() == 2
     assert tuples(deliver(lake, [marker_json(shots_sent=3)]).manifest(), "status") == [("EXACT",), ("SHORT",)]
+    assert state.waiting().isEmpty()
     deliver(lake, [shot_json(2)], date(2024, 2, 3))
     assert tuples(lake.bronze.landed(), "date", "line_text") == [
         *[(date(2024, 2, 1), shot_json(1))] * 2,
@@ -134,19 +142,62 @@ def test_a_half_written_batch_is_completed_on_a_later_day(lake, monkeypatch):
     assert tuples(lake.bronze.landed(), "line_text") == sorted((shot_json(number),) for number in (1, 1, 2))
 
 
+def test_settling_survives_a_stop_and_later_messages_follow_their_run(spark, lake, monkeypatch):
+    ledger = frame(spark, schemas.LOAD_RUNS, [(1, 1, "SUCCESS", None, None), (2, 1, "ERROR", None, None)])
+    deliver(lake, [shot_json(1, run_id=1), shot_json(1, run_id=1), shot_json(2, run_id=2), shot_json(3, run_id=3)])
+
+    def settle():
+        return landing.settle_open_runs(lake.topic, lake.bronze, lake.landing_state, ledger, NOW.date())
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "delete", lambda *_: 1 / 0)
+        settle()
+    markers = [marker_json(run_id=run_id) for run_id in (1, 2)]
+    state = deliver(lake, [shot_json(4, run_id=1), shot_json(5, run_id=2), *markers])
+    assert tuples(settle()) == [(1, 3, None, "waiting", 1)]
+    assert tuples(lake.bronze.landed(), "line_text") == [(shot_json(number, run_id=1),) for number in (1, 1, 4)]
+    assert (tuples(state.quarantined(), "msg_offset"), tuples(state.waiting(), "msg_offset")) == ([(3,), (6,)], [(4,)])
+    load_landed_runs(lake.bronze, lake.silver, NOW)
+    assert tuples(lake.silver.read(), "run_id", "event_id") == [(1, 1), (1, 4)]
+
+
+def test_the_continuous_flow_stamps_every_step_with_its_own_time(spark, data_dir):
+    started = datetime.now()
+    traced = live.continuous_flow(spark, data_dir).collect()
+    expected = duck(data_dir).sql(
+        f"SELECT run_id, game_id, sum(total_shots), sum(total_points) FROM ({definition('new_runs')}) "
+        f"LEFT JOIN ({definition('source_to_gold')}) USING (game_id, run_id) GROUP BY ALL ORDER BY run_id"
+    )
+    assert sorted((*row[:2], *row[3:5]) for row in traced) == expected.fetchall()
+    assert [row.round_no for row in sorted(traced)] == [1] * ((len(traced) + 1) // 2) + [2] * (len(traced) // 2)
+    times = {0: [started], 1: [], 2: [], 3: [datetime.now()]}
+    for row in traced:
+        assert row.first_emitted_at <= row.marker_emitted_at < min(row.finished_at, row.last_updated or datetime.max)
+        times[row.round_no] += filter(None, row[5:])
+    in_rounds = [stamp for stamps in times.values() for stamp in sorted(stamps)]
+    assert in_rounds == sorted(in_rounds)
+
+
 def test_a_job_with_an_interval_follows_the_topic_until_it_is_stopped(spark, lake):
     with ThreadPoolExecutor(1) as pool:
-        job = pool.submit(layers.stream_gold_upsert, lake.topic, f"{lake.root}/job", NOW, every="1 second")
+        job = pool.submit(layers.stream_gold_upsert, lake.topic, f"{lake.root}/job", every="1 second")
         while not spark.streams.active and not job.done():
             time.sleep(0.1)
         [query] = spark.streams.active
         try:
             for offset, value in enumerate([shot_json(1), marker_json(), shot_json(2)]):
+                last_sent = datetime.now()
                 lake.topic.send(frame(spark, schemas.MESSAGES, message_rows([value], offset)))
                 query.processAllAvailable()
         finally:
             query.stop()
     assert tuples(job.result().read(), "game_id", "run_id", "total_shots") == [(1, 17, 2)]
+    assert job.result().read().first().last_updated > last_sent
+
+
+def test_a_topics_options_add_to_the_default_ones(spark):
+    assert set(FolderTopic(spark, "topic", {"latestFirst": "true"}).options) == {"latestFirst", "maxBytesPerTrigger"}
+    assert set(FolderTopic(spark, "topic", {"maxFilesPerTrigger": 5}).options) == {"maxFilesPerTrigger"}
 
 
 def test_the_writer_checks_its_settings(lake):

@@ -3,10 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from backboard import schemas
+from backboard import files, schemas
 from backboard.plans.compaction import Compaction, compact_table
 from backboard.schemas import LONG, STRING, schema
+from backboard.sources.changes import Bookmark
 from backboard.sources.layout import FOLDER, by_run
 from backboard.sources.tables import BatchLog, InterruptedWriteError, SchemaConflictError, Table
 from tests.helpers import executed_plan, frame, settings, tuples
@@ -77,21 +79,56 @@ def test_an_added_column_is_null_in_old_rows_and_survives_later_writes(spark, ta
             replace(reopened, [(1, 10)], [], changed)
 
 
-def test_a_commit_that_died_halfway_is_noticed_and_finished(spark, table):
-    # Made up for the test: what Spark leaves behind if it dies before it has moved a finished folder in.
-    staged = frame(spark, COLUMNS, [(20_000, 13, "staged")]).withColumn(FOLDER, table.layout.folder())
-    staged.write.partitionBy(FOLDER).parquet(f"{table.path}/.spark-staging-1")
+def test_a_new_run_changes_no_existing_file_even_beside_a_replaced_one(table):
+    before = set(table.read().inputFiles())
+    replace(table, [(1, 12)], [(1, 12, "new")])
+    assert before < set(table.read().inputFiles())
+    before = set(table.read_key(game_id=1).inputFiles())
+    replace(table, [(1, 13), (FAR, 12)], [(1, 13, "newer"), (FAR, 12, "replaced")])
+    assert before < set(table.read().inputFiles())
+    assert tuples(table.read()) == [*START[:-1], (1, 12, "new"), (1, 13, "newer"), (FAR, 12, "replaced")]
+    assert not list(Path(table.path, "_copies").iterdir())
+
+
+def fail_write(patch, number, after):
+    """Let the write with the given number, from 1, fail before or ``after`` it has taken effect."""
+    write, calls = DataFrameWriter.parquet, iter(range(1, 100))
+
+    def failing(writer, path):
+        is_due = next(calls) == number
+        if after or not is_due:
+            write(writer, path)
+        if is_due:
+            raise OSError("stopped on purpose")
+
+    patch.setattr(DataFrameWriter, "parquet", failing)
+
+
+@pytest.mark.parametrize("number", [1, 2, 3, 4])
+def test_a_replacement_that_stops_after_any_write_happens_wholly_or_not_at_all(spark, table, monkeypatch, number):
+    rows = [(1, 10, "c"), (20_000, 13, "twice"), (20_000, 13, "twice")]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        fail_write(patch, number, after=True)
+        replace(table, [(1, 10), (FAR, 12), (20_000, 13)], rows)
+    restarted = Table(spark, table.path, COLUMNS, by_run())
+    restarted.recover()
+    assert tuples(restarted.read()) == (START if number == 1 else [START[0], rows[0], START[3], *rows[1:]])
+
+
+def test_compaction_loses_no_row_if_the_old_files_are_gone_before_the_new_ones_arrive(spark, table, monkeypatch):
+    table.append(frame(spark, COLUMNS, [(2, 14, "more")]))
+    before = tuples(table.read())
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        fail_write(patch, 2, after=False)
+        compact_table(table)
+    # What an aborted commit can leave: the folder cleared, and nothing in its place.
+    for file in Path(table.path, f"{FOLDER}=0").iterdir():
+        file.unlink()
     with pytest.raises(InterruptedWriteError):
         table.read()
     compact_table(table)
-    assert tuples(table.read()) == [*START[:-1], (20_000, 13, "staged"), START[-1]]
-    replace(table, [(20_000, 13)], [])
-    table.recover()
-    assert tuples(table.read()) == START
-
-
-def test_a_write_that_died_before_its_commit_is_ignored(table):
-    Path(table.path, ".spark-staging-1", "_temporary").mkdir(parents=True)
+    assert tuples(table.read()) == before
+    replace(table, [(2, 14)], [])
     table.recover()
     assert tuples(table.read()) == START
 
@@ -123,3 +160,17 @@ def test_a_batch_stored_twice_is_in_the_log_once(spark, tmp_path):
         log.put(batch_id, frame(spark, COLUMNS, [(1, 10, note)]))
     assert tuples(log.entries(), "note") == [("a",), ("a",), ("b",)]
     assert tuples(log.entries_before(1, frame(spark, schemas.RUNS, [(1, 10)]))) == [(1, 10, "a")]
+
+
+def test_a_bookmark_is_found_by_one_listing_per_level_also_after_a_stopped_step(spark, tmp_path, monkeypatch):
+    bookmark = Bookmark(spark, str(tmp_path))
+    for position in (0, 9, 10, 99, 100, 199, 9999, 10_000):
+        bookmark.move_to(position)
+        assert bookmark.position() == position
+    listed, names_backwards = [], files.names_backwards
+    monkeypatch.setattr(files, "names_backwards", lambda *place: listed.append(place) or names_backwards(*place))
+    assert (bookmark.position(), len(listed)) == (10_000, 4)
+    (tmp_path / "3/01/01").mkdir()
+    assert bookmark.position() == 10_000
+    bookmark.move_to(2**63 - 1)
+    assert bookmark.position() == 2**63 - 1
