@@ -1,77 +1,83 @@
 """Court zones and player styles, learned by k-means."""
 
+import json
 import math
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backboard.models.ratings import ConvergenceError
 from backboard.operators.shooting import PROFILE_SHARES, usable_shots
-from backboard.session import materialize, run_together
+from backboard.session import materialize
 
 Centre = tuple[float, ...]
 
 STARTS = 4
-START_POINTS = 10_000
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 300
 
-# Zones are learned from a grid with this many cells per standard deviation of the positions,
-# unless that leaves so few cells that the exact positions matter.
-CELLS_PER_DEVIATION = 16
-MIN_CELLS = 1000
+# Centres have settled when moving them to their means would lower the cost by less than this share.
+SETTLED_GAIN = 2e-4
 
 
-def weighted_points(rows: DataFrame, axes: Sequence[str], cell_width: float | None = None) -> DataFrame:
-    """Merge equal positions, or all those in a grid cell, into one point with their number as ``weight``."""
-    weight = F.count("*").alias("weight")
-    if not cell_width:
-        return materialize(rows.groupBy(*axes).agg(weight))
-    cells = rows.groupBy(*(F.floor(F.col(axis) / cell_width) for axis in axes))
-    return materialize(cells.agg(*(F.avg(axis).alias(axis) for axis in axes), weight).select(*axes, "weight"))
+def weighted_points(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Merge equal positions into one point with their number as ``weight``."""
+    return materialize(rows.groupBy(*axes).agg(F.count("*").alias("weight")))
 
 
-def learn_centres(points: DataFrame, axes: Sequence[str], count: int, seed: int = 0) -> list[Centre]:
-    """Up to ``count`` centres, sorted, of distinct ``points`` that have a ``weight``.
+def learn_centres(
+    points: DataFrame, axes: Sequence[str], count: int, seed: int = 0, max_iterations: int = MAX_ITERATIONS
+) -> list[Centre]:
+    """Up to ``count`` centres, sorted, of distinct ``points`` that have a ``weight``. Every step reads all points.
 
-    Spark's k-means picks its first centres without regard to weights, and would spend them on
-    rare, far-off points. So the start is found on points drawn in proportion to their weight,
-    and is then refined on all of them.
+    Spark's own k-means picks its first centres without regard to weights, and would spend them on
+    rare, far-off points; here they are drawn by weighted k-means++. Several starts share each pass,
+    and the best is kept. Centres that do not settle raise :class:`ConvergenceError`.
     """
-    [(distinct, total, *spreads)] = points.agg(F.count("*"), F.sum("weight"), *map(F.stddev_pop, axes)).collect()
-    if distinct <= count:
-        return sorted(tuple(point) for point in points.select(*axes).collect())
-    tolerance = max(spreads) / 100
-    chance = F.xxhash64(F.lit(seed), *axes) / 2.0**64 + 0.5
-    copies = F.floor(F.col("weight") * min(1.0, START_POINTS / total) + chance).cast("int")
-    drawn = points.select(*axes, F.explode(F.array_repeat(F.lit(1), copies)).alias("weight"))
-    centres = _best_start(drawn, axes, count, tolerance, seed)
-    if len(centres) < count:
-        centres = _best_start(points, axes, count, tolerance, seed)
-    return _refine(points, axes, centres, tolerance)
-
-
-def _best_start(points: DataFrame, axes: Sequence[str], count: int, tolerance: float, seed: int) -> list[Centre]:
-    """K-means ends in a local optimum, so several seeds run side by side and the best is kept."""
-    examples = materialize(points.select(array_to_vector(F.array(*axes)).alias("features"), "weight"))
-    kmeans = KMeans(k=count, weightCol="weight", maxIter=MAX_ITERATIONS, tol=tolerance)
-    fits = [partial(kmeans.fit, examples, {kmeans.seed: seed + start}) for start in range(STARTS)]
-    model = min(run_together(points.sparkSession, fits), key=lambda fitted: fitted.summary.trainingCost)
-    return sorted({tuple(map(float, centre)) for centre in model.clusterCenters()})
-
-
-def _refine(points: DataFrame, axes: Sequence[str], centres: list[Centre], tolerance: float) -> list[Centre]:
-    """Move each centre to the weighted mean of its points until none moves further than ``tolerance``."""
-    means = [F.sum(F.col(axis) * F.col("weight")) / F.sum("weight") for axis in axes]
-    for _ in range(MAX_ITERATIONS):
-        previous, centres = centres, list(centres)
-        for index, *mean in points.groupBy(nearest_centre(axes, previous).alias("index")).agg(*means).collect():
-            centres[index] = tuple(mean)
-        if max(map(math.dist, previous, centres)) <= tolerance:
+    starts, weight = _first_centres(points, axes, count, seed), F.col("weight")
+    if not starts[0]:
+        return []
+    shifts = [F.expr(f"sum(({axis} - centres[index][{at}]) * weight) / sum(weight)") for at, axis in enumerate(axes)]
+    for _ in range(max_iterations):
+        groups = _with_nearest(points, axes, starts).groupBy("start", "index")
+        sums = groups.agg(F.sum(weight), F.sum(weight * F.col("gap")), *shifts).collect()
+        costs, gains = [0.0] * STARTS, [0.0] * STARTS
+        for start, index, mass, cost, *shift in sums:
+            starts[start][index] = tuple(map(sum, zip(starts[start][index], shift)))
+            costs[start] += cost
+            gains[start] += mass * math.hypot(*shift) ** 2
+        if all(gain <= SETTLED_GAIN * cost for gain, cost in zip(gains, costs)):
+            return sorted(starts[costs.index(min(costs))])
+    raise ConvergenceError(f"The centres did not settle within {max_iterations} iterations.")
+
+
+def _first_centres(points: DataFrame, axes: Sequence[str], count: int, seed: int) -> list[list[Centre]]:
+    """Draw each further centre in proportion to weight times squared distance, as the winner of an exponential race."""
+    starts = [[] for _ in range(STARTS)]
+    for turn in range(count):
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(turn), "start", *axes), 12) + 0.5) / 2.0**52
+        time = -F.log(uniform) / (F.col("weight") * F.coalesce("gap", F.lit(1.0)))
+        unused = _with_nearest(points, axes, starts).where("gap IS NULL OR gap > 0")
+        drawn = unused.groupBy("start").agg(F.min_by(F.array(*axes), time)).collect()
+        if len(drawn) < STARTS:
             break
-    return sorted(centres)
+        for start, centre in drawn:
+            starts[start].append(tuple(centre))
+    return starts
+
+
+def _with_nearest(points: DataFrame, axes: Sequence[str], starts: list[list[Centre]]) -> DataFrame:
+    """Each point once per ``start``, with its ``centres``, the ``index`` of the nearest and its squared ``gap``."""
+    table = F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
+    squares = (
+        " + ".join(f"pow({axis} - centres[{index}][{at}], 2)" for at, axis in enumerate(axes))
+        for index in range(len(starts[0]))
+    )
+    return (
+        points.select("*", F.posexplode(table).alias("start", "centres"))
+        .withColumn("gaps", F.expr(f"CAST(array({', '.join(squares)}) AS array<double>)"))
+        .selectExpr("*", "array_min(gaps) AS gap", "CAST(array_position(gaps, array_min(gaps)) - 1 AS INT) AS index")
+    )
 
 
 def nearest_centre(axes: Sequence[str], centres: Sequence[Centre]) -> Column:
@@ -87,14 +93,9 @@ def nearest_centre(axes: Sequence[str], centres: Sequence[Centre]) -> Column:
 
 
 def learned_shot_zones(shots: DataFrame, centres_path: str, zones: int = 12) -> DataFrame:
-    """Put every usable shot in one of ``zones`` learned zones, whose centres are stored in a new folder.
-
-    All shots are summed into a fine grid in one pass, and the iterations run on the grid alone.
-    """
+    """Put every usable shot in one of ``zones`` learned zones, whose centres are stored in a new folder."""
     usable = usable_shots(shots)
-    [(width,)] = usable.agg(F.greatest(F.stddev_pop("x"), F.stddev_pop("y")) / CELLS_PER_DEVIATION).collect()
-    grid = weighted_points(usable, "xy", width)
-    centres = learn_centres(grid if grid.count() >= MIN_CELLS else weighted_points(usable, "xy"), "xy", zones)
+    centres = learn_centres(weighted_points(usable, "xy"), "xy", zones)
     coordinates = {
         f"centre_{axis}": F.get(F.lit([centre[index] for centre in centres]).cast("array<double>"), "zone_id")
         for index, axis in enumerate("xy")

@@ -18,8 +18,8 @@ log = logging.getLogger(__name__)
 
 MIN_EARLIER_GAMES = 3
 
-# With fewer games to learn from, the forecast is the player's mean.
-MIN_TRAINING_GAMES = 30
+# The ridge penalty weighs as much as this many games, so it fades as they grow in number.
+PENALTY_GAMES = 3
 
 
 @dataclass(frozen=True)
@@ -74,10 +74,11 @@ def _with_history(games: DataFrame) -> DataFrame:
 
 
 def _fit(training: DataFrame) -> Column:
-    """The learned forecast, as an expression over a row of history."""
-    if training.count() < MIN_TRAINING_GAMES:
+    """The learned forecast, as an expression over a row of history; the player's mean if there is nothing to fit."""
+    games = training.count()
+    if not games:
         return F.col("baseline_points")
     examples = training.select(array_to_vector(F.col("inputs")).alias("features"), F.sqrt("points").alias("label"))
-    model = LinearRegression(solver="normal").fit(examples)
+    model = LinearRegression(solver="normal", regParam=PENALTY_GAMES / games).fit(examples)
     root = sum(F.col("inputs")[index] * float(weight) for index, weight in enumerate(model.coefficients))
     return (F.pow(F.greatest(root + model.intercept, F.lit(0.0)), 2) + F.col("baseline_points")) / 2

@@ -6,7 +6,6 @@ in log odds for shooting better or worse than their situations explain, shrunk t
 """
 
 import logging
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -33,9 +32,6 @@ LEVELS = {"band": 21, "kind": len(KNOWN_TYPES) + 1, "phase": 5}
 SITUATION_PRECISION = 4.0
 PLAYER_PRECISION = 16.0
 
-# With fewer makes or misses than this, all situations get the overall rate.
-MIN_OF_EACH_RESULT = 10
-
 _SITUATIONS = schema(band=INT, kind=INT, phase=INT, log_odds=DOUBLE)
 _PLAYERS = schema(player_id=LONG, skill=DOUBLE)
 
@@ -106,10 +102,11 @@ def _fit_situations(counts: DataFrame) -> DataFrame:
     grid = counts.sparkSession.range(1, numPartitions=1).drop("id")
     for name, levels in LEVELS.items():
         grid = grid.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(levels - 1))))
-    seen = materialize(counts.groupBy(*LEVELS).agg(F.sum("shots").alias("shots"), F.sum("made").alias("made")))
-    [(made, total)] = seen.agg(F.zeroifnull(F.sum("made")), F.zeroifnull(F.sum("shots"))).collect()
-    if min(made, total - made) < MIN_OF_EACH_RESULT:
-        return grid.withColumn("log_odds", F.lit(math.log((made + 1) / (total - made + 1))))
+    # One imagined make and one miss give the regression a finite solution on any data, even none.
+    imagined = grid.where(" + ".join(LEVELS) + " = 0").selectExpr("*", "2L AS shots", "1L AS made")
+    situations = counts.drop("player_id").unionByName(imagined).groupBy(*LEVELS)
+    seen = materialize(situations.agg(F.sum("shots").alias("shots"), F.sum("made").alias("made")))
+    [(made, total)] = seen.agg(F.sum("made"), F.sum("shots")).collect()
 
     # A band switches on its own feature and those of all nearer bands, so the penalty pulls neighbours together.
     switches = [
