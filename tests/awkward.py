@@ -28,6 +28,10 @@ def write_empty_tables(folder: Path) -> str:
     return _write(folder, dict.fromkeys(EXPORTED_TABLES, []))
 
 
+def write_tables(folder: Path, **tables: list) -> str:
+    return _write(folder, dict.fromkeys(EXPORTED_TABLES, []) | tables)
+
+
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     return _write(folder, _Inventor(seed).tables())
 
