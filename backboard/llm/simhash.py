@@ -154,8 +154,9 @@ def _verified_matches(variants: DataFrame, max_distance: int) -> DataFrame:
     """Join all variants with the uncrowded ones. A pair counts only under wildcards in which it does differ."""
     signed = variants.withColumn("signature", F.expr("xxhash64(open, wild, fingerprint & ~(open | wild))"))
     index = signed.where("NOT crowded").selectExpr("signature", "fingerprint AS other")
+    # The planner sizes the index by its fingerprints, not by their many variants, and would broadcast it.
     return (
-        signed.join(index, "signature")
+        signed.join(index.hint("merge"), "signature")
         .where("(crowded OR fingerprint > other) AND (fingerprint ^ other) & wild = wild")
         .where(F.expr("bit_count(fingerprint ^ other)").between(1, max_distance))
         .select("fingerprint", "other")
