@@ -32,6 +32,6 @@ def other_columns(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:
 
 
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Measure stored ``rows``, and mark them for broadcast if they fit; otherwise a join shuffles them."""
+    """Measure stored ``rows``, and mark them for broadcast if they fit; otherwise for a join that sorts no texts."""
     [(size,)] = rows.agg(F.sum(F.lit(row_bytes) + ROW_OVERHEAD_BYTES)).collect()
-    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows.hint("shuffle_hash")
