@@ -78,18 +78,18 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file, which must not exist yet."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
     filesystem, location = _resolve(spark, path)
     with closing(filesystem.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     filesystem, location = _resolve(spark, path)
     with closing(filesystem.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
 
 
 @contextmanager

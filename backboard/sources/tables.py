@@ -128,7 +128,7 @@ class Table:
         """
         with files.working_folder(self.spark, self._copies, seal=_COMPLETE) as copy:
             self._writer(rows).option("maxRecordsPerFile", 0).parquet(f"{copy}/rows")
-            files.write_text(self.spark, f"{copy}/replaced", " ".join(map(str, folders)))
+            files.write_bytes(self.spark, f"{copy}/replaced", " ".join(map(str, folders)).encode())
             files.touch(self.spark, f"{copy}/{_COMPLETE}")
             self._exchange(copy)
 
@@ -151,7 +151,7 @@ class Table:
         """Bring a copy's rows into the table. With ``again``, some of those to be added may be there already."""
         source = Table(self.spark, f"{copy}/rows", self.schema(), self.layout)
         filled = _folders_in(self.spark, source.path)
-        replaced = set(map(int, files.read_text(self.spark, f"{copy}/replaced").split()))
+        replaced = set(map(int, files.read_bytes(self.spark, f"{copy}/replaced").split()))
         if exchanged := filled & replaced:
             writer = self._writer(source.read_folders(exchanged)).mode("overwrite")
             writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0).parquet(self.path)
