@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from backboard.llm.frames import other_columns
+from backboard.llm.shipping import ship_library
 
 SLICE_SIZE = 2 << 20
 
@@ -21,6 +22,7 @@ def with_computed(rows: DataFrame, source: Column, fields: str, compute: Callabl
     Only ``source``, which must not be null, travels to Python. The result is unpacked by a
     generator, so that the optimizer cannot copy the call into a later filter and run it twice.
     """
+    ship_library(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     wanted = list(to_arrow_schema(schema))
 

@@ -27,6 +27,7 @@ from backboard.llm import simple8b
 from backboard.llm.batches import bounds_of, cut_bytes, row_ranges, slices
 from backboard.llm.bpe import codec_for
 from backboard.llm.frames import whole_text
+from backboard.llm.shipping import ship_library
 from backboard.llm.simple8b import BLOCK_SIZE
 from backboard.llm.vocabulary import Vocabulary
 from backboard.operators.ordering import sum_before, with_running
@@ -48,6 +49,7 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: Vocabulary,
     folder = files.qualified(spark, folder)
     if files.exists(spark, f"{folder}/index"):
         raise FileExistsError(f"{folder} already holds token files.")
+    ship_library(spark)
 
     def encoded(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         doc_ids = batch["doc_id"]
@@ -84,6 +86,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     ``ids`` is an array, or with ``as_bytes`` the little-endian unsigned 32-bit buffer that a trainer takes.
     """
     folder = files.qualified(spark, folder)
+    ship_library(spark)
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, path = _locate(folder)

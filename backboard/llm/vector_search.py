@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backboard.llm.shipping import ship_library
 from backboard.operators.ordering import first_rows
 from backboard.session import stage
 
@@ -45,6 +46,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, skip_o
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
+    ship_library(queries.sparkSession)
     queries, query_blocks = _in_blocks(queries, "query_block")
     candidates, candidate_blocks = _in_blocks(candidates, "candidate_block")
 
