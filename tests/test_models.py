@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from backboard import schemas
-from backboard.models import anomalies, clusters, forecast, make_probability, ratings
+from backboard.models import anomalies, clusters, forecast, make_probability, ratings, win_probability
 from backboard.operators.shooting import PROFILE_SHARES
 from backboard.queries import learning
 from backboard.queries.definitions import definition
@@ -99,6 +99,44 @@ def test_the_forecast_is_as_good_as_the_mean_and_does_not_see_its_own_game(spark
     assert_same_rows(*(rows.where(F.col("game_id") <= middle).drop("points") for rows in (flipped, forecasts)))
 
 
+def test_the_models_learn_from_a_handful_of_rows(spark, tmp_path):
+    near_and_far = [shot(number, y=5.0 + 30 * (number % 2), result=1 - number % 2) for number in range(6)]
+    scored, _ = make_probability.train_and_score(frame(spark, schemas.SHOTS, near_and_far), str(tmp_path / "model"))
+    (_, near), (_, far) = tuples(scored, "id", "make_probability")[:2]
+    assert near > 0.5 > far
+
+    improving = [shot(20 * game + number, game) for game in range(1, 11) for number in range(game)]
+    _, errors = forecast.next_game_points_forecast(frame(spark, schemas.SHOTS, improving))
+    assert errors.model < errors.baseline
+
+
+def test_every_shot_of_a_decided_game_gets_a_chance_that_rises_with_the_margin(spark, data_dir):
+    shots = duck(data_dir).sql(
+        f"SELECT id, game_id, score_differential_after_shot AS margin, final_margin > 0 AS won, period, time "
+        f"FROM shots JOIN ({definition('game_flow')}) USING (game_id) WHERE final_margin != 0 AND margin IS NOT NULL"
+    )
+    shots = shots.order("id").to_arrow_table().to_pylist()
+    traced, held_out, by_moment = tuples(learning.win_probability_model(spark, data_dir)), newest_fifth(shots), {}
+    assert [row[:5] for row in traced] == [(*list(row.values())[:4], row["game_id"] in held_out) for row in shots]
+    for row, (*_, chance) in sorted(zip(shots, traced), key=lambda pair: pair[0]["margin"]):
+        by_moment.setdefault((row["period"], row["time"]), []).append(chance)
+    assert all(0 < chances[0] and chances == sorted(chances) and chances[-1] < 1 for chances in by_moment.values())
+
+
+def test_the_win_model_beats_period_and_leader_on_random_walks_and_ignores_held_out_games(spark):
+    margins = np.random.default_rng(0).choice([-3, -2, 2, 3], (1000, 40)).cumsum(axis=1)
+    rows = [
+        (40 * game + step, game, step // 10 + 1, f"0:0{step % 10}:59", int(margin))
+        for (game, step), margin in np.ndenumerate(margins)
+    ]
+    shots = frame(spark, "id long, game_id long, period long, time string, score_differential_after_shot long", rows)
+    traced, errors = win_probability.win_probabilities(shots)
+    assert errors.model <= 0.95 * errors.baseline
+    mirrored = F.expr("if(game_id >= 900, -1, 1) * score_differential_after_shot")
+    retraced, _ = win_probability.win_probabilities(shots.withColumn("score_differential_after_shot", mirrored))
+    assert_same_rows(retraced.where("game_id < 900"), traced.where("game_id < 900"))
+
+
 def squared_distances(points, centres):
     return ((np.asarray(points)[:, None] - np.asarray(centres)[None]) ** 2).sum(axis=2)
 
@@ -129,6 +167,12 @@ def test_rare_shots_all_over_the_court_do_not_use_up_the_centres(spark):
     assert squared_distances([spot[:2] for spot in spots], centres).min(axis=1).max() < 0.01
 
 
+def test_centres_that_do_not_settle_are_an_error(spark):
+    line = frame(spark, "x double, weight long", [(float(x), 1) for x in range(100)])
+    with pytest.raises(ratings.ConvergenceError):
+        clusters.learn_centres(line, "x", 3, max_iterations=1)
+
+
 @pytest.mark.parametrize("positions", [[], [1.0], [1.0, 1.000001, 40.0]])
 def test_few_positions_are_their_own_centres(spark, tmp_path, positions):
     shots = frame(spark, schemas.SHOTS, [shot(number, x=x) for number, x in enumerate(positions * 5)])
