@@ -5,4 +5,4 @@ enriched (silver), and are summed up into six analytic tables (gold). One attemp
 game is a *run*; ``(game_id, run_id)`` is the unit that every layer stores and replaces.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
