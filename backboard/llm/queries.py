@@ -27,10 +27,8 @@ URL_RULES = (
     Rule(ALLOW, "com", "/fr/"),
     Rule(BLOCK, "com", "/de/"),
 )
-# Words that mark a host as a gambling, drug, loan or adult site.
-SPAM_WORDS = ("adult", "bets", "betting", "casino", "loans", "pills", "poker", "porn", "viagra", "xxx")
-# Weak labels are noisy, so the trees block only where they are fairly sure.
-BLOCK_THRESHOLD = 0.75
+# Words that mark a host as an advertising, gambling, drug, loan or adult site.
+SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "loans", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,7 +84,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page: by rule, or else by trees that learned from the ruled and the plainly spammy URLs."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     model = url_filter.train_url_model(url_filter.weak_labels(pages, URL_RULES, SPAM_WORDS))
-    return url_filter.judge_urls(pages, URL_RULES, model, BLOCK_THRESHOLD).drop("url")
+    return url_filter.judge_urls(pages, URL_RULES, model).drop("url")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

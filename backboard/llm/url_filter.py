@@ -62,10 +62,13 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def weak_labels(pages: DataFrame, rules: Sequence[Rule], spam_words: Sequence[str] = ()) -> DataFrame:
-    """Labels ``(url, blocked)`` for a crawl without reviewed ones: spam words in the host block, then rules decide."""
+    """Labels ``(url, blocked)`` for a crawl without reviewed ones: blocked by a rule or a spam word in the host.
+
+    All other URLs are presumed fine. Leaving them out would make every domain that no rule allows look like spam.
+    """
     spam = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(spam_words)).cast("array<string>"))
-    blocked = spam | (F.col("verdict") == BLOCK)
-    return apply_rules(pages.select("url"), rules).select("url", blocked.alias("blocked")).dropna()
+    blocked = spam | F.col("verdict").eqNullSafe(BLOCK)
+    return apply_rules(pages.select("url"), rules).select("url", blocked.alias("blocked"))
 
 
 def train_url_model(labelled: DataFrame, max_examples: int = 200_000, trees: int = 20, depth: int = 4) -> UrlModel:

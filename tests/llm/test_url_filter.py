@@ -29,12 +29,16 @@ def by_rule(url):
     return host, path, rule
 
 
-def test_the_longest_rule_decides_and_the_trees_judge_the_rest(spark, corpus):
+def test_the_longest_rule_decides_and_the_trees_judge_the_rest(spark, corpus, sample_dir):
     judged = queries.url_verdicts(spark, corpus).collect()
     pages = rows_of(corpus, "pages", "page_id", "url")
     assert Counter(row[:4] for row in judged) == Counter((page_id, *by_rule(url)) for page_id, url in pages)
     for row in judged:
-        assert row.verdict == RULES.get(row.rule, "block" if row.block_probability > 0.75 else "allow")
+        assert row.verdict == RULES.get(row.rule, "block" if row.block_probability > 0.5 else "allow")
+    if corpus == sample_dir:
+        unruled = [row for row in judged if row.rule is None]
+        right = [(row.verdict == "block") == any(word in row.host for word in queries.SPAM_WORDS) for row in unruled]
+        assert sum(right) >= 0.97 * len(unruled) and {row.verdict for row in unruled} == {"allow", "block"}
 
 
 def test_features_of_a_worked_example(spark):
