@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from backboard.llm.frames import other_columns
 from backboard.llm.shipping import ship_library
 
-SLICE_SIZE = 2 << 20
+SLICE_SIZE = 1 << 20
 
 
 def with_computed(rows: DataFrame, source: Column, fields: str, compute: Callable[[pa.Array], Sequence]) -> DataFrame:
@@ -31,6 +31,7 @@ def with_computed(rows: DataFrame, source: Column, fields: str, compute: Callabl
             for part in slices(batch):
                 arrays = [pa.array(values, field.type) for values, field in zip(compute(part), wanted, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=wanted)
+            pa.default_memory_pool().release_unused()
 
     return rows.select(*other_columns(rows, schema.names), F.inline(F.array(F.arrow_udf(run, schema)(source))))
 

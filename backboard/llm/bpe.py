@@ -19,7 +19,7 @@ from backboard.llm.batches import bounds_of, cut_bytes, flat_bytes, row_ranges,
 from backboard.llm.frames import whole_text
 from backboard.llm.vocabulary import Vocabulary, token_bytes
 
-REMEMBERED_BYTES = 24 << 20
+REMEMBERED_BYTES = 16 << 20
 BYTES_PER_CALL = 4096
 
 _UNREADABLE = "\N{REPLACEMENT CHARACTER}".encode()
