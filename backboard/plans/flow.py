@@ -102,7 +102,7 @@ def take_over(
         if silver_rows is not None:
             steps.append(lambda: lake.silver.replace_runs(silver_rows.select(*RUN_KEY).distinct(), silver_rows))
         run_together(spark, steps)
-        for taken in (lake.silver.read(), event_decode(topic.read()), lake.bronze.logged_runs()):
+        for taken in (lake.silver.read(), event_decode(topic.read()), lake.bronze.index.read()):
             lake.ledger.avoid_run_ids(taken)
         files.touch(spark, done)
     return source_to_gold(source, lake, now, topic=topic)

@@ -17,10 +17,10 @@ from backboard.operators.joins import matching
 from backboard.schemas import LONG, RUN_KEY, STRING, schema
 from backboard.session import no_rows, scratch_folder, shuffle_partitions
 from backboard.sources.changes import ChangeLog
-from backboard.sources.layout import by_run
+from backboard.sources.layout import Layout, by_run
 from backboard.sources.tables import Table
 
-# The driver holds the file names of at most this many folders at a time.
+# The file names of at most this many folders are held in memory at a time.
 FOLDERS_PER_SCAN = 100_000
 
 _LINES = schema(object_path=STRING, line_text=STRING)
@@ -57,7 +57,7 @@ class BronzeFolder(Bronze):
     """Bronze as text files below one folder, which is only ever added to.
 
     ``changes`` lists the runs to which each landing added, with the ``lines`` that they then have at
-    least. Once there is such a log, it is the index: finding and reading runs lists nothing else.
+    least, and ``index`` all runs so far. With these, finding and reading runs lists nothing else.
     Bronze that another tool writes has no log and is listed instead, until :meth:`adopt` indexes it.
     """
 
@@ -66,6 +66,7 @@ class BronzeFolder(Bronze):
             raise ValueError("Bronze needs a location.")
         self.spark, self.path = spark, str(path).rstrip("/")
         self.changes = ChangeLog(spark, f"{self.path}/_changes", schema(schemas.RUNS, lines=LONG))
+        self.index = Table(spark, f"{self.path}/_index", schemas.RUNS, Layout("game_id", tuple(RUN_KEY), span=1 << 24))
         self._adopted = Table(spark, f"{self.path}/_adopted", schema(schemas.RUNS, folder=STRING), by_run())
 
     def is_logged(self) -> bool:
@@ -79,11 +80,7 @@ class BronzeFolder(Bronze):
         return self._scan(files.visible_names(self.spark, self.path), self._list, _FILES)
 
     def runs(self) -> DataFrame:
-        return self.logged_runs() if self.is_logged() else super().runs()
-
-    def logged_runs(self) -> DataFrame:
-        """The runs that were landed or adopted here."""
-        return self.changes.runs_between(0, self.changes.latest()).select(*RUN_KEY).distinct()
+        return self.index.read().distinct() if self.is_logged() else super().runs()
 
     def lines_in(self, folders: DataFrame) -> DataFrame:
         names = (folder for (folder,) in folders.select("folder").distinct().toLocalIterator())
@@ -101,8 +98,8 @@ class BronzeFolder(Bronze):
         if files.exists(self.spark, self.path) and any(files.visible_names(self.spark, self.path)):
             self._adopted.overwrite(with_run_folder(self.listing()).select(*RUN_KEY, "folder").distinct())
             found = self._adopted.read().groupBy(*RUN_KEY).agg(F.count("*").alias("lines"))
-            with self.changes.writing(found):
-                pass
+            with self.changes.writing(found) as logged:
+                self.index.append(logged.select(*RUN_KEY))
 
     def landed(self) -> DataFrame:
         """What :meth:`write` stored: each line with the game, run and date of its folder."""

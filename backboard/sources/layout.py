@@ -16,8 +16,8 @@ FOLDER = "id_range"
 # Ranges wrap around at this number, which bounds every list of folders.
 MAX_FOLDERS = 1 << 20
 
-# The game ids in a folder: with dense ids, some 100,000 shots or a few times as many summary rows.
-GAMES_PER_SHOT_FOLDER = 1024
+# The game ids in a folder: with dense ids, a few hundred thousand rows or some megabytes.
+GAMES_PER_SHOT_FOLDER = 2048
 GAMES_PER_SUMMARY_FOLDER = 16_384
 
 # Keys are a few integers each. More of them than this are joined by a shuffle.

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ class Landing:
         self._held = BatchLog(spark, f"{state_path}/held", _HELD, by_run())
         self._quarantine = BatchLog(spark, f"{state_path}/quarantine", schemas.MESSAGES, _BY_ARRIVAL)
         self._settled = Table(spark, f"{state_path}/settled", _SETTLED, by_run())
-        self.tables = [self._tallies, self._held, self._quarantine, self._settled]
+        self.tables = [self._tallies, self._held, self._quarantine, self._settled, bronze.index]
         self.checkpoint = f"{state_path}/checkpoint"
 
     def prepare(self) -> None:
@@ -126,11 +127,12 @@ class Landing:
 
     def _release(self, shots: DataFrame, runs: DataFrame, batch_id: int) -> None:
         """Write to bronze. The attempt is noted first, so that a repeat looks for what is there already."""
-        spark, note = self._bronze.spark, f"{self._path}/attempts/{batch_id}"
-        again = files.exists(spark, note)
-        files.touch(spark, note)
-        with self._bronze.changes.writing(runs):
-            self._bronze.write(shots, self._landing_date or moment(None).date(), batch_id, again)
+        bronze, note = self._bronze, f"{self._path}/attempts/{batch_id}"
+        again, day = files.exists(bronze.spark, note), self._landing_date or moment(None).date()
+        files.touch(bronze.spark, note)
+        with bronze.changes.writing(runs) as logged:
+            write = partial(bronze.write, shots, day, batch_id, again)
+            run_together(bronze.spark, [write, partial(bronze.index.append, logged.select(*RUN_KEY))])
 
 
 def _with_action(shots: DataFrame, action: str) -> DataFrame:

@@ -24,7 +24,7 @@ def result_of(request, spark):
 
     def result(name, data_dir):
         if (name, data_dir) not in started:
-            with ThreadPoolExecutor(4) as pool:
+            with ThreadPoolExecutor(8) as pool:
                 started.update({(other, data_dir): pool.submit(run, other, data_dir) for other in selected})
         return started.pop((name, data_dir)).result()
 
