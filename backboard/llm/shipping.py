@@ -1,24 +1,27 @@
 """Making this library's code available to the Python workers."""
 
-import io
+import uuid
 from functools import lru_cache
 from pathlib import Path
 from zipfile import ZipFile
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 import backboard
-from backboard import files
-from backboard.session import scratch_folder
 
 
 @lru_cache(maxsize=1)
 def ship_library(spark: SparkSession) -> None:
-    """Send the package along through the shared folder, once per session, so that executors need not install it."""
-    package, content = Path(backboard.__file__).parent, io.BytesIO()
-    with ZipFile(content, "w", strict_timestamps=False) as archive:
+    """Send the package along, once per session, so that executors need not install it.
+
+    The archive lies among the files that Spark itself serves to executors, also to those that
+    replace lost ones. In the shared folder it could expire while the application still runs.
+    """
+    package = Path(backboard.__file__).parent
+    path = Path(SparkFiles.getRootDirectory(), "library", f"backboard-{uuid.uuid4().hex}.zip")
+    path.parent.mkdir(exist_ok=True)
+    with ZipFile(path, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    path = files.qualified(spark, f"{scratch_folder(spark, 'code')}.zip")
-    files.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(str(path))
