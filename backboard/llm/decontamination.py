@@ -7,6 +7,8 @@ by a shuffle otherwise. Every window of every document probes them, and a hit is
 
 In all functions a null text has no words, each row is judged by its own text whatever its id, and
 an empty benchmark hits nothing.
+Texts of any length are searched whole, repeated rows share their fate, no rows give no rows, and
+other columns play no part, whatever their names.
 """
 
 from pyspark.sql import Column, DataFrame

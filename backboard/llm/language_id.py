@@ -2,6 +2,9 @@
 
 The network is fitted on a bounded sample and travels with the job. It reads whole texts, in
 consecutive windows of ``WINDOW`` bytes; a document's probabilities are the mean over all its bytes.
+
+Texts of any length take bounded memory. Repeated rows and null ids are judged like any others, no
+rows give no rows, and other columns pass through unless a result takes their name.
 """
 
 from collections.abc import Iterator

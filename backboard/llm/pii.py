@@ -5,6 +5,8 @@ undone homoglyphs, spelled digits and at/dot disguises. What only the second pas
 back to the characters of the source. All patterns take time in proportion to the text.
 
 Each row is searched on its own and nothing is shuffled, so repeated rows and null ids stay as they are.
+Texts of any length are searched whole, no rows give no rows, and other columns pass through
+whatever their names; only one called ``spans`` is replaced by the result of that name.
 """
 
 import re

@@ -7,6 +7,7 @@ every round lowers the number of cut links. Documents without links then fill th
 
 Only figures per shard are collected. Votes are counted on each partition before they are shuffled,
 and running sums are sliced, so a document or shard may have any share of the links.
+Ties fall by hash and id, and other columns pass through unless a result takes their name.
 """
 
 from itertools import accumulate

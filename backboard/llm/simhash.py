@@ -7,6 +7,8 @@ wildcard; an equality join on these signatures finds the candidates, and the bit
 Copies share a fingerprint and enter the join once. Fingerprints that crowd into one segment value
 are not compared with each other: the same step is applied to their remaining bits, until no crowd
 is left. So the work per signature is bounded, and no link is lost.
+
+Texts of any length count whole. Columns other than ``doc_id`` and ``text`` play no part, whatever their names.
 """
 
 import json

@@ -2,6 +2,7 @@
 
 The corpus is encoded once and reduced on each partition to a count per length. Sums from the
 longest length down then answer every question about totals, quantiles and context limits.
+Texts of any length count whole, and only ``text`` is read, so other columns may hold anything.
 """
 
 from collections.abc import Sequence

@@ -8,6 +8,8 @@ and the number of ids before it (``start``). A file is a row of little-endian 64
 
 Every task attempt writes under a name of its own and the index is committed last, so what a lost
 executor leaves behind is never read. Executors reach the folder through ``pyarrow.fs``.
+
+Texts of any length are stored whole. Columns other than ``doc_id`` and ``text`` are ignored, whatever their names.
 """
 
 import uuid

@@ -3,6 +3,9 @@
 The trees see only how a URL is written: lengths, depth, digits, entropy and parameters, and how
 often labelled URLs with the same suffixes were blocked. Features are built-in expressions and the
 model is MLlib's, so no URL passes through Python.
+
+URLs of any length are read whole. Repeated rows and null ids are judged like any others, no rows
+give no rows, and other columns pass through unless a result takes their name.
 """
 
 from collections.abc import Sequence

@@ -7,6 +7,7 @@ candidates that can no longer reach any query's k-th best are compacted away.
 
 Queries and candidates are both dealt into blocks of bounded size and every two blocks meet in one
 group, so neither side is broadcast or collected, and a much-repeated vector spreads like any other.
+Columns other than ``vec_id`` and ``vector`` are ignored, whatever their names.
 """
 
 from collections.abc import Iterator
