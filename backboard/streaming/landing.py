@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from backboard import files, schemas
 from backboard.clock import moment
 from backboard.operators import messages
-from backboard.operators.joins import lookup, matching, not_matching
+from backboard.operators.joins import lookup, not_matching
 from backboard.operators.ledger import ERROR, SUCCESS
 from backboard.schemas import LONG, RUN_KEY, STRING, schema
 from backboard.session import materialize, run_together

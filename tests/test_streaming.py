@@ -72,7 +72,7 @@ def die_before_saving_progress(patch):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_and_backdated_input_over_restarts_with_a_repeat_and_a_compaction(lake, awkward_dir, monkeypatch, name):
+def test_shuffled_backdated_input_over_restarts_with_a_repeat_and_a_compaction(lake, awkward_dir, monkeypatch, name):
     rows = pq.read_table(export_path(awkward_dir, "shot_events" if name == "stream_silver_shots" else "shot_messages"))
     order = random.Random(name).sample(range(rows.num_rows), rows.num_rows)
     Path(lake.topic.path).mkdir()
