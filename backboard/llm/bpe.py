@@ -1,12 +1,14 @@
 """Byte-level BPE encoding and decoding with the ``tokenizers`` library over Arrow batches.
 
-No token reaches from a visible character into the white space behind it, so texts can be cut
-there without changing their ids. Each batch is cut into such pieces, the library encodes those
-that the worker has not met yet, and Arrow gathers the ids. Names of special tokens are ordinary text.
+No token reaches from a visible character into the white space behind it, or from a letter into a
+comma or full stop, so texts can be cut there without changing their ids. Each batch is cut into
+such pieces, the library encodes those that the worker has not met yet, and Arrow gathers the ids.
+Names of special tokens are ordinary text.
 """
 
-import os
 from functools import lru_cache
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,16 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from backboard.llm.batches import bounds_of, cut_bytes, flat_bytes, row_ranges, with_computed
+from backboard.llm.batches import bounds_of, cut_bytes, flat_bytes, with_computed
 from backboard.llm.frames import whole_text
-from backboard.llm.vocabulary import Vocabulary, token_bytes
+from backboard.llm.vocabulary import Vocabulary, spelled, token_bytes
 
 REMEMBERED_BYTES = 16 << 20
-BYTES_PER_CALL = 4096
 
 _UNREADABLE = "\N{REPLACEMENT CHARACTER}".encode()
 # The last but one UTF-8 byte of every white-space character beyond ASCII.
 _BEFORE_LAST_OF_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary, offsets: bool = False) -> DataFrame:
@@ -76,14 +78,11 @@ class Codec:
     """Turns Arrow arrays of texts into lists of ids and back. It remembers ``REMEMBERED_BYTES`` of frequent pieces."""
 
     def __init__(self, vocabulary: Vocabulary):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-
-        tokens = {index: token_bytes(spelling) for spelling, index in self._tokenizer.get_vocab(False).items()}
-        tokens |= {index: added.content.encode() for index, added in self._tokenizer.get_added_tokens_decoder().items()}
+        tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self._splitter, self._model = tokenizer.pre_tokenizer, tokenizer.model
+
+        tokens = {index: token_bytes(spelling) for spelling, index in tokenizer.get_vocab(False).items()}
+        tokens |= {index: added.content.encode() for index, added in tokenizer.get_added_tokens_decoder().items()}
         self._unknown = max(tokens) + 1
         self._tokens = pa.array([tokens.get(index, _UNREADABLE) for index in range(self._unknown + 1)])
         data, bounds = flat_bytes(self._tokens)
@@ -128,8 +127,7 @@ class Codec:
         new = pieces.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new))
 
-        calls = row_ranges(flat_bytes(new)[1], BYTES_PER_CALL)
-        self._piece_ids = pa.concat_arrays([self._piece_ids, *(self._tokenize(new[a:b]) for a, b in calls)])
+        self._piece_ids = pa.concat_arrays([self._piece_ids, self._tokenize(new)])
         self._pieces = pa.concat_arrays([self._pieces, new])
         self._uses = np.pad(self._uses, (0, len(new)))
         self._uses[places] += 1
@@ -141,20 +139,29 @@ class Codec:
         return ids
 
     def _tokenize(self, pieces: pa.Array) -> pa.ListArray:
-        """One call of the library. Tokens cover their pieces byte for byte, which tells whose they are."""
-        words = pieces.cast(pa.large_string()).to_pylist()
-        [encoding] = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
+        """Run the library. Tokens cover their pieces byte for byte, which tells whose they are.
+
+        Most pieces are letters behind a space. The library would never split those, so they go straight to its model.
+        """
+        texts, words = pieces.cast(pa.large_string()), []
+        for text, is_word in zip(texts.to_pylist(), pc.match_substring_regex(texts, r"\A ?\pL+\z").to_pylist()):
+            if is_word:
+                words.append(spelled(text.encode()))
+            else:
+                words.extend(word for word, _ in self._splitter.pre_tokenize_str(text))
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(map(self._model.tokenize, words))), np.int32)
         offsets = np.searchsorted(bounds_of(self._byte_counts[ids]), flat_bytes(pieces)[1])
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
 def _piece_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every space or line feed whose predecessor is surely not white space."""
+    """The bounds of the texts, spaces and line feeds surely not after white space, and stops after ASCII letters."""
     spaces = np.flatnonzero((data[2:] == 0x20) | (data[2:] == 0x0A))
     before_last, last = data[spaces], data[spaces + 1]
     after_visible = (last > 0x20) & ((last < 0x80) | ~_BEFORE_LAST_OF_WIDE_SPACE[before_last])
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[2:][spaces] = after_visible
+    stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    is_cut[1:][stops] = _IS_ASCII_LETTER[data[stops]]
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

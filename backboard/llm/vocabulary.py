@@ -47,8 +47,8 @@ class Vocabulary:
         """Build the tokenizer that always joins the two neighbours whose union has the lowest rank."""
         halves = (_last_merge(token, ranks) for token in sorted(ranks, key=ranks.get))
         model = models.BPE(
-            {_spelled(token): rank for token, rank in ranks.items()},
-            [(_spelled(pair[0]), _spelled(pair[1])) for pair in halves if len(pair) == 2],
+            {spelled(token): rank for token, rank in ranks.items()},
+            [(spelled(pair[0]), spelled(pair[1])) for pair in halves if len(pair) == 2],
             ignore_merges=True,
         )
         tokenizer = Tokenizer(model)
@@ -61,7 +61,8 @@ def token_bytes(spelling: str) -> bytes:
     return spelling.translate(CHARACTER_TO_BYTE).encode("latin-1")
 
 
-def _spelled(token: bytes) -> str:
+def spelled(token: bytes) -> str:
+    """Bytes in the characters of a vocabulary."""
     return token.decode("latin-1").translate(BYTE_TO_CHARACTER)
 
 

@@ -14,7 +14,8 @@ from tests.helpers import frame, tuples
 from tests.llm.corpus import ODD_TEXTS, bag, documents_with, sha256, texts_of
 
 WHITE_SPACE = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-TRICKY = st.text(st.sampled_from([*WHITE_SPACE, *"     \n\n'slté9.…🏀\x00\N{MONGOLIAN VOWEL SEPARATOR}"]), max_size=25)
+OTHERS = "     \n\n''sslltAé9...,,…🏀\x00\N{MONGOLIAN VOWEL SEPARATOR}"
+TRICKY = st.lists(st.sampled_from([*WHITE_SPACE, *OTHERS]), max_size=25).map("".join)
 
 
 def test_ids_are_those_of_the_rank_file_and_decode_to_the_text(spark, corpus, encode):
