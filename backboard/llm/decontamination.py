@@ -2,8 +2,9 @@
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII, with A to Z
 lower-cased. A benchmark item gives one phrase for every ``window`` consecutive words, or a single
-phrase if it is shorter. The phrases are broadcast by their hash if they are small enough, and joined
-by a shuffle otherwise. Every window of every document probes them, and a hit is verified word by word.
+phrase if it is shorter. The phrases are broadcast by their hash, every window of every document probes
+them, and a hit is verified word by word. If they are too large for that, a Bloom filter of their hashes,
+whose size is bounded, is broadcast instead, and only the windows that pass it are shuffled to be verified.
 
 In all functions a null text has no words, each row is judged by its own text whatever its id, and
 an empty benchmark hits nothing.
@@ -11,16 +12,22 @@ Texts of any length are searched whole, repeated rows share their fate, no rows
 other columns play no part, whatever their names.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backboard.llm.frames import ascii_lower, broadcast_if_small, other_columns, text_digest, whole_text
+from backboard.llm.frames import ascii_lower, broadcast_if_small, fits_broadcast, other_columns, text_digest, whole_text
 from backboard.operators.joins import lookup
 from backboard.session import stage
 
 WINDOW = 10
 WINDOWS_PER_CHUNK = 256
 
+# The Bloom filter has at most this many rows of nine longs, however large the benchmark is.
+FILTER_BLOCKS = 350_003
+
 # The ASCII characters that are neither letter nor digit.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
@@ -66,6 +73,19 @@ def cut_contaminated_spans(documents: DataFrame, benchmark: DataFrame, window: i
     )
 
 
+def possibly_known(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """All ``rows`` whose 64-bit ``hash`` is in ``known``, and few others. ``rows`` are not shuffled.
+
+    This is a blocked Bloom filter (Putze et al., 2007): a hash picks a block of eight longs and one bit
+    in each. Of the other rows, 0.05% pass with ten million known hashes, and 2% with twenty million.
+    """
+    block = F.pmod("hash", F.lit(FILTER_BLOCKS)).alias("block")
+    bits = {f"bits_{at}": F.expr(f"shiftleft(1L, int(shiftrightunsigned(hash, {at}) & 63))") for at in range(16, 64, 6)}
+    blocks = known.groupBy(block).agg(*(F.bit_or(bit).alias(name) for name, bit in bits.items()))
+    all_set = reduce(and_, (F.col(name).bitwiseAND(bit) != 0 for name, bit in bits.items()))
+    return rows.select("*", block).join(F.broadcast(blocks), "block").where(all_set).select(*rows.columns)
+
+
 def _overlaps(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """One row per distinct contaminated text. Its sets are bounded by the text, however many copies it has."""
 
@@ -96,14 +116,14 @@ def _hits(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     phrase_bytes = F.octet_length(F.to_json(F.struct("known", "item_ids"))) + 16 * (window + F.size("item_ids"))
 
     texts = documents.select(text_digest(F.col("text")).alias("owner"), _words().alias("words"))
+    windows = _windows(texts, F.lit(lengths).cast("array<int>"), window)
+    if fits_broadcast(phrases, phrase_bytes):
+        probed = windows.join(F.broadcast(phrases), "hash")
+    else:
+        probed = possibly_known(windows, phrases).join(phrases.hint("shuffle_hash"), "hash")
     # Written as an equality, the check would become part of the join key and be paid for at every window.
     verified = F.array_contains(F.array("known"), F.col("phrase"))
-    return (
-        _windows(texts, F.lit(lengths).cast("array<int>"), window)
-        .join(broadcast_if_small(phrases, phrase_bytes), "hash")
-        .where(verified)
-        .select(F.col("owner").alias("digest"), "start", "length", "item_ids")
-    )
+    return probed.where(verified).select(F.col("owner").alias("digest"), "start", "length", "item_ids")
 
 
 def _words() -> Column:

@@ -31,7 +31,12 @@ def other_columns(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:
     return [rows["`" + name.replace("`", "``") + "`"] for name in rows.columns if name.lower() not in taken]
 
 
-def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
-    """Measure stored ``rows``, and mark them for broadcast if they fit; otherwise for a join that sorts no texts."""
+def fits_broadcast(rows: DataFrame, row_bytes: Column | int) -> bool:
+    """Measure stored ``rows`` against ``MAX_BROADCAST_BYTES``."""
     [(size,)] = rows.agg(F.sum(F.lit(row_bytes) + ROW_OVERHEAD_BYTES)).collect()
-    return F.broadcast(rows) if (size or 0) <= MAX_BROADCAST_BYTES else rows.hint("shuffle_hash")
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Mark stored ``rows`` for broadcast if they fit; otherwise for a join that sorts no texts."""
+    return F.broadcast(rows) if fits_broadcast(rows, row_bytes) else rows.hint("shuffle_hash")

@@ -3,9 +3,10 @@
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from backboard.llm import decontamination, queries
+from backboard.llm import decontamination, frames, queries
 from tests.helpers import executed_plan, frame, tuples
 from tests.llm.corpus import PASSAGE, bag, documents_with, rows_of, sha256, texts_of
 
@@ -55,6 +56,28 @@ def test_equal_hashes_alone_are_no_hit(spark, monkeypatch):
     ]
 
 
+@pytest.mark.parametrize("blocks, most_strangers", [(101, 100), (1, 20_000)])
+def test_the_filter_loses_no_known_hash_however_full_it_is(spark, monkeypatch, blocks, most_strangers):
+    monkeypatch.setattr(decontamination, "FILTER_BLOCKS", blocks)
+    rows = spark.range(-20_000, 3_000).withColumn("hash", F.xxhash64("id"))
+    passed = [number for (number,) in tuples(decontamination.possibly_known(rows, rows.where("id >= 0")), "id")]
+    assert passed[-3_000:] == list(range(3_000))
+    assert len(passed) - 3_000 <= most_strangers
+
+
+def test_the_filter_always_fits_a_broadcast():
+    assert decontamination.FILTER_BLOCKS * (9 * 8 + frames.ROW_OVERHEAD_BYTES) <= frames.MAX_BROADCAST_BYTES
+
+
+def test_windows_are_filtered_before_they_are_shuffled_to_a_large_benchmark(spark, without_broadcasts):
+    documents = documents_with(spark, [f"so {PASSAGE}", "clean " * 500])
+    hits = decontamination._hits(documents, benchmark_with(spark, PASSAGE), decontamination.WINDOW)
+    assert tuples(hits, "start") == [(1,), (2,), (3,), (4,), (5,)]
+    plan = executed_plan(hits)
+    steps = ["ShuffledHashJoin [hash", "Exchange hashpartitioning(hash", "BroadcastHashJoin [block", "Generate"]
+    assert sorted(steps, key=plan.index) == steps
+
+
 def test_spans_are_cut_and_the_rest_stays_as_written(spark):
     cases = {
         f"  Intro: {PASSAGE.upper()}! Énd, {PASSAGE}.": "  Intro: Énd, ",
