@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from backboard.llm.frames import other_columns
 from backboard.llm.shipping import ship_library
 
 SLICE_SIZE = 1 << 20
@@ -21,6 +20,8 @@ def with_computed(rows: DataFrame, source: Column, fields: str, compute: Callabl
 
     Only ``source``, which must not be null, travels to Python. The result is unpacked by a
     generator, so that the optimizer cannot copy the call into a later filter and run it twice.
+    Columns named like a result give way to it, and ``source`` must not read them; all others stay,
+    even if they share a name.
     """
     ship_library(rows.sparkSession)
     schema = StructType.fromDDL(fields)
@@ -33,7 +34,7 @@ def with_computed(rows: DataFrame, source: Column, fields: str, compute: Callabl
                 yield pa.StructArray.from_arrays(arrays, fields=wanted)
             pa.default_memory_pool().release_unused()
 
-    return rows.select(*other_columns(rows, schema.names), F.inline(F.array(F.arrow_udf(run, schema)(source))))
+    return rows.drop(*schema.names).select("*", F.inline(F.array(F.arrow_udf(run, schema)(source))))
 
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:

@@ -18,7 +18,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backboard.llm.frames import ascii_lower, broadcast_if_small, fits_broadcast, other_columns, text_digest, whole_text
+from backboard.llm.frames import ascii_lower, broadcast_if_small, fits_broadcast, text_digest, whole_text
 from backboard.operators.joins import lookup
 from backboard.session import stage
 
@@ -65,12 +65,10 @@ def cut_contaminated_spans(documents: DataFrame, benchmark: DataFrame, window: i
     # As the argument of a lambda, the pieces are cut once per text instead of once per word.
     pieces = F.regexp_extract_all(text, F.lit(f"{_WORD}[{_SEPARATORS}]*"), 0)
     rest = F.concat(F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0), F.transform(F.array(pieces), unhit)[0])
-    cleaned = F.when(hit_words.isNull(), text).otherwise(rest).alias("text")
+    cleaned = F.when(hit_words.isNull(), text).otherwise(rest)
     small = broadcast_if_small(hit, 32 + 4 * F.size("hit_words"))
-    columns = zip(documents.columns, other_columns(documents))
-    return documents.join(small, text_digest(text) == hit["digest"], "left").select(
-        *(cleaned if name.lower() == "text" else column for name, column in columns)
-    )
+    joined = documents.join(small, text_digest(text) == hit["digest"], "left")
+    return joined.withColumn("text", cleaned).drop(hit["digest"], hit_words)
 
 
 def possibly_known(rows: DataFrame, known: DataFrame) -> DataFrame:

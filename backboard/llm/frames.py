@@ -1,6 +1,5 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -25,12 +24,6 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def other_columns(rows: DataFrame, names: Iterable[str] = ()) -> list[Column]:
-    """The columns of ``rows`` that would not clash with new ones called ``names``."""
-    taken = {name.lower() for name in names}
-    return [rows["`" + name.replace("`", "``") + "`"] for name in rows.columns if name.lower() not in taken]
-
-
 def fits_broadcast(rows: DataFrame, row_bytes: Column | int) -> bool:
     """Measure stored ``rows`` against ``MAX_BROADCAST_BYTES``."""
     [(size,)] = rows.agg(F.sum(F.lit(row_bytes) + ROW_OVERHEAD_BYTES)).collect()

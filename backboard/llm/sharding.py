@@ -14,8 +14,8 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from backboard.llm.frames import other_columns
 from backboard.operators.joins import lookup, matching
 from backboard.operators.ordering import count_before, highest_first, sum_before, with_running
 from backboard.session import stage
@@ -44,12 +44,15 @@ def balanced_shards(items: DataFrame, links: DataFrame, shards: int, rounds: int
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
+    items = items.drop("shard", "slot")
+    # Parquet cannot hold two columns of one name, so they are stored under their numbers.
+    by_number = StructType([StructField(f"_{place}", field.dataType) for place, field in enumerate(items.schema)])
     rows = stage(
         items.select(
             "doc_id",
             F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size"),
             F.monotonically_increasing_id().alias("row"),
-            F.struct(*other_columns(items, ["shard", "slot"])).alias("item"),
+            F.struct("*").cast(by_number).alias("item"),
         )
     )
     [(total,)] = rows.agg(F.zeroifnull(F.sum("size"))).collect()
@@ -62,7 +65,7 @@ def balanced_shards(items: DataFrame, links: DataFrame, shards: int, rounds: int
 
     placed = _fill(lookup(rows, labels.drop("size"), ["doc_id"], "left"), capacities)
     numbered = with_running(placed, ["shard"], ["doc_id", "size", "row"], slot=count_before(F.lit(True)))
-    return numbered.select("item.*", "shard", "slot")
+    return numbered.select("item.*", "shard", "slot").toDF(*items.columns, "shard", "slot")
 
 
 def cut_links(placement: DataFrame, links: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from backboard.llm.frames import ascii_lower, broadcast_if_small, other_columns
+from backboard.llm.frames import ascii_lower, broadcast_if_small
 from backboard.operators.joins import lookup
 from backboard.session import stage
 
@@ -112,7 +112,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], model: UrlModel, thresho
     null URL like an empty one. A model without labels gives probability 0, and so allows.
     """
     added = ["host", "path", "rule", "verdict", "block_probability"]
-    rows = apply_rules(pages.select(F.struct(*other_columns(pages, added)).alias("page"), "url"), rules)
+    rows = apply_rules(pages.drop(*added).select(F.struct("*").alias("page"), "url"), rules)
     if model.trees is None:
         rows = rows.withColumn("block_probability", F.lit(0.0))
     else:
