@@ -3,13 +3,15 @@
 The method is balanced label propagation (after Ugander and Backstrom, 2013). Linked documents start
 in random shards. In each round they ask for the shard that holds most of their neighbours, each
 shard admits the best requests up to its quota, and of two admitted neighbours only one moves, so
-every round lowers the number of cut links. Documents without links then fill the room that is left.
+every round lowers the number of cut links. Documents without links then fill the room that is left,
+the large ones first, so that the small ones can even out what those leave uneven.
 
 Only figures per shard are collected. Votes are counted on each partition before they are shuffled,
 and running sums are sliced, so a document or shard may have any share of the links.
 Ties fall by hash and id, and other columns pass through unless a result takes their name.
 """
 
+from bisect import bisect_left
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,8 @@ from backboard.operators.ordering import count_before, highest_first, sum_before
 from backboard.session import stage
 
 ROUNDS = 8
+# A row is small if a shard could hold this many of its size.
+SMALL_ROWS_PER_SHARD = 100
 
 
 def group_links(items: DataFrame, group: str) -> DataFrame:
@@ -37,7 +41,8 @@ def balanced_shards(items: DataFrame, links: DataFrame, shards: int, rounds: int
     ``items`` has ``doc_id`` and an integer ``size``; leave the texts out, as its columns are shuffled.
     ``links`` has ``doc_id`` and ``other_id``. Propagation ends when nothing moves, or after ``rounds``.
 
-    Each shard's total size is within the largest size of the mean; if all sizes are 1, counts are at
+    Each shard's total size is within 1% of the mean if there are enough small rows to even out the
+    large ones, and never further off than that plus the largest size. If all sizes are 1, counts are at
     most one apart. Balance comes first, so a group larger than a shard is split. Every row is placed:
     null and negative sizes count as 0, rows with one id move together, and null ids have no links.
     Links that repeat, loop or name an unknown document are ignored. No rows give no rows.
@@ -76,6 +81,20 @@ def cut_links(placement: DataFrame, links: DataFrame) -> DataFrame:
     return ends.where("shard != other_shard").select("doc_id", "other_id").distinct()
 
 
+def level_shares(room: list[int], amount: int) -> list[int]:
+    """Split ``amount``, at most the sum of ``room``, so that the greatest room that is left is as small as can be."""
+
+    def above(level: int) -> list[int]:
+        return [max(free - level, 0) for free in room]
+
+    level = bisect_left(range(max(room)), True, key=lambda level: sum(above(level)) <= amount)
+    shares = above(level)
+    at_level = [shard for shard, free in enumerate(room) if free >= level]
+    for shard in at_level[: amount - sum(shares)]:
+        shares[shard] += 1
+    return shares
+
+
 def _propagate(nodes: DataFrame, edges: DataFrame, capacities: list[int], rounds: int) -> DataFrame:
     """Give each node a ``shard``, and the number of neighbours that it last counted there (``ties``)."""
     first_shard = F.pmod(F.xxhash64("doc_id"), F.lit(len(capacities))).cast("int")
@@ -161,11 +180,21 @@ def _fill(rows: DataFrame, capacities: list[int]) -> DataFrame:
         rows = rows.where(~overfull).unionByName(trimmed.drop("ahead"))
         room = _room(rows, capacities)
 
-    shuffled = [F.xxhash64("doc_id"), "size", "row"]
-    free = with_running(rows.where(shard.isNull()), [], shuffled, ahead=sum_before(size))
-    middle = ahead + F.shiftright(size, 1)
-    dealt = free.withColumn("shard", F.size(F.filter(_longs(list(accumulate(room[:-1]))), lambda end: end <= middle)))
-    return stage(rows.where(shard.isNotNull()).unionByName(dealt.drop("ahead")))
+    large = shard.isNull() & (size > capacities[0] // SMALL_ROWS_PER_SHARD)
+    [(large_total,)] = rows.where(large).agg(F.sum(size)).collect()
+    if large_total:
+        rows = _deal(rows, large, level_shares(room, large_total))
+        room = _room(rows, capacities)
+    return _deal(rows, shard.isNull(), level_shares(room, sum(room)))
+
+
+def _deal(rows: DataFrame, chosen: Column, shares: list[int]) -> DataFrame:
+    """Lay the ``chosen`` rows end to end in random order, and give each to the shard whose share holds its middle."""
+    size = F.col("size")
+    line = with_running(rows.where(chosen), [], [F.xxhash64("doc_id"), "size", "row"], ahead=sum_before(size))
+    middle = F.zeroifnull("ahead") + F.shiftright(size, 1)
+    dealt = line.withColumn("shard", F.size(F.filter(_longs(list(accumulate(shares[:-1]))), lambda end: end <= middle)))
+    return stage(rows.where(~chosen).unionByName(dealt.drop("ahead")))
 
 
 def _room(rows: DataFrame, capacities: list[int]) -> list[int]:

@@ -5,6 +5,8 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from backboard.llm import queries, sharding
 from backboard.session import stage
@@ -42,6 +44,24 @@ def test_communities_gather_when_every_document_is_linked_and_no_shard_has_room(
     assert sharding.cut_links(after, links).count() < 0.4 * sharding.cut_links(before, links).count()
 
 
+def test_small_rows_even_out_large_ones(spark):
+    rng = random.Random(0)
+    sizes = [*(rng.randint(10_000, 30_000) for _ in range(9)), *(rng.randint(16, 400) for _ in range(2_000))]
+    items = frame(spark, "doc_id long, size long", enumerate(sizes))
+    placed = sharding.balanced_shards(items, frame(spark, LINKS, []), 8, rounds=0)
+    loads = [load for _, load in tuples(placed.groupBy("shard").sum("size"))]
+    assert sum(loads) == sum(sizes) and loads == pytest.approx([sum(sizes) / 8] * 8, abs=400)
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(room=st.lists(st.integers(-5, 30), min_size=1, max_size=6).filter(lambda room: sum(room) >= 0), data=st.data())
+def test_shares_equal_handing_out_one_unit_at_a_time_to_the_emptiest_shard(room, data):
+    amount, left = data.draw(st.integers(0, sum(room))), list(room)
+    for _ in range(amount):
+        left[left.index(max(left))] -= 1
+    assert sharding.level_shares(room, amount) == [before - after for before, after in zip(room, left)]
+
+
 def test_a_group_or_an_id_larger_than_a_shard_is_split(spark, monkeypatch):
     monkeypatch.setattr("backboard.operators.ordering.MIN_SLICE_ROWS", 10)
     rows = [*((doc_id, 1, "x") for doc_id in range(200)), *[(500, 1, "x")] * 100, (None, None, "x"), (600, -5, "x")]
