@@ -1,5 +1,6 @@
 """Transducers that undo disguises in a text and remember where each character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -7,6 +8,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cache
 from typing import NamedTuple
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, dashes and dots that pass for the ASCII characters on the right.
 _LOOKALIKES = {
@@ -14,24 +16,53 @@ _LOOKALIKES = {
     **dict(zip("αικνορυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "aikvopuABEZHIKMNOPTYX", strict=True)),
     **dict(zip("‐‑‒–−。｡·", "-----...", strict=True)),
 }
-DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+# ASCII letters that pass for digits inside a number.
+_LETTERS_AS_DIGITS = str.maketrans("OolI", "0011")
+
+# The names of 0 to 9 in English, German, Spanish and French, and two more that people use when they dictate.
+_ENGLISH_DIGITS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
+_DIGIT_NAMES = (
+    _ENGLISH_DIGITS,
+    ("null", "eins", "zwei", "drei", "vier", "fünf", "sechs", "sieben", "acht", "neun"),
+    ("cero", "uno", "dos", "tres", "cuatro", "cinco", "seis", "siete", "ocho", "nueve"),
+    ("zéro", "un", "deux", "trois", "quatre", "cinq", "six", "sept", "huit", "neuf"),
+)
+_DIGIT_OF = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names)} | {"oh": "0", "zwo": "2"}
+_TIMES = {"": 1, "double": 2, "triple": 3}
 
 # Anything but ASCII and the accented Latin letters, which are nobody's disguise.
-FOREIGN_CHARACTER = "[^\\x00-\\x7f\N{LATIN CAPITAL LETTER A WITH GRAVE}-\N{LATIN SMALL LETTER Z WITH CARON}]"
+_FOREIGN_CHARACTER = "[^\\x00-\\x7f\N{LATIN CAPITAL LETTER A WITH GRAVE}-\N{LATIN SMALL LETTER Z WITH CARON}]"
 _INVISIBLE = (
     "[\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}-\N{RIGHT-TO-LEFT MARK}\N{WORD JOINER}-\N{INVISIBLE PLUS}"
     "\N{VARIATION SELECTOR-16}\N{ZERO WIDTH NO-BREAK SPACE}]"
 )
-_DIGIT_WORD = f"(?:{'|'.join(DIGIT_WORDS)})"
+_ESCAPE = "&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus|nbsp);|%(?:40|2b|2e)"
+_ENGLISH_DIGIT = f"(?:{'|'.join(_ENGLISH_DIGITS)})"
+_DICTATED_DIGIT = f"(?:(double|triple)[ -])?({'|'.join(sorted(_DIGIT_OF, key=len, reverse=True))})"
+_DICTATED_DOT = " (?:dot|punkt|punto|point) "
+# Most of these names are ordinary words too, so they count as digits only from three in a row.
+_DICTATION = f"{_DICTATED_DIGIT}(?:(?:,? |-|{_DICTATED_DOT}){_DICTATED_DIGIT}){{2}}"
+# A comma after up to four names is a pause. After more, or after names that follow three digits, the number ends.
+_DICTATED_NUMBER = (
+    f"(?:(?<![0-9]{{3}}[ -]){_DICTATED_DIGIT}(?:[ -]{_DICTATED_DIGIT}){{0,3}}, )*"
+    f"{_DICTATED_DIGIT}(?:(?:[ -]|{_DICTATED_DOT}){_DICTATED_DIGIT})*"
+)
 _OPEN, _CLOSE, _LABEL = r" {0,3}[\[({<] {0,3}", r" {0,3}[\])}>] {0,3}", r"[a-z0-9_%+-]{1,63}+"
-_MARKED_AT = rf"(?:{_OPEN}(?:at|@){_CLOSE}| {{1,3}}@ {{1,3}})"
-_HIDDEN_DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}| dot )"
+_MARKED_AT = rf"(?:{_OPEN}(?:at|@|arroba|arobase){_CLOSE}| {{1,3}}(?:@|arroba|arobase) {{1,3}})"
+_HIDDEN_DOT = rf"(?:{_OPEN}(?:dot|\.|punkt|punto|point){_CLOSE}| dot )"
 _ANY_DOT = rf"(?:\.|{_HIDDEN_DOT})"
 # A bare "at" is an ordinary word, unless a name with a hidden dot follows that does not itself start an address.
 _BARE_AT = (
     rf" at (?={_LABEL}(?:\.{_LABEL}){{0,8}}{_HIDDEN_DOT}{_LABEL})"
     rf"(?!{_LABEL}(?:{_ANY_DOT}{_LABEL}){{1,8}}(?:@|{_MARKED_AT}| at ){_LABEL}{_ANY_DOT})"
 )
+_COMMON_ENDING = r"(?:com|org|net|edu|gov|de|es|fr)(?u:\b)"
+
+# A text without a match gains neither a digit nor an at sign. RE2 can run this too, over a whole Arrow array.
+POSSIBLE_DISGUISE = (
+    rf"{_FOREIGN_CHARACTER}|(?i:{_ESCAPE}|{_DICTATION}|[\[({{<] *(at|\.|point)|_dot_"
+    rf"|\b(dot|punkt|punto|arroba|arobase|{_ENGLISH_DIGIT})\b)"
+)
 
 
 class Edit(NamedTuple):
@@ -88,16 +119,29 @@ def _plain(character: str) -> str:
     return folded if len(folded) == 1 and folded.isascii() else character
 
 
-# In order: invisible characters, homoglyphs, spelled digits, and disguised plus signs, at signs and dots.
+def _dictated(match: re.Match) -> str:
+    """The digits and dots that a run of their names stands for."""
+    parts = (re.findall(_DICTATED_DIGIT, part) for part in re.split(_DICTATED_DOT, match[0].lower()))
+    return ".".join("".join(_DIGIT_OF[name] * _TIMES[times] for times, name in part) for part in parts)
+
+
 TRANSDUCERS = (
+    # Characters: HTML and URL escapes, invisible ones, homoglyphs, and letters inside numbers.
+    Transducer(_ESCAPE, lambda match: unquote(html.unescape(match[0]))),
     Transducer(f"{_INVISIBLE}+", lambda _: ""),
-    Transducer(f"{FOREIGN_CHARACTER}+", lambda match: "".join(map(_plain, match[0]))),
+    Transducer(f"{_FOREIGN_CHARACTER}+", lambda match: "".join(map(_plain, match[0]))),
     Transducer(
-        rf"\b({_DIGIT_WORD})\b(?:[ -](?={_DIGIT_WORD}\b))?", lambda match: str(DIGIT_WORDS.index(match[1].lower()))
+        r"\b(?-i:(?:[0-9]++[OolI]|[OolI]++[0-9])[0-9OolI]*+)\b", lambda match: match[0].translate(_LETTERS_AS_DIGITS)
     ),
-    Transducer(r"\bplus ?(?=[0-9])", lambda _: "+"),
-    Transducer(f"{_MARKED_AT}|{_BARE_AT}", lambda _: "@"),
+    # Spelled numbers: runs of digits in any of the languages, single English ones, and a leading plus.
+    Transducer(rf"(?u:\b(?=\w))(?={_DICTATION}(?u:\b)){_DICTATED_NUMBER}(?u:\b)", _dictated),
+    Transducer(rf"\b({_ENGLISH_DIGIT})\b(?:[ -](?={_ENGLISH_DIGIT}\b))?", lambda match: _DIGIT_OF[match[1].lower()]),
+    Transducer(r"\b(?:plus|más) ?(?=[0-9])", lambda _: "+"),
+    # At signs and dots. Those that could well be prose count only between a bare domain name and a common ending.
+    Transducer(r"([_-])(at|dot)\1", lambda match: f" {match[2]} "),
+    Transducer(f"{_MARKED_AT}|{_BARE_AT}| at (?={_LABEL} (?:punkt|punto) {_COMMON_ENDING})", lambda _: "@"),
     Transducer(_HIDDEN_DOT, lambda _: "."),
+    Transducer(rf"@({_LABEL})(?: \. |{_DICTATED_DOT})(?={_COMMON_ENDING})", lambda match: f"@{match[1]}."),
 )
 
 

@@ -1,8 +1,9 @@
 """Finding and masking e-mail addresses, IPv4 addresses, card numbers and phone numbers.
 
 The detectors run over the text as written, and again after :mod:`backboard.llm.deobfuscation` has
-undone homoglyphs, spelled digits and at/dot disguises. What only the second pass finds is mapped
-back to the characters of the source. All patterns take time in proportion to the text.
+undone escapes, homoglyphs, spelled digits and at/dot disguises, the last two in English, German,
+Spanish and French. What only the second pass finds is mapped back to the characters of the source.
+All patterns take time in proportion to the text.
 
 Each row is searched on its own and nothing is shuffled, so repeated rows and null ids stay as they are.
 Texts of any length are searched whole, no rows give no rows, and other columns pass through
@@ -10,6 +11,7 @@ whatever their names; only one called ``spans`` is replaced by the result of tha
 """
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from string import ascii_letters, digits
 from typing import NamedTuple
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backboard.llm.batches import with_computed
-from backboard.llm.deobfuscation import DIGIT_WORDS, FOREIGN_CHARACTER, PlainText
+from backboard.llm.deobfuscation import POSSIBLE_DISGUISE, PlainText
 from backboard.llm.frames import whole_text
 
 KINDS = ("email", "ip", "card", "phone")
@@ -32,7 +34,7 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Every identifier has a digit or an at sign. A text without any spelling of these needs no closer look.
-_WORTH_A_LOOK = rf"[0-9@]|{FOREIGN_CHARACTER}|(?i:[\[({{<] *(at|\.)|\b(dot|{'|'.join(DIGIT_WORDS)})\b)"
+_WORTH_A_LOOK = f"[0-9@]|{POSSIBLE_DISGUISE}"
 
 
 class Span(NamedTuple):
@@ -47,7 +49,7 @@ class Span(NamedTuple):
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Add ``spans``: every :class:`Span` of the whole ``text``, by start and kind. A null or empty text has none.
 
-    Spans of different kinds may overlap, and a disguised address may extend a plain one.
+    Spans of different kinds may overlap. A disguised span may extend a plain one of its kind, but never lies inside it.
     """
     fields = "spans array<struct<kind: string, start: int, end: int, disguised: boolean>>"
     return with_computed(documents, whole_text(), fields, lambda texts: [_spans_of_all(texts)])
@@ -68,18 +70,24 @@ def mask_personal_data(documents: DataFrame) -> DataFrame:
 
 def spans_of(text: str) -> list[Span]:
     """The identifiers of one text."""
-    spans = set(_identifiers(text))
-    plain = PlainText(text)
+    written = sorted(_identifiers(text))
+    spans, plain = set(written), PlainText(text)
     if plain.text != text:
         for kind, start, end, _ in _identifiers(plain.text):
             # "A server at 10 dot 0 dot 0 dot 1" names no mailbox.
             credible = kind != "email" or plain.text[start:end].rpartition(".")[2].isalpha()
-            span = Span(kind, *plain.source_span(start, end))
-            if credible and span not in spans:
-                spans.add(span._replace(disguised=True))
+            span = Span(kind, *plain.source_span(start, end), disguised=True)
+            if credible and not _lies_within(span, written):
+                spans.add(span)
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
+def _lies_within(span: Span, written: list[Span]) -> bool:
+    """Whether one of the sorted spans, of which those of one kind do not overlap, has its kind and covers it."""
+    place = bisect_right(written, (span.kind, span.start), key=lambda other: (other.kind, other.start)) - 1
+    return place >= 0 and written[place].kind == span.kind and written[place].end >= span.end
+
+
 def _spans_of_all(texts: pa.Array) -> list[list[Span]]:
     spans = [[] for _ in range(len(texts))]
     for index in np.flatnonzero(pc.match_substring_regex(texts, _WORTH_A_LOOK).to_numpy(zero_copy_only=False)):

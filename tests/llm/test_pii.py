@@ -4,6 +4,7 @@ import re
 import time
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,7 +32,26 @@ DISGUISES = {
     "４１１１ １１１１ １１１１ １１１１": "card",
     "plus one four-one-five five five five zero one zero zero": "phone",
     "+١ ٤١٥ ٥٥٥ ٠١٠٠": "phone",
+    "jane_at_example_dot_com": "email",
+    "jane-AT-example-DOT-org": "email",
+    "jane [at] example . com": "email",
+    "&#106;ane&#x40;example&period;com": "email",
+    "jane%40example%2Ecom": "email",
+    "juana arroba ejemplo punto es": "email",
+    "jeanne (arobase) exemple (point) fr": "email",
+    "hanna at beispiel punkt de": "email",
+    "4O12 8888 8888 188l": "card",
+    "+1 four one five, triple five, oh one double oh": "phone",
+    "plus vier neun drei null Fünf fünf fünf null eins zwo drei": "phone",
+    "más tres cuatro nueve uno cinco cinco cinco cero uno dos": "phone",
+    "un neuf deux point zéro point deux point sept": "ip",
 }
+PROSE = [
+    "They agreed at this point de facto, and at some point net income rose.",
+    "See created_at_time.py and look-at-me.com, or meet @ noon . Then leave.",
+    "Desde un punto de vista, uno o dos; oh, un deux trois, nous irons au bois.",
+    "Order 411111111111111 un peu, lol 100%2B sure &#0; &#9999999;",
+]
 FRAGMENTS = [*"a@.-+_ (1", "x@y.z", "1.2", "256", "0001", "4111 1111 1111 1111", "+1 415 555 0100", " dot ", "one"]
 
 
@@ -82,7 +102,31 @@ def test_masks_replace_spans_and_leave_other_texts_alone(spark):
     assert tuples(pii.mask_personal_data(documents_with(spark, cases))) == list(enumerate(cases.values()))
 
 
-@pytest.mark.parametrize("piece", ["a", "1", "1 ", "0.", "@", " ", "+1", "a at ", "a dot ", "("])
+@pytest.mark.parametrize("text", PROSE)
+def test_prose_with_the_words_of_a_disguise_has_no_span(text):
+    assert pii.spans_of(text) == []
+
+
+@pytest.mark.parametrize("text", DISGUISES)
+def test_disguised_identifiers_in_a_list_stay_apart(text):
+    starts = (0, len(text) + 2)
+    assert pii.spans_of(f"{text}, {text}") == [(DISGUISES[text], start, start + len(text), True) for start in starts]
+
+
+def test_a_plain_address_that_looks_disguised_is_reported_once():
+    assert pii.spans_of("the-at-team@example.com") == [("email", 0, 23, False)]
+
+
+@settings(max_examples=400, deadline=None, database=None, derandomize=True)
+@given(words=st.lists(st.sampled_from(" ".join([*DISGUISES, *PROSE]).split() + list(DISGUISES)), max_size=7))
+def test_the_first_glance_skips_no_text_with_a_span(words):
+    text = " ".join(words)
+    assert pii._spans_of_all(pa.array([text])) == [pii.spans_of(text)]
+
+
+@pytest.mark.parametrize(
+    "piece", ["a", "1", "1 ", "0.", "@", " ", "+1", "a at ", "a dot ", "(", "l", "1l", "un ", "double ", "&#", "_at_"]
+)
 def test_long_runs_take_no_quadratic_time(piece):
     started = time.process_time()
     pii.spans_of(piece * (100_000 // len(piece)) + "@")
