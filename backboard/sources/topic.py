@@ -32,9 +32,9 @@ def stream_parquet(
     spark: SparkSession, path: str, columns: StructType, options: Mapping[str, str | int] | None = None
 ) -> DataFrame:
     """A stream over a Parquet folder, which need not exist yet, or over a single file. Files of any age count."""
-    parent, slash, name = str(path).rstrip("/").rpartition("/")
+    parent, slash, name = files.literal(str(path)).replace(",", r"\,").rstrip("/").rpartition("/")
     reader = spark.readStream.schema(columns).options(**ANY_FILE_AGE).options(**(options or {}))
-    # Spark insists on an existing folder unless the path is a glob.
+    # Spark insists on an existing folder unless the path is a glob. This one matches nothing but the path itself.
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
@@ -83,7 +83,7 @@ class FolderTopic(Topic):
     def read(self) -> DataFrame:
         if not files.exists(self.spark, self.path):
             return no_rows(self.spark, schemas.MESSAGES)
-        return self.spark.read.schema(schemas.MESSAGES).parquet(self.path)
+        return self.spark.read.schema(schemas.MESSAGES).parquet(files.literal(self.path))
 
     def send(self, messages: DataFrame) -> None:
         received = messages.withColumn("received_at", F.current_timestamp())

@@ -103,6 +103,19 @@ def test_silver_is_rewritten_only_for_a_copy_that_wins(spark, lake):
     assert rows == [(1, "a"), (2, None)]
 
 
+def test_a_topic_whose_path_looks_like_a_pattern_gives_its_own_messages_only(spark, tmp_path):
+    topic, neighbour = (FolderTopic(spark, f"{tmp_path}/season[1]/{name}") for name in ("east,west", "east"))
+    topic.send(frame(spark, schemas.MESSAGES, message_rows(["own"])))
+    neighbour.send(frame(spark, schemas.MESSAGES, message_rows(["other"])))
+    streamed = []
+
+    def note(batch, _):
+        streamed.extend(tuples(batch, "msg_value"))
+
+    runner.run_stream(topic.subscribe(), note, f"{tmp_path}/checkpoint", [])
+    assert streamed == tuples(topic.read(), "msg_value") == [("own",)]
+
+
 def deliver(lake, values, landing_date=NOW.date()):
     first_offset = lake.topic.reserve(len(values)) + 1
     lake.topic.send(frame(lake.spark, schemas.MESSAGES, message_rows(values, first_offset)))
