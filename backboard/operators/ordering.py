@@ -169,13 +169,15 @@ def _with_slice(rows: DataFrame, cuts: list[dict], is_cut: Column) -> DataFrame:
 
     The binary search is written out step by step, because a higher-order function would not be
     compiled. Each step passes through a generator, or the optimizer would substitute the steps
-    into each other and triple the expression every time.
+    into each other and triple the expression every time. The generator's inputs stand first: Spark
+    drops them by their place, and misses when it splits a struct before them into its fields.
     """
     bounds = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.schema["_position"].dataType))
     found, position = F.col("_slice"), F.col("_position")
     rows = rows.withColumns({"_slice": F.lit(0), "_position": F.when(is_cut, position)})
+    others = rows.drop("_slice", "_position").columns
     for bit in reversed(range(len(cuts).bit_length())):
         further = found + (1 << bit)
         step = F.when(position >= F.get(bounds, further - 1), further).otherwise(found)
-        rows = rows.withColumn("_slice", F.explode(F.array(step)))
+        rows = rows.select(found, position, *others).withColumn("_slice", F.explode(F.array(step)))
     return rows

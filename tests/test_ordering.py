@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from backboard.operators import ordering
+from backboard.session import materialize
 from tests.helpers import executed_plan, frame, settings, tuples
 
 SCHEMA = "id long, key long, word string, value long"
@@ -79,3 +80,9 @@ def test_first_rows_below_and_above_the_limit_that_spark_handles(spark, limit):
     top = ordering.first_rows(rows, ["key"], [F.desc("id")], limit, rank="place")
     expected = [(number, (8999 - number) // 2 + 1) for number in range(9000 - 2 * limit, 9000)]
     assert tuples(top, "id", "place") == expected
+
+
+def test_fields_of_a_struct_can_be_picked_after_a_sliced_numbering(spark, as_if_large):
+    rows = spark.range(200).selectExpr("id", "named_struct('a', id + 1, 'b', id + 2, 'c', id + 3, 'd', id + 4) AS top")
+    numbered = ordering.with_position(materialize(rows), [], ["id"], "place").select("place", "top.b", "top.c", "top.d")
+    assert tuples(numbered) == [(place, place + 1, place + 2, place + 3) for place in range(1, 201)]
