@@ -27,6 +27,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it; None if it lies in another kind of store."""
+    filesystem, location = _resolve(spark, path)
+    uri = filesystem.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def _matches(spark: SparkSession, path: str, pattern: str) -> Sequence:
     filesystem, location = _resolve(spark, f"{path}/{pattern}")
     return filesystem.globStatus(location) or ()

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+TASKS_PER_CORE = 4
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -89,6 +92,30 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession) -> int:
+    """:func:`shuffle_partitions`, but several per core at least, so that no core waits long for the last task."""
+    return max(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def in_fewer_tasks(scan: DataFrame) -> DataFrame:
+    """Merge the tasks of a scan down to the session's parallelism. Spark gives each some thirty files at most."""
+    return scan.coalesce(task_count(scan.sparkSession))
+
+
+@contextmanager
+def bundled_listing(spark: SparkSession) -> Iterator[None]:
+    """Let readers in the block list many folders per task and not one, unless the session has its own setting."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, RECOMMENDED_SETTINGS[name])
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. All of them end before the first error is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

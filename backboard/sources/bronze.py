@@ -15,9 +15,10 @@ from backboard.functions import paths
 from backboard.operators.bronze import folder_runs
 from backboard.operators.joins import matching
 from backboard.schemas import LONG, RUN_KEY, STRING, schema
-from backboard.session import no_rows, scratch_folder, shuffle_partitions
+from backboard.session import bundled_listing, in_fewer_tasks, materialize, no_rows, scratch_folder, shuffle_partitions
 from backboard.sources.changes import ChangeLog
 from backboard.sources.layout import Layout, by_run
+from backboard.sources.run_files import append_run_files
 from backboard.sources.tables import Table
 
 # The file names of at most this many folders are held in memory at a time.
@@ -114,11 +115,9 @@ class BronzeFolder(Bronze):
         lines, stem = shots.select(*RUN_KEY, F.col("msg_value").alias("line_text")), f"shots-{batch_id}"
         if again:
             present = self.lines_in(lines.select(paths.usual_folder().alias("folder")))
-            lines = lines.exceptAll(_placed(present.where(F.col("object_path").contains(f"/{stem}-"))).drop("date"))
-        # A run's messages lie together on the topic, so most runs get one file and a huge one gets many.
-        spread = lines.repartition(shuffle_partitions(self.spark), *RUN_KEY, F.spark_partition_id())
-        writer = spread.withColumn("date", F.lit(landing_date)).write.mode("append").partitionBy(*RUN_KEY, "date")
-        writer.option("mapreduce.output.basename", stem).text(self.path)
+            stored = _placed(present.where(F.col("object_path").contains(f"/{stem}-"))).drop("date")
+            lines = materialize(lines.exceptAll(stored))
+        append_run_files(lines.withColumn("date", F.lit(landing_date)), self.path, stem)
 
     def _scan(self, names: Iterator[str], load: Callable[[list[str]], DataFrame], columns: StructType) -> DataFrame:
         """Load what lies under ``names``. More than one portion of them is gathered in a scratch table."""
@@ -136,7 +135,8 @@ class BronzeFolder(Bronze):
         if not names:
             return no_rows(self.spark, columns)
         try:
-            return load([files.literal(f"{self.path}/{name}") for name in names])
+            with bundled_listing(self.spark):
+                return in_fewer_tasks(load([files.literal(f"{self.path}/{name}") for name in names]))
         except AnalysisException as error:
             present = [name for name in names if files.exists(self.spark, f"{self.path}/{name}")]
             if error.getCondition() != "PATH_NOT_FOUND" or present == names:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from backboard import files
 from backboard.operators.joins import matching, not_matching
 from backboard.schemas import INT, LONG, schema
-from backboard.session import materialize, no_rows
+from backboard.session import bundled_listing, materialize, no_rows
 from backboard.sources.layout import FOLDER, Layout, Scope
 
 BATCH = "batch_id"
@@ -177,7 +177,8 @@ class Table:
         if not paths:
             return no_rows(self.spark, columns)
         reader = self.spark.read.schema(schema(columns, **{FOLDER: INT})).option("basePath", self.path)
-        return reader.parquet(*paths).drop(FOLDER)
+        with bundled_listing(self.spark):
+            return reader.parquet(*paths).drop(FOLDER)
 
     def _admit(self, incoming: StructType) -> None:
         """Refuse changed types. Note new columns in a file without rows, so that no reader merges all footers."""

@@ -60,6 +60,26 @@ def test_a_refresh_an_increment_and_a_retry_open_only_their_own_folders(spark, l
     assert opened == [["game_id=2"], ["game_id=3"], ["game_id=1"]]
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_a_run_lands_in_one_file_however_its_shots_are_spread(spark, lake, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr("backboard.files.mounted_path", lambda *_: None)
+    shots = [(game, 7, f' {{"é🏀": {number % 30}}}\t') for game in (-1, 2) for number in range(40)]
+    lake.bronze.write(frame(spark, "game_id long, run_id long, msg_value string", shots).repartition(8), NOW.date(), 0)
+    assert tuples(lake.bronze.landed()) == sorted((game, run, NOW.date(), line) for game, run, line in shots)
+    assert lake.bronze.listing().count() == 2
+
+
+def test_a_huge_run_is_written_by_several_tasks_and_a_repeated_task_adds_nothing(spark, lake, monkeypatch):
+    shots = spark.range(80, numPartitions=8).selectExpr("1L AS game_id", "7L AS run_id", "string(id) AS msg_value")
+    run_tasks = type(shots).foreachPartition
+    monkeypatch.setattr(type(shots), "foreachPartition", lambda *arguments: [run_tasks(*arguments) for _ in range(2)])
+    monkeypatch.setattr("backboard.sources.run_files.MAX_LINES_IN_ONE_TASK", 10)
+    lake.bronze.write(shots, NOW.date(), 0)
+    assert tuples(lake.bronze.landed(), "line_text") == tuples(shots, "msg_value")
+    assert lake.bronze.listing().count() > 1
+
+
 def test_a_game_with_a_negative_id_reaches_gold_and_a_lost_run_is_an_error(spark, lake, monkeypatch):
     source = source_with(spark, -3, 4)
     lake.ledger.move_cursor(-5)
