@@ -1,5 +1,6 @@
 """The few folder operations that Spark's reader and writer do not offer, on any Hadoop path."""
 
+import os
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 
 MAX_SINGLE_CHECKS = 256
 
+_HIDDEN = ("_", ".")
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -55,10 +58,14 @@ def visible_names(spark: SparkSession, path: str) -> Iterator[str]:
     filesystem, location = _resolve(spark, path)
     if not filesystem.exists(location):
         raise FileNotFoundError(f"There is no folder {path}.")
+    if root := mounted_path(spark, path):
+        with os.scandir(root) as found:
+            yield from (entry.name for entry in found if not entry.name.startswith(_HIDDEN))
+        return
     entries = filesystem.listStatusIterator(location)
     while entries.hasNext():
         name = entries.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        if not name.startswith(_HIDDEN):
             yield name
 
 

@@ -17,6 +17,10 @@ from backboard.schemas import RUN_KEY
 
 PLAYER_RUN_KEY = ["player_id", *RUN_KEY]
 
+# The columns of silver that any of the tables reads.
+SILVER_INPUT = [name for name in schemas.GOLD["shot_chart_data"].names if name in schemas.SILVER.names]
+SILVER_INPUT += ["processing_timestamp"]
+
 MEASURES = {
     "shots": "count(*)",
     "made": "sum(shot_made)",

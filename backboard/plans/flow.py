@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from backboard import files
 from backboard.clock import moment
 from backboard.operators.bronze import latest_run
-from backboard.operators.messages import event_decode
+from backboard.operators.joins import not_matching
+from backboard.operators.messages import event_decode, run_tallies
 from backboard.plans.compaction import compact_gold_tables
 from backboard.plans.gold import silver_to_gold
 from backboard.plans.sender import SendReport, publish_pending_games
@@ -99,15 +100,30 @@ def take_over(
     spark, topic, done = lake.spark, topic or lake.topic, f"{lake.root}/_taken_over"
     if not files.exists(spark, done):
         steps = [lambda: lake.ledger.record(ledger_rows), lambda: lake.ledger.move_cursor(cursor), lake.bronze.adopt]
+        *_, backlog = run_together(spark, [*steps, lambda: stage(run_tallies(event_decode(topic.read())))])
+        lake.silver.table.recover()
+        taken = [lake.silver.read(), backlog, lake.bronze.index.read()]
         if silver_rows is not None:
-            steps.append(lambda: lake.silver.replace_runs(silver_rows.select(*RUN_KEY).distinct(), silver_rows))
-        run_together(spark, steps)
-        for taken in (lake.silver.read(), event_decode(topic.read()), lake.bronze.index.read()):
-            lake.ledger.avoid_run_ids(taken)
+            lasting = not_matching(silver_rows, _runs_to_clean(lake, backlog))
+            taken.append(lake.silver.replace_runs(silver_rows.select(*RUN_KEY).distinct(), lasting))
+        for runs in taken:
+            lake.ledger.avoid_run_ids(runs)
         files.touch(spark, done)
     return source_to_gold(source, lake, now, topic=topic)
 
 
+def _runs_to_clean(lake: Lake, backlog: DataFrame) -> DataFrame:
+    """The runs that the flow is about to clean from bronze: those found there, and the closed ones of the ``backlog``.
+
+    Storing their old silver rows first would only force a rewrite of every folder that holds one.
+    """
+    runs = lake.bronze.adopted_runs()
+    # A writer that has run here before may have dealt with some of the backlog already.
+    if not files.exists(lake.spark, lake.landing_state):
+        runs = runs.union(backlog.where("markers > 0 AND shots_written > 0").select(*RUN_KEY))
+    return lake.silver.table.layout.locate(stage(runs)).keys
+
+
 def load_changed_bronze(bronze: Bronze, silver: Silver, gold: Gold, as_of: datetime | None = None) -> DataFrame:
     """Bring the runs that gained files in another tool's bronze into silver and gold. Returns them, with the reason."""
     runs, _ = load_changed_files(bronze, silver, as_of)

@@ -1,13 +1,14 @@
 """The gold job: brings the six analytic tables up to date with silver."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, Observation
 
-from backboard.operators.gold import GOLD_TABLES
-from backboard.session import run_together
+from backboard.operators.gold import GOLD_TABLES, SILVER_INPUT
+from backboard.session import in_fewer_tasks, run_together
 from backboard.sources.catalog import refresh_registered
 from backboard.sources.lake import Gold, Silver
 from backboard.sources.layout import Scope, by_run
@@ -35,22 +36,34 @@ def silver_to_gold(
 
     @cache
     def changed_shots(position: int) -> DataFrame:
-        return silver.table.read_matching(changed_scope(position, True))
-
-    all_shots, writes = cache(silver.read), {}
-    for name in tables:
-        position = gold.progress(name).position()
-        if rebuild or position == 0:
-            writes[name] = partial(_write, gold, name, latest, None, all_shots())
-        elif position != latest:
-            runs = changed_scope(position, gold.tables[name].layout.per_shot)
-            writes[name] = partial(_write, gold, name, latest, runs, changed_shots(position))
-
-    counts = dict.fromkeys(tables, 0) | dict(zip(writes, run_together(silver.spark, list(writes.values()))))
+        shots = silver.table.read_matching(changed_scope(position, True)) if position else silver.read()
+        return kept.enter_context(_read_once(shots))
+
+    writes = {}
+    with ExitStack() as kept:
+        for name in tables:
+            position = gold.progress(name).position()
+            if rebuild or position == 0:
+                writes[name] = partial(_write, gold, name, latest, None, changed_shots(0))
+            elif position != latest:
+                runs = changed_scope(position, gold.tables[name].layout.per_shot)
+                writes[name] = partial(_write, gold, name, latest, runs, changed_shots(position))
+        counts = dict.fromkeys(tables, 0) | dict(zip(writes, run_together(silver.spark, list(writes.values()))))
     log.info("Rows written to gold: %s", counts)
     return counts
 
 
+@contextmanager
+def _read_once(shots: DataFrame) -> Iterator[DataFrame]:
+    """Cache what gold needs of ``shots`` during the block, so that not every table opens all of silver's files."""
+    cached = in_fewer_tasks(shots.select(*SILVER_INPUT)).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def _write(gold: Gold, name: str, position: int, runs: Scope | None, shots: DataFrame) -> int:
     """Compute a table from ``shots`` for ``runs``, or for all if None. Returns the number of rows written for them."""
     table, rows, counted = gold.tables[name], GOLD_TABLES[name](shots), Observation()

@@ -15,7 +15,7 @@ from backboard.functions import paths
 from backboard.operators.bronze import folder_runs
 from backboard.operators.joins import matching
 from backboard.schemas import LONG, RUN_KEY, STRING, schema
-from backboard.session import bundled_listing, in_fewer_tasks, materialize, no_rows, scratch_folder, shuffle_partitions
+from backboard.session import bundled_listing, in_fewer_tasks, materialize, no_rows, scratch_folder
 from backboard.sources.changes import ChangeLog
 from backboard.sources.layout import Layout, by_run
 from backboard.sources.run_files import append_run_files
@@ -102,6 +102,10 @@ class BronzeFolder(Bronze):
             with self.changes.writing(found) as logged:
                 self.index.append(logged.select(*RUN_KEY))
 
+    def adopted_runs(self) -> DataFrame:
+        """The runs whose folders :meth:`adopt` has found."""
+        return self._adopted.read().select(*RUN_KEY).distinct()
+
     def landed(self) -> DataFrame:
         """What :meth:`write` stored: each line with the game, run and date of its folder."""
         return _placed(self.lines() if files.exists(self.spark, self.path) else no_rows(self.spark, _LINES))
@@ -187,9 +191,9 @@ class BronzeArchive(Bronze):
 
     def unpack(self, path: str) -> BronzeFolder:
         """Write the lines of every run out into the usual folders, below the new folder ``path``."""
-        placed = _placed(with_run_folder(self._lines))
-        spread = placed.repartition(shuffle_partitions(self.spark), *RUN_KEY, F.spark_partition_id())
-        spread.write.partitionBy(*RUN_KEY, "date").text(path)
+        if files.exists(self.spark, path):
+            raise FileExistsError(f"{path} is there already.")
+        append_run_files(_placed(with_run_folder(self._lines)), path, "part")
         return BronzeFolder(self.spark, path)
 
 

@@ -7,12 +7,13 @@ import pytest
 
 from backboard import schemas
 from backboard.operators.bronze import bronze_scan
+from backboard.operators.silver import silver_shots
 from backboard.plans import flow
 from backboard.plans.silver import VerificationError, load_landed_runs
 from backboard.sources.bronze import BronzeArchive, BronzeFolder
 from backboard.sources.database import Source
 from backboard.sources.lake import Lake
-from tests.helpers import NOW, frame, shot, shot_json, tuples, write_files
+from tests.helpers import NOW, event, frame, marker_json, message_rows, shot, shot_json, tuples, write_files
 
 SCATTERED = {
     "game_id=2/run_id=10/a.jsonl": [shot_json(1, 2, 10)],
@@ -117,6 +118,20 @@ def test_taking_over_continues_above_every_used_id_and_never_goes_back(spark, la
     assert stats == [(2, 10, 3), (3, 9, 1), (5, 11, 1)]
 
 
+def test_taking_over_rewrites_no_folder_for_the_runs_that_bronze_replaces(spark, lake, monkeypatch):
+    write_files(Path(lake.bronze.path), {"game_id=1/run_id=1/shots.jsonl": [shot_json(10, 1, 1)]})
+    # Run 2 is closed, run 3 is still open, and run 4 has nothing but its marker.
+    backlog = [shot_json(20, 2, 2), marker_json(2, 2), shot_json(30, 3, 3), marker_json(4, 4)]
+    lake.topic.send(frame(spark, schemas.MESSAGES, message_rows(backlog)))
+    old = [event(game, game, run) for game, run in enumerate([1, 2, 3, 4, None, 50], 1)]
+    silver_rows = silver_shots(frame(spark, schemas.LANDED_EVENTS, old), NOW)
+    monkeypatch.delattr("backboard.sources.tables.Table.rewrite")
+    flow.take_over(source_with(spark, 7), lake, frame(spark, schemas.LOAD_RUNS, []), 6, silver_rows, NOW)
+    expected = [(1, 1, 10), (2, 2, 20), (3, 3, 3), (4, 4, 4), (5, None, 5), (6, 50, 6), (7, 51, 7)]
+    for rows in (lake.silver.read(), lake.gold.read("shot_chart_data")):
+        assert tuples(rows, "game_id", "run_id", "event_id") == expected
+
+
 def test_a_very_long_path_is_a_file_like_any_other(spark, tmp_path):
     path = "deep/" * 200 + "game_id=1/run_id=17/shots.jsonl"
     archive = BronzeArchive(frame(spark, schemas.BRONZE_LINES, [(path, 1, shot_json(8))]))
