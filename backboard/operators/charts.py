@@ -13,7 +13,6 @@ from backboard.operators.joins import lookup, matching
 from backboard.operators.ordering import first_rows
 from backboard.operators.trajectories import PEAK_HEIGHT, shot_paths
 from backboard.schemas import RUN_KEY
-from backboard.session import shuffle_partitions
 
 CHOICE = [*RUN_KEY, "player_id"]
 
@@ -90,6 +89,4 @@ def shot_chart_page(chart: DataFrame, requests: DataFrame) -> DataFrame:
     """The flight paths of every accepted request's shots, at the height that it asks for."""
     accepted = requests.where(_requested_peak().between(*PEAK_RANGE))
     selection = outcome_filter(player_shots(chart, accepted), accepted)
-    # Spark sizes tasks by their input, and cannot see that each of these rows becomes a hundred.
-    spread = selection.repartition(shuffle_partitions(chart.sparkSession), "request_id", "event_id")
-    return shot_paths(spread, _requested_peak(), keys=["request_id", "event_id"])
+    return shot_paths(selection, _requested_peak(), keys=["request_id", "event_id"])

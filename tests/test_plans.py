@@ -33,6 +33,13 @@ def test_labels_are_computed_per_shot_and_not_per_point(planned):
     assert "format_number" in per_shot and "format_number" not in per_point
 
 
+@pytest.mark.parametrize("name", ["shot_paths", "shot_chart_page"])
+def test_labels_are_finished_before_the_shuffle_that_sizes_the_tasks_for_the_points(planned, name):
+    last_stage, shuffle_and_before = planned(name).split("Exchange", 1)
+    assert "Generate" in last_stage and "format_number" not in last_stage
+    assert "REPARTITION_BY_NUM" in shuffle_and_before.splitlines()[0]
+
+
 def test_reports_read_only_the_columns_they_need(planned):
     assert "score_after_shot" not in planned("cleaning_report") + planned("game_flow") + planned("shot_hotspots")
 
