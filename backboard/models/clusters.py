@@ -3,13 +3,14 @@
 import json
 import math
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backboard.models.ratings import ConvergenceError
 from backboard.operators.shooting import PROFILE_SHARES, usable_shots
-from backboard.session import materialize
+from backboard.session import materialize, stage
 
 Centre = tuple[float, ...]
 
@@ -22,7 +23,7 @@ SETTLED_GAIN = 2e-4
 
 def weighted_points(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Merge equal positions into one point with their number as ``weight``."""
-    return materialize(rows.groupBy(*axes).agg(F.count("*").alias("weight")))
+    return stage(rows.groupBy(*axes).agg(F.count("*").alias("weight")))
 
 
 def learn_centres(
@@ -56,28 +57,38 @@ def _first_centres(points: DataFrame, axes: Sequence[str], count: int, seed: int
     starts = [[] for _ in range(STARTS)]
     for turn in range(count):
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(turn), "start", *axes), 12) + 0.5) / 2.0**52
-        time = -F.log(uniform) / (F.col("weight") * F.coalesce("gap", F.lit(1.0)))
-        unused = _with_nearest(points, axes, starts).where("gap IS NULL OR gap > 0")
-        drawn = unused.groupBy("start").agg(F.min_by(F.array(*axes), time)).collect()
+        # A point that is a centre already has no time, and cannot win.
+        time = F.try_divide(-F.log(uniform), F.col("weight") * F.coalesce("gap", F.lit(1.0)))
+        race = _with_nearest(points, axes, starts).withColumn("time", time)
+        # The winner is taken axis by axis: to aggregate an array, Spark would sort all points.
+        drawn = race.groupBy("start").agg(*(F.min_by(axis, "time") for axis in axes)).dropna().collect()
         if len(drawn) < STARTS:
             break
-        for start, centre in drawn:
+        for start, *centre in drawn:
             starts[start].append(tuple(centre))
     return starts
 
 
 def _with_nearest(points: DataFrame, axes: Sequence[str], starts: list[list[Centre]]) -> DataFrame:
-    """Each point once per ``start``, with its ``centres``, the ``index`` of the nearest and its squared ``gap``."""
-    table = F.from_json(F.lit(json.dumps(starts)), "array<array<array<double>>>")
-    squares = (
-        " + ".join(f"pow({axis} - centres[{index}][{at}], 2)" for at, axis in enumerate(axes))
-        for index in range(len(starts[0]))
-    )
-    return (
-        points.select("*", F.posexplode(table).alias("start", "centres"))
-        .withColumn("gaps", F.expr(f"CAST(array({', '.join(squares)}) AS array<double>)"))
-        .selectExpr("*", "array_min(gaps) AS gap", "CAST(array_position(gaps, array_min(gaps)) - 1 AS INT) AS index")
-    )
+    """Each point once per ``start``, with its ``centres``, the ``index`` of the nearest and its squared ``gap``.
+
+    Coordinates arrive as data, in a column each. So every pass runs the same compiled code, which is
+    plain arithmetic and builds no array per point.
+    """
+    names = [[f"_centre_{index}_{at}" for at in range(len(axes))] for index in range(len(starts[0]))]
+    fields = ", ".join(["start int", "centres array<array<double>>", *(f"{name} double" for name in chain(*names))])
+    records = [
+        {"start": start, "centres": centres, **dict(zip(chain(*names), chain(*centres)))}
+        for start, centres in enumerate(starts)
+    ]
+    paired = points.select("*", F.inline(F.from_json(F.lit(json.dumps(records)), f"array<struct<{fields}>>")))
+    gaps = {
+        f"_gap_{index}": F.expr(" + ".join(f"pow({axis} - {name}, 2)" for axis, name in zip(axes, centre)))
+        for index, centre in enumerate(names)
+    }
+    none = F.lit(None).cast("double")
+    index = F.coalesce(*(F.expr(f"if({gap} <= gap, {at}, NULL)") for at, gap in enumerate(gaps)), none.cast("int"))
+    return paired.withColumns(gaps).withColumn("gap", F.least(none, none, *gaps)).withColumn("index", index)
 
 
 def nearest_centre(axes: Sequence[str], centres: Sequence[Centre]) -> Column:

@@ -167,6 +167,19 @@ def test_rare_shots_all_over_the_court_do_not_use_up_the_centres(spark):
     assert squared_distances([spot[:2] for spot in spots], centres).min(axis=1).max() < 0.01
 
 
+def test_a_pass_over_the_points_neither_sorts_them_nor_builds_arrays(spark, monkeypatch):
+    points = frame(spark, "x double, weight long", [(0.0, 1), (1.0, 3), (50.0, 2)])
+    plans, collect = [], type(points).collect
+
+    def watched(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return collect(rows)
+
+    monkeypatch.setattr(type(points), "collect", watched)
+    assert clusters.learn_centres(points, "x", 2) == [(0.75,), (50.0,)]
+    assert plans and not any("SortAggregate" in plan or "array(" in plan for plan in plans)
+
+
 def test_centres_that_do_not_settle_are_an_error(spark):
     line = frame(spark, "x double, weight long", [(float(x), 1) for x in range(100)])
     with pytest.raises(ratings.ConvergenceError):
